@@ -16,6 +16,8 @@ WINDOW_ROWS = 2_000_000
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_BITS = 33
 
+_KEY_LIMITS = {"int": 2**31, "bigint": 2**63 - 1}
+
 
 def surrogate_key(
     df: DataFrame, order_by: Sequence[str], name: str, start: int = 1, data_type: str = "int"
@@ -29,9 +31,10 @@ def surrogate_key(
     ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     numbered = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
     range_index = F.shiftright(name, _ROW_BITS).cast("int")
-    ranges = numbered.rdd.getNumPartitions()
-    sizes = dict(numbered.groupBy(range_index).count().collect()) if ranges > 1 else {}
-    firsts = accumulate((sizes.get(index, 0) for index in range(ranges - 1)), initial=start)
+    sizes = dict(numbered.groupBy(range_index).count().collect())
+    firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=start))
+    if firsts[-1] > _KEY_LIMITS[data_type]:
+        raise OverflowError(f"{name} would run up to {firsts[-1] - 1}, which is too large for {data_type}")
     first_of_range = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[range_index]
     number = first_of_range + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     return numbered.select(number.cast(data_type).alias(name), *df.columns)

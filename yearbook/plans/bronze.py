@@ -21,13 +21,11 @@ from yearbook.functions.jsontext import (
 )
 from yearbook.functions.scalars import is_blank
 from yearbook.operators.rows import any_of
-from yearbook.schemas import NESTED_PATHS, RECORD_FIELDS, RECORD_PATHS, SNAPSHOT, STAMP, ddl
+from yearbook.schemas import LINE, NESTED_PATHS, RECORD_FIELDS, RECORD_PATHS, SNAPSHOT, STAMP, ddl
 from yearbook.sources.parquet import write_table
 from yearbook.sources.raw import write_raw_snapshot
 from yearbook.sources.scratch import staged
 
-LINE = (*SNAPSHOT, "line_number")
-
 _JSON_TYPES = {"string": "string", "double": "number", "bigint": "number"}
 DECLARED_JSON_TYPES = {
     **{name: _JSON_TYPES.get(data_type, "object") for name, data_type in RECORD_FIELDS.items()},

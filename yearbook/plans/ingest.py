@@ -7,6 +7,7 @@ long fetch are shared between tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,12 @@ class FetchError(Exception):
         super().__init__(f"failed fetches: {', '.join(names)}{further}")
 
 
+def newest_run(responses: DataFrame) -> datetime:
+    """When the last run of a response log started; for an empty log, a time that matches nothing."""
+    micros = responses.agg(F.max(F.unix_micros("run_started_at"))).first()[0]
+    return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros or 0)
+
+
 def page_outcomes(responses: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
     """How the retry policy ends for each page: 'ok', 'rejected' or 'exhausted'.
 

@@ -50,7 +50,7 @@ def peer_clusters(profiles: DataFrame, count: int = 5) -> DataFrame:
     points = checkpoint(profiles).withColumn("features", array_to_vector(F.array(*PROFILE)))
     if points.isEmpty():
         return profiles.withColumn("cluster", F.lit(1))
-    models = [KMeans(k=count, seed=seed, maxIter=100, tol=1e-6).fit(points) for seed in _CLUSTER_SEEDS]
+    models = [KMeans(k=count, seed=seed, maxIter=100, tol=1e-6, solver="row").fit(points) for seed in _CLUSTER_SEEDS]
     model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) + 1 for centre in centres]

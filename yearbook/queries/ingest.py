@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.functions.jsontext import parse_object
 from yearbook.functions.scalars import is_blank
 from yearbook.plans import ingest
-from yearbook.plans.bronze import LINE
 from yearbook.queries import sql
 from yearbook.queries.tables import Tables
-from yearbook.schemas import STAMP
+from yearbook.schemas import LINE, STAMP
 from yearbook.sources.raw import scan_raw_lines
 from yearbook.sources.scratch import scratch_path
 

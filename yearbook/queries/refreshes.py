@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yearbook.operators.checks import QualityError
 from yearbook.plans import gold, refresh
+from yearbook.plans.ingest import newest_run
 from yearbook.plans.lake import Lake
 from yearbook.queries import sql
 from yearbook.queries.ingest import FETCHED
@@ -19,8 +18,6 @@ from yearbook.sources.scratch import local_table
 
 log = logging.getLogger(__name__)
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-
 _FACT_FIELDS = {
     "country_id": "int",
     "country_code": "string",
@@ -35,12 +32,6 @@ _FACT_FIELDS = {
 }
 
 
-def newest_run(responses: DataFrame) -> datetime:
-    """When the last run of a response log started; for an empty log, a time that matches nothing."""
-    micros = responses.agg(F.max(F.unix_micros("run_started_at"))).first()[0]
-    return _EPOCH + timedelta(microseconds=micros or 0)
-
-
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the newest run through every layer and gate, and return the registered star's facts.
 

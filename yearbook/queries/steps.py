@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from yearbook.functions import jsontext, scalars
 from yearbook.operators import dimensions, ranking, rows, series
 from yearbook.plans import gold
-from yearbook.plans.bronze import LINE
 from yearbook.plans.silver import CODE_COLUMNS, NESTED_COLUMNS, with_codes
 from yearbook.queries import sql
 from yearbook.queries.star import HOME_COUNTRY, PUBLISHED_STAR
 from yearbook.queries.tables import PUBLISHED_NAMES, Tables
-from yearbook.schemas import FETCH, LIFE_EXPECTANCY, PAGE, RECORD_FIELDS, SERIES, STAMP
+from yearbook.schemas import FETCH, LIFE_EXPECTANCY, LINE, PAGE, RECORD_FIELDS, SERIES, STAMP
 
 
 def stamp_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,8 @@ PAGE = (*FETCH, "page")
 
 # A raw snapshot is the folder of one day and indicator.
 SNAPSHOT = ("run_date", "indicator_code")
+LINE = (*SNAPSHOT, "line_number")
+LINE_FIELDS = {"run_date": "date", "indicator_code": "string", "line_number": "int", "line": "string"}
 
 # The years that are fetched and analysed, and the wider range outside which a year is corrupt.
 FIRST_YEAR, LAST_YEAR = 1990, 2024

@@ -20,15 +20,24 @@ DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Settings for sessions that the library starts itself.
+_AT_START = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let Spark remove a checkpoint once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(
     name: str = "yearbook", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a UTC session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.config(map=dict(settings or {})).getOrCreate())
+    return apply_defaults(builder.getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

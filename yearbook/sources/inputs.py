@@ -4,19 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.schemas import RECORD_FIELDS, RESPONSE_FIELDS, STAMP, ddl
+from yearbook.schemas import LINE_FIELDS, RECORD_FIELDS, RESPONSE_FIELDS, STAMP, ddl
 from yearbook.session import apply_defaults
 from yearbook.sources.settings import SETTINGS_FIELDS
 
 INPUT_TABLES = {
     "api_responses": RESPONSE_FIELDS,
     "bronze_files": {"run_date": "date", "indicator_code": "string", "declared_total": "bigint"},
-    "bronze_lines": {
-        "run_date": "date",
-        "indicator_code": "string",
-        "line_number": "int",
-        "line": "string",
-    },
+    "bronze_lines": LINE_FIELDS,
     "bronze_records": {"run_date": "date", "folder_code": "string", **RECORD_FIELDS},
     "country_lookup": {"country_code": "string", "region": "string", "income_group": "string"},
     "indicator_lookup": {

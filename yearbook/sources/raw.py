@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearbook.schemas import RECORD_FIELDS, SNAPSHOT, ddl
+from yearbook.schemas import LINE_FIELDS, RECORD_FIELDS, SNAPSHOT, ddl
+from yearbook.sources.scratch import local_table
 
 _FOLDER_FIELDS = {"run_date": "date", "indicator_code": "string"}
 
@@ -57,7 +59,13 @@ def scan_raw_lines(spark: SparkSession, root: str) -> DataFrame:
     Lines are numbered inside each file split and shifted by the sizes of the splits before it,
     so no task has to hold a whole snapshot.
     """
-    text = spark.read.schema(ddl({"value": "string", **_FOLDER_FIELDS})).text(root, lineSep="\n")
+    try:
+        text = spark.read.schema(ddl({"value": "string", **_FOLDER_FIELDS})).text(root, lineSep="\n")
+    except AnalysisException as error:
+        # Where there is no snapshot yet, Spark looks for the folder columns inside the files.
+        if error.getCondition() != "UNSUPPORTED_DATA_TYPE_FOR_DATASOURCE" or scan_raw_text(spark, root).inputFiles():
+            raise
+        return local_table(spark, [], LINE_FIELDS)
     lines = _with_decoded_code(text).select(
         *SNAPSHOT,
         F.col("value").alias("line"),

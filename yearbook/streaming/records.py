@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yearbook.operators.rows import filter_not_null
-from yearbook.plans.bronze import LINE
 from yearbook.plans.merges import upsert_cells
 from yearbook.plans.silver import cell_deliveries, clean_lines, type_records
-from yearbook.schemas import CELL, CELL_FIELDS, FIRST_SANE_YEAR, LAST_SANE_YEAR, SILVER_FIELDS, STAMP, ddl
+from yearbook.schemas import CELL, CELL_FIELDS, FIRST_SANE_YEAR, LAST_SANE_YEAR, LINE, SILVER_FIELDS, STAMP, ddl
 from yearbook.sources.parquet import merge_partitions, scan_or_empty
 from yearbook.streaming.runner import for_each_update, replace_rows, start
 
