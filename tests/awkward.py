@@ -24,11 +24,11 @@ STAMPS = (
     "2025-04-02T06:00:00.250000+00:00",
 )
 # The last two sort one way by code point and the other way in UTF-16.
-ODD_CODES = ("xaa", " XAA ", "", "*", "ß", "￮", "\U0001f600")
+ODD_CODES = ("xaa", " XAA ", "", "*", "ß", "\uffee", "\U0001f600")
 COUNTRIES = ("XAA", *(f"C{number:02d}" for number in range(24)), *ODD_CODES)
 ODD_PERIODS = (
     *(None, "", " ", " 2020 ", "\t2001\r\n", "+2020", "02020", "-5", "-0", "1899", "1960", "2030", "2031"),
-    *("2020Q1", "2020.7", "2020.", "1e3", "２０２０", "20 20", "+", "\x012020", "2020\x7f", " 2020"),
+    *("2020Q1", "2020.7", "2020.", "1e3", "２０２０", "20 20", "+", "\x012020", "2020\x7f", "\u00a02020"),
     *("2147483640", "2147483648", "000000000000002019"),
 )
 ODD_FOLDERS = ("", " ", "007", "a/b", "x=y%41", "a+b c", "_hidden", "é*", "null")
@@ -69,10 +69,11 @@ def _records(chance: random.Random) -> list[dict]:
         {"country": {"id": None, "value": None}},
         {"indicator": {"id": "FLAT", "value": None}},
         {"unit": None, "obs_status": None, "decimal": None, "countryiso3code": None},
-        {"unit": 'a "quoted"\\ unit\n \x00', "obs_status": "x" * 5000, "decimal": 2**63 - 1},
+        {"unit": 'a "quoted"\\ unit\n\u2028\x00', "obs_status": "x" * 5000, "decimal": 2**63 - 1},
         {"run_date": date(2025, 4, 2)},
     ):
         rows += [record("C03", "FLAT", "2005", 0.1 + 0.2, STAMPS[0], **changes)] * 2
+    rows.append(record(None, "FLAT", "2005", folder_code="NOBODY"))
     rows.append(record("ONLY", "DROPPED", "junk", None, "2025-03-01T00:00:00+00:00"))
     hot = record("XAA", schemas.LIFE_EXPECTANCY, "2020", 71.5, STAMPS[3])
     rows += [hot] * (len(rows) // 2)
@@ -100,7 +101,8 @@ def _responses() -> list[dict]:
     def sound(code: str, number: int, pages: object = 3, **more) -> dict:
         return response(code, number, page(pages, records(code, 1990 + 2 * number % 30, 1991), 6), **more)
 
-    failures = [response("EXHAUSTED", 2, None, status, attempt) for attempt, status in enumerate((503, None, 400, 502), 1)]
+    statuses = enumerate((503, None, 400, 502), 1)
+    failures = [response("EXHAUSTED", 2, None, status, attempt) for attempt, status in statuses]
     rerun, newest = RUN + timedelta(hours=17, minutes=59), RUN + timedelta(days=2, microseconds=-846125)
     odd_records = [
         {**source_record(value=None), "zeta": {"deep": [1]}, "Alpha": None, "é": 1},
@@ -167,7 +169,8 @@ def _raw_files() -> dict[str, list]:
         f" \t{good}\r",
         "{}",
     ]
-    broken = [good[:-1], good[:40], good + good, f"{good},{good}", f"{good} x", f"[{good}]", "null", "7", '"text"', "{'a': 1}"]
+    broken = [good[:-1], good[:40], good + good, f"{good},{good}", f"{good} x"]
+    broken += [f"[{good}]", "null", "7", '"text"', "{'a': 1}"]
     files = {
         (day, "OK"): [good, "", good, "  "],
         (day, "TYPES"): mistyped,

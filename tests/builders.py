@@ -47,8 +47,8 @@ def source_record(country="AA", indicator="LIFE", period="2020", value=1.5, **ch
 def record(country="AA", indicator="LIFE", period="2020", value=1.5, stamp=JANUARY, /, **changes) -> dict:
     """A landed record."""
     place = {"run_date": date.fromisoformat(stamp[:10]), "folder_code": indicator or "NONE"}
-    return {**place, **source_record(country, indicator, period, value, name=changes.pop("name", f"Land {country}")),
-            "_ingested_at": stamp, **changes}
+    sent = source_record(country, indicator, period, value, name=changes.pop("name", f"Land {country}"))
+    return {**place, **sent, "_ingested_at": stamp, **changes}
 
 
 def line(*dropped: str, **changes) -> str:

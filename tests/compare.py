@@ -54,7 +54,8 @@ def _kind(data_type: pa.DataType) -> str:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)]
+    exact = [value for value in row if not isinstance(value, float)]
+    exact = [value.timestamp() if isinstance(value, datetime) else value for value in exact]
     inexact = [(1, 0.0) if math.isnan(value) else (0, value) for value in row if isinstance(value, float)]
     return repr(exact), [value is None for value in row], inexact
 

@@ -10,6 +10,13 @@ from yearbook.session import build_session
 
 pytest.register_assert_rewrite("tests.compare")
 
+_JVM_OPTIONS = (
+    # Tiny inputs never repay the optimizing compiler, and run much generated code just once.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +26,7 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the optimizing compiler, and run much generated code once.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
     }
     session = build_session("yearbook-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -20,11 +20,12 @@ def evaluate(spark, expression, values, data_type="string"):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_only_ascii_integers_are_years(spark, configure, ansi):
+@pytest.mark.parametrize("read", [scalars.lenient_int, scalars.lenient_year])
+def test_only_ascii_integers_are_years(spark, configure, ansi, read):
     configure("spark.sql.ansi.enabled", ansi)
-    years = {" 2020 ": 2020, "+2020": 2020, "02020": 2020, "-5": -5, "\t1\n": 1, "2147483647": 2**31 - 1}
+    years = {"2020": 2020, " 2020 ": 2020, "+2020": 2020, "02020": 2020, "-5": -5, "\t1\n": 1, "2147483647": 2**31 - 1}
     junk = [None, "", "2020Q1", "2020.7", "1e3", "２０２０", "2147483648", "\x012020", "202\x01", "20 20", "+"]
-    assert evaluate(spark, scalars.lenient_int("x"), [*years, *junk]) == [*years.values(), *[None] * len(junk)]
+    assert evaluate(spark, read("x"), [*years, *junk]) == [*years.values(), *[None] * len(junk)]
 
 
 @settings(max_examples=8, deadline=None)
@@ -34,7 +35,7 @@ def test_years_agree_with_a_plain_reading(spark, texts):
         number = int(text) if re.fullmatch(r"\s*[+-]?\d+\s*", text, re.ASCII) else None
         return number if number is not None and -(2**31) <= number < 2**31 else None
 
-    assert evaluate(spark, scalars.lenient_int("x"), texts) == list(map(plainly, texts))
+    assert evaluate(spark, scalars.lenient_year("x"), texts) == list(map(plainly, texts))
 
 
 def test_values_are_numbers_or_decimal_text(spark):

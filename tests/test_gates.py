@@ -72,7 +72,8 @@ def test_null_fact_keys_pass_unless_forbidden(star):
 def test_the_gold_gate_fails_once_and_names_every_fault(spark, lake, star):
     gold.write_star(star, lake.gold)
     assert len(gates.validate_gold(spark, lake.gold)) == 10
-    gold.write_star(star._replace(countries=frame(spark, "country_id int", [(1,), (1,)]), years=star.years.limit(0)), lake.gold)
+    one_key_twice = frame(spark, "country_id int", [(1,), (1,)])
+    gold.write_star(star._replace(countries=one_key_twice, years=star.years.limit(0)), lake.gold)
     with pytest.raises(checks.QualityError) as raised:
         gates.validate_gold(spark, lake.gold)
     assert len(raised.value.results) == 10
@@ -88,11 +89,13 @@ def test_a_freshly_built_star_fails_only_on_its_null_keys(spark, awkward_dir):
     report = rules.gold_suite(spark, awkward_dir).collect()
     assert len(report) == 10
     assert all(row.failed_count == row.null_count for row in report)
-    assert {row.check_name for row in report if not row.success} == {"country_exists", "indicator_exists", "year_exists"}
+    failed = {row.check_name for row in report if not row.success}
+    assert failed == {"country_exists", "indicator_exists", "year_exists"}
 
 
 def test_rules_are_configuration(spark):
-    rows = frame(spark, "run int, code string, size int", [(1, "a", 1), (1, "a", None), (1, None, 9), (1, None, 2), (2, "b", 2)])
+    things = [(1, "a", 1), (1, "a", None), (1, None, 9), (1, None, 2), (2, "b", 2)]
+    rows = frame(spark, "run int, code string, size int", things)
     suite = [
         checks.check_row_count(2, 3, "plausible_size"),
         checks.check_in_set("code", ["a"], "known", allow_null=False),

@@ -34,7 +34,8 @@ def profiles(data_dir):
 
 @pytest.fixture(scope="module")
 def panel(data_dir):
-    return pd.DataFrame(sql_rows(f"WITH {health.PANEL} FROM panel", data_dir)).set_index(["country_code", "year"]).sort_index()
+    rows = sql_rows(f"WITH {health.PANEL} FROM panel", data_dir)
+    return pd.DataFrame(rows).set_index(["country_code", "year"]).sort_index()
 
 
 def straight_fit(train, test, features, label):
@@ -97,7 +98,8 @@ def test_life_expectancy_is_predicted_no_worse_than_by_a_plane(spark, data_dir,
     predicted = by_country_and_year(queries.life_expectancy_model(spark, data_dir))
     assert list(predicted.actual.items()) == list(test.life_expectancy.items())
     plane = straight_fit(train, test, ["health_spending", "output_per_head"], "life_expectancy")
-    errors = [np.sqrt(np.mean((guess - test.life_expectancy.to_numpy()) ** 2)) for guess in (predicted.predicted.to_numpy(), plane)]
+    actual = test.life_expectancy.to_numpy()
+    errors = [np.sqrt(np.mean((guess - actual) ** 2)) for guess in (predicted.predicted.to_numpy(), plane)]
     assert errors[0] <= 1.05 * errors[1]
 
 
@@ -137,7 +139,9 @@ def test_nothing_is_predicted_without_anything_to_learn_from(spark, awkward_dir)
 
 
 def test_quantiles_lie_within_a_percent_of_their_place(spark, data_dir):
-    statement = f"WITH {sql.CELLS} SELECT indicator_code, year // 10 * 10, list(value ORDER BY value) FROM reported GROUP BY ALL"
+    statement = f"""
+        WITH {sql.CELLS}
+        SELECT indicator_code, year // 10 * 10, list(value ORDER BY value) FROM reported GROUP BY ALL"""
     groups = {(code, decade): values for code, decade, values in map(dict.values, sql_rows(statement, data_dir))}
     estimates = trends.approx_value_quantiles(spark, data_dir).collect()
     assert sorted(row[:3] for row in estimates) == sorted((*key, len(values)) for key, values in groups.items())

@@ -12,7 +12,7 @@ from yearbook.operators.ranking import middle_value, rank_in_group, surrogate_ke
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.sets(st.none() | st.text("aA é￮\U0001f600", max_size=3), max_size=60), st.integers(1, 5))
+@given(st.sets(st.none() | st.text("aA é\uffee\U0001f600", max_size=3), max_size=60), st.integers(1, 5))
 def test_keys_are_gapless_in_code_point_order(spark, many_tasks, codes, partitions):
     rows = frame(spark, "code string", [(code,) for code in codes]).repartition(partitions)
     in_order = sorted(codes, key=lambda code: (code is not None, code))

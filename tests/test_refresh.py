@@ -21,7 +21,10 @@ FIRST_RUN = [
     record("BB", "LIFE", "2020Q1", 70.1),
     record("BB", "POP", "", None),
 ]
-SECOND_RUN = [record("AA", "LIFE", "2020", 61.2, FEBRUARY), record("BB", "LIFE", "2020", 70.0, FEBRUARY, name="A New Name")]
+SECOND_RUN = [
+    record("AA", "LIFE", "2020", 61.2, FEBRUARY),
+    record("BB", "LIFE", "2020", 70.0, FEBRUARY, name="A New Name"),
+]
 
 
 def records(spark, *runs):
@@ -44,7 +47,8 @@ def test_by_default_the_newest_value_and_name_win(spark, lake):
     assert tuples(spark.table(lake.table("dim_country"))) == [(1, "AA", "Land AA"), (2, "BB", "A New Name")]
     assert tuples(spark.table(lake.table("dim_year"))) == [(1, 2019, 2010), (2, 2020, 2020), (3, 2021, 2020)]
     assert spark.table(lake.table("silver")).count() == 8
-    assert refresh.read_check_history(spark, lake).groupBy("refresh_id").count().select("count").collect() == [(19,), (19,)]
+    reports = refresh.read_check_history(spark, lake).groupBy("refresh_id").count()
+    assert tuples(reports.select("count")) == [(18,), (18,)]
 
 
 def test_every_delivery_and_name_can_be_kept(spark, lake):
@@ -54,6 +58,11 @@ def test_every_delivery_and_name_can_be_kept(spark, lake):
     assert series(spark, lake, "AA' OR '1'='1") == []
 
 
+def test_undated_rows_alone_still_make_a_star(spark, lake):
+    refresh.gated_refresh(records(spark, [record("AA", "LIFE", "2020Q1")] * 2), lake)
+    assert status(spark, lake)["gold"] == ("passed", 2, 0)
+
+
 def test_a_failed_gate_leaves_the_stored_tables_alone(spark, lake):
     bad = [record(None, None, "1899"), record("CC", "LIFE", "2031")]
     with pytest.raises(QualityError):
@@ -64,7 +73,11 @@ def test_a_failed_gate_leaves_the_stored_tables_alone(spark, lake):
     stored = files_of(lake.silver) | files_of(lake.gold)
     with pytest.raises(QualityError, match="silver.year_range"):
         refresh.gated_refresh(records(spark, FIRST_RUN, bad), lake)
-    assert status(spark, lake) == {"bronze": ("passed", 9, 0), "silver": ("failed", 8, 2), "gold": ("skipped", None, None)}
+    assert status(spark, lake) == {
+        "bronze": ("passed", 9, 0),
+        "silver": ("failed", 8, 2),
+        "gold": ("skipped", None, None),
+    }
     assert files_of(lake.silver) | files_of(lake.gold) == stored
     assert not refresh.is_published(spark, lake)
 
@@ -87,7 +100,8 @@ def test_a_refresh_that_died_between_its_writes_is_repaired_by_running_it_again(
         return write_table(df, path)
 
     def published():
-        return tuples(gold.flatten_star(gold.read_star(spark, lake.gold)).select("country_code", "indicator_code", "year", "value"))
+        facts = gold.flatten_star(gold.read_star(spark, lake.gold))
+        return tuples(facts.select("country_code", "indicator_code", "year", "value"))
 
     refresh.refresh_star(records(spark, FIRST_RUN), lake)
     before = published()
@@ -153,7 +167,9 @@ def test_an_upsert_rewrites_only_its_years_and_can_be_repeated(spark, lake):
     merges.store_cells(cells((1990, 1.0, JANUARY), (1991, 2.0, JANUARY), (1992, 3.0, FEBRUARY)), lake.silver)
     untouched = files_of(f"{lake.silver}/year=1990")
     incoming = cells((1991, None, FEBRUARY), (1992, 9.0, JANUARY), (1993, 4.0, JANUARY))
-    for changes in ([(1991, 2.0, "updated"), (1993, None, "inserted")], [(1991, None, "confirmed"), (1993, 4.0, "confirmed")]):
+    first_time = [(1991, 2.0, "updated"), (1993, None, "inserted")]
+    second_time = [(1991, None, "confirmed"), (1993, 4.0, "confirmed")]
+    for changes in (first_time, second_time):
         assert [row[2:] for row in tuples(merges.upsert_cells(incoming, lake.silver))] == changes
         stored = [row[2:] for row in tuples(merges.read_cells(spark, lake.silver))]
         assert stored == [(1990, 1.0, JANUARY), (1991, None, FEBRUARY), (1992, 3.0, FEBRUARY), (1993, 4.0, JANUARY)]
@@ -161,7 +177,8 @@ def test_an_upsert_rewrites_only_its_years_and_can_be_repeated(spark, lake):
 
 
 def test_facts_that_do_not_resolve_are_set_aside(spark, lake):
-    facts = [(name, country, 1, 1, 1.0, JANUARY) for name, country in (("kept", 1), ("null", None), ("orphan", 9), ("no code", 2))]
+    country_keys = {"kept": 1, "null": None, "orphan": 9, "no code": 2}
+    facts = [(name, key, 1, 1, 1.0, JANUARY) for name, key in country_keys.items()]
     star = gold.Star(
         table(spark, "published_facts", facts),
         table(spark, "published_countries", [(1, "AA", "Alpha"), (2, None, "Nameless")]),
@@ -174,7 +191,8 @@ def test_facts_that_do_not_resolve_are_set_aside(spark, lake):
 
 
 def test_merging_countries_keeps_their_keys(spark, lake):
-    write_table(table(spark, "published_countries", [(7, "BB", "Old"), (7, "ZZ", "Gone"), (3, "YY", "Gone")]), lake.gold)
+    published = [(7, "BB", "Old"), (7, "ZZ", "Gone"), (3, "YY", "Gone")]
+    write_table(table(spark, "published_countries", published), lake.gold)
     source = silver.type_records(records(spark, FIRST_RUN, SECOND_RUN))
     members = [(3, "YY", "Gone"), (7, "BB", "A New Name"), (8, "AA", "Land AA"), (9, "ZZ", "Gone")]
     for actions in (["kept", "kept", "assigned", "assigned"], ["kept"] * 4):

@@ -25,16 +25,20 @@ def assert_is_huber_optimum(fit, points, threshold=3.0):
 def dummy_variable_slope(rows):
     """The slope from one dense regression with a column for every entity and every year."""
     entities, years, x, y = zip(*rows)
-    dummies = np.array(
-        [[entity == one for one in set(entities)] + [year == one for one in set(years)] for entity, year in zip(entities, years)],
-        dtype=float,
-    )
+    dummies = np.hstack([np.equal.outer(labels, np.unique(labels)) for labels in (entities, years)]).astype(float)
     x_left, y_left = (side - dummies @ np.linalg.lstsq(dummies, side, rcond=1e-10)[0] for side in map(np.array, (x, y)))
     return float(x_left @ y_left / (x_left @ x_left)) if np.mean(x_left**2) >= 1e-12 else None
 
 
+def dummy_variable_fits(groups):
+    return [
+        (name, len(rows), len({row[0] for row in rows}), dummy_variable_slope(rows)) for name, rows in groups.items()
+    ]
+
+
 def test_least_squares_shrugs_off_useless_features(spark):
-    rows = frame(spark, "x double, twice double, steady double, y double", [(x, 2 * x, 0.1, 3 * x - 1) for x in np.arange(20.0)])
+    points = [(x, 2 * x, 0.1, 3 * x - 1) for x in np.arange(20.0)]
+    rows = frame(spark, "x double, twice double, steady double, y double", points)
     predicted = rows.select("y", least_squares(rows.repartition(3), ["x", "twice", "steady"], "y")).collect()
     assert [row[1] for row in predicted] == pytest.approx([row.y for row in predicted], abs=1e-9)
     assert rows.select(least_squares(rows.limit(0), ["x"], "y")).first()[0] is None
@@ -65,18 +69,22 @@ def test_two_way_slope_matches_dummy_variables(spark):
     chance = random.Random(6)
 
     def observed(entity, years):
-        return [(entity, year, x, entity - 0.4 * x + year / 9 + chance.gauss(0, 0.1)) for year in years for x in [chance.random()]]
+        spent = {year: chance.random() for year in years}
+        return [(entity, year, x, entity - 0.4 * x + year / 9 + chance.gauss(0, 0.1)) for year, x in spent.items()]
+
+    def some_years():
+        return chance.sample(range(10), chance.randint(1, 9))
 
     groups = {
-        "unbalanced": [row for entity in range(25) for row in observed(entity, chance.sample(range(10), chance.randint(1, 9)))],
-        "disconnected": [row for entity in range(8) for row in observed(entity, range(4) if entity % 2 else range(6, 9))],
-        "explained": [(entity, year, 7 * entity + year**2 / 3, chance.random()) for entity in range(5) for year in range(entity, 9)],
+        "unbalanced": [row for entity in range(25) for row in observed(entity, some_years())],
+        "disconnected": [row for at in range(8) for row in observed(at, range(4) if at % 2 else range(6, 9))],
+        "explained": [(at, year, 7 * at + year**2 / 3, chance.random()) for at in range(5) for year in range(at, 9)],
         "one entity": observed(1, range(10)),
         "one row": observed(1, [3]),
     }
     rows = [(name, *row) for name, members in groups.items() for row in members]
     panel = frame(spark, "name string, entity int, year int, a double, b double", rows)
-    expected = [(name, len(rows), len({row[0] for row in rows}), dummy_variable_slope(rows)) for name, rows in groups.items()]
+    expected = dummy_variable_fits(groups)
     assert_same_rows(two_way_slope(panel, "name", "entity", range(10), "a", "b").collect(), expected)
     assert [row[3] is None for row in expected] == [False, False, True, True, True]
 
@@ -97,7 +105,7 @@ def by_income_group(columns, condition, data_dir):
 def test_spending_fixed_effects(spark, data_dir):
     logs = "country_code, year, ln(health_spending), ln(child_mortality)"
     groups = by_income_group(logs, "health_spending > 0 AND child_mortality > 0", data_dir)
-    expected = [(name, len(rows), len({row[0] for row in rows}), dummy_variable_slope(rows)) for name, rows in groups.items()]
+    expected = dummy_variable_fits(groups)
     assert_same_rows(health.spending_fixed_effects(spark, data_dir).collect(), expected)
 
 

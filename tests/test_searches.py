@@ -1,7 +1,6 @@
 """Linked groups, nearest neighbours and correlations, against brute force."""
 
 import itertools
-import math
 import random
 
 import numpy as np
@@ -56,7 +55,7 @@ def test_nearest_neighbours_are_exact(spark, monkeypatch, shape):
     rows = frame(spark, "name string, x double, y double, z double", [(name, *at) for name, at in points.items()])
     expected = []
     for name, at in points.items():
-        distances = ((math.sqrt(sum((a - b) * (a - b) for a, b in zip(at, there))), other) for other, there in points.items())
+        distances = ((float(np.sqrt((np.subtract(at, there) ** 2).sum())), other) for other, there in points.items())
         nearest = sorted(pair for pair in distances if pair[1] != name)[:5]
         expected += [(name, position, other, distance) for position, (distance, other) in enumerate(nearest, 1)]
     assert_same_rows(neighbours.nearest_neighbours(rows, "name", ["x", "y", "z"], 5).collect(), expected)

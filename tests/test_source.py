@@ -49,7 +49,8 @@ def test_pages_are_fetched_once_and_retried_by_the_policy(spark, tmp_path):
         with waits.open("a") as note:
             note.write(f"{seconds}\n")
 
-    log = api.paged_source(spark, source(*script), RUN, connections=2, transport=scripted(script, tmp_path), sleep=sleep)
+    transport = scripted(script, tmp_path)
+    log = api.paged_source(spark, source(*script), RUN, connections=2, transport=transport, sleep=sleep)
     assert tuples(page_outcomes(log).drop("run_started_at")) == [
         ("DOWN", 1, 4, 504, "exhausted", 14),
         ("GONE", 1, 1, 404, "rejected", 0),
@@ -95,7 +96,7 @@ def test_http_answers_become_statuses(monkeypatch):
             raise urllib.error.HTTPError(url, 503, "busy", None, io.BytesIO(b"later"))
         if url == "cut":
             raise api.http.client.IncompleteRead(b"")
-        return Answer("﻿[é]".encode())
+        return Answer("\ufeff[é]".encode())
 
     monkeypatch.setattr(api.urllib.request, "urlopen", urlopen)
     assert api.http_get("fine", 1) == (200, "[é]")
@@ -114,7 +115,7 @@ def test_records_land_whole_stamped_and_in_order(spark, many_tasks, lake):
     pages = [response("A", number + 1, page(12, records[10 * number :][:10])) for number in reversed(range(12))]
     bronze_ingest(table(spark, "api_responses", pages), lake.bronze)
     stamped = [{**record, "_ingested_at": "2025-03-17T06:00:03.846125+00:00"} for record in records]
-    assert [list(record.items()) for _, _, record in landed(spark, lake.bronze)] == [list(record.items()) for record in stamped]
+    assert json.dumps([record for _, _, record in landed(spark, lake.bronze)]) == json.dumps(stamped)
     assert len(list(Path(lake.bronze).glob("run_date=2025-03-17/indicator_code=A/part-*"))) > 1
 
 

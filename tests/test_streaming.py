@@ -36,7 +36,8 @@ class Stream:
     def deliver(self, *rows):
         table(self.spark, self.layout, rows).write.mode("append").parquet(str(self.folder / "landing"))
         arrivals = read_landing(self.spark, str(self.folder / "landing"), ddl(INPUT_TABLES[self.layout]))
-        self.start(arrivals, str(self.folder / "table"), str(self.folder / "progress"), **self.options).awaitTermination()
+        query = self.start(arrivals, str(self.folder / "table"), str(self.folder / "progress"), **self.options)
+        query.awaitTermination()
         return self.read(self.spark, str(self.folder / "table"))
 
     def forget_last_commit(self):

@@ -42,7 +42,7 @@ def parse_object(text: Column | str, schema: str) -> Column:
 
 def parse_fields(text: Column | str) -> Column:
     """Every field of a single JSON object as a map of variants, or null if it is anything else."""
-    return _once(_enclosed(text, "variant"), lambda parsed: fields_of(_only(parsed)))
+    return _once(_enclosed(text, _FIELD_MAP), _only)
 
 
 def parse_array(text: Column | str) -> Column:

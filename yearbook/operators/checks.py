@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from yearbook.operators.dimensions import mark_known
 from yearbook.operators.rows import all_of, union_snapshots
+from yearbook.schemas import ddl
 
 REPORT_FIELDS = {
     "table_name": "string",
@@ -35,13 +36,13 @@ class Check:
 
     ``failures`` takes the table's schema and gives an aggregate that counts what breaks the rule.
     ``prepare`` may add columns for it to use. With a ``grain`` it is evaluated on one row per
-    distinct value of those columns instead of on the table's own rows.
+    distinct value of those columns instead of on the table's own rows; ``None`` suits any grain.
     """
 
     name: str
     failures: Callable[[StructType], Column]
     column: str | None = None
-    grain: tuple[str, ...] = ()
+    grain: tuple[str, ...] | None = ()
     prepare: Callable[[DataFrame], DataFrame] = lambda df: df
 
 
@@ -64,15 +65,15 @@ def check_row_count(at_least: int = 1, at_most: int | None = None, name: str = "
     """The number of rows lies within bounds. Fails with a count of 1."""
 
     def failures(_: StructType) -> Column:
-        rows = _rows_where(F.lit(True))
+        rows = _row_count()
         return F.when((rows < at_least) | (rows > F.lit(at_most)), 1).otherwise(0)
 
-    return Check(name, failures)
+    return Check(name, failures, grain=None)
 
 
 def check_columns(expected: Collection[str], name: str = "columns") -> Check:
     """The table has exactly these columns, in any order; a struct also counts as ``parent.child``."""
-    return Check(name, lambda schema: F.lit(len(set(column_paths(schema)) ^ set(expected))))
+    return Check(name, lambda schema: F.lit(len(set(column_paths(schema)) ^ set(expected))), grain=None)
 
 
 def check_not_null(column: str, name: str | None = None) -> Check:
@@ -119,9 +120,11 @@ def run_suite(df: DataFrame, table: str, checks: Iterable[Check], by: Sequence[s
     All checks share one scan and one aggregate; each uniqueness check adds a scan of its own key.
     ``null_count`` is the number of nulls in the checked column; a column the table lacks is all null.
     """
+    checks = list(checks)
+    first_grain = next((check.grain for check in checks if check.grain is not None), ())
     by_grain: dict[tuple[str, ...], list[Check]] = {}
     for check in checks:
-        by_grain.setdefault(check.grain, []).append(check)
+        by_grain.setdefault(first_grain if check.grain is None else check.grain, []).append(check)
     return union_snapshots(_evaluate(df, table, group, by, grain) for grain, group in by_grain.items())
 
 
@@ -129,10 +132,8 @@ def report_line(
     table: str, check: str, column: str | None, rows: Column, nulls: Column, failed: Column
 ) -> Column:
     """One check's result as a struct in the layout of ``REPORT_FIELDS``."""
-    values = (F.lit(table), F.lit(check), F.lit(column), rows, nulls, failed, failed == 0)
-    return F.struct(
-        *(value.cast(kind).alias(name) for value, (name, kind) in zip(values, REPORT_FIELDS.items()))
-    )
+    values = F.struct(F.lit(table), F.lit(check), F.lit(column), rows, nulls, failed, failed == 0)
+    return values.cast(f"struct<{ddl(REPORT_FIELDS)}>")
 
 
 def quality_gate(*reports: DataFrame) -> list[Row]:
@@ -155,7 +156,7 @@ def _evaluate(
     df: DataFrame, table: str, checks: Sequence[Check], by: Sequence[str], grain: Sequence[str]
 ) -> DataFrame:
     lacking = {check.column for check in checks} - {None, *column_paths(df.schema)}
-    rows = df.withColumns(dict.fromkeys(lacking, F.lit(None)))
+    rows = df.withColumns(dict.fromkeys(lacking, F.lit(None))) if lacking else df
     if grain:
         rows = rows.groupBy(*dict.fromkeys([*by, *grain])).agg(F.count("*").alias(_WEIGHT))
     else:
@@ -165,9 +166,13 @@ def _evaluate(
         rows = check.prepare(rows)
         nulls = _rows_where(F.col(check.column).isNull()) if check.column else F.lit(0)
         failed = check.failures(df.schema)
-        lines.append(report_line(table, check.name, check.column, _rows_where(F.lit(True)), nulls, failed))
+        lines.append(report_line(table, check.name, check.column, _row_count(), nulls, failed))
     return rows.groupBy(*by).agg(F.array(*lines).alias("_lines")).select(*by, F.inline("_lines"))
 
 
+def _row_count() -> Column:
+    return F.zeroifnull(F.sum(_WEIGHT))
+
+
 def _rows_where(condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col(_WEIGHT))), F.lit(0))
+    return F.zeroifnull(F.sum(F.when(condition, F.col(_WEIGHT))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.operators.joins import join_summary
 from yearbook.operators.rows import distinct_members, filter_not_null
 from yearbook.sources.scratch import checkpoint
 
@@ -16,17 +17,16 @@ def linked_groups(df: DataFrame, member: str, link: str) -> DataFrame:
     ``group_size``. Members that share a link are tied to the least of them, not to each other.
     """
     sightings = checkpoint(distinct_members(filter_not_null(df, member), [member, link]))
-    least = sightings.groupBy(link).agg(F.min(member).alias("low"))
-    edges = sightings.join(least, link).select(F.col(member).alias("high"), "low")
+    shared = sightings.groupBy(link).agg(F.min(member).alias("low"), F.count("*").alias("holders")).where("holders > 1")
+    edges = join_summary(sightings, shared, link).select(F.col(member).alias("high"), "low")
     stars = _contract(edges.where(F.col("high") != F.col("low")).distinct())
     sizes = stars.groupBy(F.col("low").alias("group")).agg((F.count("*") + 1).alias("group_size"))
-    return (
+    grouped = (
         distinct_members(sightings, [member])
         .join(stars, F.col(member) == F.col("high"), "left")
         .select(member, F.coalesce("low", member).alias("group"))
-        .join(sizes, "group", "left")
-        .select(member, "group", F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
+    return join_summary(grouped, sizes, "group", "left").select(member, "group", "group_size").fillna(1, ["group_size"])
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -44,14 +44,14 @@ def _contract(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to its least neighbour."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return join_summary(edges, least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and its lesser neighbours, to the least of those."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return join_summary(edges, least, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -78,20 +78,25 @@ def _shard_moments(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     moments = [np.empty((0, len(_MOMENTS)))]
     for a in np.flatnonzero(blocks == block_a):
         with_a = np.flatnonzero(present[:, a])
-        partners = np.flatnonzero((blocks == block_b) & (indexes > indexes[a]) & present[with_a].any(axis=0))
-        y = matrix[np.ix_(with_a, partners)]
-        x = np.where(np.isnan(y), np.nan, matrix[with_a, a, None])
-        n = (~np.isnan(y)).sum(axis=0)
-        mean_x, mean_y = np.nansum(x, axis=0) / n, np.nansum(y, axis=0) / n
-        dx, dy = np.nan_to_num(x - mean_x), np.nan_to_num(y - mean_y)
-        squares = [(left * right).sum(axis=0) for left, right in ((dx, dx), (dy, dy), (dx, dy))]
-        extremes = [pick.reduce(side, axis=0) for side in (x, y) for pick in (np.fmin, np.fmax)]
-        pair = [np.full(len(partners), indexes[a]), indexes[partners]]
-        moments.append(np.column_stack([*pair, n, mean_x, mean_y, *squares, *extremes]))
+        later = (blocks == block_b) & (indexes > indexes[a])
+        b, shared = np.nonzero((present[with_a] & later).T)
+        if len(b):
+            partners, starts, n = np.unique(b, return_index=True, return_counts=True)
+            summary = _run_moments(matrix[with_a[shared], a], matrix[with_a[shared], b], starts, n)
+            moments.append(np.column_stack([np.full(len(n), indexes[a]), indexes[partners], n, *summary]))
     table = pd.DataFrame(np.concatenate(moments), columns=list(_MOMENTS))
     return table.astype({"a": "int32", "b": "int32", "n": "int64"})
 
 
+def _run_moments(x: np.ndarray, y: np.ndarray, starts: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    """Means, centred sums of products and extremes of the runs that begin at ``starts``."""
+    mean_x, mean_y = (np.add.reduceat(side, starts) / n for side in (x, y))
+    dx, dy = x - np.repeat(mean_x, n), y - np.repeat(mean_y, n)
+    squares = [np.add.reduceat(product, starts) for product in (dx * dx, dy * dy, dx * dy)]
+    extremes = [pick.reduceat(side, starts) for side in (x, y) for pick in (np.minimum, np.maximum)]
+    return [mean_x, mean_y, *squares, *extremes]
+
+
 def _merge(moments: DataFrame) -> DataFrame:
     """Combine the shards' moments, one row per shard and pair, around each pair's overall means."""
     pair, n = Window.partitionBy("a", "b"), F.col("n")

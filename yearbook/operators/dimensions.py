@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.operators.joins import join_summary
 from yearbook.operators.ranking import surrogate_key
-from yearbook.operators.rows import distinct_keys, distinct_members, filter_not_null
+from yearbook.operators.rows import any_of, distinct_keys, distinct_members, filter_not_null
 from yearbook.operators.versions import greatest_per_key
 from yearbook.schemas import STAMP
 from yearbook.sources.scratch import checkpoint
@@ -67,7 +68,14 @@ def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "
 def mark_known(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether ``parent`` holds the row's key. Repeats there multiply nothing."""
     known = distinct_keys(parent, parent_key).select(F.col(parent_key).alias(flag))
-    return df.join(known, F.col(key) == F.col(flag), "left").withColumn(flag, F.col(flag).isNotNull())
+    return join_summary(df, known, F.col(key) == F.col(flag), "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def without_parent(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows with a key that is null or not in its parent, and a ``has_<key>`` flag for each key."""
+    for key, parent in parents.items():
+        child = mark_known(child, key, parent, key, f"has_{key}")
+    return child.where(any_of(~F.col(f"has_{key}") for key in parents))
 
 
 def fk_orphans(child: DataFrame, parents: Mapping[str, DataFrame], allow_null: bool = True) -> DataFrame:
@@ -76,19 +84,13 @@ def fk_orphans(child: DataFrame, parents: Mapping[str, DataFrame], allow_null: b
     Adds ``key_name``, ``key_value`` and a ``problem`` of 'orphan', or of 'null' for a null key
     unless ``allow_null``.
     """
-    marked, verdicts = child, []
-    for key, parent in parents.items():
-        marked = mark_known(marked, key, parent, key, f"_has_{key}")
-        problem = F.when(F.col(key).isNull(), None if allow_null else "null").when(
-            ~F.col(f"_has_{key}"), "orphan"
-        )
-        verdicts.append(
-            F.struct(F.lit(key).alias("key_name"), F.col(key).alias("key_value"), problem.alias("problem"))
-        )
-    suspect = marked.where(~F.least(F.lit(True), *(F.col(f"_has_{key}") for key in parents)))
-    return suspect.select(*child.columns, F.inline(F.array(*verdicts))).where(
-        F.col("problem").isNotNull()
-    )
+
+    def verdict(key: str) -> Column:
+        problem = F.when(F.col(key).isNull(), None if allow_null else "null").when(~F.col(f"has_{key}"), "orphan")
+        return F.struct(F.lit(key).alias("key_name"), F.col(key).alias("key_value"), problem.alias("problem"))
+
+    judged = without_parent(child, parents).select(*child.columns, F.inline(F.array(*map(verdict, parents))))
+    return filter_not_null(judged, "problem")
 
 
 def enrich_dimension(dimension: DataFrame, lookup: DataFrame, on: str) -> DataFrame:

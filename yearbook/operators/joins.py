@@ -1,0 +1,16 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+
+
+def join_summary(df: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate over their own key, such that Spark can split a hot key.
+
+    Adaptive execution only splits a join whose sides both come straight from a shuffle. An
+    aggregate is partitioned by the key already, so Spark would leave out its shuffle and send all
+    rows of a hot key to one task. Rebalancing the summary, which is the smaller side, prevents
+    that. It is still broadcast if it turns out to be small.
+    """
+    return df.join(summary.hint("rebalance"), on, how)

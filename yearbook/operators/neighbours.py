@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearbook.operators.joins import join_summary
 from yearbook.operators.ranking import surrogate_key, top_in_group
 from yearbook.sources.scratch import checkpoint
 
@@ -42,7 +43,7 @@ def nearest_neighbours(df: DataFrame, key: str, coordinates: Sequence[str], coun
     searched = checkpoint(_with_radius(candidates, needed, total, lows, highs))
     reach = max(1.0, *map(abs, lows), *map(abs, highs))
     nearest = top_in_group(_within_radius(searched, axes, reach), ["at"], ["distance", "neighbour"], needed)
-    others = points.join(nearest.drop("position"), "at").where(F.col("id") != F.col("neighbour"))
+    others = join_summary(points, nearest.drop("position"), "at").where(F.col("id") != F.col("neighbour"))
     return top_in_group(others, ["id"], ["distance", "neighbour"], count).select(
         F.col("id").alias(key), "position", "neighbour", "distance"
     )

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearbook.operators.joins import join_summary
 from yearbook.sources.scratch import checkpoint
 
 # The most rows of one group that a single task is asked to sort.
@@ -72,9 +73,9 @@ def rank_in_group(
     )
     if row_key:
         ties = numbered.groupBy(*place).agg(F.min("_row").alias("_row"))
-        numbered = numbered.drop("_row").join(ties, place)
+        numbered = join_summary(numbered.drop("_row"), ties, place)
     rank = F.col("_row") - F.col("_first") + 1
-    return numbered.join(groups, list(by)).select(*df.columns, rank.alias("rank"), *totals)
+    return join_summary(numbered, groups, list(by)).select(*df.columns, rank.alias("rank"), *totals)
 
 
 def top_in_group(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yearbook.functions.statistics import slope
+from yearbook.operators.joins import join_summary
 
 
 def year_over_year(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -136,7 +137,7 @@ def latest_available(df: DataFrame, by: Sequence[str], among: Sequence[str]) ->
     latest = df.groupBy(*by).agg(F.max(reported).alias("year"), F.max_by("value", reported).alias("value"))
     # An aggregate and a join, because a window would put all series of a group into one task.
     frontier = latest.groupBy(*among).agg(F.max("year").alias("_frontier"))
-    return latest.join(frontier, list(among), "left").select(
+    return join_summary(latest, frontier, list(among), "left").select(
         *by, "year", "value", (F.col("_frontier") - F.col("year")).alias("years_behind")
     )
 

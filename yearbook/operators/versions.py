@@ -24,16 +24,14 @@ def greatest_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str])
     return greatest.select(*key, "_greatest.*")
 
 
-def latest_observation(
-    df: DataFrame, grain: Sequence[str], stamp: str = STAMP, ties: Sequence[str] = ()
-) -> DataFrame:
-    """Keep the newest whole row of each ``grain``, deciding by ``ties`` and then by other columns.
+def latest_observation(df: DataFrame, grain: Sequence[str], order_by: Sequence[str] = (STAMP,)) -> DataFrame:
+    """Keep one whole row of each ``grain``: the greatest by ``order_by``, then by the other columns.
 
     Rows with a null in the grain are not known to be the same observation and all pass through.
     """
-    others = [name for name in df.columns if name not in (*grain, stamp, *ties)]
+    others = [name for name in df.columns if name not in (*grain, *order_by)]
     identified = all_of(F.col(name).isNotNull() for name in grain)
-    newest = greatest_per_key(df.where(identified), grain, [stamp, *ties, *others])
+    newest = greatest_per_key(df.where(identified), grain, [*order_by, *others])
     return newest.select(df.columns).unionByName(df.where(~identified))
 
 

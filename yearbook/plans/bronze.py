@@ -20,9 +20,10 @@ from yearbook.functions.jsontext import (
     parse_object,
 )
 from yearbook.functions.scalars import is_blank
-from yearbook.operators.rows import any_of
+from yearbook.operators.rows import any_of, distinct_members
+from yearbook.operators.versions import greatest_per_key
 from yearbook.schemas import LINE, NESTED_PATHS, RECORD_FIELDS, RECORD_PATHS, SNAPSHOT, STAMP, ddl
-from yearbook.sources.parquet import write_table
+from yearbook.sources.parquet import store, write_table
 from yearbook.sources.raw import write_raw_snapshot
 from yearbook.sources.scratch import staged
 
@@ -40,18 +41,13 @@ def land_records(records: DataFrame, root: str) -> None:
     one after the other would.
     """
     folder = ["run_date", "folder_code"]
-    newest = greatest_stamps(records, folder)
+    newest = greatest_per_key(distinct_members(records, [*folder, STAMP]), folder, [STAMP])
     lines = records.join(staged(newest), [*folder, STAMP]).select(
         "run_date", F.col("folder_code").alias("indicator_code"), encode_json(*RECORD_FIELDS).alias("line")
     )
     write_raw_snapshot(lines, root)
 
 
-def greatest_stamps(records: DataFrame, by: list[str]) -> DataFrame:
-    """The newest stamp of each group."""
-    return records.select(*by, STAMP).distinct().groupBy(*by).agg(F.max(STAMP).alias(STAMP))
-
-
 def with_fields(lines: DataFrame) -> DataFrame:
     """The records among the lines, each with a map of its ``fields``, which is null if broken."""
     return lines.where(~is_blank("line")).withColumn("fields", parse_fields("line"))
@@ -154,8 +150,7 @@ def quarantine_lines(lines: DataFrame, accepted_path: str, quarantine_path: str)
         .when(~is_present(_field_at(STAMP)), "no_stamp")
     )
     rejected = with_fields(lines).select(*LINE, reason.alias("reason"), "line").where(F.col("reason").isNotNull())
-    write_table(rejected, quarantine_path)
-    quarantine = lines.sparkSession.read.schema(rejected.schema).parquet(quarantine_path)
+    quarantine = store(rejected, quarantine_path)
 
     accepted = lines.where(~is_blank("line")).join(quarantine.select(*LINE), list(LINE), "left_anti")
     records = accepted.select(*LINE, parse_object("line", ddl(RECORD_FIELDS)).alias("record"))

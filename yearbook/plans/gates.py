@@ -6,6 +6,8 @@ stored layer, evaluate all its checks and raise ``QualityError`` if any has fail
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ from yearbook.schemas import (
     SILVER_FIELDS,
     STAMP,
 )
+from yearbook.sources.parquet import store
 from yearbook.sources.raw import scan_raw_text
 
 # The path that stands for a broken record, as it does in Spark's own schema inference.
@@ -126,6 +129,11 @@ def strict_rules(country_lookup: DataFrame) -> list[Check]:
     ]
 
 
+def report_on_runs(observations: DataFrame, rules: Iterable[Check], path: str) -> DataFrame:
+    """Evaluate rules on each run's cleaned rows, store the report and return it as stored."""
+    return store(run_suite(observations, "silver", rules, by=[STAMP]), path)
+
+
 def stored_silver_suite(spark: SparkSession, path: str) -> DataFrame:
     """``silver_suite`` on the columns that the stored files really have."""
     return silver_suite(spark.read.parquet(path, mergeSchema=True))

@@ -17,7 +17,7 @@ from yearbook.operators.rows import filter_not_null
 from yearbook.plans.silver import read_silver, with_codes
 from yearbook.schemas import STAMP
 from yearbook.session import concurrently
-from yearbook.sources.parquet import write_table
+from yearbook.sources.parquet import store, write_table
 from yearbook.sources.scratch import staged
 
 log = logging.getLogger(__name__)
@@ -51,6 +51,18 @@ class StarNames(NamedTuple):
 
 GOLD_NAMES = StarNames()
 
+EXPORT_COLUMNS = (
+    "fact_id",
+    "country_code",
+    "country_name",
+    "indicator_code",
+    "indicator_name",
+    "year",
+    "decade",
+    "value",
+    STAMP,
+)
+
 _SERIES_SQL = """
     SELECT country.country_name, indicator.indicator_name, period.year, fact.value
     FROM IDENTIFIER(:fact) AS fact
@@ -135,6 +147,11 @@ def flatten_star(star: Star, how: str = "inner") -> DataFrame:
     return star_join(star.fact, star.dimensions, how)
 
 
+def export_star(star: Star, path: str) -> DataFrame:
+    """Write the star as one wide table for tools that cannot join, and return it as stored."""
+    return store(flatten_star(star).select(*EXPORT_COLUMNS), path)
+
+
 def indicator_series(
     spark: SparkSession, database: str, country: str, indicator: str, names: StarNames = GOLD_NAMES
 ) -> DataFrame:

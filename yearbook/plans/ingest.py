@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.jsontext import append_field, encode_json
 from yearbook.functions.scalars import utc_date, utc_stamp
+from yearbook.operators.joins import join_summary
 from yearbook.operators.rows import stamp_ingest
 from yearbook.operators.versions import greatest_per_key
 from yearbook.schemas import FETCH, PAGE, SNAPSHOT, SOURCE_FIELDS, STAMP
@@ -102,8 +103,7 @@ def fetch_completeness(responses: DataFrame) -> DataFrame:
     declared_pages = F.col("declared_pages")
     counted = F.col("page").between(1, declared_pages) & (F.col("record_count") > 0)
     delivered = (
-        pages.select(*PAGE, "record_count")
-        .join(_page_runs(pages), list(FETCH))
+        join_summary(pages.select(*PAGE, "record_count"), _page_runs(pages), list(FETCH))
         .groupBy(*FETCH, "declared_pages", "declared_total", "first_unfilled")
         .agg(
             F.count_if(counted).cast("int").alias("pages_filled"),

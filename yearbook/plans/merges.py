@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.scalars import finite
-from yearbook.operators.dimensions import merge_dimension, newest_members, star_join
-from yearbook.operators.rows import all_of, distinct_members
+from yearbook.operators.dimensions import merge_dimension, newest_members, star_join, without_parent
+from yearbook.operators.rows import distinct_members
 from yearbook.operators.versions import pair_versions
 from yearbook.plans.gold import NATURAL_KEYS, Star
 from yearbook.plans.silver import newest_cells, with_codes
 from yearbook.schemas import CELL, CELL_FIELDS, STAMP, ddl
-from yearbook.sources.parquet import merge_partitions, scan_or_empty, write_partitioned, write_table
+from yearbook.sources.parquet import merge_partitions, scan_or_empty, store, write_partitioned, write_table
 
 
 def store_cells(deliveries: DataFrame, table: str) -> int:
@@ -67,10 +67,7 @@ def store_star_as_cells(star: Star, table: str, unresolved_path: str) -> None:
     }
     resolved = star_join(star.fact, members).withColumn("value", finite("value"))
     store_cells(resolved, table)
-
-    one_each = {key: named.groupBy(key).agg(F.count("*").alias(f"_{key}")) for key, named in members.items()}
-    known = all_of(F.col(f"_{key}").isNotNull() for key in members)
-    write_table(star_join(star.fact, one_each, "left").where(~known).select(star.fact.columns), unresolved_path)
+    write_table(without_parent(star.fact, members).select(star.fact.columns), unresolved_path)
 
 
 def merge_countries(spark: SparkSession, observations: DataFrame, table: str) -> DataFrame:
@@ -80,5 +77,4 @@ def merge_countries(spark: SparkSession, observations: DataFrame, table: str) ->
     """
     members = newest_members(with_codes(observations), "country_code", ["country_name"])
     merged = merge_dimension(spark.read.parquet(table), members, "country_code", "country_id", "country_name")
-    write_table(merged, table)
-    return spark.read.schema(merged.schema).parquet(table)
+    return store(merged, table)

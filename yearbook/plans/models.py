@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +16,7 @@ from yearbook.operators.regression import least_squares
 from yearbook.operators.rows import filter_not_null
 from yearbook.plans.health import indicator_panel
 from yearbook.schemas import CHILD_MORTALITY, HEALTH_SPENDING, LAST_YEAR, OUTPUT_PER_HEAD, POPULATION
+from yearbook.session import concurrently
 from yearbook.sources.scratch import checkpoint, collect_at_most
 
 PROFILE = {"log_output": OUTPUT_PER_HEAD, "log_spending": HEALTH_SPENDING, "log_mortality": CHILD_MORTALITY}
@@ -50,7 +52,9 @@ def peer_clusters(profiles: DataFrame, count: int = 5) -> DataFrame:
     points = checkpoint(profiles).withColumn("features", array_to_vector(F.array(*PROFILE)))
     if points.isEmpty():
         return profiles.withColumn("cluster", F.lit(1))
-    models = [KMeans(k=count, seed=seed, maxIter=100, tol=1e-6, solver="row").fit(points) for seed in _CLUSTER_SEEDS]
+    # The block solver fails when there are fewer different points than clusters.
+    starts = (KMeans(k=count, seed=seed, maxIter=100, tol=1e-6, solver="row") for seed in _CLUSTER_SEEDS)
+    models = concurrently(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
     model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) + 1 for centre in centres]
@@ -74,7 +78,8 @@ def classify_income(profiles: DataFrame, lookup: DataFrame) -> DataFrame:
             F.col(name) - F.try_divide(group[name] - own * F.col(name), group["members"] - own) for name in PROFILE
         )
         distance = sum(gap * gap for gap in gaps)
-        return F.when(distance.isNotNull(), F.struct(distance.alias("distance"), F.lit(group["income_group"]).alias("label")))
+        label = F.lit(group["income_group"])
+        return F.when(distance.isNotNull(), F.struct(distance.alias("distance"), label.alias("label")))
 
     groups = [row.asDict() for row in collect_at_most(sums, MAX_LABELS, "income groups")]
     nearest = F.array_min(F.array(*map(distance_to, groups)))["label"] if groups else F.lit(None).cast("string")
@@ -118,7 +123,9 @@ def impute_poverty(cells: DataFrame, hold_out_every: int = 5) -> DataFrame:
     return _estimate(filter_not_null(examples, *features), features, learned_from, (0.0, 100.0))
 
 
-def forecast_population(cells: DataFrame, last_known_year: int = 2019, years: int = 5, min_history: int = 8) -> DataFrame:
+def forecast_population(
+    cells: DataFrame, last_known_year: int = 2019, years: int = 5, min_history: int = 8
+) -> DataFrame:
     """Extend each country's steady growth rate, and set the forecast beside what was reported."""
     year = F.col("year")
     known = year <= last_known_year
@@ -142,7 +149,9 @@ def forecast_population(cells: DataFrame, last_known_year: int = 2019, years: in
     )
 
 
-def _estimate(examples: DataFrame, features: Sequence[str], learned_from: Column, bounds: tuple[float, float]) -> DataFrame:
+def _estimate(
+    examples: DataFrame, features: Sequence[str], learned_from: Column, bounds: tuple[float, float]
+) -> DataFrame:
     """Estimate ``actual`` for the rows that are not learned from, or that lack it.
 
     A regression over all countries gives the typical value. Countries stay above or below it for

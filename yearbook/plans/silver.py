@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.jsontext import parse_object
-from yearbook.functions.scalars import finite, lenient_double, lenient_int
+from yearbook.functions.scalars import finite, lenient_double, lenient_year
 from yearbook.operators.rows import (
     any_of,
     drop_all_null,
@@ -45,6 +45,9 @@ NESTED_COLUMNS = {
 # Silver's ids are codes. Everywhere after it they are called so, and ids are surrogate keys.
 CODE_COLUMNS = {"country_id": "country_code", "indicator_id": "indicator_code"}
 
+# Of several rows about one observation, the greatest by these columns is the one that counts.
+PRECEDENCE = (STAMP, "value", "country_name", "indicator_name")
+
 # Only what silver keeps is parsed. The value is read as text because the source may quote it.
 _LINE_FIELDS = {name: RECORD_FIELDS[name] for name in ("country", "indicator", "date", STAMP)} | {
     "value": "string"
@@ -54,7 +57,7 @@ _LINE_FIELDS = {name: RECORD_FIELDS[name] for name in ("country", "indicator", "
 def type_records(records: DataFrame) -> DataFrame:
     """Every raw record, flat and with a ``year`` and numeric ``value``; unreadable ones are null."""
     flat = flatten_struct(records, NESTED_COLUMNS)
-    return flat.withColumns({"year": lenient_int("date"), "value": lenient_double("value")})
+    return flat.withColumns({"year": lenient_year("date"), "value": lenient_double("value")})
 
 
 def clean_observations(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -96,7 +99,7 @@ def with_codes(observations: DataFrame) -> DataFrame:
 
 def newest_observations(observations: DataFrame) -> DataFrame:
     """Silver without the repeats that runs pile up. A newer null replaces an older number."""
-    return latest_observation(observations, OBSERVATION, ties=["value"])
+    return latest_observation(observations, OBSERVATION, PRECEDENCE)
 
 
 def select_series_range(records: DataFrame, sources: Sequence[SourceSettings]) -> DataFrame:
@@ -111,7 +114,7 @@ def select_series_range(records: DataFrame, sources: Sequence[SourceSettings]) -
 def unreadable_periods(records: DataFrame) -> DataFrame:
     """Per folder, each ``date`` that is no year, with the rows that cleaning drops and keeps."""
     return (
-        records.where(lenient_int("date").isNull())
+        records.where(lenient_year("date").isNull())
         .groupBy("folder_code", "date")
         .agg(
             F.count_if(F.col("value").isNull()).alias("dropped_rows"),

@@ -9,7 +9,9 @@ from yearbook.queries import sql
 from yearbook.queries.tables import Tables
 from yearbook.schemas import PANEL_COLUMNS
 
-_PANEL_VALUES = ", ".join(f"max(value) FILTER (indicator_code = '{code}') AS {name}" for name, code in PANEL_COLUMNS.items())
+_PANEL_VALUES = ", ".join(
+    f"max(value) FILTER (indicator_code = '{code}') AS {name}" for name, code in PANEL_COLUMNS.items()
+)
 
 PANEL = f"""{sql.CELLS},
 panel AS (
@@ -55,8 +57,11 @@ def lagged_spending_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 
 LAGGED_SPENDING_CORRELATION_SQL = f"""
 WITH {PANEL},
-spent AS (SELECT country_code, income_group, year AS spent_in, ln(health_spending) AS x FROM classed WHERE health_spending > 0)
-SELECT income_group, outcome_code, year - spent_in AS lag_years, count(*) AS pairs, {sql.pearson("x", "y")} AS correlation
+spent AS (
+    SELECT country_code, income_group, year AS spent_in, ln(health_spending) AS x FROM classed WHERE health_spending > 0
+)
+SELECT income_group, outcome_code, year - spent_in AS lag_years, count(*) AS pairs,
+       {sql.pearson("x", "y")} AS correlation
 FROM spent JOIN outcomes USING (country_code) WHERE year - spent_in BETWEEN 0 AND 10
 GROUP BY income_group, outcome_code, lag_years
 """

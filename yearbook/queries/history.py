@@ -3,34 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from yearbook.functions.scalars import finite
-from yearbook.operators import sketches, versions
-from yearbook.operators.components import linked_groups
-from yearbook.operators.rows import filter_not_null
-from yearbook.plans.silver import cell_deliveries, with_codes
+from yearbook.plans import history
 from yearbook.queries import sql
 from yearbook.queries.tables import Tables
-from yearbook.schemas import CELL, STAMP
-from yearbook.sources.scratch import collect_at_most, staged
-
-# Ten thousand years of them.
-_MAX_MONTHS = 120_000
+from yearbook.sources.scratch import scratch_path
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each snapshot added, removed, filled, withdrew or revised against its folder's last."""
-    records = with_codes(Tables(spark, data_dir).typed())
-    key = ["country_code", "date"]
-    observations = filter_not_null(records, *key).withColumn("value", finite("value"))
-    changes = versions.snapshot_changes(observations, records, "folder_code", key, "value")
-    return changes.withColumnRenamed("previous_stamp", "previous_ingested_at")
+    return history.snapshot_changes(Tables(spark, data_dir)["bronze_records"])
 
 
 SNAPSHOT_CHANGES_SQL = """
 WITH steps AS (
-    SELECT folder_code, _ingested_at AS later, lag(_ingested_at) OVER (PARTITION BY folder_code ORDER BY _ingested_at) AS earlier
+    SELECT folder_code, _ingested_at AS later,
+           lag(_ingested_at) OVER (PARTITION BY folder_code ORDER BY _ingested_at) AS earlier
     FROM (SELECT DISTINCT folder_code, _ingested_at FROM bronze_records) QUALIFY earlier IS NOT NULL
 ),
 seen AS (
@@ -51,7 +39,7 @@ WHERE olds.stamp IS NULL OR news.stamp IS NULL OR olds.value IS DISTINCT FROM ne
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that each observation has had, with the period in which it was current."""
-    return versions.value_history(cell_deliveries(Tables(spark, data_dir).typed()), CELL, "value")
+    return history.revision_history(Tables(spark, data_dir)["bronze_records"])
 
 
 def _history_sql(source: str, key: str, value: str) -> str:
@@ -79,9 +67,7 @@ WITH {sql.CELLS}, {_history_sql("deliveries", "country_code, indicator_code, yea
 
 def country_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name that each country has had, with the period in which it was in use."""
-    records = filter_not_null(with_codes(Tables(spark, data_dir).typed()), "country_code")
-    names = records.select("country_code", "country_name", STAMP).distinct()
-    return versions.value_history(names, ["country_code"], "country_name").drop("times_seen")
+    return history.country_name_history(Tables(spark, data_dir)["bronze_records"])
 
 
 COUNTRY_NAME_HISTORY_SQL = f"""
@@ -95,11 +81,7 @@ SELECT * EXCLUDE (times_seen) FROM history
 
 def observations_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells as they were known at the end of each month that had a run."""
-    records = Tables(spark, data_dir).typed().withColumn("month_end", F.last_day("run_date"))
-    month_ends = [row[0] for row in collect_at_most(records.select("month_end").distinct(), _MAX_MONTHS, "months")]
-    deliveries = cell_deliveries(records, keep=["month_end"])
-    known = versions.known_as_of(deliveries, CELL, [STAMP, "value"], "month_end", month_ends)
-    return known.select("as_of", *CELL, "value", STAMP)
+    return history.observations_as_of(Tables(spark, data_dir)["bronze_records"])
 
 
 OBSERVATIONS_AS_OF_SQL = f"""
@@ -113,18 +95,18 @@ QUALIFY row_number() OVER (
 
 def linked_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country codes tied together by shared second codes, which reveals recoded countries."""
-    codes = Tables(spark, data_dir)["bronze_records"].select(
-        F.col("country.id").alias("country_code"), F.nullif("countryiso3code", F.lit("")).alias("second_code")
-    )
-    return linked_groups(codes, "country_code", "second_code").withColumnRenamed("group", "group_code")
+    return history.linked_country_codes(Tables(spark, data_dir)["bronze_records"])
 
 
 LINKED_COUNTRY_CODES_SQL = """
 WITH RECURSIVE codes AS (
-    SELECT DISTINCT country.id AS code, nullif(countryiso3code, '') AS second FROM bronze_records WHERE country.id IS NOT NULL
+    SELECT DISTINCT country.id AS code, nullif(countryiso3code, '') AS second
+    FROM bronze_records WHERE country.id IS NOT NULL
 ),
 links AS (SELECT DISTINCT a.code AS here, b.code AS there FROM codes a JOIN codes b USING (second)),
-reach(origin, code) AS (SELECT DISTINCT code, code FROM codes UNION SELECT origin, there FROM reach JOIN links ON code = here)
+reach(origin, code) AS (
+    SELECT DISTINCT code, code FROM codes UNION SELECT origin, there FROM reach JOIN links ON code = here
+)
 SELECT origin AS country_code, min(code) AS group_code, count(*) AS group_size FROM reach GROUP BY origin
 """
 
@@ -134,7 +116,6 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A small summary is stored per folder and day, and the running figures come from those alone.
     """
-    counted = {"countries": ["country.id"], "observations": ["country.id", "date"]}
-    records = Tables(spark, data_dir)["bronze_records"]
-    daily = staged(sketches.distinct_sketches(records, ["folder_code", "run_date"], counted))
-    return sketches.running_distinct(daily, "folder_code", "run_date", list(counted))
+    summaries = scratch_path(spark, "coverage")
+    history.summarise_coverage(Tables(spark, data_dir)["bronze_records"], summaries)
+    return history.running_coverage(spark, summaries)

@@ -67,7 +67,9 @@ fetched AS (
 
 BRONZE_INGEST_SQL = f"""
 WITH {FETCHED},
-newest AS (SELECT run_date, indicator_code, max(run_started_at) AS run_started_at FROM fetches WHERE NOT failed GROUP BY ALL)
+newest AS (
+    SELECT run_date, indicator_code, max(run_started_at) AS run_started_at FROM fetches WHERE NOT failed GROUP BY ALL
+)
 SELECT run_date, indicator_code,
        row_number() OVER (PARTITION BY run_date, indicator_code ORDER BY page, place)::INT AS line_number,
        doc->>'$.country.id' AS country_code, doc->>'$.date' AS date, {_NUMBER} AS value,

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.operators import audits, dimensions
-from yearbook.operators.checks import run_suite
 from yearbook.operators.rows import distinct_members
 from yearbook.plans import gates, gold
 from yearbook.plans.silver import cell_deliveries, with_codes
 from yearbook.queries import sql
 from yearbook.queries.tables import PUBLISHED_NAMES, Tables
 from yearbook.schemas import FIRST_YEAR, LAST_YEAR, STAMP
-from yearbook.sources.scratch import staged
+from yearbook.sources.scratch import scratch_path
 
 
 def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +65,8 @@ def run_rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the strict rules on each run's cleaned rows, and return the report as stored."""
     tables = Tables(spark, data_dir)
     rules = gates.strict_rules(tables["country_lookup"])
-    report = run_suite(tables.cleaned("folder_code", "obs_status"), "silver", rules, by=[STAMP])
-    return staged(report.select(STAMP, "check_name", "row_count", "failed_count", "success"))
+    report = gates.report_on_runs(tables.cleaned("folder_code", "obs_status"), rules, scratch_path(spark, "report"))
+    return report.select(STAMP, "check_name", "row_count", "failed_count", "success")
 
 
 RUN_RULE_SUITE_SQL = f"""
@@ -97,7 +96,8 @@ def check_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 CHECK_NULL_RATE_SQL = f"""
 WITH {sql.SILVER},
 counts AS (
-    SELECT 'indicator' AS scope, indicator_id AS indicator_code, count(*) AS row_count, count(*) - count(value) AS null_count
+    SELECT 'indicator' AS scope, indicator_id AS indicator_code, count(*) AS row_count,
+           count(*) - count(value) AS null_count
     FROM silver WHERE indicator_id IS NOT NULL GROUP BY indicator_id
     UNION ALL SELECT 'table', '*', count(*), count(*) - count(value) FROM silver
 )
@@ -164,7 +164,8 @@ GROUP BY country_id
 def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per indicator, the values that are not finite or lie outside its plausible bounds."""
     tables = Tables(spark, data_dir)
-    return audits.check_value_ranges(with_codes(tables.cleaned()), "value", "indicator_code", tables["indicator_lookup"])
+    observations = with_codes(tables.cleaned())
+    return audits.check_value_ranges(observations, "value", "indicator_code", tables["indicator_lookup"])
 
 
 CHECK_VALUE_RANGES_SQL = f"""
@@ -223,7 +224,8 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECONCILE_COUNTS_SQL = f"""
 WITH {sql.SILVER}, {sql.STAR}
-SELECT indicator_code, year, count(*) FILTER (side = 'silver') AS silver_rows, count(*) FILTER (side = 'fact') AS fact_rows,
+SELECT indicator_code, year, count(*) FILTER (side = 'silver') AS silver_rows,
+       count(*) FILTER (side = 'fact') AS fact_rows,
        fact_rows - silver_rows AS surplus, fact_rows = silver_rows AS success
 FROM (SELECT indicator_code, year, 'fact' AS side FROM facts UNION ALL SELECT indicator_id, year, 'silver' FROM silver)
 GROUP BY indicator_code, year

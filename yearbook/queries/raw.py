@@ -33,7 +33,10 @@ VALIDATE_BRONZE_SQL = f"""
 WITH {sql.LINES}, {sql.PATHS},
 seen AS (SELECT path FROM paths UNION SELECT '_corrupt_record' FROM lines WHERE NOT blank AND doc IS NULL),
 expected AS (SELECT unnest({sql.RECORD_PATHS}) AS path),
-records AS (SELECT count(*) AS row_count, count(*) FILTER ((doc->>'$._ingested_at') IS NULL) AS unstamped FROM lines WHERE NOT blank),
+records AS (
+    SELECT count(*) AS row_count, count(*) FILTER ((doc->>'$._ingested_at') IS NULL) AS unstamped
+    FROM lines WHERE NOT blank
+),
 checks AS (
     SELECT 'not_empty' AS check_name, row_count, (row_count = 0)::BIGINT AS failed_count FROM records
     UNION ALL SELECT 'stamp_not_null', row_count, unstamped FROM records
@@ -60,7 +63,8 @@ judged AS (
                                ['ARRAY', 'VARCHAR', 'BOOLEAN', 'DOUBLE', 'BIGINT', 'UBIGINT'])
                OR list_has_any(json_type(doc, ['$.value', '$.decimal']), ['OBJECT', 'ARRAY', 'VARCHAR', 'BOOLEAN'])
                OR list_has_any(json_type(doc, ['$.country.id', '$.country.value', '$.indicator.id', '$.indicator.value',
-                                               '$.countryiso3code', '$.date', '$.unit', '$.obs_status', '$._ingested_at']),
+                                               '$.countryiso3code', '$.date', '$.unit', '$.obs_status',
+                                               '$._ingested_at']),
                                ['OBJECT', 'ARRAY', 'BOOLEAN', 'DOUBLE', 'BIGINT', 'UBIGINT']) THEN 'wrong_type'
              WHEN (doc->>'$.country.id') IS NULL OR (doc->>'$.indicator.id') IS NULL THEN 'no_code'
              WHEN (doc->>'$._ingested_at') IS NULL THEN 'no_stamp' END AS reason, line
@@ -107,7 +111,8 @@ found AS (
            max(line_number) FILTER (NOT blank) = max(line_number) FILTER (NOT blank AND doc IS NULL) AS ends_broken
     FROM lines GROUP BY ALL
 )
-SELECT run_date, indicator_code, coalesce(counted, 0) AS line_count, coalesce(broken, 0) AS broken_lines, declared_total,
+SELECT run_date, indicator_code, coalesce(counted, 0) AS line_count, coalesce(broken, 0) AS broken_lines,
+       declared_total,
        CASE WHEN line_count = 0 THEN 'empty' WHEN ends_broken THEN 'truncated' WHEN broken > 0 THEN 'damaged'
             WHEN listed IS NULL THEN 'unlisted' WHEN line_count < declared_total THEN 'short'
             WHEN line_count > declared_total THEN 'long' ELSE 'ok' END AS status

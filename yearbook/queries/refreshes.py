@@ -85,7 +85,8 @@ sizes AS (
 )
 SELECT 'bronze' AS layer, if(raw > 0, 'passed', 'failed') AS status, raw AS row_count, 0::BIGINT AS bad_rows FROM sizes
 UNION ALL
-SELECT 'silver', if(raw = 0, 'skipped', if(sound, 'passed', 'failed')), if(raw > 0, cleaned, NULL), if(raw > 0, bad, NULL)
+SELECT 'silver', if(raw = 0, 'skipped', if(sound, 'passed', 'failed')),
+       if(raw > 0, cleaned, NULL), if(raw > 0, bad, NULL)
 FROM sizes
 UNION ALL
 SELECT 'gold', if(sound, 'passed', 'skipped'), if(sound, facts, NULL), if(sound, 0, NULL) FROM sizes

@@ -24,7 +24,8 @@ SELECT country_code, indicator_code, year, region, value, count(*) OVER peers AS
        rank() OVER (PARTITION BY region, indicator_code, year ORDER BY value DESC)::INT AS region_rank
 FROM placed
 WINDOW peers AS (
-    PARTITION BY region, indicator_code, year ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+    PARTITION BY region, indicator_code, year
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
 """
 
 
@@ -36,7 +37,9 @@ def regional_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REGIONAL_TRENDS_SQL = f"""
 WITH {_PLACED},
-weights AS (SELECT country_code, year, value AS weight FROM reported WHERE indicator_code = 'DM.POP.HEADS' AND value > 0)
+weights AS (
+    SELECT country_code, year, value AS weight FROM reported WHERE indicator_code = 'DM.POP.HEADS' AND value > 0
+)
 SELECT region, indicator_code, year, count(*) AS countries, avg(value) AS mean_value, median(value) AS median_value,
        sum(weight) AS population, sum(weight * value) / sum(weight) AS weighted_mean
 FROM placed LEFT JOIN weights USING (country_code, year)
@@ -55,7 +58,8 @@ DECADE_ROLLUP_SQL = f"""
 WITH {_PLACED}
 SELECT indicator_code, decade, ['income_group', 'region', '', 'all'][grouping(region, class) + 1] AS level,
        coalesce(region, '*') AS region, coalesce(class, '*') AS income_group, count(*) AS cell_count,
-       count(DISTINCT country_code) AS countries, avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
+       count(DISTINCT country_code) AS countries,
+       avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
 FROM (SELECT *, year // 10 * 10 AS decade, coalesce(income_group, 'unclassified') AS class FROM placed)
 GROUP BY indicator_code, decade, ROLLUP (region, class)
 """

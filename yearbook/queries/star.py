@@ -20,7 +20,7 @@ from yearbook.session import concurrently
 from yearbook.sources.catalog import column_inventory, register_table
 from yearbook.sources.inputs import input_path
 from yearbook.sources.parquet import write_table
-from yearbook.sources.scratch import scratch_path, staged
+from yearbook.sources.scratch import scratch_path
 
 HOME_COUNTRY = "XAA"
 
@@ -31,9 +31,8 @@ def indicator_series(
     """One country's series for one indicator by year, as SQL over the registered published star."""
     lake = Lake.scratch(spark)
     lake.create_database(spark)
-    concurrently(
-        spark, *(partial(register_table, spark, lake.table(name), input_path(data_dir, name)) for name in PUBLISHED_NAMES)
-    )
+    paths = {lake.table(name): input_path(data_dir, name) for name in PUBLISHED_NAMES}
+    concurrently(spark, *(partial(register_table, spark, table, path) for table, path in paths.items()))
     return gold.indicator_series(spark, lake.database, country, indicator, PUBLISHED_NAMES)
 
 
@@ -56,7 +55,9 @@ def gold_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Everything of the fact but its random id.
-FACT_ROWS_SQL = f"WITH {sql.SILVER}, {sql.STAR} SELECT country_id, indicator_id, year_id, value, _ingested_at FROM facts"
+FACT_ROWS_SQL = f"""
+WITH {sql.SILVER}, {sql.STAR} SELECT country_id, indicator_id, year_id, value, _ingested_at FROM facts
+"""
 
 
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,8 @@ def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that a refresh would add, remove or rename, and how their keys would shift."""
     tables = Tables(spark, data_dir)
     refreshed = gold.dim_country(tables.cleaned(), "latest")
-    return dimensions.dimension_drift(tables["published_countries"], refreshed, "country_code", "country_id", "country_name")
+    published = tables["published_countries"]
+    return dimensions.dimension_drift(published, refreshed, "country_code", "country_id", "country_name")
 
 
 DIMENSION_DRIFT_SQL = f"""
@@ -206,15 +208,13 @@ SELECT country_code, indicator_code, year, CASE WHEN action = 'retained' THEN ol
 FROM compared
 """
 
-_EXPORTED = ("fact_id", "country_code", "country_name", "indicator_code", "indicator_name", "year", "decade", "value", STAMP)
-
 
 def star_join_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the published star as one wide table for reporting tools, and return it as stored."""
-    return staged(gold.flatten_star(Tables(spark, data_dir).published()).select(*_EXPORTED))
+    return gold.export_star(Tables(spark, data_dir).published(), scratch_path(spark, "export"))
 
 
-STAR_JOIN_EXPORT_SQL = f"SELECT {', '.join(_EXPORTED)} FROM {PUBLISHED_STAR}"
+STAR_JOIN_EXPORT_SQL = f"SELECT {', '.join(gold.EXPORT_COLUMNS)} FROM {PUBLISHED_STAR}"
 
 
 def register_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +233,8 @@ def _inventory_sql(table: str, **columns: str) -> str:
     return " UNION ALL ".join(
         f"""
 SELECT '{table}' AS table_name, '{name}' AS column_name, '{data_type}' AS data_type,
-       {(table, name) == ("silver", "year")} AS is_partition, count(*) AS row_count, count(*) - count({name}) AS null_count
+       {(table, name) == ("silver", "year")} AS is_partition,
+       count(*) AS row_count, count(*) - count({name}) AS null_count
 FROM {table}"""
         for name, data_type in columns.items()
     )

@@ -158,7 +158,8 @@ def decade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DECADE_SQL = f"""
-WITH {sql.SILVER} SELECT TRY_CAST(floor(year / 10) * 10 AS INT) AS decade, count(*) AS row_count FROM silver GROUP BY ALL
+WITH {sql.SILVER}
+SELECT TRY_CAST(floor(year / 10) * 10 AS INT) AS decade, count(*) AS row_count FROM silver GROUP BY ALL
 """
 
 

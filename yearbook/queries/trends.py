@@ -39,7 +39,8 @@ def long_run_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 LONG_RUN_TREND_SQL = f"""
 WITH {sql.CELLS},
 ends AS (
-    SELECT country_code, indicator_code, count(*)::INT AS years_observed, min(year) AS first_year, max(year) AS last_year,
+    SELECT country_code, indicator_code, count(*)::INT AS years_observed,
+           min(year) AS first_year, max(year) AS last_year,
            arg_min(value, year) AS first_value, arg_max(value, year) AS last_value,
            CASE WHEN count(*) > 1 THEN regr_slope(value, year) END AS slope
     FROM reported GROUP BY country_code, indicator_code
@@ -74,7 +75,8 @@ WITH {sql.CELLS},
 judged AS (
     SELECT cell.*, max(other.value) FILTER (other.year < cell.year) AS previous_value,
            max(other.value) FILTER (other.year > cell.year) AS next_value,
-           CASE WHEN cell.value > 5 * max(other.value) THEN 'up' WHEN 5 * cell.value < min(other.value) THEN 'down' END AS direction
+           CASE WHEN cell.value > 5 * max(other.value) THEN 'up'
+                WHEN 5 * cell.value < min(other.value) THEN 'down' END AS direction
     FROM reported cell JOIN reported other ON {_SAME_SERIES} AND abs(other.year - cell.year) = 1 AND other.value > 0
     GROUP BY cell.country_code, cell.indicator_code, cell.year, cell.value HAVING count(*) = 2
 )
@@ -95,7 +97,8 @@ calendar AS (
 )
 SELECT cell.*,
        CASE WHEN earlier.year = cell.year THEN earlier.value
-            ELSE earlier.value + (later.value - earlier.value) * (cell.year - earlier.year) / (later.year - earlier.year)
+            ELSE earlier.value
+                 + (later.value - earlier.value) * (cell.year - earlier.year) / (later.year - earlier.year)
        END AS value, earlier.year < cell.year AS is_filled
 FROM calendar cell
 ASOF JOIN reported earlier ON {_SAME_SERIES.replace("other", "earlier")} AND cell.year >= earlier.year
@@ -111,7 +114,8 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 SERIES_GAPS_SQL = f"""
 WITH {sql.CELLS},
 calendar AS (
-    SELECT *, unnest(generate_series(1990, 2024))::INT AS year FROM (SELECT DISTINCT country_code, indicator_code FROM cells)
+    SELECT *, unnest(generate_series(1990, 2024))::INT AS year
+    FROM (SELECT DISTINCT country_code, indicator_code FROM cells)
 ),
 missing AS (
     SELECT *, year - row_number() OVER (PARTITION BY country_code, indicator_code ORDER BY year) AS stretch

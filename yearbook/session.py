@@ -16,10 +16,20 @@ DEFAULTS = {
     # leave most cores idle on a day's worth of data. Large inputs are far above both floors.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Split a hot join key even where the next step would have reused the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a key to be repeated; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+CLUSTER_DEFAULTS = {
+    # Streaming state grows with the number of cells, so it is kept on disk instead of on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Settings for sessions that the library starts itself.
 _AT_START = {
     "spark.sql.session.timeZone": "UTC",
@@ -48,6 +58,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         cores = str(spark.sparkContext.defaultParallelism)
         defaults["spark.sql.shuffle.partitions"] = cores
         defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+    else:
+        defaults.update(CLUSTER_DEFAULTS)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

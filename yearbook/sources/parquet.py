@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from yearbook.sources.scratch import checkpoint, collect_at_most
 
 MAX_PARTITIONS = 100_000
+_WRITERS_PER_PARTITION = 3
 
 
 def write_table(df: DataFrame, path: str) -> int:
@@ -19,6 +20,12 @@ def write_table(df: DataFrame, path: str) -> int:
     return _write(df, path, lambda writer: writer)
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Replace an unpartitioned table and return it as stored."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, by: str) -> int:
     """Replace a whole partitioned table, vanished partitions included, and return its row count."""
     rows = _write_partitions(df, path, by, "static")
@@ -53,6 +60,17 @@ def merge_partitions(
     return merged
 
 
+def gather(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together for writing, so that it gets few and full-size files.
+
+    Spark splits a hot partition between tasks by its shuffled size, but copies of one row compress
+    to almost nothing. Partitions are therefore also salted by the task that their rows come from,
+    which stays the same when that task is retried.
+    """
+    salted = df.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+    return salted.hint("rebalance", *by, "_salt").drop("_salt")
+
+
 def scan_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a partitioned table with declared types, in the declared column order."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -75,9 +93,8 @@ def scan_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[st
 
 
 def _write_partitions(df: DataFrame, path: str, by: str, overwrite: str) -> int:
-    # Rebalancing gives each partition a few full-size files and splits a hot one between tasks.
     return _write(
-        df.hint("rebalance", by),
+        gather(df, [by]),
         path,
         lambda writer: writer.option("partitionOverwriteMode", overwrite).partitionBy(by),
     )

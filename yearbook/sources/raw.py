@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearbook.schemas import LINE_FIELDS, RECORD_FIELDS, SNAPSHOT, ddl
+from yearbook.sources.parquet import gather
 from yearbook.sources.scratch import local_table
 
 _FOLDER_FIELDS = {"run_date": "date", "indicator_code": "string"}
@@ -30,7 +31,7 @@ def write_raw_snapshot(lines: DataFrame, root: str, order_by: Sequence[str] = ()
         order = [*SNAPSHOT, *order_by]
         lines = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     else:
-        lines = lines.select(*SNAPSHOT, "line").hint("rebalance", *SNAPSHOT)
+        lines = gather(lines.select(*SNAPSHOT, "line"), SNAPSHOT)
     writer = lines.select(*SNAPSHOT, "line").write.partitionBy(*SNAPSHOT)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)
 

@@ -10,7 +10,7 @@ from yearbook.operators.rows import filter_not_null
 from yearbook.plans.merges import upsert_cells
 from yearbook.plans.silver import cell_deliveries, clean_lines, type_records
 from yearbook.schemas import CELL, CELL_FIELDS, FIRST_SANE_YEAR, LAST_SANE_YEAR, LINE, SILVER_FIELDS, STAMP, ddl
-from yearbook.sources.parquet import merge_partitions, scan_or_empty
+from yearbook.sources.parquet import gather, merge_partitions, scan_or_empty
 from yearbook.streaming.runner import for_each_update, replace_rows, start
 
 LOADED_FIELDS = {"run_date": "date", "indicator_code": "string", "line_number": "int", **SILVER_FIELDS}
@@ -36,7 +36,7 @@ def start_silver_load(lines: DataFrame, table: str, progress: str, interval: str
     Spark's file sink lists the files of each finished batch in a log that readers follow, which
     makes every line appear exactly once.
     """
-    cleaned = clean_lines(lines, keep=LINE).hint("rebalance", "year")
+    cleaned = gather(clean_lines(lines, keep=LINE), ["year"])
     return start(cleaned.writeStream.format("parquet").option("path", table).partitionBy("year"), progress, interval)
 
 

@@ -63,7 +63,9 @@ def read_fetch_monitor(spark: SparkSession, table: str) -> DataFrame:
     return scan_or_empty(spark, table, ddl(HEALTH_FIELDS)).drop("day")
 
 
-def start_fetch_completion(responses: DataFrame, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
+def start_fetch_completion(
+    responses: DataFrame, table: str, progress: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep track of which fetches have all their declared pages, and since when.
 
     The state is a stored table of one row per page rather than a list per fetch, so a fetch may
@@ -106,5 +108,8 @@ def _completion(pages: DataFrame) -> DataFrame:
     return (
         pages.join(declared, list(FETCH), "left")
         .groupBy("run_date", *FETCH, "declared_pages")
-        .agg(F.count(arrival).cast("int").alias("pages_arrived"), F.when(complete, F.max(arrival)).alias("completed_at"))
+        .agg(
+            F.count(arrival).cast("int").alias("pages_arrived"),
+            F.when(complete, F.max(arrival)).alias("completed_at"),
+        )
     )
