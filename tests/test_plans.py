@@ -41,9 +41,10 @@ def test_copies_are_merged_before_the_first_shuffle(spark, awkward_dir, plan_of)
     assert "partial_max" in plan.rsplit("Exchange", 1)[1]
 
 
-def test_the_series_query_filters_the_dimensions_at_their_scans(spark, awkward_dir, plan_of):
+def test_the_series_query_filters_every_table_at_its_scan(spark, awkward_dir, plan_of):
     plan = plan_of(QUERIES["indicator_series"](spark, awkward_dir))
     assert "EqualTo(country_code,XAA)" in plan and "EqualTo(indicator_code,HL.LIFE.YEARS)" in plan
+    assert "GreaterThanOrEqual(country_id,1), LessThanOrEqual(country_id,2)" in plan
     assert plan.count("BroadcastHashJoin") == 3
 
 

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_matches_sql
+from yearbook.operators import ranking
 from yearbook.queries import named_queries, star, steps
 
 QUERIES = named_queries()
@@ -48,6 +49,12 @@ def test_query(outcomes, name, inputs):
     outcomes[name, inputs].result()
 
 
+@pytest.mark.parametrize("name", ["peer_comparison", "regional_trends", "spending_quintile_outcomes"])
+def test_groups_too_large_for_a_window_give_the_same_results(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", 1)
+    check(spark, name, awkward_dir)
+
+
 def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
 

@@ -1,3 +1,4 @@
+import math
 import random
 import statistics
 
@@ -8,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, tuples
 from tests.compare import assert_same_rows
-from yearbook.operators.ranking import middle_value, rank_in_group, surrogate_key, top_in_group
+from yearbook.operators.ranking import (
+    group_totals,
+    middle_value,
+    rank_in_group,
+    sum_of_others,
+    surrogate_key,
+    top_in_group,
+)
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -42,9 +50,8 @@ def scores():
 @pytest.mark.parametrize("largest_group", [400, None], ids=["window", "distributed"])
 def test_ranks_match_counting(spark, many_tasks, scores, largest_group):
     rows = frame(spark, "team string, name int, score double", scores)
-    ranked = rank_in_group(
-        rows, ["team"], ["score"], row_key=["name"], totals={"total": F.sum("score")}, largest_group=largest_group
-    )
+    ranked = rank_in_group(rows, ["team"], ["score"], row_key=["name"], largest_group=largest_group)
+    ranked = group_totals(ranked, ["team"], {"total": F.sum("score")}, largest_group)
     expected = []
     for team, name, score in scores:
         group = [other for same, _, other in scores if same == team]
@@ -61,6 +68,14 @@ def test_medians_are_exact(spark, many_tasks, scores, largest_group):
     assert_same_rows(ranked.groupBy("team").agg(middle_value("score")).collect(), expected)
 
 
+@pytest.mark.parametrize("largest_group", [3, None], ids=["window", "distributed"])
+def test_a_huge_value_does_not_swallow_the_others(spark, largest_group):
+    teams = {"up": [1e30, 1.5, 2.0], "down": [-1e30, 0.25], "both": [1e30, -1e30, 7.0], "alone": [4.0]}
+    scores = [(team, score) for team, members in teams.items() for score in members]
+    summed = sum_of_others(frame(spark, "team string, score double", scores), ["team"], "score", largest_group)
+    assert_same_rows(summed.collect(), [(team, score, math.fsum([*teams[team], -score])) for team, score in scores])
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     best = top_in_group(spark.range(100).withColumn("odd", F.col("id") % 2), ["odd"], [F.desc("id")], 2)
     assert tuples(best) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]

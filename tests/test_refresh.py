@@ -5,7 +5,20 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import FEBRUARY, JANUARY, RUN, files_of, frame, page, record, response, source_record, table, tuples
+from tests.builders import (
+    FEBRUARY,
+    JANUARY,
+    RUN,
+    files_of,
+    frame,
+    line,
+    page,
+    record,
+    response,
+    source_record,
+    table,
+    tuples,
+)
 from yearbook.operators.checks import QualityError
 from yearbook.operators.dimensions import enrich_dimension
 from yearbook.plans import gates, gold, merges, refresh, silver
@@ -93,6 +106,18 @@ def test_unusable_records_are_set_aside_with_a_reason(spark, lake):
     assert refresh.is_published(spark, lake)
 
 
+def test_a_rebuild_reads_plainly_named_folders_and_notices_drift(spark, lake):
+    snapshot = Path(lake.bronze, "2025-01-06", "LIFE", "data.json")
+    snapshot.parent.mkdir(parents=True)
+    # The last line is cut short on purpose.
+    snapshot.write_text("\n".join([line(value="61.5"), "", line(date="2019", footnote="new"), line()[:40]]))
+    with pytest.raises(QualityError, match=r"bronze.columns \(2\)"):
+        refresh.rebuild(spark, lake)
+    refresh.rebuild(spark, lake, quarantine=True)
+    assert series(spark, lake) == [(2019, 1.5), (2020, 61.5)]
+    assert spark.read.parquet(f"{lake.audit}/quarantine").count() == 1
+
+
 def test_a_refresh_that_died_between_its_writes_is_repaired_by_running_it_again(spark, lake):
     def die_at_the_fact(df, path):
         if path.endswith(gold.GOLD_NAMES.fact):

@@ -20,8 +20,6 @@ from yearbook.schemas import RESPONSE_FIELDS, ddl
 from yearbook.session import build_session
 from yearbook.sources.api import paged_source
 from yearbook.sources.inputs import INPUT_TABLES
-from yearbook.sources.parquet import write_table
-from yearbook.sources.raw import scan_raw_records
 from yearbook.sources.settings import SETTINGS_FIELDS, read_settings
 from yearbook.streaming import records, responses
 from yearbook.streaming.runner import read_landing
@@ -64,9 +62,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
     """Rebuild silver and a duplicate-free gold from all raw snapshots, checking before writing."""
-    lake = _lake(args)
-    job = refresh.quarantine_refresh if args.quarantine else refresh.gated_refresh
-    job(scan_raw_records(spark, lake.bronze), lake)
+    refresh.rebuild(spark, _lake(args), args.quarantine)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -135,7 +131,7 @@ def _lake(args: Arguments) -> Lake:
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
-        log.info("wrote %d rows to %s", write_table(result, args.output), args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.rows, truncate=60)
 
@@ -161,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         default="keep_all",
         help="make a member of every name that a code has had, or only of its latest",
     )
-    output.add_argument("--output", help="replace this Parquet table with the result instead of showing it")
+    output.add_argument("--output", help="new folder to write the result to as Parquet, instead of showing it")
     output.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
     parser = argparse.ArgumentParser(prog="yearbook", description=__doc__.replace("``", ""))

@@ -63,6 +63,16 @@ EXPORT_COLUMNS = (
     STAMP,
 )
 
+_KEY_RANGES_SQL = """
+    SELECT min(country_id) AS first_country, max(country_id) AS last_country,
+           min(indicator_id) AS first_indicator, max(indicator_id) AS last_indicator
+    FROM (
+        SELECT country_id, NULL AS indicator_id FROM IDENTIFIER(:countries) WHERE country_code = :country
+        UNION ALL
+        SELECT NULL, indicator_id FROM IDENTIFIER(:indicators) WHERE indicator_code = :indicator
+    )
+"""
+
 _SERIES_SQL = """
     SELECT country.country_name, indicator.indicator_name, period.year, fact.value
     FROM IDENTIFIER(:fact) AS fact
@@ -70,6 +80,8 @@ _SERIES_SQL = """
     JOIN IDENTIFIER(:indicators) AS indicator USING (indicator_id)
     JOIN IDENTIFIER(:years) AS period USING (year_id)
     WHERE country.country_code = :country AND indicator.indicator_code = :indicator
+      AND fact.country_id BETWEEN :first_country AND :last_country
+      AND fact.indicator_id BETWEEN :first_indicator AND :last_indicator
     ORDER BY period.year
 """
 
@@ -155,9 +167,16 @@ def export_star(star: Star, path: str) -> DataFrame:
 def indicator_series(
     spark: SparkSession, database: str, country: str, indicator: str, names: StarNames = GOLD_NAMES
 ) -> DataFrame:
-    """One country's values of one indicator by year, as SQL over the registered star."""
-    tables = {role: f"{database}.{name}" for role, name in names._asdict().items()}
-    return spark.sql(_SERIES_SQL, {**tables, "country": country, "indicator": indicator})
+    """One country's values of one indicator by year, as SQL over the registered star.
+
+    A join alone would read the whole fact table. The two members' keys are therefore looked up
+    first and given to the fact's scan. Facts lie in runs of one indicator or country, as they were
+    delivered or merged, so the scan can skip most pages.
+    """
+    arguments = {role: f"{database}.{name}" for role, name in names._asdict().items()}
+    arguments |= {"country": country, "indicator": indicator}
+    key_ranges = spark.sql(_KEY_RANGES_SQL, arguments).first().asDict()
+    return spark.sql(_SERIES_SQL, arguments | key_ranges)
 
 
 def reconcile_star(observations: DataFrame, star: Star) -> DataFrame:

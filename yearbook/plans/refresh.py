@@ -29,6 +29,7 @@ from yearbook.plans.silver import (
     PRECEDENCE,
     clean_observations,
     newest_observations,
+    parse_lines,
     read_silver,
     silver_transform,
     type_records,
@@ -38,6 +39,7 @@ from yearbook.schemas import FIRST_SANE_YEAR, LAST_SANE_YEAR, OBSERVATION, SILVE
 from yearbook.session import concurrently
 from yearbook.sources.catalog import register_table
 from yearbook.sources.parquet import write_table
+from yearbook.sources.raw import scan_raw_text
 from yearbook.sources.scratch import local_table, staged
 
 log = logging.getLogger(__name__)
@@ -95,16 +97,18 @@ def gated_refresh(
     lake: Lake,
     snapshots: Literal["latest", "all"] = "latest",
     on_conflict: OnConflict = "latest",
+    bronze_report: DataFrame | None = None,
 ) -> None:
     """Rebuild silver and gold from raw records, checking each layer before it is replaced.
 
     A failed gate raises ``QualityError`` and leaves that layer and the later ones as they were.
     By default the star holds the newest row of each observation and the newest name of each
-    member; 'all' and 'keep_all' keep every delivery and every name instead.
+    member; 'all' and 'keep_all' keep every delivery and every name instead. Records that were read
+    in the declared layout cannot show drift, so pass a ``bronze_report`` on their files.
     """
     spark = records.sparkSession
     with _audited(spark, lake, ["bronze", "silver", "gold"]) as audit:
-        audit.gate("bronze", gates.bronze_suite(records.drop("run_date", "folder_code")))
+        audit.gate("bronze", bronze_report or gates.bronze_suite(records.drop("run_date", "folder_code")))
         cleaned = clean_observations(records)
         sound = check_rows(_SOUND_ROWS, _defect(require_year=False).isNull())
         audit.gate("silver", gates.silver_suite(cleaned, sound))
@@ -142,6 +146,19 @@ def quarantine_refresh(records: DataFrame, lake: Lake) -> None:
         register_lake(spark, lake)
 
 
+def rebuild(spark: SparkSession, lake: Lake, quarantine: bool = False) -> None:
+    """Run ``gated_refresh``, or ``quarantine_refresh``, on all of a lake's raw snapshots.
+
+    The records are staged first, so that checking and then writing them parses their JSON once.
+    """
+    lines = scan_raw_text(spark, lake.bronze)
+    records = staged(parse_lines(lines))
+    if quarantine:
+        quarantine_refresh(records, lake)
+    else:
+        gated_refresh(records, lake, bronze_report=gates.raw_suite(lines))
+
+
 def refresh_star(records: DataFrame, lake: Lake, write: Callable[[DataFrame, str], int] = write_table) -> None:
     """Replace only the star, with the newest row of every usable observation.
 

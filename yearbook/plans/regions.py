@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.scalars import decade
-from yearbook.operators.ranking import middle_value, rank_in_group, top_in_group
+from yearbook.operators.ranking import middle_value, rank_in_group, sum_of_others, top_in_group
 from yearbook.operators.rows import filter_not_null
 from yearbook.operators.series import panel
 from yearbook.schemas import (
@@ -29,23 +29,18 @@ TREND_INDICATORS = (OUTPUT_PER_HEAD, LIFE_EXPECTANCY, EDUCATION_SHARE, POVERTY_S
 # Whether an outcome improves by rising (1) or by falling (-1).
 IMPROVES_BY = {LIFE_EXPECTANCY: 1, CHILD_MORTALITY: -1, INFANT_MORTALITY: -1}
 
+# A group of peers has at most one row per listed country, so the lookup's size bounds its own.
 _PEERS = ("region", "indicator_code", "year")
 
 
 def peer_comparison(cells: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each value against those of the region's other countries: their mean, the gap and its rank."""
-    value = F.col("value")
-    ranked = rank_in_group(
-        _in_regions(cells, lookup).withColumn("descending", -value),
-        _PEERS,
-        ["descending"],
-        row_key=["country_code"],
-        totals={"total": F.sum(value)},
-        largest_group=lookup.count(),
-    )
+    value, countries = F.col("value"), lookup.count()
+    placed = _in_regions(cells, lookup).withColumn("descending", -value)
+    ranked = rank_in_group(placed, _PEERS, ["descending"], row_key=["country_code"], largest_group=countries)
     peers = F.col("group_size") - 1
-    peer_mean = F.try_divide(F.col("total") - value, peers)
-    return ranked.select(
+    peer_mean = F.try_divide("others_sum", peers)
+    return sum_of_others(ranked, _PEERS, "value", largest_group=countries).select(
         *CELL,
         "region",
         value,

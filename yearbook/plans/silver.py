@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.jsontext import parse_object
-from yearbook.functions.scalars import finite, lenient_double, lenient_year
+from yearbook.functions.scalars import finite, is_blank, lenient_double, lenient_year
 from yearbook.operators.rows import (
     any_of,
     drop_all_null,
@@ -48,10 +48,9 @@ CODE_COLUMNS = {"country_id": "country_code", "indicator_id": "indicator_code"}
 # Of several rows about one observation, the greatest by these columns is the one that counts.
 PRECEDENCE = (STAMP, "value", "country_name", "indicator_name")
 
-# Only what silver keeps is parsed. The value is read as text because the source may quote it.
-_LINE_FIELDS = {name: RECORD_FIELDS[name] for name in ("country", "indicator", "date", STAMP)} | {
-    "value": "string"
-}
+# The value is read as text because the source may quote it.
+_LINE_FIELDS = {**RECORD_FIELDS, "value": "string"}
+_CLEANED_FIELDS = ("country", "indicator", "date", "value", STAMP)
 
 
 def type_records(records: DataFrame) -> DataFrame:
@@ -69,10 +68,15 @@ def clean_observations(records: DataFrame, keep: Sequence[str] = ()) -> DataFram
     return drop_all_null(type_records(records), ["value", "year"]).select(*keep, *SILVER_FIELDS)
 
 
+def parse_lines(lines: DataFrame, fields: Sequence[str] = tuple(RECORD_FIELDS), keep: Sequence[str] = ()) -> DataFrame:
+    """The record on each line that is not blank. All fields of a broken one are null."""
+    record = parse_object("line", ddl({name: _LINE_FIELDS[name] for name in fields}))
+    return lines.where(~is_blank("line")).select(*keep, record.alias("record")).select(*keep, "record.*")
+
+
 def clean_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``clean_observations`` for JSON text, in batch or as a stream. Broken lines give nothing."""
-    parsed = lines.select(*keep, parse_object("line", ddl(_LINE_FIELDS)).alias("record"))
-    return clean_observations(parsed.select(*keep, "record.*"), keep)
+    return clean_observations(parse_lines(lines, _CLEANED_FIELDS, keep), keep)
 
 
 def silver_transform(spark: SparkSession, bronze: str, silver: str) -> int:

@@ -51,7 +51,7 @@ SELECT 'bronze' AS table_name, *, failed_count = 0 AS success FROM checks
 def quarantine_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw lines into accepted records and a quarantine, and return the quarantine."""
     root = scratch_path(spark, "quarantine")
-    return bronze.quarantine_lines(Tables(spark, data_dir)["bronze_lines"], f"{root}/accepted", f"{root}/rejected")
+    return bronze.quarantine_lines(Tables(spark, data_dir).lines(), f"{root}/accepted", f"{root}/rejected")
 
 
 QUARANTINE_RAW_LINES_SQL = f"""
@@ -76,7 +76,7 @@ SELECT * FROM judged WHERE reason IS NOT NULL
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the fields and JSON types that the raw files hold, and the fields they lack."""
-    return bronze.schema_drift(Tables(spark, data_dir)["bronze_lines"])
+    return bronze.schema_drift(Tables(spark, data_dir).lines())
 
 
 BRONZE_SCHEMA_DRIFT_SQL = f"""
@@ -100,7 +100,7 @@ FROM described GROUP BY run_date, path, json_type
 def check_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw files are empty, truncated, damaged, unlisted or not of the announced length."""
     tables = Tables(spark, data_dir)
-    return bronze.check_files(tables["bronze_lines"], tables["bronze_files"])
+    return bronze.check_files(tables.lines(), tables["bronze_files"])
 
 
 CHECK_FILES_SQL = f"""
@@ -122,7 +122,7 @@ FROM found FULL JOIN (SELECT *, true AS listed FROM bronze_files) USING (run_dat
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and required key, the records that lack it, apart from those that hold a null."""
-    return bronze.check_required_fields(Tables(spark, data_dir)["bronze_lines"])
+    return bronze.check_required_fields(Tables(spark, data_dir).lines())
 
 
 CHECK_REQUIRED_FIELDS_SQL = f"""

@@ -70,7 +70,7 @@ LENIENT_INT_SQL = f"WITH {sql.SILVER} SELECT date, year, count(*) AS row_count F
 
 def lenient_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number that each raw line's value is read as, whether it is quoted or not."""
-    lines = Tables(spark, data_dir)["bronze_lines"]
+    lines = Tables(spark, data_dir).lines()
     parsed = lines.withColumn("record", jsontext.parse_object("line", "value string"))
     return parsed.select(*LINE, scalars.lenient_double("record.value").alias("value"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yearbook.plans import silver
 from yearbook.plans.gold import Star, StarNames
+from yearbook.schemas import LINE
 from yearbook.sources.inputs import read_input
 from yearbook.sources.raw import write_raw_snapshot
 from yearbook.sources.scratch import scratch_path
@@ -24,6 +25,14 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
 
+    def lines(self) -> DataFrame:
+        """The raw lines, dealt out over all cores if the table is too small to occupy them.
+
+        Looking into a line costs far more than moving it, and a day's lines fit one row group.
+        """
+        lines, cores = self["bronze_lines"], self._spark.sparkContext.defaultParallelism
+        return lines.repartition(cores, *LINE) if lines.rdd.getNumPartitions() <= cores else lines
+
     def typed(self) -> DataFrame:
         """Every raw record, flat and with its year."""
         return silver.type_records(self["bronze_records"])

@@ -12,16 +12,22 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 DEFAULTS = {
-    # Indicator tables compress about fifty-fold, so Spark's floors on the size of a task
-    # leave most cores idle on a day's worth of data. Large inputs are far above both floors.
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Split a hot join key even where the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON allows a key to be repeated; the last value wins.
+    # JSON allows a key to be repeated, which must not make a record count as broken.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+LOCAL_DEFAULTS = {
+    # Indicator tables compress about fifty-fold, so Spark's floors on the size of a task would
+    # leave most cores idle on the amounts of data that one machine handles.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
+# One machine gains nothing from more shuffle, state or listing tasks than it has cores.
+_ONE_PER_LOCAL_CORE = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 CLUSTER_DEFAULTS = {
     # Streaming state grows with the number of cells, so it is kept on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,14 +58,11 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the library's preferred settings, leaving alone any that the session has set."""
-    defaults = dict(DEFAULTS)
     if is_local(spark):
-        # One machine gains nothing from more shuffle, state or listing tasks than it has cores.
         cores = str(spark.sparkContext.defaultParallelism)
-        defaults["spark.sql.shuffle.partitions"] = cores
-        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+        defaults = DEFAULTS | LOCAL_DEFAULTS | dict.fromkeys(_ONE_PER_LOCAL_CORE, cores)
     else:
-        defaults.update(CLUSTER_DEFAULTS)
+        defaults = DEFAULTS | CLUSTER_DEFAULTS
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from yearbook.schemas import ddl
+from yearbook.sources.paths import qualified
 from yearbook.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,7 @@ class SchemaChange:
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create a database unless it exists."""
-    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    quoted = qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{quoted}'", {"name": database}
     )
@@ -57,7 +58,7 @@ def register_table(
         layout = f"PARTITIONED BY ({', '.join(map(_quote, partitions))})" if partitions else ""
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet {layout} OPTIONS (path :path)",
-            {"table": table, "path": path},
+            {"table": table, "path": qualified(spark, path)},
         )
         change = SchemaChange()
     if partitions:
@@ -170,7 +171,7 @@ def column_inventory(spark: SparkSession, table: str) -> DataFrame:
 
 def _require_location(spark: SparkSession, table: str, path: str) -> None:
     location = describe_table(spark, table)["location"]
-    if not location.rstrip("/").endswith(path.split(":", 1)[-1].strip("./")):
+    if qualified(spark, location) != qualified(spark, path):
         raise ValueError(f"{table} is already registered at {location}, not at {path}")
 
 

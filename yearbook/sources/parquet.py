@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yearbook.sources.paths import exists
 from yearbook.sources.scratch import checkpoint, collect_at_most
 
 MAX_PARTITIONS = 100_000
 _WRITERS_PER_PARTITION = 3
+# Scans are split by bytes and files. Without a bound, a file of copies could hide any number of rows.
+_FILE_ROWS = 10_000_000
 
 
 def write_table(df: DataFrame, path: str) -> int:
@@ -79,12 +81,9 @@ def scan_partitioned(spark: SparkSession, path: str, schema: StructType | str) -
 
 def scan_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Like ``scan_partitioned``, for a table that may not have been written yet."""
-    try:
+    if exists(spark, path):
         return scan_partitioned(spark, path, schema)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema).limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def scan_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -103,5 +102,5 @@ def _write_partitions(df: DataFrame, path: str, by: str, overwrite: str) -> int:
 def _write(df: DataFrame, path: str, layout: Callable[[DataFrameWriter], DataFrameWriter]) -> int:
     written = Observation()
     writer = df.observe(written, F.count("*").alias("rows")).write
-    layout(writer).mode("overwrite").option("compression", "snappy").parquet(path)
+    layout(writer).mode("overwrite").options(compression="snappy", maxRecordsPerFile=_FILE_ROWS).parquet(path)
     return written.get["rows"]

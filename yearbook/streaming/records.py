@@ -11,7 +11,7 @@ from yearbook.plans.merges import upsert_cells
 from yearbook.plans.silver import cell_deliveries, clean_lines, type_records
 from yearbook.schemas import CELL, CELL_FIELDS, FIRST_SANE_YEAR, LAST_SANE_YEAR, LINE, SILVER_FIELDS, STAMP, ddl
 from yearbook.sources.parquet import gather, merge_partitions, scan_or_empty
-from yearbook.streaming.runner import for_each_update, replace_rows, start
+from yearbook.streaming.runner import for_each_batch, for_each_update, replace_rows, start
 
 LOADED_FIELDS = {"run_date": "date", "indicator_code": "string", "line_number": "int", **SILVER_FIELDS}
 QUALITY_FIELDS = {
@@ -48,7 +48,7 @@ def read_silver_load(spark: SparkSession, table: str) -> DataFrame:
 def start_latest_upsert(records: DataFrame, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
     """Keep a cell table current. The table itself is the only state, and stamps decide who wins."""
     deliveries = cell_deliveries(type_records(records))
-    return start(for_each_update(deliveries, lambda batch: upsert_cells(batch, table)), progress, interval)
+    return start(for_each_batch(deliveries, lambda batch: upsert_cells(batch, table)), progress, interval)
 
 
 def start_run_quality(records: DataFrame, table: str, progress: str, interval: str | None = None) -> StreamingQuery:

@@ -11,7 +11,7 @@ from yearbook.schemas import FETCH, PAGE, ddl
 from yearbook.sources.api import DEFAULT_POLICY, HTTP_OK
 from yearbook.sources.envelope import open_envelope
 from yearbook.sources.parquet import merge_partitions, replace_partitions, scan_or_empty
-from yearbook.streaming.runner import for_each_update, replace_rows, start
+from yearbook.streaming.runner import for_each_batch, for_each_update, replace_rows, start
 
 HEALTH_FIELDS = {
     "window_start": "timestamp",
@@ -92,7 +92,7 @@ def start_fetch_completion(
         pages = merge_partitions(batch, f"{table}/pages", "run_date", earliest)
         replace_partitions(_completion(pages), f"{table}/fetches", "run_date")
 
-    return start(for_each_update(arrivals, update), progress, interval)
+    return start(for_each_batch(arrivals, update), progress, interval)
 
 
 def read_fetch_completion(spark: SparkSession, table: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from yearbook.sources.parquet import merge_partitions
-from yearbook.sources.scratch import checkpoint
+from yearbook.sources.scratch import scratch_path
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = 8 << 30) -> DataFrame:
@@ -23,13 +23,29 @@ def start(writer: DataStreamWriter, progress: str, interval: str | None) -> Stre
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """Hand ``handle`` each batch of a stream without state.
+
+    After a failure Spark delivers the last batch again, so ``handle`` must be safe to repeat.
+    """
+    return stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+
+
 def for_each_update(stream: DataFrame, handle: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """Hand ``handle`` the rows that each batch has added or changed.
+    """Like ``for_each_batch``, with the rows of a running aggregate that each batch has changed.
 
-    After a failure Spark delivers the last batch again, so ``handle`` must be safe to repeat. The
-    batch is checkpointed, so that it is computed once however often ``handle`` reads it.
+    They are stored once and read back in the session that started the job. That keeps a second
+    look at them from updating the state again, and gives ``handle`` the adaptive execution that
+    Spark turns off inside a stream with state.
     """
-    return stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(checkpoint(batch)))
+    spark = stream.sparkSession
+    changes = scratch_path(spark, "changes")
+
+    def deliver(batch: DataFrame, _: int) -> None:
+        batch.write.mode("overwrite").parquet(changes)
+        handle(spark.read.schema(batch.schema).parquet(changes))
+
+    return stream.writeStream.outputMode("update").foreachBatch(deliver)
 
 
 def replace_rows(rows: DataFrame, table: str, key: Sequence[str], partition: str) -> None:
