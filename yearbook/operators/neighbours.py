@@ -14,6 +14,8 @@ from yearbook.operators.ranking import surrogate_key, top_in_group
 from yearbook.sources.scratch import checkpoint
 
 _BLOCK_ROWS = 4096
+# How finely the curve and the grids divide each axis: nearly all the precision a double has.
+_BITS = 48
 
 
 def nearest_neighbours(df: DataFrame, key: str, coordinates: Sequence[str], count: int) -> DataFrame:
@@ -69,7 +71,7 @@ def _with_radius(
 def _within_radius(points: DataFrame, axes: range, reach: float) -> DataFrame:
     """Each location that has a radius, with every ``neighbour`` inside it and its ``distance``."""
     # Cells are powers of two wide, and never so fine that their numbers would overflow.
-    finest = 2.0 ** (math.ceil(math.log2(reach)) - 45)
+    finest = 2.0 ** (math.ceil(math.log2(reach)) - _BITS)
     width = F.pow(2.0, F.ceil(F.log2(F.greatest("radius", F.lit(finest)))))
     searches = points.where(F.col("radius").isNotNull()).select("at", "radius", width.alias("width"))
     widths = [row.width for row in searches.select("width").distinct().collect()]
@@ -97,15 +99,14 @@ def _within_radius(points: DataFrame, axes: range, reach: float) -> DataFrame:
 
 
 def _z_order(lows: Sequence[float], highs: Sequence[float]) -> Column:
-    """A point's place on the curve that interleaves the bits of its coordinates."""
-    bits = min(62 // len(lows), 30)
+    """Text that sorts points along the curve: one character for each bit of the coordinates."""
     extent = max(high - low for low, high in zip(lows, highs)) or 1.0
-    steps = [F.floor((F.col("at")[axis] - low) / extent * (2**bits - 1)) for axis, low in enumerate(lows)]
+    steps = [F.floor((F.col("at")[axis] - low) / extent * (2**_BITS - 1)) for axis, low in enumerate(lows)]
 
-    def interleave(code: Column, bit: Column) -> Column:
-        return reduce(lambda so_far, step: so_far * 2 + F.bit_get(step, bit), steps, code)
+    def character(bit: Column) -> Column:
+        return F.char(sum((F.bit_get(step, bit) * 2**axis for axis, step in enumerate(steps)), F.lit(ord("0"))))
 
-    return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), F.lit(0).cast("bigint"), interleave)
+    return F.array_join(F.transform(F.sequence(F.lit(_BITS - 1), F.lit(0)), character), "")
 
 
 def _distance(one: Column, other: Column, axes: range) -> Column:

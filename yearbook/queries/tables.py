@@ -26,12 +26,12 @@ class Tables:
         return read_input(self._spark, self._data_dir, name)
 
     def lines(self) -> DataFrame:
-        """The raw lines, dealt out over all cores if the table is too small to occupy them.
+        """The raw lines, dealt out over all cores if they are stored in too few files.
 
         Looking into a line costs far more than moving it, and a day's lines fit one row group.
         """
         lines, cores = self["bronze_lines"], self._spark.sparkContext.defaultParallelism
-        return lines.repartition(cores, *LINE) if lines.rdd.getNumPartitions() <= cores else lines
+        return lines.repartition(cores, *LINE) if len(lines.inputFiles()) < cores else lines
 
     def typed(self) -> DataFrame:
         """Every raw record, flat and with its year."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from yearbook.schemas import ddl
 from yearbook.session import is_local
+from yearbook.sources.paths import remove_at_exit
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,10 +44,12 @@ def staged(df: DataFrame) -> DataFrame:
 
     Use it for the smaller side of a join: Spark then broadcasts that side if it fits under
     ``spark.sql.autoBroadcastJoinThreshold``, without first shuffling the other, and otherwise
-    plans a shuffled join whose hot keys adaptive execution splits.
+    plans a shuffled join whose hot keys adaptive execution splits. The files go when the
+    application ends.
     """
     path = scratch_path(df.sparkSession, "staged")
-    df.write.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
+    remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
