@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -10,12 +11,11 @@ from yearbook.session import build_session
 
 pytest.register_assert_rewrite("tests.compare")
 
-_JVM_OPTIONS = (
-    # Tiny inputs never repay the optimizing compiler, and run much generated code just once.
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=512m",
-    "-XX:+UseParallelGC",
-)
+# The suite compiles a great deal of generated code, and writes many small files. Without Hadoop's
+# native library each of those starts a process to set its permissions.
+_JVM_OPTIONS = ["-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+if sys.platform == "linux":
+    _JVM_OPTIONS.append("-Djdk.lang.Process.launchMechanism=vfork")
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +28,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
     }
-    session = build_session("yearbook-tests", "local[*]", settings)
+    # A task may fail once, as it would on a cluster that loses an executor.
+    session = build_session("yearbook-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

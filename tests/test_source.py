@@ -2,14 +2,16 @@
 
 import io
 import json
+import random
 import urllib.error
 from datetime import timedelta
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
-from tests.builders import RUN, page, response, source_record, table, tuples
+from tests.builders import RUN, frame, page, response, source_record, table, tuples
 from yearbook.plans.ingest import FetchError, bronze_ingest, page_outcomes
 from yearbook.sources import api
 from yearbook.sources.raw import scan_raw_lines
@@ -67,11 +69,10 @@ def test_no_more_requests_are_open_than_allowed(spark):
     body = page(12, [source_record()])
 
     def transport(url, timeout):
-        from pyspark import TaskContext
-
         return 200, body if url.endswith("page=1") else str(TaskContext.get().partitionId())
 
-    log = api.paged_source(spark, source("A", "B"), RUN, connections=3, transport=transport)
+    on_demand = frame(spark, "indicator_code string", [("A",), ("B",), ("B",)])
+    log = api.paged_source(spark, source("A"), RUN, on_demand=on_demand, connections=3, transport=transport)
     assert log.count() == 24
     assert {row.body for row in log.where("page > 1").collect()} == {"0", "1", "2"}
 
@@ -119,6 +120,48 @@ def test_records_land_whole_stamped_and_in_order(spark, many_tasks, lake):
     assert len(list(Path(lake.bronze).glob("run_date=2025-03-17/indicator_code=A/part-*"))) > 1
 
 
+def read_page_by_page(answers):
+    """The records of one fetch as a client would get them that asks for one page after the other."""
+    records, number, last = [], 1, 1
+    while number <= last:
+        attempts = (answers.get((number, attempt), (None, None)) for attempt in (1, 2, 3, 4))
+        status, body = next((answer for answer in attempts if answer[0] not in (None, 400, 503)), (None, None))
+        if status != 200 or not body.endswith("]"):
+            return None
+        meta, listed = json.loads(body)
+        if number == 1 and meta["pages"] is None:
+            return None
+        if not listed:
+            break
+        records += listed
+        number, last = number + 1, int(meta["pages"]) if number == 1 else last
+    return records
+
+
+def test_landing_agrees_with_reading_page_by_page(spark, lake):
+    chance = random.Random(11)
+
+    def answer(number):
+        listed = chance.choice([None, [], *[[{"page": number, "n": n} for n in range(chance.randint(1, 3))]] * 10])
+        body = page(chance.choice((None, 0, 1, 2, "3", 3, 4, 4)), listed)
+        return chance.choice((200,) * 14 + (None, 400, 503, 404)), body[:-1] + chance.choice("]" * 30 + " ")
+
+    slots = [(number, attempt) for number in range(1, 6) for attempt in range(1, 6)]
+    fetches = {f"F{at:02d}": {slot: answer(slot[0]) for slot in slots if chance.random() < 0.6} for at in range(80)}
+    log = [
+        response(code, number, body, status, attempt)
+        for code, answers in fetches.items()
+        for (number, attempt), (status, body) in answers.items()
+    ]
+    expected = {code: read_page_by_page(answers) for code, answers in fetches.items()}
+    with pytest.raises(FetchError) as raised:
+        bronze_ingest(table(spark, "api_responses", log), lake.bronze)
+    assert [name[:3] for name in raised.value.names] == [code for code in expected if expected[code] is None]
+    assert [(code, record["page"], record["n"]) for _, code, record in landed(spark, lake.bronze)] == [
+        (code, record["page"], record["n"]) for code, records in expected.items() for record in records or ()
+    ]
+
+
 def test_a_rerun_replaces_only_what_it_fetched_soundly(spark, lake):
     def run(hours, **bodies):
         rows = [response(code, 1, body, run=RUN + timedelta(hours=hours)) for code, body in bodies.items()]

@@ -43,11 +43,15 @@ def pairwise_correlations(
     blocks, largest_block = (
         variables.groupBy(block).agg(F.sum("count").alias("size")).agg(F.count("*"), F.max("size")).first()
     )
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    shards = max(parallelism, math.ceil((largest_block or 0) * min(blocks, 2) / SHARD_VALUES))
+    small_enough = (largest_block or 0) * min(blocks, 2) / SHARD_VALUES
+    all_cores_busy = df.sparkSession.sparkContext.defaultParallelism / max(blocks, 1) ** 2
+    shards = math.ceil(max(small_enough, all_cores_busy))
+    # A value only has to meet the blocks that its own unit has values in.
+    partners = F.collect_set(block).over(Window.partitionBy(*unit)) if blocks > 1 else F.array(block)
     moments = (
         values.join(variables.select(variable, "index"), variable)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(max(blocks - 1, 0)))))
+        .withColumn("partners", partners)
+        .withColumn("partner", F.explode("partners"))
         .select(
             F.least(block, "partner").alias("block_a"),
             F.greatest(block, "partner").alias("block_b"),

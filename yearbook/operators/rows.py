@@ -30,7 +30,7 @@ def stamp_ingest(df: DataFrame, started_at: Column | str) -> DataFrame:
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Keep the columns that ``mapping`` lists, in its order and under its new names."""
-    return df.select(*(F.col(old).alias(new) for old, new in mapping.items()))
+    return df.select(*mapping).toDF(*mapping.values())
 
 
 def flatten_struct(df: DataFrame, paths: Mapping[str, str]) -> DataFrame:

@@ -39,7 +39,7 @@ CLUSTER_DEFAULTS = {
 # Settings for sessions that the library starts itself.
 _AT_START = {
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python line behind every column expression triples the time to build a plan.
+    # Recording the Python line behind every column expression costs several calls to the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let Spark remove a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -92,6 +92,7 @@ def paged_source(
     source: SourceSettings,
     run_started_at: datetime,
     *,
+    on_demand: DataFrame | None = None,
     connections: int = 8,
     policy: RetryPolicy = DEFAULT_POLICY,
     transport: Transport = http_get,
@@ -99,6 +100,8 @@ def paged_source(
 ) -> DataFrame:
     """Request every page of every indicator and return the log of all attempts.
 
+    The indicators are those of the settings, and any in the ``indicator_code`` of ``on_demand``.
+
     First pages are fetched first, because they declare how many more there are. The remaining
     pages of all indicators are then dealt out evenly, so one long history does not hold up the
     run. At most ``connections`` requests are open at a time. The log is stored before it is
@@ -120,8 +123,10 @@ def paged_source(
         spread = pages.repartition(connections, "indicator_code", "page")
         return staged(spread.mapInArrow(request_pages, ddl(answer)))
 
-    wanted = [(code, 1) for code in source.indicators]
-    first = fetch(local_table(spark, wanted, {"indicator_code": "string", "page": "int"}))
+    codes = local_table(spark, [(code,) for code in source.indicators], {"indicator_code": "string"})
+    if on_demand is not None:
+        codes = codes.union(on_demand.select("indicator_code")).distinct()
+    first = fetch(codes.withColumn("page", F.lit(1)))
     further = (
         open_envelope(first.where(F.col("status") == HTTP_OK))
         .where((F.col("record_count") > 0) & (F.col("declared_pages") > 1))

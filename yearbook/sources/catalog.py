@@ -32,9 +32,7 @@ class SchemaChange:
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create a database unless it exists."""
     quoted = qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{quoted}'", {"name": database}
-    )
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{quoted}'", {"name": database})
 
 
 def register_table(
@@ -69,11 +67,12 @@ def register_table(
 
 def append_to_table(df: DataFrame, table: str, path: str) -> SchemaChange:
     """Add rows to an unpartitioned table as new files, whatever columns they bring or lack."""
+    spark = df.sparkSession
+    is_registered = spark.catalog.tableExists(table)
+    if is_registered:
+        _require_location(spark, table, path)
     df.write.mode("append").parquet(path, compression="snappy")
-    if not df.sparkSession.catalog.tableExists(table):
-        return register_table(df.sparkSession, table, path)
-    _require_location(df.sparkSession, table, path)
-    return merge_new_columns(df.sparkSession, table, df.schema)
+    return merge_new_columns(spark, table, df.schema) if is_registered else register_table(spark, table, path)
 
 
 def recover_partitions(spark: SparkSession, table: str) -> None:
@@ -81,9 +80,7 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
     spark.sql("MSCK REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", {"table": table})
 
 
-def merge_new_columns(
-    spark: SparkSession, table: str, delivered: StructType | None = None
-) -> SchemaChange:
+def merge_new_columns(spark: SparkSession, table: str, delivered: StructType | None = None) -> SchemaChange:
     """Add the columns that files bring and the table lacks. No column is ever dropped.
 
     ``delivered`` is the layout of the latest files. It defaults to the union over all of them.
@@ -94,16 +91,9 @@ def merge_new_columns(
     known = [column["name"] for column in details["columns"]]
     present = {name.lower() for name in (*delivered.names, *details.get("partition_columns", ()))}
     registered = {name.lower() for name in known}
-    new = [
-        StructField(field.name, field.dataType)
-        for field in delivered
-        if field.name.lower() not in registered
-    ]
+    new = [StructField(field.name, field.dataType) for field in delivered if field.name.lower() not in registered]
     if new:
-        spark.sql(
-            f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({StructType(new).toDDL()})",
-            {"table": table},
-        )
+        spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({StructType(new).toDDL()})", {"table": table})
     spark.catalog.refreshTable(table)
     change = SchemaChange(
         added=tuple(field.name for field in new),
@@ -118,9 +108,7 @@ def list_partitions(spark: SparkSession, table: str) -> DataFrame:
     """The ``partition_value`` of each registered partition of a table with one partition column."""
     listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": table})
     value = F.substring_index("partition", "=", -1)
-    return listed.select(
-        F.nullif(value, F.lit("__HIVE_DEFAULT_PARTITION__")).alias("partition_value")
-    )
+    return listed.select(F.nullif(value, F.lit("__HIVE_DEFAULT_PARTITION__")).alias("partition_value"))
 
 
 def partition_sizes(spark: SparkSession, table: str) -> DataFrame:
@@ -136,13 +124,10 @@ def partition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
     The partition of null values is named 'none'.
     """
-    named = (
-        sizes.fillna("none", ["partition_value"]).toDF("partition_name", rows)
-        for sizes, rows in ((before, "rows_before"), (after, "rows_after"))
-    )
+    old = before.fillna("none").toDF("partition_name", "rows_before")
+    new = after.fillna("none").toDF("partition_name", "rows_after")
     change = F.when(F.col("rows_before").isNull(), "added").when(F.col("rows_after").isNull(), "dropped")
-    compared = next(named).join(next(named), "partition_name", "full")
-    return compared.withColumn("change", change.otherwise("kept")).fillna(0)
+    return old.join(new, "partition_name", "full").withColumn("change", change.otherwise("kept")).fillna(0)
 
 
 def describe_table(spark: SparkSession, table: str) -> dict:
