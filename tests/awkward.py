@@ -165,6 +165,7 @@ def _raw_files() -> dict[str, list]:
         line(_ingested_at=None),
         line("_ingested_at"),
         line("unit", "value", Unit="x", VALUE=3, footnote="é" * 3000),
+        line(Date=[{"a": 1, "A": "x"}, {"a": [None]}, 2], **{"": {"": 0}, "a`: b, c>": 1e30, "country.id": 1}),
         json.dumps(dict(reversed(json.loads(good).items()))),
         f" \t{good}\r",
         "{}",

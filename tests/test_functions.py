@@ -4,6 +4,7 @@ import json
 import math
 import re
 from datetime import date, datetime, timezone
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -84,10 +85,10 @@ NOT_ONE_OBJECT = [
 ]
 
 
-@pytest.mark.parametrize("parser", [lambda: jsontext.parse_object("x", "a int"), lambda: jsontext.parse_fields("x")])
+@pytest.mark.parametrize("parser", [partial(jsontext.parse_object, schema="a int"), jsontext.parse_fields])
 def test_anything_but_a_single_object_is_broken(spark, parser):
     sound = ["{}", ' {"a":1}\r', '{"a":1,"a":2}', '{"b":{"c":1,"c":2}}', '{"a":"mistyped"}']
-    parsed = evaluate(spark, parser(), [*sound, *NOT_ONE_OBJECT])
+    parsed = evaluate(spark, parser("x"), [*sound, *NOT_ONE_OBJECT])
     assert [value is not None for value in parsed] == [True] * len(sound) + [False] * len(NOT_ONE_OBJECT)
 
 

@@ -147,15 +147,18 @@ def answers(spark, *source_records):
 
 
 def test_a_full_refresh_can_be_repeated(spark, lake):
+    assert not refresh.is_published(spark, lake)
     for _ in range(2):
         refresh.full_refresh(answers(spark, source_record(), source_record(period="2019", value=None)), lake, RUN)
         assert series(spark, lake) == [(2019, None), (2020, 1.5)]
+        assert refresh.is_published(spark, lake)
 
 
 @pytest.mark.parametrize(
     ("changes", "run", "stage"),
     [
         ({}, RUN - timedelta(days=1), "bronze_ingest"),
+        ({}, RUN + timedelta(days=1), "bronze_ingest"),
         ({"footnote": "new"}, RUN, "validate_bronze"),
         ({"period": "1899"}, RUN, "validate_silver"),
         ({"period": "2020Q1"}, RUN, "validate_gold"),
@@ -166,6 +169,9 @@ def test_a_full_refresh_halts_at_the_first_bad_layer(spark, lake, changes, run,
         refresh.full_refresh(answers(spark, source_record(**changes)), lake, run, sleep=pytest.fail)
     assert not spark.catalog.databaseExists(lake.database)
     assert Path(lake.gold).exists() == (stage == "validate_gold")
+    failed = [layer for layer, (verdict, *_) in status(spark, lake).items() if verdict == "failed"]
+    assert failed == ([] if stage == "bronze_ingest" else [stage.removeprefix("validate_")])
+    assert not refresh.is_published(spark, lake)
 
 
 def test_a_stage_that_breaks_down_is_tried_twice_more(spark, lake, monkeypatch):

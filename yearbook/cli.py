@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.operators.rows import union_snapshots
+from yearbook.operators.rows import union_by_name
 from yearbook.plans import gates, gold, refresh, silver
 from yearbook.plans.ingest import bronze_ingest, newest_run
 from yearbook.plans.lake import Lake
@@ -119,7 +119,7 @@ def _answers(spark: SparkSession, args: Arguments) -> DataFrame:
         return spark.read.schema(ddl(RESPONSE_FIELDS)).parquet(args.responses)
     started = vars(args).get("run") or datetime.now(timezone.utc)
     sources = read_settings(spark.read.json(args.settings, ddl(SETTINGS_FIELDS), multiLine=True, mode="FAILFAST"))
-    answers = union_snapshots(paged_source(spark, source, started, connections=args.connections) for source in sources)
+    answers = union_by_name(paged_source(spark, source, started, connections=args.connections) for source in sources)
     answers.write.mode("append").parquet(f"{_lake(args).audit}/responses")
     return answers
 

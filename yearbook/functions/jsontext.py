@@ -4,9 +4,9 @@ Spark's JSON functions stop reading at the end of the first value, so two record
 would pass for one. The parsers here read the text as the only element of a surrounding list and
 insist on reaching the end of that list.
 
-``parse_object``, ``parse_fields`` and ``parse_array`` return generators of exactly one row, for
-use at the top of ``select`` or ``withColumn``. Spark does not push filters through a generator,
-so the text is parsed once however often later steps look at the result.
+The ``parse_*`` functions return generators of exactly one row, for use at the top of ``select``
+or ``withColumn``. Spark does not push filters through a generator, so the text is parsed once
+however often later steps look at the result.
 """
 
 from __future__ import annotations
@@ -45,6 +45,11 @@ def parse_fields(text: Column | str) -> Column:
     return _once(_enclosed(text, _FIELD_MAP), _only)
 
 
+def parse_value(text: Column | str) -> Column:
+    """A single JSON value of any type as a variant, or null if the text is anything else."""
+    return _once(_enclosed(text, "variant"), _only)
+
+
 def parse_array(text: Column | str) -> Column:
     """The elements of a single JSON array, each as text, or null if the text is anything else."""
     return _once(_enclosed(text, "array<string>"), _only)

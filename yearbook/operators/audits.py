@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from yearbook.functions.scalars import finite, is_finite, standard_code
-from yearbook.operators.rows import filter_not_null, union_snapshots
+from yearbook.operators.rows import filter_not_null, union_by_name
 from yearbook.sources.scratch import local_table
 
 
@@ -160,7 +160,7 @@ def repeated_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
             .where(F.col("row_count") > 1)
         )
 
-    return union_snapshots(repeats(table, df, key) for table, (df, key) in tables.items())
+    return union_by_name(repeats(table, df, key) for table, (df, key) in tables.items())
 
 
 def column_profile(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yearbook.operators.dimensions import mark_known
-from yearbook.operators.rows import all_of, union_snapshots
+from yearbook.operators.rows import all_of, union_by_name
 from yearbook.schemas import ddl
 
 REPORT_FIELDS = {
@@ -125,7 +125,7 @@ def run_suite(df: DataFrame, table: str, checks: Iterable[Check], by: Sequence[s
     by_grain: dict[tuple[str, ...], list[Check]] = {}
     for check in checks:
         by_grain.setdefault(first_grain if check.grain is None else check.grain, []).append(check)
-    return union_snapshots(_evaluate(df, table, group, by, grain) for grain, group in by_grain.items())
+    return union_by_name(_evaluate(df, table, group, by, grain) for grain, group in by_grain.items())
 
 
 def report_line(
@@ -138,7 +138,7 @@ def report_line(
 
 def quality_gate(*reports: DataFrame) -> list[Row]:
     """Evaluate every report, then return its rows or raise one ``QualityError`` for all failures."""
-    results = union_snapshots(reports).collect()
+    results = union_by_name(reports).collect()
     if not all(row.success for row in results):
         raise QualityError(results)
     return results

@@ -66,7 +66,7 @@ def order_series(df: DataFrame, by: str = "year") -> DataFrame:
     return df.orderBy(F.col(by).asc_nulls_first())
 
 
-def union_snapshots(frames: Iterable[DataFrame]) -> DataFrame:
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
@@ -83,7 +83,7 @@ def distinct_keys(df: DataFrame, column: str) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` for each of the tables."""
-    return union_snapshots(
+    return union_by_name(
         df.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, df in tables.items()
     )

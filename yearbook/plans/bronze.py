@@ -7,6 +7,8 @@ a single JSON object is a broken one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ from yearbook.functions.jsontext import (
     map_paths,
     parse_fields,
     parse_object,
+    parse_value,
 )
 from yearbook.functions.scalars import is_blank
-from yearbook.operators.rows import any_of, distinct_members
+from yearbook.operators.rows import any_of, distinct_members, filter_not_null
 from yearbook.operators.versions import greatest_per_key
 from yearbook.schemas import LINE, NESTED_PATHS, RECORD_FIELDS, RECORD_PATHS, SNAPSHOT, STAMP, ddl
 from yearbook.sources.parquet import store, write_table
@@ -48,9 +51,17 @@ def land_records(records: DataFrame, root: str) -> None:
     write_raw_snapshot(lines, root)
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """The records among the lines, each with a map of its ``fields``, which is null if broken."""
-    return lines.where(~is_blank("line")).withColumn("fields", parse_fields("line"))
+def record_shapes(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, each combination of keys and types that records have, with their ``count``.
+
+    Records come in very few shapes, and naming a record's shape is much cheaper than taking the
+    record apart. Checks then look at the ``fields`` of one record of each, null if it is broken.
+    """
+    values = lines.where(~is_blank("line")).select(*by, parse_value("line").alias("value"))
+    shapes = values.groupBy(*by, F.schema_of_variant("value")).agg(
+        F.count("*").alias("count"), F.any_value("value").alias("example")
+    )
+    return shapes.select(*by, "count", fields_of(F.col("example")).alias("fields"))
 
 
 def check_files(lines: DataFrame, expected: DataFrame) -> DataFrame:
@@ -86,7 +97,7 @@ def check_files(lines: DataFrame, expected: DataFrame) -> DataFrame:
     return files.select(*SNAPSHOT, count, "broken_lines", declared, status.alias("status"))
 
 
-def check_required_fields(lines: DataFrame, required: tuple[str, ...] = tuple(RECORD_FIELDS)) -> DataFrame:
+def check_required_fields(lines: DataFrame, required: Sequence[str] = tuple(RECORD_FIELDS)) -> DataFrame:
     """Per snapshot and required key, the records that lack it and those that hold it as null."""
 
     def tally(name: str) -> Column:
@@ -100,8 +111,7 @@ def check_required_fields(lines: DataFrame, required: tuple[str, ...] = tuple(RE
         )
 
     return (
-        with_fields(lines)
-        .where(F.col("fields").isNotNull())
+        filter_not_null(_with_fields(lines), "fields")
         .groupBy(*SNAPSHOT)
         .agg(F.array(*map(tally, required)).alias("tallies"))
         .select(*SNAPSHOT, F.inline("tallies"))
@@ -112,17 +122,14 @@ def check_required_fields(lines: DataFrame, required: tuple[str, ...] = tuple(RE
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Per day, each field path and JSON type with its records and files, and whether it is expected.
 
-    An expected path that records lack is listed with the type 'absent'. A file's records come in
-    very few shapes, so they are counted by shape before any shape is taken apart.
+    An expected path that records lack is listed with the type 'absent'.
     """
 
     def typed(path: Column, kind: Column) -> Column:
         return F.struct(path.alias("path"), kind.alias("json_type"))
 
     shape = map_paths(F.col("fields"), lambda path, value: typed(path, json_type(value)))
-    shapes = (
-        with_fields(lines).where(F.col("fields").isNotNull()).groupBy(*SNAPSHOT, shape.alias("shape")).count()
-    )
+    shapes = filter_not_null(record_shapes(lines, SNAPSHOT), "fields").withColumn("shape", shape)
     lacking = F.array_except(F.lit(list(RECORD_PATHS)), F.col("shape.path"))
     described = F.array_union("shape", F.transform(lacking, lambda path: typed(path, F.lit("absent"))))
     return (
@@ -149,8 +156,8 @@ def quarantine_lines(lines: DataFrame, accepted_path: str, quarantine_path: str)
         .when(~is_present(_field_at("country.id")) | ~is_present(_field_at("indicator.id")), "no_code")
         .when(~is_present(_field_at(STAMP)), "no_stamp")
     )
-    rejected = with_fields(lines).select(*LINE, reason.alias("reason"), "line").where(F.col("reason").isNotNull())
-    quarantine = store(rejected, quarantine_path)
+    judged = _with_fields(lines).select(*LINE, reason.alias("reason"), "line")
+    quarantine = store(filter_not_null(judged, "reason"), quarantine_path)
 
     accepted = lines.where(~is_blank("line")).join(quarantine.select(*LINE), list(LINE), "left_anti")
     records = accepted.select(*LINE, parse_object("line", ddl(RECORD_FIELDS)).alias("record"))
@@ -158,6 +165,11 @@ def quarantine_lines(lines: DataFrame, accepted_path: str, quarantine_path: str)
     return quarantine
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """The records among the lines, each with a map of its ``fields``, which is null if broken."""
+    return lines.where(~is_blank("line")).withColumn("fields", parse_fields("line"))
+
+
 def _field_at(path: str) -> Column:
     parent, _, child = path.partition(".")
     value = F.col("fields")[parent]

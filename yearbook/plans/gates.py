@@ -25,8 +25,8 @@ from yearbook.operators.checks import (
     report_line,
     run_suite,
 )
-from yearbook.operators.rows import union_snapshots
-from yearbook.plans.bronze import with_fields
+from yearbook.operators.rows import union_by_name
+from yearbook.plans.bronze import record_shapes
 from yearbook.plans.gold import GOLD_NAMES, Star, StarNames, read_star
 from yearbook.schemas import (
     FIRST_SANE_YEAR,
@@ -62,17 +62,16 @@ def raw_suite(lines: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     paths = F.coalesce(map_paths(fields, lambda path, _: path), F.array(F.lit(CORRUPT_PATH)))
-    shapes = (
-        with_fields(lines)
-        .groupBy(paths.alias("paths"))
-        .agg(F.count("*").alias("records"), F.count_if(~is_present(fields[STAMP])).alias("unstamped"))
-    )
     # Each shape is repeated for its paths, and once more with a null path that carries the totals.
     path = F.col("path")
     by_path = (
-        shapes.withColumn("path", F.explode(F.array_append("paths", F.lit(None))))
+        record_shapes(lines)
+        .withColumn("path", F.explode(F.array_append(paths, F.lit(None))))
         .groupBy(path)
-        .agg(F.sum("records").alias("records"), F.sum("unstamped").alias("unstamped"))
+        .agg(
+            F.sum("count").alias("records"),
+            F.sum(F.when(~is_present(fields[STAMP]), F.col("count"))).alias("unstamped"),
+        )
     )
     records, unstamped = (
         F.coalesce(F.max(F.when(path.isNull(), F.col(total))), F.lit(0)) for total in ("records", "unstamped")
@@ -111,7 +110,7 @@ def gold_suite(star: Star, names: StarNames = GOLD_NAMES, allow_null: bool = Tru
     reports = [run_suite(star.fact, names.fact, [check_row_count(), *foreign_keys])]
     for name, (key, dimension) in zip(names[1:], star.dimensions.items()):
         reports.append(run_suite(dimension, name, [check_row_count(), check_unique(key)]))
-    return union_snapshots(reports)
+    return union_by_name(reports)
 
 
 def strict_rules(country_lookup: DataFrame) -> list[Check]:

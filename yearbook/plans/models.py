@@ -26,7 +26,7 @@ MAX_LABELS = 1_000
 # k-means finds a local optimum, so it is started a few times and the best result kept.
 _CLUSTER_SEEDS = (1, 2, 3)
 
-# The logarithms of the positive numbers that a double can hold lie within this bound.
+# Bounding the logarithm keeps even a runaway forecast positive and finite.
 _MAX_LOG = 700.0
 
 

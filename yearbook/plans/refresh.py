@@ -22,7 +22,7 @@ from yearbook.operators.checks import REPORT_FIELDS, QualityError, check_rows, q
 from yearbook.operators.dimensions import OnConflict
 from yearbook.operators.versions import greatest_per_key
 from yearbook.plans import gates
-from yearbook.plans.gold import GOLD_NAMES, StarNames, build_star, gold_model, write_star
+from yearbook.plans.gold import GOLD_NAMES, StarNames, build_star, gold_model, read_star, write_star
 from yearbook.plans.ingest import FetchError, bronze_ingest
 from yearbook.plans.lake import Lake
 from yearbook.plans.silver import (
@@ -38,12 +38,13 @@ from yearbook.plans.silver import (
 from yearbook.schemas import FIRST_SANE_YEAR, LAST_SANE_YEAR, OBSERVATION, SILVER_FIELDS, ddl
 from yearbook.session import concurrently
 from yearbook.sources.catalog import register_table
-from yearbook.sources.parquet import write_table
+from yearbook.sources.parquet import scan_or_empty, write_table
 from yearbook.sources.raw import scan_raw_text
 from yearbook.sources.scratch import local_table, staged
 
 log = logging.getLogger(__name__)
 
+LAYERS = ("bronze", "silver", "gold")
 SILVER_TABLE = "silver"
 SILVER_PARTITIONS = {"year": SILVER_FIELDS["year"]}
 STATUS_FIELDS = {"layer": "string", "status": "string", "row_count": "bigint", "bad_rows": "bigint"}
@@ -78,18 +79,18 @@ def full_refresh(
     fails, so nothing is built on, or registered after, a bad layer.
     """
     spark = responses.sparkSession
-    run = responses.where(F.col("run_started_at") == run_started_at)
-    stages = {
-        "bronze_ingest": lambda: bronze_ingest(run, lake.bronze),
-        "validate_bronze": lambda: gates.validate_bronze(spark, lake.bronze),
-        "silver_transform": lambda: silver_transform(spark, lake.bronze, lake.silver),
-        "validate_silver": lambda: gates.validate_silver(spark, lake.silver),
-        "gold_model": lambda: gold_model(spark, lake.silver, lake.gold, on_conflict),
-        "validate_gold": lambda: gates.validate_gold(spark, lake.gold),
-        "register_catalog": lambda: register_lake(spark, lake),
-    }
-    for stage, action in stages.items():
-        _run_stage(stage, action, sleep)
+    with _audited(spark, lake, LAYERS) as audit:
+        stages = {
+            "bronze_ingest": lambda: _ingest_run(responses, run_started_at, lake.bronze),
+            "validate_bronze": lambda: audit.gate("bronze", gates.raw_suite(scan_raw_text(spark, lake.bronze))),
+            "silver_transform": lambda: silver_transform(spark, lake.bronze, lake.silver),
+            "validate_silver": lambda: audit.gate("silver", gates.stored_silver_suite(spark, lake.silver)),
+            "gold_model": lambda: gold_model(spark, lake.silver, lake.gold, on_conflict),
+            "validate_gold": lambda: audit.gate("gold", gates.gold_suite(read_star(spark, lake.gold))),
+            "register_catalog": lambda: register_lake(spark, lake),
+        }
+        for stage, action in stages.items():
+            _run_stage(stage, action, sleep)
 
 
 def gated_refresh(
@@ -106,9 +107,13 @@ def gated_refresh(
     member; 'all' and 'keep_all' keep every delivery and every name instead. Records that were read
     in the declared layout cannot show drift, so pass a ``bronze_report`` on their files.
     """
+    if snapshots not in ("latest", "all"):
+        raise ValueError(f"snapshots must be 'latest' or 'all', not {snapshots!r}")
+    if bronze_report is None:
+        bronze_report = gates.bronze_suite(records.drop("run_date", "folder_code"))
     spark = records.sparkSession
-    with _audited(spark, lake, ["bronze", "silver", "gold"]) as audit:
-        audit.gate("bronze", bronze_report or gates.bronze_suite(records.drop("run_date", "folder_code")))
+    with _audited(spark, lake, LAYERS) as audit:
+        audit.gate("bronze", bronze_report)
         cleaned = clean_observations(records)
         sound = check_rows(_SOUND_ROWS, _defect(require_year=False).isNull())
         audit.gate("silver", gates.silver_suite(cleaned, sound))
@@ -191,17 +196,17 @@ def register_lake(spark: SparkSession, lake: Lake, names: StarNames = GOLD_NAMES
 
 
 def read_status(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Each layer of the last checked refresh: 'passed', 'failed', 'skipped' or 'unfinished'."""
-    return spark.read.schema(ddl(STATUS_FIELDS)).parquet(f"{lake.audit}/status")
+    """Each layer of the last refresh, if any: 'passed', 'failed', 'skipped' or 'unfinished'."""
+    return scan_or_empty(spark, f"{lake.audit}/status", ddl(STATUS_FIELDS))
 
 
 def is_published(spark: SparkSession, lake: Lake) -> bool:
-    """Whether the last checked refresh got all the way through."""
-    return read_status(spark, lake).where(F.col("status") != "passed").isEmpty()
+    """Whether there has been a refresh, and the last one got all the way through."""
+    return {row.status for row in read_status(spark, lake).collect()} == {"passed"}
 
 
 def read_check_history(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The report rows of all checked refreshes so far, each with its ``refresh_id``."""
+    """The report rows of all refreshes so far, each with its ``refresh_id``."""
     return spark.read.parquet(f"{lake.audit}/checks")
 
 
@@ -211,12 +216,13 @@ class _Audit:
     def __init__(self, spark: SparkSession, lake: Lake, layers: Sequence[str]):
         self._spark, self._lake, self._layers = spark, lake, layers
         self._verdicts: dict[str, list[Row]] = {}
+        self.has_failed = False
 
     def gate(self, layer: str, report: DataFrame) -> None:
         try:
             self._verdicts[layer] = quality_gate(report)
         except QualityError as error:
-            self._verdicts[layer] = error.results
+            self._verdicts[layer], self.has_failed = error.results, True
             raise
 
     def begin(self) -> None:
@@ -249,8 +255,9 @@ def _audited(spark: SparkSession, lake: Lake, layers: Sequence[str]) -> Iterator
     audit.begin()
     try:
         yield audit
-    except QualityError:
-        audit.finish()
+    except Exception:
+        if audit.has_failed:
+            audit.finish()
         raise
     audit.finish()
 
@@ -271,6 +278,14 @@ def _usable_observations(records: DataFrame) -> DataFrame:
     return staged(greatest_per_key(usable, OBSERVATION, PRECEDENCE).select(*SILVER_FIELDS))
 
 
+def _ingest_run(responses: DataFrame, started_at: datetime, root: str) -> None:
+    run = responses.where(F.col("run_started_at") == started_at)
+    if run.isEmpty():
+        # Going on would republish the earlier snapshots as if this run had succeeded.
+        raise FetchError(1, [f"no answers are logged for the run of {started_at.isoformat()}"])
+    bronze_ingest(run, root)
+
+
 def _run_stage(stage: str, action: Callable[[], object], sleep: Callable[[float], None]) -> None:
     for wait in (*STAGE_RETRY_WAITS, None):
         try:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.operators import dimensions
-from yearbook.operators.rows import union_snapshots
+from yearbook.operators.rows import union_by_name
 from yearbook.plans import gold, merges
 from yearbook.plans.lake import Lake
 from yearbook.plans.refresh import SILVER_TABLE, register_lake
@@ -226,7 +226,7 @@ def register_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: gold.write_star(tables.published(), lake.gold, PUBLISHED_NAMES),
     )
     register_lake(spark, lake, PUBLISHED_NAMES)
-    return union_snapshots(column_inventory(spark, lake.table(name)) for name in (SILVER_TABLE, *PUBLISHED_NAMES))
+    return union_by_name(column_inventory(spark, lake.table(name)) for name in (SILVER_TABLE, *PUBLISHED_NAMES))
 
 
 def _inventory_sql(table: str, **columns: str) -> str:

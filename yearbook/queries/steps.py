@@ -125,7 +125,7 @@ def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     shared = [*SERIES, "year", "value", STAMP]
     landed = with_codes(tables.cleaned("run_date")).select("run_date", *shared)
-    return rows.union_snapshots([landed, gold.flatten_star(tables.published()).select(*shared, "fact_id")])
+    return rows.union_by_name([landed, gold.flatten_star(tables.published()).select(*shared, "fact_id")])
 
 
 UNION_SNAPSHOTS_SQL = f"""
