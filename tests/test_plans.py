@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import record, table
+from yearbook.operators import skew
 from yearbook.operators.dimensions import mark_known
-from yearbook.operators.joins import join_summary
 from yearbook.plans import gates, silver
 from yearbook.queries import named_queries
 from yearbook.sources.parquet import gather
@@ -88,7 +88,7 @@ def skewed(spark, configure):
 @pytest.mark.parametrize(
     "join",
     [
-        lambda rows: join_summary(rows, rows.groupBy("key").count(), "key"),
+        lambda rows: skew.join_summary(rows, rows.groupBy("key").count(), "key"),
         lambda rows: mark_known(rows, "key", rows.sparkSession.range(4000), "id", "known"),
     ],
 )
@@ -99,6 +99,16 @@ def test_a_hot_key_is_split_when_joined_to_a_summary(skewed, plan_of, join):
     assert "skew=true" in plan_of(summed_up)
 
 
+def test_rows_are_dealt_out_again_only_if_one_task_has_far_too_many(spark, monkeypatch):
+    monkeypatch.setattr(skew, "LIGHT_TASK_ROWS", 10)
+    tasks = max(8, spark.sparkContext.defaultParallelism)
+    even = spark.range(0, 100 * tasks, 1, tasks)
+    assert skew.evened_out(even) is even
+    lopsided = even.union(spark.range(0, 100 * tasks, 1, 1))
+    sizes = [row["count"] for row in skew.evened_out(lopsided).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200 * tasks and max(sizes) < 250
+
+
 def test_copies_of_one_row_are_written_by_several_tasks(spark, many_tasks):
     copies = spark.range(0, 6000, 1, 6).select(F.lit(2020).alias("year"))
     assert gather(copies, ["year"]).select(F.spark_partition_id()).distinct().count() > 1

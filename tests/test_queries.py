@@ -5,9 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.builders import page, record, response, source_record, write_inputs
 from tests.compare import assert_matches_sql
 from yearbook.operators import ranking
-from yearbook.queries import named_queries, star, steps
+from yearbook.queries import named_queries, refreshes, star, steps
 
 QUERIES = named_queries()
 
@@ -55,6 +56,20 @@ def test_groups_too_large_for_a_window_give_the_same_results(spark, awkward_dir,
     check(spark, name, awkward_dir)
 
 
+def test_a_gated_refresh_of_sound_records_gets_through(spark, tmp_path):
+    periods = ("2019", "2020", " 2020", "2020Q1", "2020Q1")
+    records = [record(country, "LIFE", period) for country in ("AA", "aa") for period in periods]
+    data_dir = write_inputs(tmp_path, {"bronze_records": records})
+    statuses = QUERIES["gated_refresh"](spark, data_dir)
+    assert {row.status for row in statuses.collect()} == {"passed"}
+    assert_matches_sql(statuses, refreshes.GATED_REFRESH_SQL, data_dir)
+
+
+def test_a_full_refresh_that_fails_a_gate_returns_no_facts(spark, tmp_path):
+    answer = response("LIFE", 1, page(1, [source_record(footnote="new")]))
+    assert QUERIES["full_refresh"](spark, write_inputs(tmp_path, {"api_responses": [answer]})).isEmpty()
+
+
 def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.operators.joins import join_summary
 from yearbook.operators.rows import distinct_members, filter_not_null
+from yearbook.operators.skew import join_summary
 from yearbook.sources.scratch import checkpoint
 
 

@@ -44,7 +44,7 @@ def pairwise_correlations(
         variables.groupBy(block).agg(F.sum("count").alias("size")).agg(F.count("*"), F.max("size")).first()
     )
     small_enough = (largest_block or 0) * min(blocks, 2) / SHARD_VALUES
-    all_cores_busy = df.sparkSession.sparkContext.defaultParallelism / max(blocks, 1) ** 2
+    all_cores_busy = 2 * df.sparkSession.sparkContext.defaultParallelism / max(blocks, 1) ** 2
     shards = math.ceil(max(small_enough, all_cores_busy))
     # A value only has to meet the blocks that its own unit has values in.
     partners = F.collect_set(block).over(Window.partitionBy(*unit)) if blocks > 1 else F.array(block)

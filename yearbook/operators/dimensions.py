@@ -12,9 +12,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.operators.joins import join_summary
 from yearbook.operators.ranking import surrogate_key
 from yearbook.operators.rows import any_of, distinct_keys, distinct_members, filter_not_null
+from yearbook.operators.skew import join_summary
 from yearbook.operators.versions import greatest_per_key
 from yearbook.schemas import STAMP
 from yearbook.sources.scratch import checkpoint

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearbook.operators.joins import join_summary
 from yearbook.operators.ranking import surrogate_key, top_in_group
+from yearbook.operators.skew import join_summary
 from yearbook.sources.scratch import checkpoint
 
 _BLOCK_ROWS = 4096

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearbook.operators.joins import join_summary
+from yearbook.operators.skew import join_summary
 from yearbook.sources.scratch import checkpoint
 
 # The most rows of one group that a single task is asked to sort.

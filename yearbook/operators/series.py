@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yearbook.functions.statistics import slope
-from yearbook.operators.joins import join_summary
+from yearbook.operators.skew import join_summary
 
 
 def year_over_year(df: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from yearbook.functions.scalars import decade, row_uuid
 from yearbook.operators.audits import reconcile_counts
 from yearbook.operators.dimensions import OnConflict, build_dimension, lookup_key, star_join
 from yearbook.operators.rows import filter_not_null
+from yearbook.operators.skew import evened_out
 from yearbook.plans.silver import read_silver, with_codes
 from yearbook.schemas import STAMP
 from yearbook.session import concurrently
@@ -121,13 +122,14 @@ def build_star(observations: DataFrame, on_conflict: OnConflict = "keep_all") ->
     The dimensions are built side by side and staged, which fixes their keys for all later uses and
     lets Spark see whether they are small enough to broadcast. The fact stays lazy.
     """
-    dimensions = concurrently(
+    rows, *dimensions = concurrently(
         observations.sparkSession,
+        lambda: evened_out(observations),
         lambda: staged(dim_country(observations, on_conflict)),
         lambda: staged(dim_indicator(observations, on_conflict)),
         lambda: staged(dim_year(observations)),
     )
-    return Star(build_fact(observations, *dimensions), *dimensions)
+    return Star(build_fact(rows, *dimensions), *dimensions)
 
 
 def write_star(

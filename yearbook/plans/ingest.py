@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.jsontext import append_field, encode_json
 from yearbook.functions.scalars import utc_date, utc_stamp
-from yearbook.operators.joins import join_summary
 from yearbook.operators.rows import stamp_ingest
+from yearbook.operators.skew import join_summary
 from yearbook.operators.versions import greatest_per_key
 from yearbook.schemas import FETCH, PAGE, SNAPSHOT, SOURCE_FIELDS, STAMP
 from yearbook.sources.api import DEFAULT_POLICY, HTTP_OK, RetryPolicy
