@@ -21,7 +21,7 @@ from tests.builders import (
 )
 from yearbook.operators.checks import QualityError
 from yearbook.operators.dimensions import enrich_dimension
-from yearbook.plans import gates, gold, merges, refresh, silver
+from yearbook.plans import gates, gold, history, merges, refresh, silver
 from yearbook.schemas import CELL_FIELDS, ddl
 from yearbook.sources.parquet import write_table
 
@@ -207,6 +207,21 @@ def test_an_upsert_rewrites_only_its_years_and_can_be_repeated(spark, lake):
     assert files_of(f"{lake.silver}/year=1990") == untouched
 
 
+def test_reloading_silver_drops_vanished_years_from_storage_and_catalog(spark, lake):
+    cleaned = silver.clean_observations(records(spark, FIRST_RUN))
+    for load in ("year IS NULL OR year <= 2020", "year >= 2020"):
+        refresh.reload_silver(cleaned.where(load), lake)
+    assert sorted(folder.name for folder in Path(lake.silver).glob("year=*")) == ["year=2020", "year=2021"]
+    assert tuples(spark.table(lake.table("silver")).groupBy("year").count()) == [(2020, 3), (2021, 1)]
+
+
+def test_coverage_grows_from_each_days_summary_alone(spark, lake):
+    for day in (FIRST_RUN, SECOND_RUN, SECOND_RUN):
+        history.summarise_coverage(records(spark, day), lake.audit)
+    coverage = history.running_coverage(spark, lake.audit).where("folder_code = 'LIFE'")
+    assert [row[2:] for row in tuples(coverage)] == [(5, 2, 5), (7, 2, 5)]
+
+
 def test_facts_that_do_not_resolve_are_set_aside(spark, lake):
     country_keys = {"kept": 1, "null": None, "orphan": 9, "no code": 2}
     facts = [(name, key, 1, 1, 1.0, JANUARY) for name, key in country_keys.items()]

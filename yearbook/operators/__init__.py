@@ -1 +1 @@
-"""DataFrame operators that know nothing about indicators: columns are passed in by name."""
+"""DataFrame operators for any table of the right shape: key columns are passed in by name."""
