@@ -19,7 +19,7 @@ def linked_groups(df: DataFrame, member: str, link: str) -> DataFrame:
     sightings = checkpoint(distinct_members(filter_not_null(df, member), [member, link]))
     shared = sightings.groupBy(link).agg(F.min(member).alias("low"), F.count("*").alias("holders")).where("holders > 1")
     edges = join_summary(sightings, shared, link).select(F.col(member).alias("high"), "low")
-    stars = _contract(edges.where(F.col("high") != F.col("low")).distinct())
+    stars = contract_edges(edges)
     sizes = stars.groupBy(F.col("low").alias("group")).agg((F.count("*") + 1).alias("group_size"))
     grouped = (
         distinct_members(sightings, [member])
@@ -29,13 +29,15 @@ def linked_groups(df: DataFrame, member: str, link: str) -> DataFrame:
     return join_summary(grouped, sizes, "group", "left").select(member, "group", "group_size").fillna(1, ["group_size"])
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def contract_edges(edges: DataFrame) -> DataFrame:
     """Rewire edges, each from a ``high`` to a ``low`` node, until all point at a component's least.
 
+    Every node but that least is then ``high`` in exactly one row. Loops and repeats are ignored.
+
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which shorten a chain geometrically and never add edges.
     """
-    edges = checkpoint(edges)
+    edges = checkpoint(edges.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(edges):
         edges = checkpoint(_small_star(_large_star(edges)))
     return edges

@@ -26,6 +26,12 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application has made itself and no longer needs."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from yearbook.schemas import ddl
 from yearbook.session import is_local
-from yearbook.sources.paths import remove_at_exit
+from yearbook.sources.paths import remove_at_exit, remove_own
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,7 +48,29 @@ def staged(df: DataFrame) -> DataFrame:
     plans a shuffled join whose hot keys adaptive execution splits. The files go when the
     application ends.
     """
-    path = scratch_path(df.sparkSession, "staged")
+    return _stage(df, scratch_path(df.sparkSession, "staged"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like ``staged``, for large tables that are removed when the block ends.
+
+    Whatever is to outlive the block must be ``staged`` or collected inside it.
+    """
+    made = []
+
+    def stage(df: DataFrame) -> DataFrame:
+        made.append(scratch_path(spark, "work"))
+        return _stage(df, made[-1])
+
+    try:
+        yield stage
+    finally:
+        for path in made:
+            remove_own(spark, path)
+
+
+def _stage(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
