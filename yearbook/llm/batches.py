@@ -90,3 +90,16 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     real = pc.not_equal(pc.binary_length(words), 0)
     counts = sums(real.to_numpy(zero_copy_only=False), offsets_of(pc.list_value_length(lists).to_numpy()))
     return words.dictionary_encode().filter(real), offsets_of(counts)
+
+
+def feature_rows(features: list[np.ndarray]) -> pa.Array:
+    """One list of doubles per text from one array per feature."""
+    matrix = np.column_stack(features).astype(np.float64)
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, len(features), dtype=np.int32), matrix.ravel())
+
+
+def count_bytes(data: np.ndarray, offsets: np.ndarray, wanted: str) -> np.ndarray:
+    """How many bytes of each text are among these ASCII characters."""
+    is_wanted = np.zeros(256, bool)
+    is_wanted[list(wanted.encode("ascii"))] = True
+    return np.diff(np.searchsorted(np.flatnonzero(is_wanted[data]), offsets))

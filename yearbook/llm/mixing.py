@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.llm.batches import whole_text
+from yearbook.llm.columns import restored, whole_row
 from yearbook.session import shuffle_partitions
 from yearbook.sources.scratch import local_table, staged
 
@@ -43,7 +44,7 @@ def mix_sources(
     rates = repetition_rates(docs, weights, exponent=exponent, epochs=epochs, source=source, text=text)
     tables = staged(rates.select("source", "rate", *_poisson_table(F.col("rate"))))
     identity = F.xxhash64(F.lit(seed), doc_id, text)
-    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("of"), identity.alias("identity"))
+    rows = docs.select(whole_row(), F.col(source).alias("of"), identity.alias("identity"))
 
     def counted(sources: DataFrame) -> DataFrame:
         quantile = _uniform(F.col("identity"))
@@ -64,9 +65,7 @@ def mix_sources(
     # The keys are uniform, so equal ranges need no pass that samples them.
     ranges = shuffle_partitions(spark)
     shuffled = keyed.repartitionById(ranges, (F.col("shuffle_key") * ranges).cast("int"))
-    results = ["copy_index", "shuffle_key"]
-    passed = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in results]
-    return shuffled.sortWithinPartitions("shuffle_key").select(*passed, *results)
+    return restored(shuffled.sortWithinPartitions("shuffle_key"), "copy_index", "shuffle_key")
 
 
 def repetition_rates(

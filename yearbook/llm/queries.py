@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.llm import bpe, chat
+from yearbook.llm.exact_dedup import exact_duplicates
+from yearbook.llm.jaccard import jaccard_join
+from yearbook.llm.labelled import held_out
 from yearbook.llm.main_text import extract_main_text
 from yearbook.llm.mixing import mix_sources
+from yearbook.llm.quality import score_quality
 from yearbook.llm.token_counts import count_tokens
+from yearbook.llm.toxicity import fit_toxicity
+from yearbook.llm.vector_search import nearest_neighbours
 from yearbook.llm.vocabulary import Vocabulary
 from yearbook.sources.inputs import input_path
 
@@ -30,6 +36,40 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(input_path(data_dir, name))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from: all but the ``held_out`` fifth."""
+    return read_table(spark, data_dir, "labels").where(~held_out())
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component and number of links, at 75% similarity of five-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), width=5, percent=75)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays among those equal to it but for white space."""
+    return exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = fit_toxicity(docs, training_labels(spark, data_dir)).score(docs)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality. Documents have no URL, so the source is the host and the language its section."""
+    scored = score_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir), ["source", "lang"])
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "text_score", "site_score")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings of largest inner product with each one whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes that they decode to."""
     coded = bpe.round_trip(read_table(spark, data_dir, "documents"), Vocabulary.load(RANK_FILE))
