@@ -46,11 +46,49 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_table(spark, data_dir, "documents"), width=5, percent=75)
 
 
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE
+worded AS (
+    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                                'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest(list_transform(range(greatest(len(words) - 4, 1)),
+                                 lambda skip: array_to_string(words[skip + 1 : skip + 5], ' '))) AS shingle
+    FROM worded WHERE len(words) > 0
+),
+sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+overlap AS (
+    SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS shared
+    FROM shingles one JOIN shingles other USING (shingle) WHERE a <> b GROUP BY ALL
+),
+links AS MATERIALIZED (
+    SELECT a, b FROM overlap JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared >= 75 * (x.size + y.size - shared)
+),
+reach(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON a = other
+)
+SELECT doc_id, size AS n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, size
+"""
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays among those equal to it but for white space."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+EXACT_COPIES_SQL = r"""
+SELECT doc_id, first(doc_id) OVER equal AS keep_id, count(*) OVER (PARTITION BY bare) AS group_size,
+       doc_id = keep_id AS kept, sha256(bare) AS text_sha256
+FROM (SELECT *, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS bare FROM documents)
+WINDOW equal AS (PARTITION BY bare ORDER BY length(coalesce(text, '')) DESC, doc_id)
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether its label was held out of training."""
     docs = read_table(spark, data_dir, "documents")
