@@ -144,21 +144,27 @@ def _with_site_score(rows: DataFrame, sites: DataFrame, keys: list[str]) -> tupl
     """The rows with their ``site_score``, and the global mean.
 
     At each depth, a one-way analysis of variance within the parent sites splits the spread of the
-    evidence into ``noise`` and true ``spread`` between sites. Their ratio is the strength of the prior.
+    evidence into ``noise`` and true ``spread`` between sites. The spread adds to the doubt in
+    the parent's posterior, and the site's rows then reduce it. Each row counts once, at the narrowest
+    depth that it shares with the row being scored.
     """
     count, total, squares = sites.agg(F.sum("n"), F.sum("sum"), F.sum("squares")).first()
     if not count:
         return rows.withColumn("site_score", F.lit(0.5)), 0.5
-    posterior = F.lit(total / count)
+    posterior, doubt = F.lit(total / count), F.lit(0.0)
     parents, parents_explain, parent_size = 1, total * total / count, F.lit(count)
     for depth in range(1, len(keys) + 1):
         size, evidence, part = F.col(f"n_{depth}"), F.col(f"sum_{depth}"), F.col("n") / F.col(f"n_{depth}")
         moments = F.round(F.sum(part)), F.sum(part * evidence * evidence / size), F.sum(F.col("n") * size / parent_size)
         groups, explain, imbalance = sites.agg(*moments).first()
+        noise, spread = max((squares - explain) / max(count - groups, 1), _DOUBT), 0.0
         if count > groups > parents:
-            noise = max((squares - explain) / (count - groups), _DOUBT)
             spread = max((explain - parents_explain - (groups - parents) * noise) / (count - imbalance), 0.0)
-            posterior = (spread * (evidence - F.col("evidence")) + noise * posterior) / (spread * (size - 1) + noise)
+        is_narrowest = depth == len(keys)
+        others = size - (1 if is_narrowest else F.col(f"n_{depth + 1}"))
+        their_evidence = evidence - F.col("evidence" if is_narrowest else f"sum_{depth + 1}")
+        gain = (doubt + spread) / ((doubt + spread) * others + noise)
+        posterior, doubt = posterior + gain * (their_evidence - others * posterior), gain * noise
         parents, parents_explain, parent_size = groups, explain, size
     return rows.join(sites, keys).withColumn("site_score", posterior), total / count
 
