@@ -82,6 +82,7 @@ def test_stamps_are_utc_in_any_session(spark, configure, zone):
 NOT_ONE_OBJECT = [
     *("", " ", "null", "7", '"a"', "[]", '[{"a":1}]', '{"a":1', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}'),
     *('{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1},"b":2', '{"a":1}]}', '{"z":"\\q","a":1}', None),
+    *('{"a":1}],"x":[1', '{"a":1}],"end":true} junk', '{"a":1}},"x":{"y":1', '{"a":1}}} junk', '{"a":1},"items":{}'),
 ]
 
 
@@ -92,6 +93,34 @@ def test_anything_but_a_single_object_is_broken(spark, parser):
     assert [value is not None for value in parsed] == [True] * len(sound) + [False] * len(NOT_ONE_OBJECT)
 
 
+def strict_type(text: str) -> type | None:
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        return type(json.loads(text, parse_constant=refuse))
+    except ValueError:
+        return None
+
+
+JSON_SCRAPS = [*'{}[],:" 1', '"a"', '"a":', '"items":', '"error":', "null", "NaN", '{"a":1}', '{"a":"x"}', "[1]", "},", "],"]
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.randoms(use_true_random=True))
+def test_the_parsers_accept_what_a_strict_reader_does(spark, chance):
+    texts = ["".join(chance.choices(JSON_SCRAPS, k=chance.randint(1, 7))) for _ in range(3000)]
+    texts += [start + text for text in texts for start in ('{"a":1}', '{"a":', "[")]
+    for parser, kind in (
+        (jsontext.parse_object("x", "a int"), dict),
+        (jsontext.parse_fields("x"), dict),
+        (jsontext.parse_array("x"), list),
+    ):
+        parsed = frame(spark, "x string", zip(texts)).select("x", parser.alias("parsed"))
+        accepted = {row.x for row in parsed.where("parsed IS NOT NULL").select("x").collect()}
+        assert accepted == {text for text in texts if strict_type(text) is kind}
+
+
 def test_a_mistyped_field_costs_no_other(spark):
     texts = [json.dumps({"a": 1, "nested": nested, "b": 2}) for nested in ("text", "", 5, [{"id": 1}], {"id": [3]})]
     parsed = evaluate(spark, jsontext.parse_object("x", "a int, nested struct<id:int>, b int"), texts)

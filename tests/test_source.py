@@ -12,7 +12,7 @@ import pytest
 from pyspark import TaskContext
 
 from tests.builders import RUN, frame, page, response, source_record, table, tuples
-from yearbook.plans.ingest import FetchError, bronze_ingest, page_outcomes
+from yearbook.plans.ingest import FetchError, bronze_ingest, page_outcomes, unwrap_envelope
 from yearbook.sources import api
 from yearbook.sources.raw import scan_raw_lines
 from yearbook.sources.settings import SourceSettings
@@ -156,12 +156,50 @@ def test_landing_agrees_with_reading_page_by_page(spark, lake):
     expected = {code: read_page_by_page(answers) for code, answers in fetches.items()}
     with pytest.raises(FetchError) as raised:
         bronze_ingest(table(spark, "api_responses", log), lake.bronze)
-    assert [name[:3] for name in raised.value.names] == [code for code in expected if expected[code] is None]
+    failed = spark.read.parquet(raised.value.table).select("indicator_code")
+    assert tuples(failed) == [(code,) for code in expected if expected[code] is None]
     assert [(code, record["page"], record["n"]) for _, code, record in landed(spark, lake.bronze)] == [
         (code, record["page"], record["n"]) for code, records in expected.items() for record in records or ()
     ]
 
 
+def test_every_failed_fetch_is_listed(spark, lake):
+    log = table(spark, "api_responses", [response(f"F{at:04d}", 1, "", 404) for at in range(1200)])
+    with pytest.raises(FetchError, match=f"F0009 of .* and 1190 more, all listed in {lake.failed_fetches}"):
+        bronze_ingest(log, lake.bronze, failures=lake.failed_fetches)
+    assert spark.read.parquet(lake.failed_fetches).select("indicator_code").distinct().count() == 1200
+
+
+def test_requests_stop_soon_after_an_empty_page_whatever_was_declared(spark):
+    bodies = page(2**31 - 1, [source_record()]), page(2**31 - 1, [])
+
+    def transport(url, timeout):
+        return 200, bodies[int(url.rsplit("=", 1)[1]) >= 20]
+
+    assert 20 <= api.paged_source(spark, source("A"), RUN, transport=transport).count() < 200
+
+
+def test_text_that_only_spells_json_is_not_taken_for_it(spark, lake):
+    # The bodies are corrupted for the test.
+    sound, meta = {"date": "2020", "note": "{not json", "value": "NaN"}, {"pages": 1}
+    bodies = {
+        "LIST": json.dumps([meta, json.dumps([sound])]),
+        "META": json.dumps([json.dumps(meta), [sound]]),
+        "RECORD": json.dumps([meta, [json.dumps(sound), sound]]),
+        "ESCAPED": json.dumps([meta, "[]"]).replace('"[', '"\\u005b'),
+        "REOPENED": '[{"pages":1},[{"date":"2020"}]]],"x":[1',
+    }
+    log = table(spark, "api_responses", [response(code, 1, body) for code, body in bodies.items()])
+    with pytest.raises(FetchError, match="ESCAPED of .*LIST of .*META of .*REOPENED of"):
+        bronze_ingest(log, lake.bronze)
+    assert [list(record)[0] for _, _, record in landed(spark, lake.bronze)] == ["record", "date"]
+    assert tuples(unwrap_envelope(log).select("indicator_code", "declared_pages", "date", "value", "extra_keys")) == [
+        ("META", None, "2020", None, "note"),
+        ("RECORD", 1, None, None, ""),
+        ("RECORD", 1, "2020", None, "note"),
+    ]
+
+
 def test_a_rerun_replaces_only_what_it_fetched_soundly(spark, lake):
     def run(hours, **bodies):
         rows = [response(code, 1, body, run=RUN + timedelta(hours=hours)) for code, body in bodies.items()]

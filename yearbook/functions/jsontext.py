@@ -1,8 +1,8 @@
 """Strict JSON parsing that tells a damaged line from a record with a mistyped field.
 
 Spark's JSON functions stop reading at the end of the first value, so two records run together
-would pass for one. The parsers here read the text as the only element of a surrounding list and
-insist on reaching the end of that list.
+would pass for one. The parsers here read the text as the first of exactly two members of a
+surrounding object. Its keys are random, so no text can close that object and imitate the rest.
 
 The ``parse_*`` functions return generators of exactly one row, for use at the top of ``select``
 or ``withColumn``. Spark does not push filters through a generator, so the text is parsed once
@@ -11,6 +11,7 @@ however often later steps look at the result.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -24,6 +25,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 _FIELD_MAP = "map<string,variant>"
+_ITEM, _END = secrets.token_hex(8), secrets.token_hex(8)
 
 
 def parse_object(text: Column | str, schema: str) -> Column:
@@ -35,7 +37,7 @@ def parse_object(text: Column | str, schema: str) -> Column:
     def record(parsed: Column) -> Column:
         # An error is either bad syntax or a mistyped field. Reading no fields at all tells which.
         sound = parsed["error"].isNull() | _only(_enclosed(text, "struct<>")).isNotNull()
-        return F.when(sound & _is_single(parsed), F.get(parsed["items"], 0))
+        return F.when(sound & _is_single(parsed), parsed["items"][_ITEM])
 
     return _once(_enclosed(text, f"struct<{schema}>"), record)
 
@@ -100,16 +102,16 @@ def append_field(record: Column, name: str, value: Column) -> Column:
 
 
 def _enclosed(text: Column | str, item_type: str) -> Column:
-    document = F.concat(F.lit('{"items":['), as_column(text), F.lit('],"end":true}'))
-    return F.from_json(document, f"items array<{item_type}>, end boolean, error string", _STRICT)
+    document = F.concat(F.lit(f'{{"items":{{"{_ITEM}":'), as_column(text), F.lit(f',"{_END}":null}}}}'))
+    return F.from_json(document, f"items map<string,{item_type}>, error string", _STRICT)
 
 
 def _is_single(parsed: Column) -> Column:
-    return parsed["end"] & (F.array_size(parsed["items"]) == 1)
+    return F.map_keys(parsed["items"]) == F.array(F.lit(_ITEM), F.lit(_END))
 
 
 def _only(parsed: Column) -> Column:
-    return F.when(parsed["error"].isNull() & _is_single(parsed), F.get(parsed["items"], 0))
+    return F.when(parsed["error"].isNull() & _is_single(parsed), parsed["items"][_ITEM])
 
 
 def _once(value: Column, finish: Callable[[Column], Column]) -> Column:

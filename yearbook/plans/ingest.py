@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.jsontext import append_field, encode_json
+from yearbook.functions.jsontext import append_field, encode_json, parse_object
 from yearbook.functions.scalars import utc_date, utc_stamp
 from yearbook.operators.rows import stamp_ingest
 from yearbook.operators.skew import join_summary
@@ -21,22 +21,23 @@ from yearbook.operators.versions import greatest_per_key
 from yearbook.schemas import FETCH, PAGE, SNAPSHOT, SOURCE_FIELDS, STAMP
 from yearbook.sources.api import DEFAULT_POLICY, HTTP_OK, RetryPolicy
 from yearbook.sources.envelope import open_envelope
+from yearbook.sources.parquet import store
 from yearbook.sources.raw import write_raw_snapshot
-from yearbook.sources.scratch import checkpoint, staged
+from yearbook.sources.scratch import checkpoint, scratch_path, workspace
 
 # The part of a record that says which observation it is and what it measures.
 MEASUREMENT = "country struct<id:string,value:string>, date string, value double"
 
-_FAILURES_NAMED = 1_000
+_PAGE_FACTS = ("is_envelope", "declared_pages", "declared_total", "record_count")
+_FAILURES_SHOWN = 10
 
 
 class FetchError(Exception):
-    """Some fetches failed. The others have been landed."""
+    """Some fetches failed, and the others have been landed. ``table`` is where all failed ones are listed."""
 
-    def __init__(self, count: int, names: Sequence[str]):
-        self.count, self.names = count, list(names)
-        further = f" and {count - len(names)} more" if count > len(names) else ""
-        super().__init__(f"failed fetches: {', '.join(names)}{further}")
+    def __init__(self, message: str, table: str | None = None):
+        self.table = table
+        super().__init__(message)
 
 
 def newest_run(responses: DataFrame) -> datetime:
@@ -73,13 +74,14 @@ def unwrap_envelope(responses: DataFrame) -> DataFrame:
 
     ``extra_keys`` lists the record's fields that the declared layout does not know.
     """
-    answered = _first_attempt(responses.where(F.col("status") == HTTP_OK), F.lit(True), ["body"])
-    records = open_envelope(answered).select(
-        *PAGE, "declared_pages", "declared_total", F.posexplode("records").alias("index", "text")
+    succeeded = responses.where(F.col("status") == HTTP_OK)
+    listed = open_envelope(_first_answers(succeeded, F.lit(True))).select(
+        *PAGE, "declared_pages", "declared_total", F.posexplode("records").alias("index", "element")
     )
+    records = listed.withColumn("text", F.when(F.col("element.is_object"), F.col("element.text")))
     record = F.col("record")
     unknown = F.array_except(F.json_object_keys("text"), F.lit(list(SOURCE_FIELDS)))
-    return records.withColumn("record", F.from_json("text", MEASUREMENT)).select(
+    return records.withColumn("record", parse_object("text", MEASUREMENT)).select(
         *PAGE,
         (F.col("index") + 1).alias("position"),
         "declared_pages",
@@ -97,9 +99,7 @@ def fetch_completeness(responses: DataFrame) -> DataFrame:
     succeeded = F.col("status") == HTTP_OK
     # Bodies are reduced to three numbers where they are read, and so are never shuffled.
     opened = open_envelope(responses, F.when(succeeded, F.col("body")))
-    pages = checkpoint(
-        _first_attempt(opened, succeeded, ["is_envelope", "declared_pages", "declared_total", "record_count"])
-    )
+    pages = checkpoint(_first_attempt(opened, succeeded, _PAGE_FACTS))
     declared_pages = F.col("declared_pages")
     counted = F.col("page").between(1, declared_pages) & (F.col("record_count") > 0)
     delivered = (
@@ -120,37 +120,51 @@ def fetch_completeness(responses: DataFrame) -> DataFrame:
     ).drop("first_unfilled")
 
 
-def bronze_ingest(responses: DataFrame, root: str, policy: RetryPolicy = DEFAULT_POLICY) -> None:
+def bronze_ingest(
+    responses: DataFrame, root: str, policy: RetryPolicy = DEFAULT_POLICY, failures: str | None = None
+) -> None:
     """Land each day's newest sound fetch of every indicator as a raw snapshot.
 
     A fetch is read from page 1 up to the declared page count or the first empty page. It fails,
     and lands nothing, if one of those pages has no sound answer within the retry policy or if
     page 1 declares no count. Records keep their order and all their fields, and are stamped with
-    the run's start. Raises ``FetchError`` after landing if any fetch failed.
+    the run's start. If any fetch failed, all failed ones replace the table at ``failures``, by
+    default a new one in the scratch folder, and ``FetchError`` is raised after landing.
     """
-    status = F.col("status")
+    spark, status = responses.sparkSession, F.col("status")
     settled = F.col("attempt").between(1, policy.attempts) & ~policy.is_retryable(status)
-    answers = _first_attempt(responses, settled, ["status", "body"])
-    pages = staged(open_envelope(answers, F.when(status == HTTP_OK, F.col("body"))).drop("body"))
-
+    opened = stamp_ingest(open_envelope(_first_answers(responses, settled)), "run_started_at")
+    # A page's lines travel as one text, so only pages are ordered, never records.
+    lines = F.array_join(F.transform("records", _stamped_line), "\n").alias("line")
     needed = F.greatest("declared_pages", F.lit(1))
     cut_short = (F.col("first_unfilled") <= needed) & ~F.col("ends_soundly")
-    fetches = checkpoint(
-        _page_runs(pages).select(
-            *FETCH,
-            utc_date("run_started_at").alias("run_date"),
-            (F.col("declared_pages").isNull() | cut_short).alias("failed"),
-            F.least(needed, F.greatest(F.col("first_unfilled") - 1, F.lit(1))).alias("last_page"),
+    with workspace(spark) as stage:
+        pages = stage(opened.select(*PAGE, *_PAGE_FACTS, lines))
+        fetches = stage(
+            _page_runs(pages).select(
+                *FETCH,
+                utc_date("run_started_at").alias("run_date"),
+                (F.col("declared_pages").isNull() | cut_short).alias("failed"),
+                F.least(needed, F.greatest(F.col("first_unfilled") - 1, F.lit(1))).alias("last_page"),
+            )
         )
-    )
-    newest = greatest_per_key(fetches.where(~F.col("failed")), SNAPSHOT, ["run_started_at", "last_page"])
-    landed = pages.join(staged(newest), list(FETCH)).where(F.col("page").between(1, F.col("last_page")))
-    # The outer explode leaves an empty fetch one null line, which empties its folder.
-    records = stamp_ingest(landed, "run_started_at").select(
-        *SNAPSHOT, "page", STAMP, F.posexplode_outer("records").alias("index", "text")
-    )
-    write_raw_snapshot(records.withColumn("line", _stamped_line()), root, ["page", "index"])
-    _raise_for_failures(fetches.where("failed"))
+        newest = greatest_per_key(fetches.where(~F.col("failed")), SNAPSHOT, ["run_started_at", "last_page"])
+        landed = pages.join(newest, list(FETCH)).where(F.col("page").between(1, F.col("last_page")))
+        # An empty fetch is left with one blank line, which empties its folder.
+        write_raw_snapshot(landed, root, ["page"])
+        _raise_for_failures(fetches.where("failed").select(*FETCH), failures or scratch_path(spark, "failures"))
+
+
+def _first_answers(responses: DataFrame, counts: Column) -> DataFrame:
+    """One row per page, with the ``body`` of its lowest attempt that ``counts`` if that succeeded, else null.
+
+    Attempts are chosen on narrow columns. Only the chosen bodies are moved, once, and none is sorted.
+    """
+    answers = responses.withColumn("body", F.when(counts & (F.col("status") == HTTP_OK), F.col("body")))
+    answers = answers.withColumn("answer", F.when(counts, F.struct("attempt", F.xxhash64("body"))))
+    chosen = answers.groupBy(*PAGE).agg(F.min("answer").alias("answer"))
+    decided = answers.join(chosen, [*PAGE, "answer"], "left_semi").select(*PAGE, "body").distinct()
+    return decided.unionByName(chosen.where(F.isnull("answer")).select(*PAGE), allowMissingColumns=True)
 
 
 def _first_attempt(responses: DataFrame, counts: Column, columns: Sequence[str]) -> DataFrame:
@@ -188,15 +202,16 @@ def _page_runs(pages: DataFrame) -> DataFrame:
     )
 
 
-def _stamped_line() -> Column:
+def _stamped_line(element: Column) -> Column:
     """A list element as a stamped line. One that is no object is kept under the key 'record'."""
-    text = F.col("text")
-    record = F.when(text.startswith("{") & text.endswith("}"), text).otherwise(encode_json(text.alias("record")))
-    return F.when(F.col("index").isNotNull(), append_field(record, STAMP, F.col(STAMP)))
+    text = element["text"]
+    record = F.when(element["is_object"], text).otherwise(encode_json(text.alias("record")))
+    return append_field(record, STAMP, F.col(STAMP))
 
 
-def _raise_for_failures(failed: DataFrame) -> None:
-    name = F.concat("indicator_code", F.lit(" of "), utc_stamp("run_started_at")).alias("name")
-    names = [row.name for row in failed.select(name).orderBy("name").take(_FAILURES_NAMED)]
-    if names:
-        raise FetchError(len(names) if len(names) < _FAILURES_NAMED else failed.count(), names)
+def _raise_for_failures(failed: DataFrame, table: str) -> None:
+    if count := failed.count():
+        name = F.concat("indicator_code", F.lit(" of "), utc_stamp("run_started_at")).alias("name")
+        shown = ", ".join(row.name for row in store(failed, table).select(name).orderBy("name").take(_FAILURES_SHOWN))
+        further = f" and {count - _FAILURES_SHOWN} more, all listed in {table}" if count > _FAILURES_SHOWN else ""
+        raise FetchError(f"failed fetches: {shown}{further}", table)

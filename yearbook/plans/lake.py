@@ -31,6 +31,11 @@ class Lake:
         """An empty lake in the shared scratch folder, with a database name of its own."""
         return cls.under(scratch_path(spark, "lake"), f"yearbook_{uuid.uuid4().hex}")
 
+    @property
+    def failed_fetches(self) -> str:
+        """Where the last ingest that had any lists its failed fetches."""
+        return f"{self.audit}/failed_fetches"
+
     def table(self, name: str) -> str:
         """A table's full name in the catalog."""
         return f"{self.database}.{name}"

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.operators.rows import union_by_name
 from yearbook.schemas import RESPONSE_FIELDS, ddl
 from yearbook.sources.envelope import open_envelope
 from yearbook.sources.scratch import local_table, staged
@@ -26,6 +27,9 @@ Transport = Callable[[str, float], tuple[int, str]]
 
 HTTP_OK = 200
 
+# How many pages of each indicator the first and the largest wave of requests ask for.
+_FIRST_WAVE, _LARGEST_WAVE = 16, 1 << 16
+
 _ANSWER = pa.schema(
     [
         ("indicator_code", pa.string()),
@@ -102,11 +106,12 @@ def paged_source(
 
     The indicators are those of the settings, and any in the ``indicator_code`` of ``on_demand``.
 
-    First pages are fetched first, because they declare how many more there are. The remaining
-    pages of all indicators are then dealt out evenly, so one long history does not hold up the
-    run. At most ``connections`` requests are open at a time. The log is stored before it is
-    returned, so using it never calls the source again. A page that fails is logged, not raised:
-    ingestion decides what that means for its indicator.
+    First pages are fetched first, because they declare how many more there are. The rest follow in
+    growing waves, dealt out evenly so that one long history does not hold up the run. An indicator
+    ends with the wave in which one of its pages is empty or fails, whatever it declared. At most
+    ``connections`` requests are open at a time. The log is stored before it is returned, so using it
+    never calls the source again. A page that fails is logged, not raised: ingestion decides what
+    that means for its indicator.
     """
     if None in (source.per_page, source.first_year, source.last_year):
         raise ValueError(f"page size and years must be integers: {source}")
@@ -126,16 +131,23 @@ def paged_source(
     codes = local_table(spark, [(code,) for code in source.indicators], {"indicator_code": "string"})
     if on_demand is not None:
         codes = codes.union(on_demand.select("indicator_code")).distinct()
-    first = fetch(codes.withColumn("page", F.lit(1)))
-    further = (
-        open_envelope(first.where(F.col("status") == HTTP_OK))
-        .where((F.col("record_count") > 0) & (F.col("declared_pages") > 1))
-        .select("indicator_code", F.explode(F.sequence(F.lit(2), "declared_pages")).alias("page"))
-    )
-    answers = first.unionByName(fetch(further))
+    logs = [fetch(codes.withColumn("page", F.lit(1)))]
+    unbroken = _filled_pages(logs[0]).select("indicator_code", "declared_pages")
+    reached, width = 1, _FIRST_WAVE
+    while not (unbroken := staged(unbroken.where(F.col("declared_pages") > reached))).isEmpty():
+        wave = F.sequence(F.lit(reached + 1), F.least("declared_pages", F.lit(reached + width).cast("int")))
+        logs.append(fetch(unbroken.select("indicator_code", F.explode(wave).alias("page"))))
+        whole = _filled_pages(logs[-1]).groupBy("indicator_code").count().where(F.col("count") == width)
+        unbroken = unbroken.join(whole, "indicator_code", "left_semi")
+        reached, width = reached + width, min(8 * width, _LARGEST_WAVE)
+    answers = union_by_name(logs)
     return answers.select(F.lit(run_started_at).alias("run_started_at"), "*")
 
 
+def _filled_pages(log: DataFrame) -> DataFrame:
+    return open_envelope(log.where(F.col("status") == HTTP_OK)).where(F.col("record_count") > 0)
+
+
 def _attempts(
     url: str, policy: RetryPolicy, transport: Transport, sleep: Callable[[float], None]
 ) -> Iterator[dict]:

@@ -5,28 +5,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.jsontext import parse_array
+from yearbook.functions.jsontext import json_type, parse_array, parse_value
 from yearbook.functions.scalars import as_column, lenient_int
 
 
+# A JSON string that begins like an object or a list, or something that looks like one.
+_QUOTED_JSON = r'"(\[|\{|\\u00[57][bB])'
+
+
 def open_envelope(pages: DataFrame, body: Column | str = "body") -> DataFrame:
     """Add what each page's body declares and holds.
 
     ``declared_pages`` and ``declared_total`` may be quoted in the body. ``records`` holds each
-    record as JSON text, so unknown and null fields survive, and ``record_count`` their number.
-    ``is_envelope`` is false for a body that is not a JSON array or whose records are not a list;
-    a page whose records are merely absent or null is a sound, empty page.
+    record's ``text``, so unknown and null fields survive, and whether it ``is_object``;
+    ``record_count`` is their number. ``is_envelope`` is false for a body that is not a JSON array or
+    whose records are not a list; a page whose records are merely absent or null is a sound, empty page.
     """
-    opened = pages.withColumn("_parts", parse_array(as_column(body)))
-    meta = F.from_json(F.get("_parts", 0), "pages string, total string")
-    records = F.get("_parts", 1)
-    is_list = records.startswith("[")
+    body = as_column(body)
+    # Read as text, a string cannot be told from the JSON that it spells. The few bodies where that
+    # could matter are read once more, with types.
+    opened = pages.withColumn("_parts", parse_array(body)).withColumn(
+        "_typed", parse_value(F.when(body.rlike(_QUOTED_JSON), body))
+    )
+    meta_text, records = F.get("_parts", 0), F.get("_parts", 1)
+    has_meta = meta_text.startswith("{") & ~_is_string(F.try_variant_get("_typed", "$[0]", "variant"))
+    meta = F.from_json(F.when(has_meta, meta_text), "pages string, total string")
+    is_list = records.startswith("[") & ~_is_string(F.try_variant_get("_typed", "$[1]", "variant"))
+
+    def described(text: Column, typed: Column) -> Column:
+        is_object = F.coalesce(text.startswith("{") & ~_is_string(typed), F.lit(False))
+        return F.struct(text.alias("text"), is_object.alias("is_object"))
+
+    types = F.coalesce(F.try_variant_get("_typed", "$[1]", "array<variant>"), F.array())
     return opened.withColumns(
         {
             "is_envelope": F.col("_parts").isNotNull() & (records.isNull() | is_list),
             "declared_pages": lenient_int(meta["pages"]),
             "declared_total": lenient_int(meta["total"], "bigint"),
-            "record_count": F.coalesce(F.json_array_length(records), F.lit(0)),
-            "records": F.when(is_list, F.from_json(records, "array<string>")),
+            "record_count": F.coalesce(F.when(is_list, F.json_array_length(records)), F.lit(0)),
+            "records": F.when(is_list, F.zip_with(F.from_json(records, "array<string>"), types, described)),
         }
-    ).drop("_parts")
+    ).drop("_parts", "_typed")
+
+
+def _is_string(value: Column) -> Column:
+    return json_type(value).eqNullSafe("string")

@@ -11,9 +11,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearbook.schemas import LINE_FIELDS, RECORD_FIELDS, SNAPSHOT, ddl
+from yearbook.schemas import RECORD_FIELDS, SNAPSHOT, ddl
 from yearbook.sources.parquet import gather
-from yearbook.sources.scratch import local_table
+from yearbook.sources.scratch import local_table, staged
 
 _FOLDER_FIELDS = {"run_date": "date", "indicator_code": "string"}
 
@@ -22,8 +22,9 @@ def write_raw_snapshot(lines: DataFrame, root: str, order_by: Sequence[str] = ()
     """Write ``line`` into the folder of each row's ``run_date`` and ``indicator_code``.
 
     Folders that get lines are replaced and all others stay, so a rerun on the same day replaces
-    only itself. A null line is written as a blank one, which is how a snapshot is emptied. A large
-    snapshot is spread over several files; with ``order_by`` they hold consecutive stretches.
+    only itself. A value may hold several lines, and a null one is written as a blank line, which is
+    how a snapshot is emptied. A large snapshot is spread over several files; with ``order_by`` they
+    hold consecutive stretches.
     """
     # Escaped codes survive any file system, whatever characters they hold.
     lines = lines.withColumn("indicator_code", F.url_encode("indicator_code"))
@@ -43,6 +44,8 @@ def scan_raw_text(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_raw_json(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """Every record under ``root``. Without ``schema``, an extra pass infers one from all files."""
+    if schema is None and not scan_raw_text(spark, root).inputFiles():
+        return spark.range(0).select()
     return spark.read.json(root, schema=schema, recursiveFileLookup=True)
 
 
@@ -57,40 +60,38 @@ def scan_raw_records(spark: SparkSession, root: str) -> DataFrame:
 def scan_raw_lines(spark: SparkSession, root: str) -> DataFrame:
     """``run_date``, ``indicator_code``, ``line_number`` and ``line``, counting from 1 per snapshot.
 
-    Lines are numbered inside each file split and shifted by the sizes of the splits before it,
-    so no task has to hold a whole snapshot.
+    A first scan measures each file split. The second numbers the lines where it reads them, shifted
+    by the sizes of the splits before, so no task holds a whole snapshot and no line is sorted.
     """
+    lines = _scan_folders(spark, root).select(
+        "*",
+        F.spark_partition_id().alias("task"),
+        F.monotonically_increasing_id().alias("read_order"),
+    )
+    split = [*SNAPSHOT, "file", "start", "task"]
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("count"), F.min("read_order").alias("first"))
+    earlier_splits = Window.partitionBy(*SNAPSHOT).orderBy(F.length("file"), "file", "start")
+    shift = F.sum("count").over(earlier_splits) - F.col("count") - F.col("first") + 1
+    number = F.coalesce(F.col("read_order") + F.col("shift"), F.raise_error("the two scans split the files differently"))
+    shifts = staged(sizes.select(*split, shift.alias("shift")))
+    return lines.join(shifts, split, "left").select(*SNAPSHOT, number.cast("int").alias("line_number"), "line")
+
+
+def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``line`` under ``root`` with the ``run_date`` and ``indicator_code`` of its folder."""
+    return _scan_folders(spark, root).select(*SNAPSHOT, "line")
+
+
+def _scan_folders(spark: SparkSession, root: str) -> DataFrame:
     try:
         text = spark.read.schema(ddl({"value": "string", **_FOLDER_FIELDS})).text(root, lineSep="\n")
     except AnalysisException as error:
         # Where there is no snapshot yet, Spark looks for the folder columns inside the files.
         if error.getCondition() != "UNSUPPORTED_DATA_TYPE_FOR_DATASOURCE" or scan_raw_text(spark, root).inputFiles():
             raise
-        return local_table(spark, [], LINE_FIELDS)
-    lines = _with_decoded_code(text).select(
-        *SNAPSHOT,
-        F.col("value").alias("line"),
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-    )
-    split = [*SNAPSHOT, "file", "start"]
-    earlier_splits = Window.partitionBy(*SNAPSHOT).orderBy(F.length("file"), "file", "start")
-    offsets = (
-        lines.groupBy(*split)
-        .count()
-        .select(*split, (F.sum("count").over(earlier_splits) - F.col("count")).alias("offset"))
-    )
-    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumn("in_split", in_split)
-        .join(offsets, split)
-        .select(
-            *SNAPSHOT,
-            (F.col("offset") + F.col("in_split")).cast("int").alias("line_number"),
-            "line",
-        )
-    )
+        return local_table(spark, [], {**_FOLDER_FIELDS, "line": "string", "file": "string", "start": "bigint"})
+    place = F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("start")
+    return _with_decoded_code(text).select(*SNAPSHOT, F.col("value").alias("line"), *place)
 
 
 def _with_decoded_code(df: DataFrame) -> DataFrame:
