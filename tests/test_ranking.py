@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, tuples
 from tests.compare import assert_same_rows
-from yearbook.operators.ranking import (
-    group_totals,
-    middle_value,
-    rank_in_group,
-    sum_of_others,
-    surrogate_key,
-    top_in_group,
-)
+from yearbook.operators.ranking import middle_value, rank_in_group, sum_of_others, surrogate_key, top_in_group
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -47,32 +40,29 @@ def scores():
     return [*hot, *((f"g{name % 7}", name, float(chance.randrange(4))) for name in range(40)), ("alone", 0, 1.0)]
 
 
-@pytest.mark.parametrize("largest_group", [400, None], ids=["window", "distributed"])
-def test_ranks_match_counting(spark, many_tasks, scores, largest_group):
+def test_ranks_match_counting(spark, many_tasks, scores):
     rows = frame(spark, "team string, name int, score double", scores)
-    ranked = rank_in_group(rows, ["team"], ["score"], row_key=["name"], largest_group=largest_group)
-    ranked = group_totals(ranked, ["team"], {"total": F.sum("score")}, largest_group)
+    ranked = rank_in_group(rows, ["team"], ["score"], row_key=["name"])
+    ranked = sum_of_others(ranked, ["team"], "score")
     expected = []
     for team, name, score in scores:
         group = [other for same, _, other in scores if same == team]
-        expected.append((team, name, score, 1 + sum(other < score for other in group), len(group), sum(group)))
+        expected.append((team, name, score, 1 + sum(other < score for other in group), len(group), sum(group) - score))
     assert_same_rows(ranked.collect(), expected)
 
 
-@pytest.mark.parametrize("largest_group", [400, None], ids=["window", "distributed"])
-def test_medians_are_exact(spark, many_tasks, scores, largest_group):
+def test_medians_are_exact(spark, many_tasks, scores):
     rows = frame(spark, "team string, name int, score double", scores)
-    ranked = rank_in_group(rows, ["team"], ["score", "name"], largest_group=largest_group)
+    ranked = rank_in_group(rows, ["team"], ["score", "name"])
     teams = {team for team, _, _ in scores}
     expected = [(team, statistics.median(score for same, _, score in scores if same == team)) for team in teams]
     assert_same_rows(ranked.groupBy("team").agg(middle_value("score")).collect(), expected)
 
 
-@pytest.mark.parametrize("largest_group", [3, None], ids=["window", "distributed"])
-def test_a_huge_value_does_not_swallow_the_others(spark, largest_group):
+def test_a_huge_value_does_not_swallow_the_others(spark):
     teams = {"up": [1e30, 1.5, 2.0], "down": [-1e30, 0.25], "both": [1e30, -1e30, 7.0], "alone": [4.0]}
     scores = [(team, score) for team, members in teams.items() for score in members]
-    summed = sum_of_others(frame(spark, "team string, score double", scores), ["team"], "score", largest_group)
+    summed = sum_of_others(frame(spark, "team string, score double", scores), ["team"], "score")
     assert_same_rows(summed.collect(), [(team, score, math.fsum([*teams[team], -score])) for team, score in scores])
 
 

@@ -61,6 +61,22 @@ def test_nearest_neighbours_are_exact(spark, monkeypatch, shape):
     assert_same_rows(neighbours.nearest_neighbours(rows, "name", ["x", "y", "z"], 5).collect(), expected)
 
 
+def test_a_dense_cloud_in_an_outliers_cell_is_joined_in_stretches(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_BLOCK_ROWS", 50)
+    cloud = np.random.default_rng(0).normal(0.5, 1e-6, (1000, 2)).tolist()
+    points = frame(spark, "name int, x double, y double", [(at, *xy) for at, xy in enumerate([*cloud, (1e6, 1e6)])])
+    join, loads = type(points).join, []
+
+    def measuring(left, right, on=None, how=None):
+        if "other" in right.columns:
+            loads.append(right.groupBy(on).count().agg({"count": "max"}).first()[0])
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(points), "join", measuring)
+    assert neighbours.nearest_neighbours(points, "name", ["x", "y"], 5).count() == 5 * 1001
+    assert loads and max(loads) < 100
+
+
 @pytest.mark.parametrize("block", [3, 256])
 def test_correlations_use_the_units_that_each_pair_shares(spark, monkeypatch, block):
     monkeypatch.setattr(correlation, "BLOCK_VARIABLES", block)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.statistics import clip
 from yearbook.operators.ranking import surrogate_key
+from yearbook.operators.skew import join_summary
 from yearbook.schemas import ddl
 from yearbook.sources.scratch import checkpoint, staged
 
@@ -47,7 +48,7 @@ def pairwise_correlations(
     all_cores_busy = 2 * df.sparkSession.sparkContext.defaultParallelism / max(blocks, 1) ** 2
     shards = math.ceil(max(small_enough, all_cores_busy))
     # A value only has to meet the blocks that its own unit has values in.
-    partners = F.collect_set(block).over(Window.partitionBy(*unit)) if blocks > 1 else F.array(block)
+    partners = F.collect_set(block).over(Window.partitionBy(*unit))
     moments = (
         values.join(variables.select(variable, "index"), variable)
         .withColumn("partners", partners)
@@ -63,7 +64,7 @@ def pairwise_correlations(
         .groupBy("block_a", "block_b", "shard")
         .applyInPandas(_shard_moments, ddl(_MOMENTS))
     )
-    merged = _merge(moments).where(F.col("pairs") >= min_pairs)
+    merged = _merge(staged(moments)).where(F.col("pairs") >= min_pairs)
     for side in "ab":
         names = variables.select(F.col("index").alias(side), F.col(variable).alias(f"variable_{side}"))
         merged = merged.join(names, side)
@@ -102,15 +103,11 @@ def _run_moments(x: np.ndarray, y: np.ndarray, starts: np.ndarray, n: np.ndarray
 
 
 def _merge(moments: DataFrame) -> DataFrame:
-    """Combine the shards' moments, one row per shard and pair, around each pair's overall means."""
-    pair, n = Window.partitionBy("a", "b"), F.col("n")
-    shifted = moments.withColumns(
-        {
-            f"shift_{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair)
-            for side in "ab"
-        }
-    )
-    shift_a, shift_b = F.col("shift_a"), F.col("shift_b")
+    """Combine the shards' moments around each pair's overall means, by two aggregates that shrink early."""
+    n = F.col("n")
+    centres = ((F.sum(n * F.col(f"mean_{side}")) / F.sum(n)).alias(f"centre_{side}") for side in "ab")
+    shifted = join_summary(moments, moments.groupBy("a", "b").agg(*centres), ["a", "b"])
+    shift_a, shift_b = (F.col(f"mean_{side}") - F.col(f"centre_{side}") for side in "ab")
     spread_a = F.sqrt(F.sum(F.col("ss_a") + n * shift_a * shift_a))
     spread_b = F.sqrt(F.sum(F.col("ss_b") + n * shift_b * shift_b))
     coefficient = F.try_divide(F.sum(F.col("ss_ab") + n * shift_a * shift_b), spread_a * spread_b)

@@ -27,8 +27,8 @@ def nearest_neighbours(df: DataFrame, key: str, coordinates: Sequence[str], coun
     1. Points next to each other on a Z-order curve give every location a radius that is certain
        to hold enough neighbours.
     2. The location is joined to the few cells that this radius touches, on a grid about as coarse
-       as the radius. Dense areas get fine grids and outliers coarse ones, so the work per point
-       stays small however unevenly they lie.
+       as the radius. Dense areas get fine grids and outliers coarse ones. A cell is joined in
+       stretches of the curve, so one that holds a whole dense cloud is still shared between tasks.
     """
     needed = count + 1
     points = checkpoint(df.select(F.col(key).alias("id"), F.array(*coordinates).alias("at")))
@@ -64,7 +64,7 @@ def _with_radius(
     distances = F.transform("nearby", lambda other: _distance(F.col("at"), other, range(len(lows))))
     radius = F.array_max(F.slice(F.array_sort(distances), 1, needed))
     return ordered.withColumn("nearby", F.collect_list("at").over(nearby)).select(
-        "id", "at", F.when(F.col("position") == 1, radius).alias("radius")
+        "id", "at", block.alias("stretch"), F.when(F.col("position") == 1, radius).alias("radius")
     )
 
 
@@ -88,10 +88,13 @@ def _within_radius(points: DataFrame, axes: range, reach: float) -> DataFrame:
     gridded = points.select(
         F.col("id").alias("neighbour"),
         F.col("at").alias("other"),
+        "stretch",
         F.explode(F.lit(widths).cast("array<double>")).alias("width"),
     ).withColumns({f"cell_{axis}": cell(F.col("other")[axis]) for axis in axes})
+    cells = ["width", *(f"cell_{axis}" for axis in axes)]
     return (
-        searches.join(gridded, ["width", *(f"cell_{axis}" for axis in axes)])
+        join_summary(searches, gridded.select(*cells, "stretch").distinct(), cells)
+        .join(gridded, [*cells, "stretch"])
         .withColumn("distance", _distance(F.col("at"), F.col("other"), axes))
         .where(F.col("distance") <= F.col("radius"))
         .select("at", "neighbour", "distance")

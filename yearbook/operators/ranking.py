@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from yearbook.operators.skew import join_summary
 from yearbook.sources.scratch import checkpoint
 
-# The most rows of one group that a single task is asked to sort.
-WINDOW_ROWS = 2_000_000
-
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_BITS = 33
 
@@ -42,60 +39,41 @@ def surrogate_key(
 
 
 def rank_in_group(
-    df: DataFrame,
-    by: Sequence[str],
-    order_by: Sequence[str],
-    *,
-    row_key: Sequence[str] = (),
-    largest_group: int | None = None,
+    df: DataFrame, by: Sequence[str], order_by: Sequence[str], *, row_key: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's ``rank`` in its group, and the ``group_size``.
 
     Ranks ascend from 1 along ``order_by``. If that order can tie, name the columns that tell tied
     rows apart in ``row_key``; tied rows share the lowest rank. None of these columns may be null.
 
-    A plain window is used when the caller can vouch that ``largest_group`` fits one task.
-    Otherwise all rows are numbered in one distributed sort, and a rank is the distance from the
-    group's first row, so a group of any size is shared between tasks.
+    All rows are numbered in one distributed sort, and a rank is the distance from the group's first
+    row, so a group of any size is shared between tasks.
     """
-    if _fits_one_task(largest_group):
-        ranked = df.withColumn("rank", F.rank().over(Window.partitionBy(*by).orderBy(*order_by)).cast("bigint"))
-        return group_totals(ranked, by, {"group_size": F.count("*")}, largest_group)
-
     place = [*by, *order_by]
     numbered = surrogate_key(df, [*place, *row_key], "_row", data_type="bigint")
     groups = numbered.groupBy(*by).agg(F.min("_row").alias("_first"), F.count("*").alias("group_size"))
     if row_key:
-        ties = numbered.groupBy(*place).agg(F.min("_row").alias("_row"))
-        numbered = join_summary(numbered.drop("_row"), ties, place)
+        ties = numbered.groupBy(*place).agg(F.min("_row").alias("_tied"), F.count("*").alias("_rows")).where("_rows > 1")
+        numbered = join_summary(numbered, ties, place, "left").withColumn("_row", F.coalesce("_tied", "_row"))
     rank = F.col("_row") - F.col("_first") + 1
     return join_summary(numbered, groups, list(by)).select(*df.columns, rank.alias("rank"), "group_size")
 
 
-def group_totals(
-    df: DataFrame, by: Sequence[str], totals: Mapping[str, Column], largest_group: int | None = None
-) -> DataFrame:
-    """Add aggregates over each row's group: by a window if that fits one task, else by a join."""
-    if _fits_one_task(largest_group):
-        return df.withColumns({name: total.over(Window.partitionBy(*by)) for name, total in totals.items()})
-    rows = checkpoint(df)
-    summary = rows.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items()))
-    return join_summary(rows, summary, list(by)).select(*df.columns, *totals)
-
-
-def sum_of_others(df: DataFrame, by: Sequence[str], value: str, largest_group: int | None = None) -> DataFrame:
+def sum_of_others(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Add ``others_sum``, the sum of ``value`` over the other rows of the group.
 
     Subtracting a row from its group's total would lose the others entirely if it dwarfs them, so
     the values of the greatest magnitude are summed apart from the rest.
     """
-    own = F.col(value)
+    rows, own = checkpoint(df), F.col(value)
     is_peak = F.abs(own) == F.col("_peak")
-    peaked = group_totals(df, by, {"_peak": F.max(F.abs(own))}, largest_group)
-    parts = {"_peaks": F.sum(F.when(is_peak, own)), "_rest": F.sum(F.when(is_peak, 0.0).otherwise(own))}
+    peaked = join_summary(rows, rows.groupBy(*by).agg(F.max(F.abs(own)).alias("_peak")), list(by))
+    sums = peaked.groupBy(*by, "_peak").agg(
+        F.sum(F.when(is_peak, own)).alias("_peaks"), F.sum(F.when(is_peak, 0.0).otherwise(own)).alias("_rest")
+    )
     peaks, rest = F.col("_peaks"), F.col("_rest")
     others = F.when(is_peak, rest + (peaks - own)).otherwise(peaks + (rest - own))
-    return group_totals(peaked, by, parts, largest_group).select(*df.columns, others.alias("others_sum"))
+    return join_summary(rows, sums, list(by)).select(*df.columns, others.alias("others_sum"))
 
 
 def top_in_group(
@@ -113,7 +91,3 @@ def middle_value(value: str) -> Column:
     """The exact median, as an aggregate over rows that ``rank_in_group`` ranked without ties."""
     from_middle = 2 * F.col("rank") - F.col("group_size") - 1
     return F.avg(F.when(F.abs(from_middle) <= 1, F.col(value)))
-
-
-def _fits_one_task(largest_group: int | None) -> bool:
-    return largest_group is not None and largest_group <= WINDOW_ROWS

@@ -3,10 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# A task of fewer rows than this is not worth a shuffle, however small the others are.
-LIGHT_TASK_ROWS = 500_000
 
 
 def join_summary(df: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -18,17 +14,3 @@ def join_summary(df: DataFrame, summary: DataFrame, on: str | list[str] | Column
     that. It is still broadcast if it turns out to be small.
     """
     return df.join(summary.hint("rebalance"), on, how)
-
-
-def evened_out(df: DataFrame) -> DataFrame:
-    """The same rows, dealt out afresh only if one task would read over twice its share of them.
-
-    Scans are split by bytes, and copies take up almost none, so a table of many copies can give
-    most of its rows to one task. Finding that out for stored Parquet reads no column.
-    """
-    per_task = df.groupBy(F.spark_partition_id()).count()
-    tasks, total, heaviest = per_task.agg(F.count("*"), F.sum("count"), F.max("count")).first()
-    tasks = max(tasks, df.sparkSession.sparkContext.defaultParallelism)
-    if total is None or heaviest <= max(2 * total / tasks, LIGHT_TASK_ROWS):
-        return df
-    return df.repartition(tasks)

@@ -145,20 +145,5 @@ def snapshot_changes(
     ).where(F.col("change").isNotNull())
 
 
-def pair_versions(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    """Per key, the greatest ``old`` and ``new`` row as structs, null where a side lacks the key.
-
-    One aggregate over both sides does the work of reducing each and joining them.
-    """
-    version = F.struct(*order_by)
-    absent = F.when(F.lit(False), version)
-    both = stored.select(*key, version.alias("old"), absent.alias("new")).unionByName(
-        incoming.select(*key, absent.alias("old"), version.alias("new"))
-    )
-    return both.groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-
-
 def _side(later: Column, earlier: Column, is_new: bool) -> Column:
     return F.struct(later.alias("later"), earlier.alias("earlier"), F.lit(is_new).alias("is_new"))

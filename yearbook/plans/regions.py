@@ -29,18 +29,17 @@ TREND_INDICATORS = (OUTPUT_PER_HEAD, LIFE_EXPECTANCY, EDUCATION_SHARE, POVERTY_S
 # Whether an outcome improves by rising (1) or by falling (-1).
 IMPROVES_BY = {LIFE_EXPECTANCY: 1, CHILD_MORTALITY: -1, INFANT_MORTALITY: -1}
 
-# A group of peers has at most one row per listed country, so the lookup's size bounds its own.
 _PEERS = ("region", "indicator_code", "year")
 
 
 def peer_comparison(cells: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each value against those of the region's other countries: their mean, the gap and its rank."""
-    value, countries = F.col("value"), lookup.count()
+    value = F.col("value")
     placed = _in_regions(cells, lookup).withColumn("descending", -value)
-    ranked = rank_in_group(placed, _PEERS, ["descending"], row_key=["country_code"], largest_group=countries)
+    ranked = rank_in_group(placed, _PEERS, ["descending"], row_key=["country_code"])
     peers = F.col("group_size") - 1
     peer_mean = F.try_divide("others_sum", peers)
-    return sum_of_others(ranked, _PEERS, "value", largest_group=countries).select(
+    return sum_of_others(ranked, _PEERS, "value").select(
         *CELL,
         "region",
         value,
@@ -66,9 +65,7 @@ def regional_trends(cells: DataFrame, lookup: DataFrame) -> DataFrame:
         F.when(F.col("heads") > 0, F.col("heads")).alias("weight"),
         F.explode(by_code).alias("indicator_code", "value"),
     )
-    ranked = rank_in_group(
-        filter_not_null(long, "value"), _PEERS, ["value", "country_code"], largest_group=lookup.count()
-    )
+    ranked = rank_in_group(filter_not_null(long, "value"), _PEERS, ["value", "country_code"])
     return ranked.groupBy(*_PEERS).agg(
         F.count("*").alias("countries"),
         F.avg("value").alias("mean_value"),
