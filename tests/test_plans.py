@@ -10,6 +10,7 @@ from yearbook.operators import skew
 from yearbook.operators.dimensions import mark_known
 from yearbook.plans import gates, silver
 from yearbook.queries import named_queries
+from yearbook.sources import parquet
 from yearbook.sources.parquet import gather
 
 QUERIES = named_queries()
@@ -99,14 +100,11 @@ def test_a_hot_key_is_split_when_joined_to_a_summary(skewed, plan_of, join):
     assert "skew=true" in plan_of(summed_up)
 
 
-def test_rows_are_dealt_out_again_only_if_one_task_has_far_too_many(spark, monkeypatch):
-    monkeypatch.setattr(skew, "LIGHT_TASK_ROWS", 10)
-    tasks = max(8, spark.sparkContext.defaultParallelism)
-    even = spark.range(0, 100 * tasks, 1, tasks)
-    assert skew.evened_out(even) is even
-    lopsided = even.union(spark.range(0, 100 * tasks, 1, 1))
-    sizes = [row["count"] for row in skew.evened_out(lopsided).groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 200 * tasks and max(sizes) < 250
+def test_copies_that_one_task_reads_reach_several_writers(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(parquet, "STINT_ROWS", 500)
+    copies = spark.range(0, 6000, 1, 1).select(F.lit(2020).alias("year"))
+    sizes = [row["count"] for row in gather(copies, ["year"]).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6000 and len(sizes) > 1 and max(sizes) <= 4000
 
 
 def test_copies_of_one_row_are_written_by_several_tasks(spark, many_tasks):

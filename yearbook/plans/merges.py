@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from yearbook.functions.scalars import finite
 from yearbook.operators.dimensions import merge_dimension, newest_members, star_join, without_parent
 from yearbook.operators.rows import distinct_members
-from yearbook.operators.versions import pair_versions
 from yearbook.plans.gold import NATURAL_KEYS, Star
 from yearbook.plans.silver import newest_cells, with_codes
-from yearbook.schemas import CELL, CELL_FIELDS, STAMP, ddl
-from yearbook.sources.parquet import merge_partitions, scan_or_empty, store, write_partitioned, write_table
+from yearbook.schemas import CELL, CELL_FIELDS, STAMP
+from yearbook.sources.keyed import KeyedTable
+from yearbook.sources.parquet import store, write_partitioned, write_table
+
+
+def cell_table(path: str) -> KeyedTable:
+    """The table of cells at a location."""
+    return KeyedTable(path, CELL_FIELDS, CELL, "year")
 
 
 def store_cells(deliveries: DataFrame, table: str) -> int:
@@ -22,38 +27,23 @@ def store_cells(deliveries: DataFrame, table: str) -> int:
 
 def read_cells(spark: SparkSession, table: str) -> DataFrame:
     """A stored cell table."""
-    return scan_or_empty(spark, table, ddl(CELL_FIELDS))
+    return cell_table(table).read(spark)
 
 
 def upsert_cells(deliveries: DataFrame, table: str, incoming_wins_ties: bool = False) -> DataFrame:
-    """Merge deliveries into a cell table; only the years they mention are rewritten.
+    """Merge deliveries into a cell table; only the cells that change are written.
 
     The newer stamp wins whichever side it is on, so late rows do no harm and merging the same rows
     again changes nothing. Under one stamp the greater value wins, or the incoming one if asked.
     Returns each cell that an incoming row has won, with its ``old_value`` and an ``action`` of
     'inserted', 'updated' or 'confirmed'.
     """
-    old, new = F.col("old"), F.col("new")
-    outranks = new[STAMP] >= old[STAMP] if incoming_wins_ties else new >= old
-    action = (
-        F.when(old.isNull(), "inserted")
-        .when(outranks & new["value"].eqNullSafe(old["value"]), "confirmed")
-        .when(outranks, "updated")
-    )
-    winner = F.when(F.col("action").isNull(), old).otherwise(new)
-
-    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        paired = pair_versions(stored, incoming, CELL, [STAMP, "value"]).withColumn("action", action)
-        return paired.select(
-            *CELL,
-            winner["value"].alias("value"),
-            winner[STAMP].alias(STAMP),
-            old["value"].alias("old_value"),
-            "action",
-        )
-
-    merged = merge_partitions(deliveries.select(*CELL_FIELDS), table, "year", merge)
-    return merged.where(F.col("action").isNotNull()).select(*CELL, "old_value", "action")
+    old = F.col("stored")
+    order = [STAMP] if incoming_wins_ties else [STAMP, "value"]
+    outranks = F.struct(*order) >= F.struct(*(old[name].alias(name) for name in order))
+    won = cell_table(table).merge(newest_cells(deliveries), lambda rows: rows.where(old.isNull() | outranks))
+    action = F.when(old.isNull(), "inserted").when(F.col("value").eqNullSafe(old["value"]), "confirmed")
+    return won.select(*CELL, old["value"].alias("old_value"), action.otherwise("updated").alias("action"))
 
 
 def store_star_as_cells(star: Star, table: str, unresolved_path: str) -> None:

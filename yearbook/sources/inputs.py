@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.schemas import LINE_FIELDS, RECORD_FIELDS, RESPONSE_FIELDS, STAMP, ddl
-from yearbook.session import apply_defaults
 from yearbook.sources.settings import SETTINGS_FIELDS
 
 INPUT_TABLES = {
@@ -50,5 +49,4 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, which saves the job that would infer it."""
-    apply_defaults(spark)
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(input_path(data_dir, name))

@@ -1,4 +1,4 @@
-"""Snappy Parquet tables: full replacement, and merging into the partitions that change."""
+"""Snappy Parquet tables: replacing them, or some of their partitions, and adding to them."""
 
 from __future__ import annotations
 
@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yearbook.sources.paths import exists
-from yearbook.sources.scratch import checkpoint, collect_at_most
 
-MAX_PARTITIONS = 100_000
 _WRITERS_PER_PARTITION = 3
+# A task hands this many rows of a partition to one writer before it turns to the next.
+STINT_ROWS = 500_000
 # Scans are split by bytes and files. Without a bound, a file of copies could hide any number of rows.
-_FILE_ROWS = 10_000_000
+_FILE_OPTIONS = {"compression": "snappy", "maxRecordsPerFile": 10_000_000}
 
 
 def write_table(df: DataFrame, path: str) -> int:
@@ -42,35 +42,26 @@ def replace_partitions(df: DataFrame, path: str, by: str) -> int:
     return _write_partitions(df, path, by, "dynamic")
 
 
-def merge_partitions(
-    incoming: DataFrame,
-    path: str,
-    by: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Rewrite the partitions that ``incoming`` touches as ``merge(stored, incoming)``.
-
-    Other partitions are neither read nor written, and a missing table counts as empty. The
-    merged rows are checkpointed before any file is replaced, and are returned; columns that
-    ``merge`` adds to describe the change are not stored. ``by`` must never be null.
-    """
-    spark = incoming.sparkSession
-    partitions = collect_at_most(incoming.select(by).distinct(), MAX_PARTITIONS, "partitions")
-    stored = scan_or_empty(spark, path, incoming.schema)
-    merged = checkpoint(merge(stored.where(F.col(by).isin([row[0] for row in partitions])), incoming))
-    replace_partitions(merged.select(incoming.columns), path, by)
-    return merged
+def append_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Add new files to a partitioned table, touching none that it has."""
+    gather(df, [by]).write.options(**_FILE_OPTIONS).parquet(path, mode="append", partitionBy=by)
 
 
 def gather(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together for writing, so that it gets few and full-size files.
 
     Spark splits a hot partition between tasks by its shuffled size, but copies of one row compress
-    to almost nothing. Partitions are therefore also salted by the task that their rows come from,
-    which stays the same when that task is retried.
+    to almost nothing. Partitions are therefore also salted, by the task that their rows come from and
+    by the stint in which it reads them, over as many writers as the cluster has cores. The rows are
+    sorted first, so a retried task deals them out as before. A stream can do neither, but bounds its
+    batches instead.
     """
-    salted = df.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
-    return salted.hint("rebalance", *by, "_salt").drop("_salt")
+    salt = F.spark_partition_id() % _WRITERS_PER_PARTITION
+    if not df.isStreaming:
+        df = df.sortWithinPartitions(*dict.fromkeys([*by, *df.columns]))
+        stint = F.floor(F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) / STINT_ROWS)
+        salt += _WRITERS_PER_PARTITION * (stint % df.sparkSession.sparkContext.defaultParallelism)
+    return df.withColumn("_salt", salt).hint("rebalance", *by, "_salt").drop("_salt")
 
 
 def scan_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -102,5 +93,5 @@ def _write_partitions(df: DataFrame, path: str, by: str, overwrite: str) -> int:
 def _write(df: DataFrame, path: str, layout: Callable[[DataFrameWriter], DataFrameWriter]) -> int:
     written = Observation()
     writer = df.observe(written, F.count("*").alias("rows")).write
-    layout(writer).mode("overwrite").options(compression="snappy", maxRecordsPerFile=_FILE_ROWS).parquet(path)
+    layout(writer).mode("overwrite").options(**_FILE_OPTIONS).parquet(path)
     return written.get["rows"]

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file."""
+    file_system, location = _resolve(spark, path)
+    file_system.create(location, True).close()
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, location = _resolve(spark, path)
@@ -27,7 +33,7 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this application has made itself and no longer needs."""
+    """Remove a file or folder that this application has made itself and no longer needs."""
     file_system, location = _resolve(spark, path)
     file_system.delete(location, True)
 

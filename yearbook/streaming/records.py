@@ -10,8 +10,9 @@ from yearbook.operators.rows import filter_not_null
 from yearbook.plans.merges import upsert_cells
 from yearbook.plans.silver import cell_deliveries, clean_lines, type_records
 from yearbook.schemas import CELL, CELL_FIELDS, FIRST_SANE_YEAR, LAST_SANE_YEAR, LINE, SILVER_FIELDS, STAMP, ddl
-from yearbook.sources.parquet import gather, merge_partitions, scan_or_empty
-from yearbook.streaming.runner import for_each_batch, for_each_update, replace_rows, start
+from yearbook.sources.keyed import KeyedTable
+from yearbook.sources.parquet import gather, scan_or_empty
+from yearbook.streaming.runner import for_each_batch, for_each_update, start
 
 LOADED_FIELDS = {"run_date": "date", "indicator_code": "string", "line_number": "int", **SILVER_FIELDS}
 QUALITY_FIELDS = {
@@ -66,13 +67,12 @@ def start_run_quality(records: DataFrame, table: str, progress: str, interval: s
         )
         .withColumn("alert", F.col("null_codes") + F.col("bad_years") > 0)
     )
-    writer = for_each_update(counts, lambda batch: replace_rows(batch, table, ["run_date", "folder_code"], "run_date"))
-    return start(writer, progress, interval)
+    return start(for_each_update(counts, _quality_table(table).merge), progress, interval)
 
 
 def read_run_quality(spark: SparkSession, table: str) -> DataFrame:
     """The quality counts so far."""
-    return scan_or_empty(spark, table, ddl(QUALITY_FIELDS))
+    return _quality_table(table).read(spark)
 
 
 def start_revision_alerts(
@@ -101,17 +101,22 @@ def start_revision_alerts(
         )
     )
 
-    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        withdrawn = changed.where(~F.col("active")).join(stored, list(CELL), "left_semi")
-        untouched = stored.join(changed, list(CELL), "left_anti")
-        return untouched.unionByName(changed.where("active")).unionByName(withdrawn)
+    def update(batch: DataFrame) -> None:
+        _alert_table(table).merge(batch, lambda rows: rows.where(F.col("active") | F.isnotnull("stored")))
 
     # A cell seen under a single stamp has never been on the list.
     revisited = ends.where(F.col("first_seen") < F.col("last_seen"))
-    writer = for_each_update(revisited, lambda batch: merge_partitions(batch, table, "year", merge))
-    return start(writer, progress, interval)
+    return start(for_each_update(revisited, update), progress, interval)
 
 
 def read_revision_alerts(spark: SparkSession, table: str) -> DataFrame:
     """The alerts that hold now."""
-    return scan_or_empty(spark, table, ddl(ALERT_FIELDS)).where("active").drop("active")
+    return _alert_table(table).read(spark).where("active").drop("active")
+
+
+def _quality_table(path: str) -> KeyedTable:
+    return KeyedTable(path, QUALITY_FIELDS, ["run_date", "folder_code"], "run_date")
+
+
+def _alert_table(path: str) -> KeyedTable:
+    return KeyedTable(path, ALERT_FIELDS, CELL, "year")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yearbook.functions.scalars import utc_date
-from yearbook.schemas import FETCH, PAGE, ddl
+from yearbook.schemas import FETCH, PAGE
 from yearbook.sources.api import DEFAULT_POLICY, HTTP_OK
 from yearbook.sources.envelope import open_envelope
-from yearbook.sources.parquet import merge_partitions, replace_partitions, scan_or_empty
-from yearbook.streaming.runner import for_each_batch, for_each_update, replace_rows, start
+from yearbook.sources.keyed import KeyedTable
+from yearbook.sources.scratch import workspace
+from yearbook.streaming.runner import for_each_batch, for_each_update, start
 
 HEALTH_FIELDS = {
     "window_start": "timestamp",
@@ -26,6 +27,14 @@ COMPLETION_FIELDS = {
     "completed_at": "timestamp",
     "run_date": "date",
 }
+_ARRIVAL_FIELDS = {
+    "run_date": "date",
+    "run_started_at": "timestamp",
+    "indicator_code": "string",
+    "page": "int",
+    "arrived_at": "timestamp",
+    "declaration": "struct<attempt:int,declared_pages:int>",
+}
 
 
 def start_fetch_monitor(
@@ -54,13 +63,12 @@ def start_fetch_monitor(
         .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
         .select(*HEALTH_FIELDS)
     )
-    writer = for_each_update(counts, lambda batch: replace_rows(batch, table, ["window_start"], "day"))
-    return start(writer, progress, interval)
+    return start(for_each_update(counts, _health_table(table).merge), progress, interval)
 
 
 def read_fetch_monitor(spark: SparkSession, table: str) -> DataFrame:
     """The counts of every window so far."""
-    return scan_or_empty(spark, table, ddl(HEALTH_FIELDS)).drop("day")
+    return _health_table(table).read(spark).drop("day")
 
 
 def start_fetch_completion(
@@ -81,23 +89,31 @@ def start_fetch_completion(
         F.when(declares, F.struct("attempt", "declared_pages")).alias("declaration"),
     )
 
-    def earliest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(incoming)
-            .groupBy("run_date", *PAGE)
-            .agg(F.min("arrived_at").alias("arrived_at"), F.min("declaration").alias("declaration"))
-        )
+    pages, minima = KeyedTable(f"{table}/pages", _ARRIVAL_FIELDS, PAGE, "run_date"), ("arrived_at", "declaration")
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.least(name, f"stored.{name}") for name in minima})
 
     def update(batch: DataFrame) -> None:
-        pages = merge_partitions(batch, f"{table}/pages", "run_date", earliest)
-        replace_partitions(_completion(pages), f"{table}/fetches", "run_date")
+        pages.merge(batch.groupBy("run_date", *PAGE).agg(*(F.min(name).alias(name) for name in minima)), earliest)
+        touched = pages.read(batch.sparkSession).join(batch, ["run_date", *FETCH], "left_semi")
+        with workspace(batch.sparkSession) as stage:
+            _completion_table(table).merge(stage(_completion(touched)))
 
     return start(for_each_batch(arrivals, update), progress, interval)
 
 
 def read_fetch_completion(spark: SparkSession, table: str) -> DataFrame:
     """Every fetch seen so far; ``completed_at`` is null while pages are outstanding."""
-    return scan_or_empty(spark, f"{table}/fetches", ddl(COMPLETION_FIELDS)).drop("run_date")
+    return _completion_table(table).read(spark).drop("run_date")
+
+
+def _health_table(path: str) -> KeyedTable:
+    return KeyedTable(path, HEALTH_FIELDS, ["window_start"], "day")
+
+
+def _completion_table(root: str) -> KeyedTable:
+    return KeyedTable(f"{root}/fetches", COMPLETION_FIELDS, FETCH, "run_date")
 
 
 def _completion(pages: DataFrame) -> DataFrame:

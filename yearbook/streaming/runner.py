@@ -1,14 +1,13 @@
-"""What the streaming jobs share: their source, their triggers and a keyed sink."""
+"""What the streaming jobs share: their source, their triggers and their batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from yearbook.sources.parquet import merge_partitions
 from yearbook.sources.scratch import scratch_path
 
 
@@ -46,12 +45,3 @@ def for_each_update(stream: DataFrame, handle: Callable[[DataFrame], object]) ->
         handle(spark.read.schema(batch.schema).parquet(changes))
 
     return stream.writeStream.outputMode("update").foreachBatch(deliver)
-
-
-def replace_rows(rows: DataFrame, table: str, key: Sequence[str], partition: str) -> None:
-    """Store ``rows`` in place of the table's rows with the same key."""
-
-    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return stored.join(incoming, list(key), "left_anti").unionByName(incoming)
-
-    merge_partitions(rows, table, partition, merge)
