@@ -65,3 +65,14 @@ def test_queries_are_listed_and_run_by_name(spark, awkward_dir, capsys):
     assert "year_over_year\n    Every value with its change" in capsys.readouterr().out
     assert cli.main(["query", "row_counts", "--data", awkward_dir]) == 0
     assert "published_years" in capsys.readouterr().out
+
+
+def test_publishing_loading_restoring_and_archiving(spark, run, serve, tmp_path, capsys):
+    star = ["--star", str(tmp_path / "star")]
+    assert [run("ingest", "--settings", serve(source_record(value=61.25))), run("publish", *star)] == [0, 0]
+    assert [run("ingest", "--settings", serve(source_record(value=62.75))), run("load", *star)] == [0, 0]
+    assert run("series", "AA", "LIFE", *star) == 0 and "62.75" in capsys.readouterr().out
+    assert cli.main(["restore", *star]) == 0
+    assert run("series", "AA", "LIFE", *star) == 0 and "61.25" in capsys.readouterr().out
+    assert run("archive", "--archive", str(tmp_path / "archive"), "--age-days", "0") == 0
+    assert spark.read.parquet(str(tmp_path / "archive" / "lines")).count() == 1

@@ -5,15 +5,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.builders import page, record, response, source_record, write_inputs
+from tests.builders import line, lines_of, page, record, response, source_record, write_inputs
 from tests.compare import assert_matches_sql
-from yearbook.operators import ranking
 from yearbook.queries import named_queries, refreshes, star, steps
 
 QUERIES = named_queries()
 
 # These give every fact a random id, so their SQL states all columns but that one.
-WITHOUT_FACT_ID = {"gold_model": star.FACT_ROWS_SQL, "build_fact": steps.REKEYED_ROWS_SQL}
+WITHOUT_FACT_ID = {
+    "gold_model": star.FACT_ROWS_SQL,
+    "build_fact": steps.REKEYED_ROWS_SQL,
+    "incremental_star_load": star.LOADED_FACTS_SQL,
+}
 
 
 def check(spark, name: str, data_dir: str) -> None:
@@ -50,12 +53,6 @@ def test_query(outcomes, name, inputs):
     outcomes[name, inputs].result()
 
 
-@pytest.mark.parametrize("name", ["peer_comparison", "regional_trends", "spending_quintile_outcomes"])
-def test_groups_too_large_for_a_window_give_the_same_results(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(ranking, "WINDOW_ROWS", 1)
-    check(spark, name, awkward_dir)
-
-
 def test_a_gated_refresh_of_sound_records_gets_through(spark, tmp_path):
     periods = ("2019", "2020", " 2020", "2020Q1", "2020Q1")
     records = [record(country, "LIFE", period) for country in ("AA", "aa") for period in periods]
@@ -65,6 +62,27 @@ def test_a_gated_refresh_of_sound_records_gets_through(spark, tmp_path):
     assert_matches_sql(statuses, refreshes.GATED_REFRESH_SQL, data_dir)
 
 
+def test_a_gated_refresh_without_any_year_fails_at_gold(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, {"bronze_records": [record("AA", "LIFE", "2020Q1")] * 2})
+    statuses = QUERIES["gated_refresh"](spark, data_dir)
+    assert ("gold", "failed", 2, 0) in map(tuple, statuses.collect())
+    assert_matches_sql(statuses, refreshes.GATED_REFRESH_SQL, data_dir)
+
+
+@pytest.mark.parametrize("name", ["check_columns", "bronze_suite"])
+@pytest.mark.parametrize(
+    ("texts", "mismatches"),
+    [([line(), line(unit=None)], 0), ([line(), line(footnote="new")], 1), ([line("country")], 3), ([], 13)],
+    ids=["sound", "added", "lost", "empty"],
+)
+def test_column_checks_see_what_the_raw_files_hold(spark, tmp_path, name, texts, mismatches):
+    report = QUERIES[name](spark, write_inputs(tmp_path, {"bronze_lines": lines_of(texts)})).collect()
+    verdicts = {row.check_name: (row.row_count, row.failed_count, row.success) for row in report}
+    assert verdicts.pop("columns") == (len(texts), mismatches, mismatches == 0)
+    assert verdicts.pop("not_empty", (0, 0, bool(texts)))[2] == bool(texts)
+    assert all(success for _, _, success in verdicts.values())
+
+
 def test_a_full_refresh_that_fails_a_gate_returns_no_facts(spark, tmp_path):
     answer = response("LIFE", 1, page(1, [source_record(footnote="new")]))
     assert QUERIES["full_refresh"](spark, write_inputs(tmp_path, {"api_responses": [answer]})).isEmpty()

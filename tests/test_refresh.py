@@ -134,7 +134,11 @@ def test_a_refresh_that_died_between_its_writes_is_repaired_by_running_it_again(
     with pytest.raises(OSError):
         refresh.refresh_star(everything, lake, write=die_at_the_fact)
     assert status(spark, lake) == {"gold": ("unfinished", None, None)}
-    assert published()[0] == ("A", "LIFE", 2019, 60.5)
+    refresh.reload_silver(silver.clean_observations(everything), lake)
+    refresh.register_lake(spark, lake)
+    for read in (published, lambda: gold.indicator_series(spark, lake.database, "A", "LIFE")):
+        with pytest.raises(gold.UnfinishedStarError):
+            read()
 
     refresh.refresh_star(everything, lake)
     assert refresh.is_published(spark, lake) and gates.validate_gold(spark, lake.gold)
@@ -207,6 +211,29 @@ def test_an_upsert_rewrites_only_its_years_and_can_be_repeated(spark, lake):
     assert files_of(f"{lake.silver}/year=1990") == untouched
 
 
+def test_an_upsert_adds_only_what_changes_and_survives_dying_in_its_commit(spark, lake):
+    def cells(countries, value, stamp):
+        rows = [(country, "LIFE", year, value, stamp) for country in countries for year in range(1990, 1994)]
+        return frame(spark, ddl(CELL_FIELDS).replace("`", ""), rows)
+
+    merges.store_cells(cells("ABCDEFGH", 1.0, JANUARY), lake.silver)
+    before, batch = files_of(lake.silver), cells("C", 2.0, FEBRUARY)
+    merges.upsert_cells(batch, lake.silver)
+    added = sorted(files_of(lake.silver).keys() - before.keys())
+    assert before.items() <= files_of(lake.silver).items() and spark.read.parquet(*map(str, added)).count() == 4
+
+    # As if the job had died after moving only some of its files into place.
+    for file in added[::2]:
+        file.unlink()
+    assert merges.read_cells(spark, lake.silver).count() == 32
+    merges.upsert_cells(batch, lake.silver)
+    expected, settled = tuples(cells("ABDEFGH", 1.0, JANUARY).union(batch)), files_of(lake.silver)
+    merges.upsert_cells(batch, lake.silver)
+    assert tuples(merges.read_cells(spark, lake.silver)) == expected and files_of(lake.silver) == settled
+    compact = merges.cell_table(lake.silver).compact_into(spark, lake.gold)
+    assert tuples(compact.read(spark)) == expected and spark.read.parquet(lake.gold).count() == 32
+
+
 def test_reloading_silver_drops_vanished_years_from_storage_and_catalog(spark, lake):
     cleaned = silver.clean_observations(records(spark, FIRST_RUN))
     for load in ("year IS NULL OR year <= 2020", "year >= 2020"):

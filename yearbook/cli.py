@@ -7,19 +7,24 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from yearbook.operators.rows import union_by_name
+from yearbook.operators.rows import filter_equals, order_series, union_by_name
 from yearbook.plans import gates, gold, refresh, silver
+from yearbook.plans.archive import ArchiveError, archive_snapshots
 from yearbook.plans.ingest import bronze_ingest, newest_run
 from yearbook.plans.lake import Lake
+from yearbook.plans.publication import PublishedStar
+from yearbook.plans.star_load import load_star
 from yearbook.queries import named_queries
 from yearbook.schemas import RESPONSE_FIELDS, ddl
 from yearbook.session import build_session
 from yearbook.sources.api import paged_source
 from yearbook.sources.inputs import INPUT_TABLES
+from yearbook.sources.raw import scan_snapshots
 from yearbook.sources.settings import SETTINGS_FIELDS, read_settings
 from yearbook.streaming import records, responses
 from yearbook.streaming.runner import read_landing
@@ -48,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("yearbook").setLevel(logging.INFO)
     try:
         args.job(build_session(master=args.master), args)
-    except (*refresh.DATA_ERRORS, refresh.StageError) as error:
+    except (*refresh.DATA_ERRORS, refresh.StageError, gold.UnfinishedStarError, ArchiveError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -67,7 +72,8 @@ def _rebuild(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Land the source's answers as dated raw snapshots."""
-    bronze_ingest(_answers(spark, args), _lake(args).bronze)
+    lake = _lake(args)
+    bronze_ingest(_answers(spark, args), lake.bronze, failures=lake.failed_fetches)
 
 
 def _transform(spark: SparkSession, args: Arguments) -> None:
@@ -95,12 +101,39 @@ def _register(spark: SparkSession, args: Arguments) -> None:
 
 def _series(spark: SparkSession, args: Arguments) -> None:
     """Show one country's values of one indicator."""
+    if args.star:
+        facts = gold.flatten_star(PublishedStar(spark, args.star).read())
+        series = filter_equals(facts, country_code=args.country, indicator_code=args.indicator)
+        return _deliver(order_series(series.select("country_name", "indicator_name", "year", "value")), args)
     lake = _lake(args)
     if not spark.catalog.tableExists(lake.table(gold.GOLD_NAMES.fact)):
         refresh.register_lake(spark, lake)
     _deliver(gold.indicator_series(spark, lake.database, args.country, args.indicator), args)
 
 
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Build a star from all raw snapshots, and switch readers to it as one unit."""
+    PublishedStar(spark, args.star).publish(silver.parse_lines(scan_snapshots(spark, _lake(args).bronze)))
+
+
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Merge recent raw snapshots into the published star, keeping its keys."""
+    lake = _lake(args)
+    records = silver.parse_lines(scan_snapshots(spark, lake.bronze).where(F.col("run_date") >= args.since))
+    load_star(PublishedStar(spark, args.star), records, f"{lake.audit}/quarantine")
+
+
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Switch readers back to the publication before the current one."""
+    PublishedStar(spark, args.star).restore_previous()
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Fold old raw snapshots into a compact archive."""
+    folders = archive_snapshots(spark, _lake(args).bronze, args.archive, args.today, args.age_days)
+    log.info("archived %d folders", folders)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from the Parquet files that arrive in a landing folder."""
     start, layout = _STREAMS[args.name]
@@ -142,7 +175,8 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, source, naming, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, source, naming, output, star = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    star.add_argument("--star", required=True, help="folder that holds the publications of the star")
     lake.add_argument("--lake", required=True, help="folder that holds bronze, silver, gold and audit")
     lake.add_argument("--database", default="yearbook", help="database in which tables are registered")
     for layer in _GATES:
@@ -181,7 +215,19 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate, lake).add_argument("layer", choices=list(_GATES))
     command("register", _register, lake)
 
+    command("publish", _publish, lake, star)
+    command("load", _load, lake, star).add_argument(
+        "--since", type=date.fromisoformat, default=date(1970, 1, 1), help="first run date to load; by default all"
+    )
+    command("restore", _restore, star)
+
+    archive = command("archive", _archive, lake)
+    archive.add_argument("--archive", required=True, help="folder that holds the archive")
+    archive.add_argument("--today", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
+    archive.add_argument("--age-days", type=int, default=30, help="age from which a snapshot is archived")
+
     series = command("series", _series, lake, output)
+    series.add_argument("--star", help="folder of publications to read instead of the lake's gold layer")
     series.add_argument("country")
     series.add_argument("indicator")
 

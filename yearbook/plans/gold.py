@@ -14,11 +14,12 @@ from yearbook.functions.scalars import decade, row_uuid
 from yearbook.operators.audits import reconcile_counts
 from yearbook.operators.dimensions import OnConflict, build_dimension, lookup_key, star_join
 from yearbook.operators.rows import filter_not_null
-from yearbook.operators.skew import evened_out
 from yearbook.plans.silver import read_silver, with_codes
 from yearbook.schemas import STAMP
 from yearbook.session import concurrently
+from yearbook.sources.catalog import describe_table
 from yearbook.sources.parquet import store, write_table
+from yearbook.sources.paths import exists, remove_own, touch
 from yearbook.sources.scratch import staged
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,13 @@ log = logging.getLogger(__name__)
 # Each dimension's surrogate key and the natural key it stands for.
 NATURAL_KEYS = {"country_id": "country_code", "indicator_id": "indicator_code", "year_id": "year"}
 
+# A file of this name lies beside the four tables while they are being replaced.
+_UNFINISHED = "_unfinished"
+
+
+class UnfinishedStarError(Exception):
+    """The star is being replaced, or a refresh has died while doing so. Its keys may disagree."""
+
 
 class Star(NamedTuple):
     """The four tables."""
@@ -122,14 +130,13 @@ def build_star(observations: DataFrame, on_conflict: OnConflict = "keep_all") ->
     The dimensions are built side by side and staged, which fixes their keys for all later uses and
     lets Spark see whether they are small enough to broadcast. The fact stays lazy.
     """
-    rows, *dimensions = concurrently(
+    dimensions = concurrently(
         observations.sparkSession,
-        lambda: evened_out(observations),
         lambda: staged(dim_country(observations, on_conflict)),
         lambda: staged(dim_indicator(observations, on_conflict)),
         lambda: staged(dim_year(observations)),
     )
-    return Star(build_fact(rows, *dimensions), *dimensions)
+    return Star(build_fact(observations, *dimensions), *dimensions)
 
 
 def write_star(
@@ -137,17 +144,22 @@ def write_star(
 ) -> dict[str, int]:
     """Replace the dimensions and then the fact, and return the row count of each.
 
-    Keys are renumbered by every build, so the four tables only make sense together.
+    Keys are renumbered by every build, so the four tables only make sense together. The star is
+    marked as unfinished until all are written.
     """
+    spark = star.fact.sparkSession
+    touch(spark, f"{root}/{_UNFINISHED}")
     writes = [partial(write, table, f"{root}/{name}") for name, table in zip(names, star)]
-    dimension_rows = concurrently(star.fact.sparkSession, *writes[1:])
+    dimension_rows = concurrently(spark, *writes[1:])
     counts = dict(zip(names, [writes[0](), *dimension_rows]))
+    remove_own(spark, f"{root}/{_UNFINISHED}")
     log.info("wrote %s to %s", counts, root)
     return counts
 
 
 def read_star(spark: SparkSession, root: str, names: StarNames = GOLD_NAMES) -> Star:
-    """The stored star, with the schemas its files hold."""
+    """The stored star, with the schemas its files hold. An unfinished one is refused."""
+    _require_finished(spark, root)
     return Star(*concurrently(spark, *(partial(spark.read.parquet, f"{root}/{name}") for name in names)))
 
 
@@ -173,8 +185,9 @@ def indicator_series(
 
     A join alone would read the whole fact table. The two members' keys are therefore looked up
     first and given to the fact's scan. Facts lie in runs of one indicator or country, as they were
-    delivered or merged, so the scan can skip most pages.
+    delivered or merged, so the scan can skip most pages. An unfinished star is refused.
     """
+    _require_finished(spark, describe_table(spark, f"{database}.{names.fact}")["location"].rsplit("/", 1)[0])
     arguments = {role: f"{database}.{name}" for role, name in names._asdict().items()}
     arguments |= {"country": country, "indicator": indicator}
     key_ranges = spark.sql(_KEY_RANGES_SQL, arguments).first().asDict()
@@ -204,3 +217,8 @@ def series_summary(star: Star) -> DataFrame:
     )
     named = star_join(series, {"country_id": star.countries, "indicator_id": star.indicators})
     return named.select("country_id", "country_code", "indicator_id", "indicator_code", *series.columns[2:])
+
+
+def _require_finished(spark: SparkSession, root: str) -> None:
+    if exists(spark, f"{root}/{_UNFINISHED}"):
+        raise UnfinishedStarError(f"the star in {root} is unfinished; let the refresh end, or run it again")

@@ -15,27 +15,27 @@ from datetime import datetime
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.operators.checks import REPORT_FIELDS, QualityError, check_rows, quality_gate
 from yearbook.operators.dimensions import OnConflict
-from yearbook.operators.versions import greatest_per_key
 from yearbook.plans import gates
 from yearbook.plans.gold import GOLD_NAMES, StarNames, build_star, gold_model, read_star, write_star
 from yearbook.plans.ingest import FetchError, bronze_ingest
 from yearbook.plans.lake import Lake
 from yearbook.plans.silver import (
-    PRECEDENCE,
     clean_observations,
+    defect,
     newest_observations,
     parse_lines,
     read_silver,
     silver_transform,
-    type_records,
+    unusable_records,
+    usable_observations,
     write_silver,
 )
-from yearbook.schemas import FIRST_SANE_YEAR, LAST_SANE_YEAR, OBSERVATION, SILVER_FIELDS, ddl
+from yearbook.schemas import SILVER_FIELDS, ddl
 from yearbook.session import concurrently
 from yearbook.sources.catalog import register_table
 from yearbook.sources.parquet import scan_or_empty, write_table
@@ -81,7 +81,7 @@ def full_refresh(
     spark = responses.sparkSession
     with _audited(spark, lake, LAYERS) as audit:
         stages = {
-            "bronze_ingest": lambda: _ingest_run(responses, run_started_at, lake.bronze),
+            "bronze_ingest": lambda: _ingest_run(responses, run_started_at, lake),
             "validate_bronze": lambda: audit.gate("bronze", gates.raw_suite(scan_raw_text(spark, lake.bronze))),
             "silver_transform": lambda: silver_transform(spark, lake.bronze, lake.silver),
             "validate_silver": lambda: audit.gate("silver", gates.stored_silver_suite(spark, lake.silver)),
@@ -115,16 +115,14 @@ def gated_refresh(
     with _audited(spark, lake, LAYERS) as audit:
         audit.gate("bronze", bronze_report)
         cleaned = clean_observations(records)
-        sound = check_rows(_SOUND_ROWS, _defect(require_year=False).isNull())
+        sound = check_rows(_SOUND_ROWS, defect(require_year=False).isNull())
         audit.gate("silver", gates.silver_suite(cleaned, sound))
         write_silver(cleaned, lake.silver)
         observations = read_silver(spark, lake.silver)
         if snapshots == "latest":
             observations = staged(newest_observations(observations))
         star = build_star(observations, on_conflict)
-        # Silver has passed with whatever years it has, so the star may be without any.
-        needs_years = (F.col("table_name") == GOLD_NAMES.years) & (F.col("check_name") == "not_empty")
-        audit.gate("gold", gates.gold_suite(star).where(~needs_years))
+        audit.gate("gold", gates.gold_suite(star))
         write_star(star, lake.gold)
         register_lake(spark, lake)
 
@@ -137,11 +135,10 @@ def quarantine_refresh(records: DataFrame, lake: Lake) -> None:
     """
     spark = records.sparkSession
     with _audited(spark, lake, ["silver", "gold"]) as audit:
-        rejected = type_records(records).withColumn("reason", _defect()).where(F.col("reason").isNotNull())
         _, observations = concurrently(
             spark,
-            lambda: write_table(rejected, f"{lake.audit}/quarantine"),
-            lambda: _usable_observations(records),
+            lambda: write_table(unusable_records(records), f"{lake.audit}/quarantine"),
+            lambda: staged(usable_observations(records)),
         )
         audit.gate("silver", gates.silver_suite(observations))
         write_silver(observations, lake.silver)
@@ -168,11 +165,12 @@ def refresh_star(records: DataFrame, lake: Lake, write: Callable[[DataFrame, str
     """Replace only the star, with the newest row of every usable observation.
 
     Parquet cannot replace four tables at once, so a refresh that dies between its writes leaves
-    facts that point at renumbered members. Its status then stays 'unfinished'. Nothing of the old
-    star is read, so running this again repairs it without loading anything twice.
+    facts that point at renumbered members. Its status then stays 'unfinished', and readers refuse
+    the star. Nothing of it is read here, so running this again repairs it without loading anything
+    twice. ``plans.publication`` keeps the old star readable instead.
     """
     with _audited(records.sparkSession, lake, ["gold"]) as audit:
-        star = build_star(_usable_observations(records), "latest")
+        star = build_star(staged(usable_observations(records)), "latest")
         audit.gate("gold", gates.gold_suite(star, allow_null=False))
         write_star(star, lake.gold, write=write)
 
@@ -262,28 +260,12 @@ def _audited(spark: SparkSession, lake: Lake, layers: Sequence[str]) -> Iterator
     audit.finish()
 
 
-def _defect(require_year: bool = True) -> Column:
-    """Why a cleaned row cannot be published, or null if it can."""
-    year = F.col("year")
-    return (
-        F.when(F.col("country_id").isNull(), "no_country")
-        .when(F.col("indicator_id").isNull(), "no_indicator")
-        .when(year.isNull(), "no_year" if require_year else None)
-        .when(~year.between(FIRST_SANE_YEAR, LAST_SANE_YEAR), "impossible_year")
-    )
-
-
-def _usable_observations(records: DataFrame) -> DataFrame:
-    usable = type_records(records).where(_defect().isNull())
-    return staged(greatest_per_key(usable, OBSERVATION, PRECEDENCE).select(*SILVER_FIELDS))
-
-
-def _ingest_run(responses: DataFrame, started_at: datetime, root: str) -> None:
+def _ingest_run(responses: DataFrame, started_at: datetime, lake: Lake) -> None:
     run = responses.where(F.col("run_started_at") == started_at)
     if run.isEmpty():
         # Going on would republish the earlier snapshots as if this run had succeeded.
-        raise FetchError(1, [f"no answers are logged for the run of {started_at.isoformat()}"])
-    bronze_ingest(run, root)
+        raise FetchError(f"no answers are logged for the run of {started_at.isoformat()}")
+    bronze_ingest(run, lake.bronze, failures=lake.failed_fetches)
 
 
 def _run_stage(stage: str, action: Callable[[], object], sleep: Callable[[float], None]) -> None:

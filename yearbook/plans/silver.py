@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.jsontext import parse_object
@@ -21,7 +21,9 @@ from yearbook.operators.rows import (
 from yearbook.operators.versions import greatest_per_key, latest_observation
 from yearbook.schemas import (
     CELL,
+    FIRST_SANE_YEAR,
     FIRST_YEAR,
+    LAST_SANE_YEAR,
     LAST_YEAR,
     OBSERVATION,
     RECORD_FIELDS,
@@ -106,6 +108,28 @@ def newest_observations(observations: DataFrame) -> DataFrame:
     return latest_observation(observations, OBSERVATION, PRECEDENCE)
 
 
+def defect(require_year: bool = True) -> Column:
+    """Why a cleaned row cannot be published, or null if it can."""
+    year = F.col("year")
+    return (
+        F.when(F.col("country_id").isNull(), "no_country")
+        .when(F.col("indicator_id").isNull(), "no_indicator")
+        .when(year.isNull(), "no_year" if require_year else None)
+        .when(~year.between(FIRST_SANE_YEAR, LAST_SANE_YEAR), "impossible_year")
+    )
+
+
+def usable_observations(records: DataFrame) -> DataFrame:
+    """The newest row of every observation among the raw records without a ``defect``, in the silver layout."""
+    usable = type_records(records).where(defect().isNull())
+    return greatest_per_key(usable, OBSERVATION, PRECEDENCE).select(*SILVER_FIELDS)
+
+
+def unusable_records(records: DataFrame) -> DataFrame:
+    """The raw records with a ``defect``, flat and with that as their ``reason``."""
+    return filter_not_null(type_records(records).withColumn("reason", defect()), "reason")
+
+
 def select_series_range(records: DataFrame, sources: Sequence[SourceSettings]) -> DataFrame:
     """The records of an indicator and year that any of the sources is set up to fetch."""
     wanted = any_of(

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from yearbook.plans import bronze, gates
+from yearbook.functions.jsontext import encode_json
+from yearbook.plans import archive, bronze, gates
 from yearbook.queries import sql
 from yearbook.queries.tables import Tables
-from yearbook.sources.raw import scan_raw_records, scan_raw_text
+from yearbook.schemas import RECORD_FIELDS
+from yearbook.sources.raw import scan_raw_records, scan_raw_text, write_raw_snapshot
 from yearbook.sources.scratch import scratch_path
 
 
@@ -51,7 +56,7 @@ SELECT 'bronze' AS table_name, *, failed_count = 0 AS success FROM checks
 def quarantine_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw lines into accepted records and a quarantine, and return the quarantine."""
     root = scratch_path(spark, "quarantine")
-    return bronze.quarantine_lines(Tables(spark, data_dir).lines(), f"{root}/accepted", f"{root}/rejected")
+    return bronze.quarantine_lines(Tables(spark, data_dir)["bronze_lines"], f"{root}/accepted", f"{root}/rejected")
 
 
 QUARANTINE_RAW_LINES_SQL = f"""
@@ -76,7 +81,7 @@ SELECT * FROM judged WHERE reason IS NOT NULL
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the fields and JSON types that the raw files hold, and the fields they lack."""
-    return bronze.schema_drift(Tables(spark, data_dir).lines())
+    return bronze.schema_drift(Tables(spark, data_dir)["bronze_lines"])
 
 
 BRONZE_SCHEMA_DRIFT_SQL = f"""
@@ -100,7 +105,7 @@ FROM described GROUP BY run_date, path, json_type
 def check_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw files are empty, truncated, damaged, unlisted or not of the announced length."""
     tables = Tables(spark, data_dir)
-    return bronze.check_files(tables.lines(), tables["bronze_files"])
+    return bronze.check_files(tables["bronze_lines"], tables["bronze_files"])
 
 
 CHECK_FILES_SQL = f"""
@@ -122,7 +127,7 @@ FROM found FULL JOIN (SELECT *, true AS listed FROM bronze_files) USING (run_dat
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and required key, the records that lack it, apart from those that hold a null."""
-    return bronze.check_required_fields(Tables(spark, data_dir).lines())
+    return bronze.check_required_fields(Tables(spark, data_dir)["bronze_lines"])
 
 
 CHECK_REQUIRED_FIELDS_SQL = f"""
@@ -137,3 +142,18 @@ SELECT run_date, indicator_code, field, count(*) AS record_count, count(*) FILTE
        count(kind) = count(*) AS success
 FROM fields GROUP BY run_date, indicator_code, field
 """
+
+
+def archive_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the records as raw folders, archive those 30 days older than the newest, and read the history back."""
+    records, root = Tables(spark, data_dir)["bronze_records"], scratch_path(spark, "history")
+    folder, line = F.col("folder_code").alias("indicator_code"), encode_json(*RECORD_FIELDS).alias("line")
+    write_raw_snapshot(records.select("run_date", folder, line), f"{root}/bronze")
+    today = records.agg(F.max("run_date")).first()[0] or date.today()
+    archive.archive_snapshots(spark, f"{root}/bronze", f"{root}/archive", today, age_days=30)
+    return archive.history_records(spark, f"{root}/bronze", f"{root}/archive")
+
+
+ARCHIVE_RAW_SNAPSHOTS_SQL = """
+SELECT if(run_date <= max(run_date) OVER () - 30, 'archive', 'live') AS tier, * FROM bronze_records
+"""

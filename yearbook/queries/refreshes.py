@@ -80,6 +80,7 @@ sizes AS (
     SELECT (SELECT count(*) FROM bronze_records) AS raw, count(*) AS cleaned,
            count(*) FILTER (country_id IS NULL OR indicator_id IS NULL OR year NOT BETWEEN 1960 AND 2030) AS bad,
            count(DISTINCT (country_id, indicator_id, year)) FILTER (year IS NOT NULL) + count(*) - count(year) AS facts,
+           count(year) > 0 AS dated,
            cleaned > 0 AND bad = 0 AS sound
     FROM silver
 )
@@ -89,7 +90,7 @@ SELECT 'silver', if(raw = 0, 'skipped', if(sound, 'passed', 'failed')),
        if(raw > 0, cleaned, NULL), if(raw > 0, bad, NULL)
 FROM sizes
 UNION ALL
-SELECT 'gold', if(sound, 'passed', 'skipped'), if(sound, facts, NULL), if(sound, 0, NULL) FROM sizes
+SELECT 'gold', if(sound, if(dated, 'passed', 'failed'), 'skipped'), if(sound, facts, NULL), if(sound, 0, NULL) FROM sizes
 """
 
 

@@ -9,7 +9,8 @@ from yearbook.plans import gates, gold
 from yearbook.plans.silver import newest_observations
 from yearbook.queries import sql
 from yearbook.queries.tables import PUBLISHED_NAMES, Tables
-from yearbook.schemas import FIRST_YEAR, LAST_YEAR, RECORD_FIELDS, SILVER_FIELDS
+from yearbook.schemas import FIRST_YEAR, LAST_YEAR, RECORD_FIELDS, RECORD_PATHS, SILVER_FIELDS
+from yearbook.sources.raw import scan_raw_json
 from yearbook.sources.scratch import local_table, staged
 
 
@@ -35,12 +36,15 @@ CHECK_ROW_COUNT_SQL = _report_sql(_NOT_EMPTY)
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the cleaned layer has exactly its seven columns."""
-    return checks.run_suite(Tables(spark, data_dir).cleaned(), "silver", [checks.check_columns(SILVER_FIELDS)])
+    """Whether the raw files, with the schema that Spark infers from them, have exactly the source's fields."""
+    return checks.run_suite(_inferred_records(spark, data_dir), "bronze", [checks.check_columns(RECORD_PATHS)])
+
+
+def _inferred_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_raw_json(spark, Tables(spark, data_dir).raw_folders())
 
 
 _COLUMNS = _line_sql("silver", "columns", "0")
-CHECK_COLUMNS_SQL = _report_sql(_COLUMNS)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +125,8 @@ RUN_SUITE_SQL = _report_sql(
 
 
 def bronze_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw layer's checks on the landed records."""
-    return gates.bronze_suite(Tables(spark, data_dir)["bronze_records"].select(*RECORD_FIELDS))
+    """The raw layer's checks on the raw files, with the schema that Spark infers from them."""
+    return gates.bronze_suite(_inferred_records(spark, data_dir))
 
 
 _BRONZE_LINES = (
@@ -130,7 +134,6 @@ _BRONZE_LINES = (
     _line_sql("bronze", "columns", "0", source="bronze_records"),
     _line_sql("bronze", "stamp_not_null", "count(*) - count(_ingested_at)", "_ingested_at", "bronze_records"),
 )
-BRONZE_SUITE_SQL = _report_sql(*_BRONZE_LINES)
 
 
 def silver_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +159,9 @@ def gold_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the raw and cleaned layers through one gate, and return the checks that close it."""
-    failed = []
+    failed, records = [], Tables(spark, data_dir)["bronze_records"].select(*RECORD_FIELDS)
     try:
-        checks.quality_gate(bronze_suite(spark, data_dir), silver_suite(spark, data_dir))
+        checks.quality_gate(gates.bronze_suite(records), silver_suite(spark, data_dir))
     except checks.QualityError as error:
         failed = error.failed
     return local_table(spark, failed, checks.REPORT_FIELDS)

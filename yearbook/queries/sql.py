@@ -55,6 +55,12 @@ deliveries AS (
 cells AS (SELECT * EXCLUDE (run_date) FROM deliveries QUALIFY {NEWEST_CELL}),
 reported AS (SELECT * EXCLUDE (_ingested_at) FROM cells WHERE value IS NOT NULL)"""
 
+USABLE = """
+usable AS (
+    SELECT country_id AS country_code, indicator_id AS indicator_code, year, value, _ingested_at
+    FROM silver WHERE country_id IS NOT NULL AND indicator_id IS NOT NULL AND year BETWEEN 1960 AND 2030
+)"""
+
 CONFIGURED = """
 configured AS (
     SELECT DISTINCT code FROM (SELECT unnest(indicators) AS code FROM source_settings) WHERE code IS NOT NULL

@@ -11,8 +11,10 @@ from yearbook.operators import dimensions
 from yearbook.operators.rows import union_by_name
 from yearbook.plans import gold, merges
 from yearbook.plans.lake import Lake
+from yearbook.plans.publication import PublishedStar
 from yearbook.plans.refresh import SILVER_TABLE, register_lake
 from yearbook.plans.silver import cell_deliveries, write_silver
+from yearbook.plans.star_load import load_star
 from yearbook.queries import sql
 from yearbook.queries.tables import PUBLISHED_NAMES, Tables
 from yearbook.schemas import CELL, LIFE_EXPECTANCY, STAMP
@@ -260,3 +262,45 @@ REGISTER_CATALOG_SQL = f"WITH {sql.SILVER} " + " UNION ALL ".join(
         _inventory_sql("published_years", year_id="bigint", year="int", decade="int"),
     ]
 )
+
+
+def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw records into a copy of the published star, keeping its keys and fact ids, and read it back."""
+    tables, root = Tables(spark, data_dir), scratch_path(spark, "publications")
+    published = PublishedStar(spark, root)
+    published.adopt(tables.published())
+    before = published.read().fact.select(F.col("fact_id").alias("old_fact_id")).distinct()
+    load_star(published, tables["bronze_records"], f"{root}/quarantine")
+    facts = gold.flatten_star(published.read()).join(before, F.col("fact_id") == F.col("old_fact_id"), "left")
+    return facts.select("fact_id", "old_fact_id", *gold.NATURAL_KEYS, *CELL, "value", STAMP)
+
+
+def _members_sql(table: str, key: str, code: str) -> str:
+    return f"""
+{code}_of AS (SELECT {key}, min({code}) AS {code} FROM {table} WHERE {code} IS NOT NULL GROUP BY ALL),
+{key}_of AS (
+    SELECT {code}, min({key}) AS {key} FROM {code}_of GROUP BY ALL
+    UNION ALL
+    SELECT {code}, (SELECT coalesce(max({key}), 0) FROM {table}) + row_number() OVER (ORDER BY {code})
+    FROM (SELECT {code} FROM usable EXCEPT SELECT {code} FROM {code}_of)
+)"""
+
+
+# The loaded star, but for the fact ids.
+LOADED_FACTS_SQL = f"""
+WITH {sql.SILVER}, {sql.USABLE},
+{",".join(_members_sql(table, *keys) for table, keys in zip(PUBLISHED_NAMES[1:], gold.NATURAL_KEYS.items()))},
+versions AS (
+    SELECT fact_id, country_code, indicator_code, year, value, _ingested_at
+    FROM published_facts JOIN country_code_of USING (country_id)
+    JOIN indicator_code_of USING (indicator_id) JOIN year_of USING (year_id)
+    UNION ALL SELECT NULL, * FROM usable
+),
+newest AS (
+    SELECT *, min(fact_id) OVER (PARTITION BY country_code, indicator_code, year) AS old_fact_id
+    FROM versions QUALIFY {sql.NEWEST_CELL}
+)
+SELECT old_fact_id, country_id, indicator_id, year_id, country_code, indicator_code, year, value, _ingested_at
+FROM newest JOIN country_id_of USING (country_code) JOIN indicator_id_of USING (indicator_code)
+JOIN year_id_of USING (year)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yearbook.plans import silver
 from yearbook.plans.gold import Star, StarNames
-from yearbook.schemas import LINE
+from yearbook.session import apply_defaults
 from yearbook.sources.inputs import read_input
 from yearbook.sources.raw import write_raw_snapshot
 from yearbook.sources.scratch import scratch_path
@@ -17,22 +17,17 @@ PUBLISHED_NAMES = StarNames("published_facts", "published_countries", "published
 
 
 class Tables:
-    """One folder of input tables. ``tables[name]`` reads one as it is."""
+    """One folder of input tables. ``tables[name]`` reads one as it is.
+
+    Every named query starts here, so this is where the library's session defaults are filled in.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark, self._data_dir = spark, data_dir
+        self._spark, self._data_dir = apply_defaults(spark), data_dir
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
 
-    def lines(self) -> DataFrame:
-        """The raw lines, dealt out over all cores if they are stored in too few files.
-
-        Looking into a line costs far more than moving it, and a day's lines fit one row group.
-        """
-        lines, cores = self["bronze_lines"], self._spark.sparkContext.defaultParallelism
-        return lines.repartition(cores, *LINE) if len(lines.inputFiles()) < cores else lines
-
     def typed(self) -> DataFrame:
         """Every raw record, flat and with its year."""
         return silver.type_records(self["bronze_records"])
