@@ -61,7 +61,7 @@ def test_by_default_the_newest_value_and_name_win(spark, lake):
     assert tuples(spark.table(lake.table("dim_year"))) == [(1, 2019, 2010), (2, 2020, 2020), (3, 2021, 2020)]
     assert spark.table(lake.table("silver")).count() == 8
     reports = refresh.read_check_history(spark, lake).groupBy("refresh_id").count()
-    assert tuples(reports.select("count")) == [(18,), (18,)]
+    assert tuples(reports.select("count")) == [(19,), (19,)]
 
 
 def test_every_delivery_and_name_can_be_kept(spark, lake):
@@ -71,9 +71,10 @@ def test_every_delivery_and_name_can_be_kept(spark, lake):
     assert series(spark, lake, "AA' OR '1'='1") == []
 
 
-def test_undated_rows_alone_still_make_a_star(spark, lake):
-    refresh.gated_refresh(records(spark, [record("AA", "LIFE", "2020Q1")] * 2), lake)
-    assert status(spark, lake)["gold"] == ("passed", 2, 0)
+def test_undated_rows_alone_make_no_star(spark, lake):
+    with pytest.raises(QualityError, match="dim_year.not_empty"):
+        refresh.gated_refresh(records(spark, [record("AA", "LIFE", "2020Q1")] * 2), lake)
+    assert status(spark, lake)["gold"] == ("failed", 2, 0) and not files_of(lake.gold)
 
 
 def test_a_failed_gate_leaves_the_stored_tables_alone(spark, lake):
@@ -179,7 +180,7 @@ def test_a_full_refresh_halts_at_the_first_bad_layer(spark, lake, changes, run,
 
 
 def test_a_stage_that_breaks_down_is_tried_twice_more(spark, lake, monkeypatch):
-    def break_down(*_):
+    def break_down(*_, **__):
         raise OSError("made-up outage")
 
     waits = []

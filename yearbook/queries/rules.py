@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators import checks
@@ -37,11 +39,16 @@ CHECK_ROW_COUNT_SQL = _report_sql(_NOT_EMPTY)
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the raw files, with the schema that Spark infers from them, have exactly the source's fields."""
-    return checks.run_suite(_inferred_records(spark, data_dir), "bronze", [checks.check_columns(RECORD_PATHS)])
+    rule = checks.check_columns(RECORD_PATHS)
+    return _on_inferred_records(spark, data_dir, lambda records: checks.run_suite(records, "bronze", [rule]))
 
 
-def _inferred_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_raw_json(spark, Tables(spark, data_dir).raw_folders())
+def _on_inferred_records(spark: SparkSession, data_dir: str, suite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A suite's few report lines, worked out in a session of its own in which ``Date`` and ``date`` differ."""
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    report = suite(scan_raw_json(exact, Tables(spark, data_dir).raw_folders()))
+    return local_table(spark, report.collect(), checks.REPORT_FIELDS)
 
 
 _COLUMNS = _line_sql("silver", "columns", "0")
@@ -126,7 +133,7 @@ RUN_SUITE_SQL = _report_sql(
 
 def bronze_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer's checks on the raw files, with the schema that Spark infers from them."""
-    return gates.bronze_suite(_inferred_records(spark, data_dir))
+    return _on_inferred_records(spark, data_dir, gates.bronze_suite)
 
 
 _BRONZE_LINES = (
