@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import abusive, assert_clashes_survive, documents, prose, stored_rows, with_clashes
@@ -30,6 +31,12 @@ def model(spark):
     return fit_toxicity(with_clashes(docs), with_clashes(labels_of(spark, labels, "toxic")))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def observed_session(spark):
+    """A session that has had an observation, as after any of the library's writes, cannot be serialised."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 def test_toxic_texts_are_told_from_clean_ones(spark, model):
     disguised = f"{prose(7, 30)} you N1TW1T! {prose(8, 30)} bl0ckhead and d.o.l.t {prose(9, 20)}"
     texts = [(1, abusive(at)) for at in range(1000, 1050)] + [(0, prose(at)) for at in range(1000, 1050)]

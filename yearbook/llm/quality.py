@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,11 +120,12 @@ def _with_text_score(described: DataFrame, examples: DataFrame) -> DataFrame:
     share = examples.agg(F.avg("label")).first()[0]
     if share in (None, 0, 1):
         return described.withColumn("text_score", F.lit(0.5 if share is None else share))
-    as_vector = array_to_vector(F.col("features"))
-    learner = LogisticRegression(regParam=1e-3, maxIter=40)
-    model = learner.fit(examples.withColumn("features", as_vector).coalesce(_TRAINING_TASKS))
-    guessed = model.transform(described.withColumn("features", as_vector))
-    return guessed.select(*described.columns, vector_to_array(F.col("probability"))[1].alias("text_score"))
+    vectors = examples.withColumn("features", array_to_vector(F.col("features")))
+    model = LogisticRegression(regParam=1e-3, maxIter=40).fit(vectors.coalesce(_TRAINING_TASKS))
+    # The model holds on to its session, which cannot always be sent to a task, so only its weights go there.
+    terms = F.zip_with("features", F.lit(model.coefficients.tolist()), lambda value, weight: value * weight)
+    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return described.withColumn("text_score", 1 / (1 + F.exp(-margin)))
 
 
 def _site_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
