@@ -128,8 +128,9 @@ def test_a_mistyped_field_costs_no_other(spark):
 
 
 def test_a_field_is_appended_without_rewriting_the_record(spark):
-    stamped = evaluate(spark, jsontext.append_field(F.col("x"), "at", F.lit('"now"')), ["{}", '{"z":1.50,"é":null}'])
-    assert stamped == ['{"at":"\\"now\\""}', '{"z":1.50,"é":null,"at":"\\"now\\""}']
+    lines = jsontext.lines_with_field(F.col("x"), "at", F.lit('"now"'))
+    stamped = evaluate(spark, lines, [["{}", '{"z":1.50,"é":null}'], [], None], "array<string>")
+    assert stamped == ['{"at":"\\"now\\""}\n{"z":1.50,"é":null,"at":"\\"now\\""}', None, None]
 
 
 def test_encoded_json_keeps_nulls(spark):

@@ -94,11 +94,20 @@ def encode_json(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def append_field(record: Column, name: str, value: Column) -> Column:
-    """Add a field to the text of a compact JSON object without touching what it already holds."""
-    opening = F.left(record, F.length(record) - 1)
-    separator = F.when(record == "{}", "").otherwise(",")
-    return F.concat(opening, separator, F.substr(encode_json(value.alias(name)), F.lit(2)))
+def lines_with_field(records: Column, name: str, value: Column) -> Column:
+    """An array of compact JSON objects as lines of one text, each with one more field. Null if there are none.
+
+    What the objects already hold is not touched, and the field is encoded once for all of them.
+    """
+
+    def opened(record: Column) -> Column:
+        encoded = record.cast("binary")
+        unclosed = F.substring(encoded, 1, F.octet_length(record) - 1).cast("string")
+        return F.when(record == "{}", unclosed).otherwise(F.concat(unclosed, F.lit(",")))
+
+    closing = F.substr(encode_json(value.alias(name)), F.lit(2))
+    joined = F.call_function("array_join", F.transform(records, opened), F.concat(closing, F.lit("\n")))
+    return F.concat(F.nullif(joined, F.lit("")), closing)
 
 
 def _enclosed(text: Column | str, item_type: str) -> Column:

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.jsontext import append_field, encode_json, parse_object
+from yearbook.functions.jsontext import encode_json, lines_with_field, parse_object
 from yearbook.functions.scalars import utc_date, utc_stamp
 from yearbook.operators.rows import stamp_ingest
 from yearbook.operators.skew import join_summary
@@ -135,7 +135,7 @@ def bronze_ingest(
     settled = F.col("attempt").between(1, policy.attempts) & ~policy.is_retryable(status)
     opened = stamp_ingest(open_envelope(_first_answers(responses, settled)), "run_started_at")
     # A page's lines travel as one text, so only pages are ordered, never records.
-    lines = F.array_join(F.transform("records", _stamped_line), "\n").alias("line")
+    lines = lines_with_field(F.transform("records", _as_object), STAMP, F.col(STAMP)).alias("line")
     needed = F.greatest("declared_pages", F.lit(1))
     cut_short = (F.col("first_unfilled") <= needed) & ~F.col("ends_soundly")
     with workspace(spark) as stage:
@@ -202,11 +202,10 @@ def _page_runs(pages: DataFrame) -> DataFrame:
     )
 
 
-def _stamped_line(element: Column) -> Column:
-    """A list element as a stamped line. One that is no object is kept under the key 'record'."""
+def _as_object(element: Column) -> Column:
+    """The text of a list element. One that is no object is kept under the key 'record'."""
     text = element["text"]
-    record = F.when(element["is_object"], text).otherwise(encode_json(text.alias("record")))
-    return append_field(record, STAMP, F.col(STAMP))
+    return F.when(element["is_object"], text).otherwise(encode_json(text.alias("record")))
 
 
 def _raise_for_failures(failed: DataFrame, table: str) -> None:

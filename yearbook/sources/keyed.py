@@ -42,10 +42,7 @@ class KeyedTable:
         returns, with that column, the rows that should now be current. These are also the result,
         whether or not they differ from the stored ones. Files outside the batch's range of keys are skipped.
         """
-        spark = incoming.sparkSession
-        ends = incoming.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in self._identity)).toArrow()
-        within = (F.col(name).between(*ends[name][0].as_py()) for name in self._identity)
-        versions = self._versions(spark).where(all_of(within))
+        versions = self._versions_near(incoming)
         stored = self._current(versions).select(*self._identity, F.struct(*self.fields).alias("stored"))
         revised = revise(incoming.join(stored, self._identity, "left"))
         version = (versions.agg(F.max(_VERSION)).first()[0] or 0) + 1
@@ -65,6 +62,13 @@ class KeyedTable:
     def _versions(self, spark: SparkSession) -> DataFrame:
         return scan_or_empty(spark, self.path, ddl({**self.fields, _VERSION: "int"}))
 
+    def _versions_near(self, rows: DataFrame) -> DataFrame:
+        versions = self._versions(rows.sparkSession)
+        if not versions.inputFiles():
+            return versions
+        ends = rows.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in self._identity)).toArrow()
+        return versions.where(all_of(F.col(name).between(*ends[name][0].as_py()) for name in self._identity))
+
     def _current(self, versions: DataFrame) -> DataFrame:
         others = [name for name in self.fields if name not in self._identity]
         return greatest_per_key(versions, self._identity, [_VERSION, *others]).select(*self.fields)
