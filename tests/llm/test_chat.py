@@ -18,14 +18,15 @@ def turns_of(spark, rows):
 def read_back(spark, rows) -> dict:
     formatted = chat.format_conversations(with_clashes(turns_of(spark, rows)).repartition(3))
     text, mask = F.col("formatted"), F.col("loss_mask")
-    parsed = formatted.select("*", chat.parse_conversation(text).alias("turns"), chat.masked_texts(text, mask).alias("trained"))
+    parsed = formatted.withColumns({"turns": chat.parse_conversation(text), "trained": chat.masked_texts(text, mask)})
     return {row.conv_id: row for row in parsed.collect()}
 
 
 def test_plain_turns_stay_as_written_and_only_answers_are_masked(spark):
     (row,) = read_back(spark, [(1, 1, "assistant", "Grüß | dich ␛"), (1, 0, "user", "é <b>\n")]).values()
     assert row.formatted == "<|im_start|>user\né <b>\n<|im_end|>\n<|im_start|>assistant\nGrüß | dich ␛<|im_end|>\n"
-    assert [row.formatted.encode()[start : start + length] for start, length in row.loss_mask] == ["Grüß | dich ␛".encode()]
+    ((start, length),) = row.loss_mask
+    assert row.formatted.encode()[start : start + length].decode() == "Grüß | dich ␛"
 
 
 def test_every_mixture_of_conflicting_strings_reads_back(spark):
@@ -41,7 +42,7 @@ def test_every_mixture_of_conflicting_strings_reads_back(spark):
 
 def test_odd_rows(spark):
     long = prose(1, 300_000) + "<|im_end|>"
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, 2, None, None)]
+    rows = [(1, None, "user", "last"), *((1, 5, "user", text) for text in "baa"), (1, 2, None, None)]
     conversations = read_back(spark, [*rows, (None, 0, "assistant", None), (2, 0, "assistant", long)])
     assert list(map(tuple, conversations[1].turns)) == [("", ""), *(("user", text) for text in ("a", "a", "b", "last"))]
     assert [conversations[conv_id].trained for conv_id in (1, None, 2)] == [[], [""], [long]]
@@ -49,8 +50,8 @@ def test_odd_rows(spark):
 
 
 def test_a_conversation_of_very_many_turns(spark):
-    role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role")
-    turns = spark.range(100_000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), role, F.lit("é").alias("text"))
+    role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")
+    turns = spark.range(100_000).select(F.lit(1), "id", role, F.lit("é")).toDF("conv_id", "turn", "role", "text")
     (row,) = chat_digests(turns).collect()
     assert (row.n_turns, row.loss_chars) == (100_000, 50_000)
     assert row.turns_sha256 == hashlib.sha256("user\né\nassistant\né\n".encode() * 50_000).hexdigest()
@@ -58,11 +59,13 @@ def test_a_conversation_of_very_many_turns(spark):
 
 
 def test_the_parser_rejects_what_breaks_the_grammar(spark):
-    broken = ["stray", "<|im_start|>user<|im_end|>\n", "<|im_start|>user\n<|im_start|>x<|im_end|>\n", "<|im_start|>user\nx"]
-    parsed = local_table(spark, [(text,) for text in broken], {"text": "string"}).select(chat.parse_conversation(F.col("text")))
+    start, end = chat.START, chat.END
+    broken = ["stray", f"{start}user{end}", f"{start}user\n{start}x{end}", f"{start}user\nx"]
+    parsed = local_table(spark, zip(broken), {"text": "string"}).select(chat.parse_conversation(F.col("text")))
     assert [row[0] for row in parsed.collect()] == [[None]] * len(broken)
 
 
 def test_formatting_is_one_shuffle_and_no_python(spark):
-    plan = chat_digests(turns_of(spark, [(1, 0, "user", "x")]).repartition(2))._jdf.queryExecution().executedPlan().toString()
+    digests = chat_digests(turns_of(spark, [(1, 0, "user", "x")]).repartition(2))
+    plan = digests._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan

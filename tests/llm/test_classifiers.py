@@ -97,7 +97,8 @@ def test_sites_move_a_text_by_how_much_is_known_of_them(spark, many_tasks):
     probes = [url for url, _, _ in sites] + ["https://good.example/new/", "https://unseen.example/"]
     docs += [(1000 + at, prose(5000), url) for at, url in enumerate(probes)]
     labels = labels_of(spark, [(at, int(good)) for at, (_, good) in enumerate(rows) if at % 2], "quality")
-    scored = {row.doc_id: row for row in score_quality(documents(spark, docs, "url"), labels, url_levels("url")).collect()}
+    result = score_quality(documents(spark, docs, "url"), labels, url_levels("url"))
+    scored = {row.doc_id: row for row in result.collect()}
     news, bad, forum, tiny, new_path, unseen = (scored[1000 + at] for at in range(len(probes)))
     assert news.site_score > new_path.site_score > unseen.site_score > forum.site_score > bad.site_score
     assert unseen.site_score > tiny.site_score > 0.1

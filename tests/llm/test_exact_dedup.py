@@ -81,7 +81,8 @@ def test_odd_rows_whether_or_not_fingerprints_collide(spark, many_tasks, bits):
 
 
 def test_an_empty_table_has_no_duplicates(spark):
-    assert exact_duplicates(documents(spark, [])).collect() == drop_exact_duplicates(documents(spark, [])).collect() == []
+    empty = documents(spark, [])
+    assert exact_duplicates(empty).collect() == drop_exact_duplicates(empty).collect() == []
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):

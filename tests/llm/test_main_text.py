@@ -27,7 +27,8 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{STORY}<tr><td><a href=/>Home</a></table>",
     "split": f"""<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div>
         <div class="ad-slot">{prose(8)}</div><div><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div></div>""",
-    "wrapped": f'<form><div class="page has-sidebar"><h1>Title</h1>{STORY}<div class=sidebar>{prose(9)}</div></div></form>',
+    "wrapped": f"""<form><div class="page has-sidebar"><h1>Title</h1>{STORY}
+        <div class=sidebar>{prose(9)}</div></div></form>""",
     "line breaks": f"<ul>{LINKS}</ul><div><h1>Title</h1>{'<br>'.join(PARAGRAPHS)}</div>",
 }
 

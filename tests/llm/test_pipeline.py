@@ -40,7 +40,11 @@ def outputs(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     ("stage", "kept", "repeats"),
-    [("toxicity", CLEAN | EXACT | NEAR | ODD, 1), ("exact_dedup", CLEAN | NEAR | ODD, 0), ("jaccard_join", CLEAN | ODD, 0)],
+    [
+        ("toxicity", CLEAN | EXACT | NEAR | ODD, 1),
+        ("exact_dedup", CLEAN | NEAR | ODD, 0),
+        ("jaccard_join", CLEAN | ODD, 0),
+    ],
 )
 def test_each_filter_drops_its_planted_cases_and_nothing_else(outputs, stage, kept, repeats):
     ids = [row.doc_id for row in outputs[stage].select("doc_id").collect()]
@@ -54,7 +58,8 @@ def test_all_stages_but_the_last_return_their_columns(outputs):
 
 def test_the_mix_is_what_gets_encoded(outputs, library_encode):
     mixed = [(row.doc_id or -1, library_encode(row.text)) for row in outputs["source_mix"].collect()]
-    encoded = [(row.doc_id or -1, np.frombuffer(row.token_ids, "<u4").tolist()) for row in outputs["bpe_encoding"].collect()]
+    rows = outputs["bpe_encoding"].collect()
+    encoded = [(row.doc_id or -1, np.frombuffer(row.token_ids, "<u4").tolist()) for row in rows]
     assert sorted(encoded) == sorted(mixed)
     assert len(mixed) > len({doc_id for doc_id, _ in mixed}) > 100
 

@@ -62,7 +62,7 @@ def plain_forms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
     """From rows (text, label, fold): for each fold a lexicon that has not seen it, then one that has seen all.
 
-    The counting is a pair of aggregates. Only the ``MAX_TERMS`` weightiest terms reach the driver.
+    The counting is a pair of aggregates. Only the ``MAX_TERMS`` weightiest terms are collected.
     """
     cells = [(label, fold) for label in (0, 1) for fold in range(folds)]
     names = [f"seen_{label}_{fold}" for label, fold in cells]
@@ -76,7 +76,8 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
     # The empty stem starts every word, and so carries the totals.
     word = F.concat("form", F.lit(" "))
     stems = F.array_distinct(F.array(word, *(F.substring(word, 1, length) for length in (0, *_STEM_LENGTHS))))
-    terms = words.select(F.explode(stems).alias("term"), *names).groupBy("term").agg(*(F.sum(n).alias(n) for n in names))
+    totals = (F.sum(name).alias(name) for name in names)
+    terms = words.select(F.explode(stems).alias("term"), *names).groupBy("term").agg(*totals)
 
     def seen(label: int, unseen_fold: int) -> Column:
         return sum(F.col(f"seen_{label}_{fold}") for fold in range(folds) if fold != unseen_fold)

@@ -67,7 +67,7 @@ def score_quality(
         sample = labelled_sample(docs, known, sample_rows, doc_id, text)
         guessed = _with_text_score(described, stage(sample.select("label", _features("text").alias("features"))))
         evidence = F.coalesce("label", "text_score").alias("evidence")
-        rows = stage(guessed.drop("features").join(known, "doc_id", "left").select("doc_id", *keys, "text_score", evidence))
+        rows = stage(guessed.join(known, "doc_id", "left").select("doc_id", *keys, "text_score", evidence))
 
         located, prior = _with_site_score(rows, stage(_site_totals(rows, keys)), keys)
         odds = _log_odds(F.col("text_score")) + _log_odds(F.col("site_score")) - _log_odds(F.lit(prior))
@@ -123,7 +123,8 @@ def _with_text_score(described: DataFrame, examples: DataFrame) -> DataFrame:
     vectors = examples.withColumn("features", array_to_vector(F.col("features")))
     model = LogisticRegression(regParam=1e-3, maxIter=40).fit(vectors.coalesce(_TRAINING_TASKS))
     # The model holds on to its session, which cannot always be sent to a task, so only its weights go there.
-    terms = F.zip_with("features", F.lit(model.coefficients.tolist()), lambda value, weight: value * weight)
+    weights = F.lit(model.coefficients.toArray().tolist())
+    terms = F.zip_with("features", weights, lambda value, weight: value * weight)
     margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     return described.withColumn("text_score", 1 / (1 + F.exp(-margin)))
 
@@ -136,8 +137,8 @@ def _site_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
     sites = narrowest
     for depth in range(1, len(keys) + 1):
-        totals = narrowest.groupBy(*keys[:depth]).agg(F.sum("n").alias(f"n_{depth}"), F.sum("sum").alias(f"sum_{depth}"))
-        sites = join_summary(sites, totals, keys[:depth])
+        totals = F.sum("n").alias(f"n_{depth}"), F.sum("sum").alias(f"sum_{depth}")
+        sites = join_summary(sites, narrowest.groupBy(*keys[:depth]).agg(*totals), keys[:depth])
     return sites
 
 

@@ -98,7 +98,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality. Documents have no URL, so the source is the host and the language its section."""
-    scored = score_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir), ["source", "lang"])
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, training_labels(spark, data_dir), ["source", "lang"])
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "text_score", "site_score")
 
 

@@ -91,7 +91,8 @@ def fit_toxicity(
         # The two ends keep the curve rising where the calibration rows lack a class.
         ends = local_table(spark, [(0.0, 0.0), (1.0, 1.0)], {"vote": "double", "label": "double"})
         votes = _with_vote(grown, calibrating).select("vote", "label").union(ends).coalesce(_TRAINING_TASKS)
-        return ToxicityModel(lexicon, grown, IsotonicRegression(featuresCol="vote", predictionCol="score").fit(votes), 0.0)
+        calibration = IsotonicRegression(featuresCol="vote", predictionCol="score").fit(votes)
+        return ToxicityModel(lexicon, grown, calibration, 0.0)
 
 
 def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> list[np.ndarray]:
@@ -112,7 +113,8 @@ def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> list[np.ndarray]:
         hits = holders(weights >= tier)
         owners = np.searchsorted(offsets, hits, "right") - 1
         distinct = np.bincount(np.unique(owners << 32 | codes[hits]) >> 32, minlength=len(texts))
-        in_passage = np.searchsorted(hits, np.minimum(hits + _PASSAGE_WORDS, offsets[owners + 1])) - np.arange(len(hits))
+        passage_ends = np.minimum(hits + _PASSAGE_WORDS, offsets[owners + 1])
+        in_passage = np.searchsorted(hits, passage_ends) - np.arange(len(hits))
         peak = np.zeros(len(texts), np.int64)
         np.maximum.at(peak, owners, in_passage)
         features += [per_text(hits) / n_words, distinct, peak]

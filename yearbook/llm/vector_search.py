@@ -126,7 +126,7 @@ def _reach(places: DataFrame, truth: DataFrame, recall: float) -> int:
     """How far to each side the windows must go to hold this share of the bounded ``truth``."""
 
     def placed(is_row: int, name: str, place: str) -> DataFrame:
-        return places.where(F.col("is_row") == is_row).select(F.col("id").alias(name), "curve", F.col("place").alias(place))
+        return places.where(F.col("is_row") == is_row).select("id", "curve", "place").toDF(name, "curve", place)
 
     origins = placed(0, "query_id", "origin").join(F.broadcast(truth), "query_id")
     pairs = placed(1, "vec_id", "target").join(F.broadcast(origins), ["vec_id", "curve"])
@@ -179,7 +179,8 @@ def _best(rows: pa.Table | pa.RecordBatch, asked: pa.Table, k: int, width: int)
         for query_axis, row_axis in zip(some.T, row_axes):
             exact += query_axis[query] * row_axis[row]
         firsts = run_starts(query)
-        best = np.lexsort((row_ids[row], -exact, query))[ranges(firsts, np.minimum(np.diff(firsts, append=len(query)), k))]
+        leading = ranges(firsts, np.minimum(np.diff(firsts, append=len(query)), k))
+        best = np.lexsort((row_ids[row], -exact, query))[leading]
         found.append((ids[query[best]], row_ids[row[best]], exact[best]))
     return pa.table([np.concatenate(parts) for parts in zip(*found)], ["query_id", "vec_id", "score"])
 
