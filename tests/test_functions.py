@@ -103,7 +103,8 @@ def strict_type(text: str) -> type | None:
         return None
 
 
-JSON_SCRAPS = [*'{}[],:" 1', '"a"', '"a":', '"items":', '"error":', "null", "NaN", '{"a":1}', '{"a":"x"}', "[1]", "},", "],"]
+JSON_SCRAPS = [*'{}[],:" 1', '"a"', '"a":', '"items":', '"error":', "null", "NaN", '{"a":1}', '{"a":"x"}']
+JSON_SCRAPS += ["[1]", "},", "],"]
 
 
 @settings(max_examples=4, deadline=None)

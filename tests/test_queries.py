@@ -72,7 +72,7 @@ def test_a_gated_refresh_without_any_year_fails_at_gold(spark, tmp_path):
 @pytest.mark.parametrize("name", ["check_columns", "bronze_suite"])
 @pytest.mark.parametrize(
     ("texts", "mismatches"),
-    [([line(), line(unit=None)], 0), ([line(), line(footnote="new", Date="2020")], 2), ([line("country")], 3), ([], 13)],
+    [([line(), line(unit=None)], 0), ([line(), line(note="new", Date="2020")], 2), ([line("country")], 3), ([], 13)],
     ids=["sound", "added", "lost", "empty"],
 )
 def test_column_checks_see_what_the_raw_files_hold(spark, tmp_path, name, texts, mismatches):

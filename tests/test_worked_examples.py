@@ -29,7 +29,8 @@ SERIES = {
         *values("CC", "X", {2024: None}),
     ]
 }
-SPIKES = {"bronze_records": values("AA", "X", dict(enumerate([10.0, 50.0, 10.0, 50.5, 10.0, 2.0, 10.0, 0.0, 10.0], 2000)))}
+ZIGZAG = [10.0, 50.0, 10.0, 50.5, 10.0, 2.0, 10.0, 0.0, 10.0]
+SPIKES = {"bronze_records": values("AA", "X", dict(enumerate(ZIGZAG, 2000)))}
 HISTORY = {
     "bronze_records": [
         *values("AA", "X", {2000: 1.0, 2001: None, 2002: 5.0, 2003: 3.0}),

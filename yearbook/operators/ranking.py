@@ -53,8 +53,9 @@ def rank_in_group(
     numbered = surrogate_key(df, [*place, *row_key], "_row", data_type="bigint")
     groups = numbered.groupBy(*by).agg(F.min("_row").alias("_first"), F.count("*").alias("group_size"))
     if row_key:
-        ties = numbered.groupBy(*place).agg(F.min("_row").alias("_tied"), F.count("*").alias("_rows")).where("_rows > 1")
-        numbered = join_summary(numbered, ties, place, "left").withColumn("_row", F.coalesce("_tied", "_row"))
+        ties = numbered.groupBy(*place).agg(F.min("_row").alias("_tied"), F.count("*").alias("_rows"))
+        numbered = join_summary(numbered, ties.where("_rows > 1"), place, "left")
+        numbered = numbered.withColumn("_row", F.coalesce("_tied", "_row"))
     rank = F.col("_row") - F.col("_first") + 1
     return join_summary(numbered, groups, list(by)).select(*df.columns, rank.alias("rank"), "group_size")
 

@@ -44,7 +44,7 @@ def archive_snapshots(spark: SparkSession, raw: str, archive: str, today: date,
 
 
 def retired_folders(spark: SparkSession, archive: str) -> DataFrame:
-    """The ``run_date`` and ``indicator_code`` of each folder whose live files are no longer needed, and its ``batch``."""
+    """Each ``run_date`` and ``indicator_code`` whose live files are no longer needed, and its ``batch``."""
     return scan_or_empty(spark, f"{archive}/ledger", ddl(_LEDGER)).groupBy(*SNAPSHOT).agg(F.min("batch").alias("batch"))
 
 

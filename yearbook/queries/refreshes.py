@@ -90,7 +90,8 @@ SELECT 'silver', if(raw = 0, 'skipped', if(sound, 'passed', 'failed')),
        if(raw > 0, cleaned, NULL), if(raw > 0, bad, NULL)
 FROM sizes
 UNION ALL
-SELECT 'gold', if(sound, if(dated, 'passed', 'failed'), 'skipped'), if(sound, facts, NULL), if(sound, 0, NULL) FROM sizes
+SELECT 'gold', if(sound, if(dated, 'passed', 'failed'), 'skipped'), if(sound, facts, NULL), if(sound, 0, NULL)
+FROM sizes
 """
 
 

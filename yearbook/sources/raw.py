@@ -72,7 +72,7 @@ def scan_raw_lines(spark: SparkSession, root: str) -> DataFrame:
     sizes = lines.groupBy(*split).agg(F.count("*").alias("count"), F.min("read_order").alias("first"))
     earlier_splits = Window.partitionBy(*SNAPSHOT).orderBy(F.length("file"), "file", "start")
     shift = F.sum("count").over(earlier_splits) - F.col("count") - F.col("first") + 1
-    number = F.coalesce(F.col("read_order") + F.col("shift"), F.raise_error("the two scans split the files differently"))
+    number = F.coalesce(F.col("read_order") + F.col("shift"), F.raise_error("the two scans split files differently"))
     shifts = staged(sizes.select(*split, shift.alias("shift")))
     return lines.join(shifts, split, "left").select(*SNAPSHOT, number.cast("int").alias("line_number"), "line")
 
