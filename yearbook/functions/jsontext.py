@@ -107,7 +107,7 @@ def lines_with_field(records: Column, name: str, value: Column) -> Column:
 
     closing = F.substr(encode_json(value.alias(name)), F.lit(2))
     joined = F.call_function("array_join", F.transform(records, opened), F.concat(closing, F.lit("\n")))
-    return F.concat(F.nullif(joined, F.lit("")), closing)
+    return F.transform(F.array(joined), lambda text: F.when(text != "", F.concat(text, closing)))[0]
 
 
 def _enclosed(text: Column | str, item_type: str) -> Column:
