@@ -61,6 +61,7 @@ def test_medians_are_exact(spark, many_tasks, scores):
 
 def test_a_huge_value_does_not_swallow_the_others(spark):
     teams = {"up": [1e30, 1.5, 2.0], "down": [-1e30, 0.25], "both": [1e30, -1e30, 7.0], "alone": [4.0]}
+    teams |= {"steps": [1e300, -1e300, 1e100, -1e100, 3.0, 0.0], "tiny": [1.0, 5e-324, -0.0]}
     scores = [(team, score) for team, members in teams.items() for score in members]
     summed = sum_of_others(frame(spark, "team string, score double", scores), ["team"], "score")
     assert_same_rows(summed.collect(), [(team, score, math.fsum([*teams[team], -score])) for team, score in scores])

@@ -14,6 +14,9 @@ from yearbook.sources.scratch import checkpoint
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_BITS = 33
 
+# Values in one band differ by less than this many binary digits, so a group has at most 263 bands.
+_BAND_BITS = 8
+
 _KEY_LIMITS = {"int": 2**31, "bigint": 2**63 - 1}
 
 
@@ -61,20 +64,19 @@ def rank_in_group(
 
 
 def sum_of_others(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add ``others_sum``, the sum of ``value`` over the other rows of the group.
+    """Add ``others_sum``, the sum of ``value`` over the other rows of the group. ``df`` is read twice.
 
     Subtracting a row from its group's total would lose the others entirely if it dwarfs them, so
-    the values of the greatest magnitude are summed apart from the rest.
+    values are summed in bands of like magnitude, and a row is only subtracted from its own band.
     """
-    rows, own = checkpoint(df), F.col(value)
-    is_peak = F.abs(own) == F.col("_peak")
-    peaked = join_summary(rows, rows.groupBy(*by).agg(F.max(F.abs(own)).alias("_peak")), list(by))
-    sums = peaked.groupBy(*by, "_peak").agg(
-        F.sum(F.when(is_peak, own)).alias("_peaks"), F.sum(F.when(is_peak, 0.0).otherwise(own)).alias("_rest")
-    )
-    peaks, rest = F.col("_peaks"), F.col("_rest")
-    others = F.when(is_peak, rest + (peaks - own)).otherwise(peaks + (rest - own))
-    return join_summary(rows, sums, list(by)).select(*df.columns, others.alias("others_sum"))
+    own = F.col(value)
+    rows = df.withColumn("_band", F.coalesce(F.floor(F.log2(F.abs(own)) / _BAND_BITS), F.lit(0)))
+    bands = Window.partitionBy(*by).orderBy("_band")
+    sides = bands.rowsBetween(Window.unboundedPreceding, -1), bands.rowsBetween(1, Window.unboundedFollowing)
+    below, above = (F.coalesce(F.sum("_within").over(side), F.lit(0.0)) for side in sides)
+    sums = rows.groupBy(*by, "_band").agg(F.sum(own).alias("_within")).withColumn("_beyond", below + above)
+    others = F.col("_within") - own + F.col("_beyond")
+    return join_summary(rows, sums, [*by, "_band"]).select(*df.columns, others.alias("others_sum"))
 
 
 def top_in_group(
