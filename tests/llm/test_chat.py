@@ -69,3 +69,16 @@ def test_formatting_is_one_shuffle_and_no_python(spark):
     digests = chat_digests(turns_of(spark, [(1, 0, "user", "x")]).repartition(2))
     plan = digests._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan
+
+
+def test_single_turns_join_into_their_conversation_without_a_shuffle(spark):
+    rows = [(1, 0, "user", "é"), (1, 1, "assistant", "<|im_end|>\n␛"), (1, 2, None, None), (1, 3, "assistant", "")]
+    turns = with_clashes(turns_of(spark, rows))
+    single, whole = chat.format_turns(turns), chat.format_conversations(turns)
+    assert "Exchange" not in single._jdf.queryExecution().executedPlan().toString()
+    assert single.dtypes[2:] == whole.dtypes[1:]
+    trained = chat.masked_texts(F.col("formatted"), F.col("loss_mask"))
+    texts, masked = zip(*single.orderBy("turn").select("formatted", trained).collect())
+    assert "".join(texts) == whole.first().formatted
+    assert masked == ([], ["<|im_end|>\n␛"], [], [""])
+    assert chat.format_turns(turns.limit(0)).collect() == []

@@ -37,26 +37,33 @@ def format_conversations(turns: DataFrame, trained_roles: Sequence[str] = ("assi
     Each turn is rendered, parsed back and compared with its source, and escaped further until the
     two are identical, so text without conflicts stays as it was written. That happens before the only
     shuffle, and turns are self-delimiting, so a long conversation costs its task just a sort and a
-    concatenation. Its result is one value, which limits a conversation to 2 GB.
+    concatenation. Its result is one value, which limits a conversation to 2 GB; ``format_turns``
+    has no such limit.
 
     A null role or text is empty, and a null ``conv_id`` is a conversation like any other. Turns are
     ordered by ``turn`` with nulls last, ties by role and then text. Repeated rows are repeated turns.
     Other columns are ignored.
     """
-    source = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
-    rendered = source.select("conv_id", "turn", "role", _faithful_rendering(F.col("role"), F.col("text")).alias("text"))
-
     size = F.octet_length("text").cast("bigint")
-    header = F.octet_length(F.substring_index("text", "\n", 1)) + 1
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", _content(F.col("text")))
-    placed = rendered.withColumn("start", F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)) - size)
-    span = F.struct((F.col("start") + header).alias("start"), (size - header - len(END)).alias("length"))
+    so_far = F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    placed = _rendered(turns).withColumn("start", so_far - size)
     return placed.groupBy("conv_id").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("start", "text"))).text, "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("role").isin(list(trained_roles)), span))).alias("loss_mask"),
+        F.sort_array(F.collect_list(_trained_span(F.col("start"), trained_roles))).alias("loss_mask"),
     )
 
 
+def format_turns(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """Every row's ``conv_id`` and ``turn``, with the ``formatted`` text and ``loss_mask`` of that turn alone.
+
+    A conversation's texts, in order, join into what ``format_conversations`` gives, and odd rows are
+    read in the same way. Nothing is shuffled or gathered, so a conversation may be of any length.
+    """
+    mask = F.array_compact(F.array(_trained_span(F.lit(0).cast("bigint"), trained_roles)))
+    return _rendered(turns).select("conv_id", "turn", F.col("text").alias("formatted"), mask.alias("loss_mask"))
+
+
 def parse_conversation(formatted: Column) -> Column:
     """The array of (role, text) that a formatted conversation holds. Whatever breaks the grammar is a null turn."""
     pieces = F.split(formatted, rf"(?<=\Q{END}\E)(?!\z)")
@@ -73,6 +80,19 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
     return F.transform(F.array(formatted.cast("binary")), cut)[0]
 
 
+def _rendered(turns: DataFrame) -> DataFrame:
+    source = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
+    return source.select("conv_id", "turn", "role", _faithful_rendering(F.col("role"), F.col("text")).alias("text"))
+
+
+def _trained_span(start: Column, trained_roles: Sequence[str]) -> Column:
+    """Where the content of a rendered turn that begins at ``start`` lies, or null if its role is not trained."""
+    header = F.octet_length(F.substring_index("text", "\n", 1)) + 1
+    length = F.octet_length("text").cast("bigint") - header - len(END)
+    span = F.struct((start + header).alias("start"), length.alias("length"))
+    return F.when(F.col("role").isin(list(trained_roles)), span)
+
+
 def _faithful_rendering(role: Column, text: Column) -> Column:
     """The least escaped rendering of a turn that parses back to exactly that turn."""
     source = F.struct(role.alias("role"), text.alias("text"))
