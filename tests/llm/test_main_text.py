@@ -63,6 +63,11 @@ def test_deep_and_broken_pages_take_linear_time(repeated):
     assert main_text("<p>start</p>" + repeated * 100_000 + "end").startswith("start")
 
 
+def test_a_deep_article_beside_many_link_lists():
+    menus = "<ul><a href=/>one</a><a href=/>two</a></ul>" * 30_000
+    assert main_text("<div>" * 30_000 + f"<article>{STORY}</article>{menus}").split("\n") == PARAGRAPHS
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(re.findall(r"<[^>]*>", "".join(LAYOUTS.values())) + list("<>&\"'/ a\n"))).map("".join))
 def test_any_soup_gives_trimmed_blocks(page):

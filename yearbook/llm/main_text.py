@@ -80,8 +80,9 @@ def main_text(page: str) -> str:
                     chosen.append(node)
             if tree.names[outer] == "main":
                 break
+    on_path = set(path)
     for node in link_lists:
-        aside[node] |= density[node] < threshold or node not in path and density[node] <= density[0]
+        aside[node] |= density[node] < threshold or node not in on_path and density[node] <= density[0]
     return "\n".join(block for node in sorted(chosen) for block in _blocks(tree, node, aside))
 
 
