@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from yearbook.functions.scalars import as_column
 
 # Array code needs some dozens of bytes for each byte of text, so this bounds a worker's memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 
 def whole_text(column: Column | str) -> Column:
