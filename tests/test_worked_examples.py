@@ -1,7 +1,7 @@
 """Named queries on a few rows whose results were worked out by hand: gaps, ties, NaN, withdrawals, thresholds."""
 
 import math
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 
@@ -39,6 +39,34 @@ HISTORY = {
         *values("AA", "X", {2000: 0.5}, MARCH),
     ]
 }
+NAMES = {
+    "bronze_records": [
+        *(record("AA", "X", "2000", 1.0, JANUARY, name=name) for name in ("Alba", "Zed", None)),
+        record("AA", "X", "2000", 1.0, FEBRUARY, name="zed"),
+        record("AA", "X", "2000", 1.0, MARCH, name="Zed"),
+        *(record("BB", "X", "2000", 1.0, stamp, name=None) for stamp in (JANUARY, MARCH)),
+    ]
+}
+PERIODS = {"bronze_records": values("AA", "X", dict.fromkeys([" 2020 ", "+2020", "02019", "-5", "2020Q1", "1e3"]))}
+RUN = {"run_started_at": datetime(2025, 3, 4, tzinfo=timezone.utc), "indicator_code": "X"}
+STATUSES = {1: [200, 500], 2: [None, 400, 200], 3: [503, 404, 200], 4: [500, 502, 504, None, 200]}
+RETRIES = {
+    "api_responses": [
+        {**RUN, "page": page, "attempt": attempt, "status": status}
+        for page, statuses in STATUSES.items()
+        for attempt, status in enumerate(statuses, 1)
+    ]
+}
+ORPHANS = {
+    "published_countries": [(1, "AA", "Alba"), (1, "BB", "Zed")],
+    "published_indicators": [(1, "X", "Ex")],
+    "published_years": [(1, 2000, 2000)],
+    "published_facts": [
+        ("sound", 1, 1, 1, None, JANUARY),
+        ("lost", None, 7, 8, 1.0, JANUARY),
+        *[("twice", 9, 1, 1, 1.0, JANUARY)] * 2,
+    ],
+}
 REGIONS = {
     "country_lookup": [("AA", "North", "low"), ("BB", "North", "low"), ("CC", "North", None), ("DD", "South", "high")],
     "bronze_records": [
@@ -171,6 +199,21 @@ EXAMPLES = {
         AUDITS, "true", "year_id fact_rows fact_ids loads conflicting",
         [(1, 2, 2, 2, False), (2, 3, 2, 1, False), (3, 2, 2, 1, True)],
     ),
+    "fk_orphans": (
+        ORPHANS, "true", "fact_id key_name key_value problem",
+        [("lost", "country_id", None, "null"), ("lost", "indicator_id", 7, "orphan"), ("lost", "year_id", 8, "orphan"),
+         ("twice", "country_id", 9, "orphan"), ("twice", "country_id", 9, "orphan")],
+    ),
+    "country_name_history": (
+        NAMES, "true", "country_code version country_name valid_from valid_to",
+        [("AA", 1, "Zed", JANUARY, FEBRUARY), ("AA", 2, "zed", FEBRUARY, MARCH), ("AA", 3, "Zed", MARCH, None),
+         ("BB", 1, None, JANUARY, None)],
+    ),
+    "dim_year": (PERIODS, "true", "year_id year decade", [(1, -5, -10), (2, 2019, 2010), (3, 2020, 2020)]),
+    "page_retry_outcomes": (
+        RETRIES, "true", "page attempts status outcome backoff_seconds",
+        [(1, 1, 200, "ok", 0), (2, 3, 200, "ok", 6), (3, 2, 404, "rejected", 2), (4, 4, None, "exhausted", 14)],
+    ),
 }
 
 
