@@ -61,6 +61,17 @@ def test_without_both_classes_toxicity_is_the_base_rate(spark, labels, score):
     assert [row.score for row in scored.collect()] == [score, score]
 
 
+def test_the_same_rows_give_the_same_toxicity_in_any_order(spark, many_tasks):
+    # Long texts have fractional voices, and wrong labels leave the trees close choices.
+    rows = [(at, prose(at, 20 + 3 * at) + ("" if at % 4 else f" {abusive(at)}")) for at in range(300)]
+    labels = labels_of(spark, [(at, int((at % 4 == 0) != (at % 11 == 0))) for at in range(300)], "toxic")
+    docs = documents(spark, rows)
+    arrangements = docs.coalesce(1), documents(spark, rows[::-1]).repartition(7)
+    one, other = (fit_toxicity(arranged, labels, trees=4) for arranged in arrangements)
+    assert one.lexicon.weights.tolist() == other.lexicon.weights.tolist()
+    assert sorted(one.score(docs).collect()) == sorted(other.score(docs).collect())
+
+
 def test_disguises_come_off():
     forms, disguised = plain_forms(pa.array(["«Dolt»", "d0lt$$$", "n*twit", "2020", "don't", "..."]))
     assert forms.to_pylist() == ["dolt", "dolt", "ntwit", "2020", "don't", ""]

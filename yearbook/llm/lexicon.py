@@ -21,6 +21,8 @@ _STEM_LENGTHS = range(3, 9)
 _PRIOR_SIGHTINGS = 10
 # A text with more distinct words than this counts no more than one with this many.
 _FULL_VOICE = 300
+# Voices are whole multiples of this power of two, so that their sums are exact in any order.
+_VOICE_STEP = 2.0**-20
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 # Digits and symbols that commonly stand in for letters.
@@ -68,6 +70,7 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
     names = [f"seen_{label}_{fold}" for label, fold in cells]
     listed = sample.select("label", "fold", sliced_udf(_distinct_forms, "array<string>")(F.col("text")).alias("forms"))
     voice = F.least(F.lit(1.0), _FULL_VOICE / F.greatest(F.size("forms"), F.lit(1)))
+    voice = F.ceil(voice / _VOICE_STEP) * _VOICE_STEP
     sightings = listed.select("label", "fold", voice.alias("voice"), F.explode("forms").alias("form"))
     in_cell = [(F.col("label") == label) & (F.col("fold") == fold) for label, fold in cells]
     words = sightings.groupBy("form").agg(

@@ -29,8 +29,6 @@ _FOLDS = 5
 # Lexicon weights from which a word counts as mild, medium and strong evidence.
 _TIERS = (LEAST_WEIGHT, 2.0, 3.0)
 _NEARBY_WORDS, _PASSAGE_WORDS = 5, 100
-# The training rows are bounded and few, so more tasks would only add overhead to each of many small jobs.
-_TRAINING_TASKS = 2
 
 
 @dataclass(frozen=True)
@@ -70,7 +68,8 @@ def fit_toxicity(
 
     The lexicon is learned too. A text's training features come from a lexicon that has not seen it, so
     the trees meet the same gaps as they will on new texts. They are grown on four fifths of the
-    sample and calibrated on the rest. Copies of a text fall into the same fifth.
+    sample and calibrated on the rest. Copies of a text fall into the same fifth. The same rows give the
+    same model, however they are ordered or partitioned.
     """
     spark = docs.sparkSession
     sample = labelled_sample(docs, known_labels(labels, label, doc_id), sample_rows, doc_id, text)
@@ -81,8 +80,10 @@ def fit_toxicity(
             sample.where(F.col("fold") == fold).select("label", "fold", _features("text", known).alias("features"))
             for fold, known in enumerate(blind)
         )
-        examples = stage(union_by_name(folds)).withColumn("features", array_to_vector("features"))
-        growing, calibrating = examples.where("fold > 0").coalesce(_TRAINING_TASKS), examples.where("fold = 0")
+        # Rounding decides between equally good splits, so the bounded sample's features are read in one order.
+        examples = stage(union_by_name(folds)).coalesce(1).sortWithinPartitions("features", "label")
+        examples = examples.withColumn("features", array_to_vector("features"))
+        growing, calibrating = examples.where("fold > 0"), examples.where("fold = 0")
         if growing.agg(F.count_distinct("label")).first()[0] < 2:
             return ToxicityModel(lexicon, None, None, examples.agg(F.avg("label")).first()[0] or 0.0)
 
@@ -90,7 +91,7 @@ def fit_toxicity(
         grown = boosting.fit(growing)
         # The two ends keep the curve rising where the calibration rows lack a class.
         ends = local_table(spark, [(0.0, 0.0), (1.0, 1.0)], {"vote": "double", "label": "double"})
-        votes = _with_vote(grown, calibrating).select("vote", "label").union(ends).coalesce(_TRAINING_TASKS)
+        votes = _with_vote(grown, calibrating).select("vote", "label").union(ends).coalesce(1)
         calibration = IsotonicRegression(featuresCol="vote", predictionCol="score").fit(votes)
         return ToxicityModel(lexicon, grown, calibration, 0.0)
 
