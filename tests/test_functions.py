@@ -134,6 +134,13 @@ def test_a_field_is_appended_without_rewriting_the_record(spark):
     assert stamped == ['{"at":"\\"now\\""}\n{"z":1.50,"é":null,"at":"\\"now\\""}', None, None]
 
 
+def test_shielding_numbers_can_be_undone_in_texts_of_any_length(spark):
+    texts = ['["' + '\\"' * 100_000 + '",' + "1.5, " * 100_000 + "1e400 ]", '{"a":"1e400"}', '["1e400,', "", None]
+    shielded = jsontext.shield_numbers("x")
+    assert evaluate(spark, shielded != F.col("x"), texts, "string") == [True, False, False, False, None]
+    assert evaluate(spark, jsontext.unshield_numbers(shielded), texts, "string") == texts
+
+
 def test_encoded_json_keeps_nulls(spark):
     assert evaluate(spark, jsontext.encode_json("x"), [None, ""]) == ['{"x":null}', '{"x":""}']
 

@@ -200,6 +200,20 @@ def test_text_that_only_spells_json_is_not_taken_for_it(spark, lake):
     ]
 
 
+def test_numbers_too_long_for_a_double_land_as_written(spark, lake):
+    record = (
+        '{"huge":1e400,"tiny":-2.5E-999,"long":[0.12345678901234567890123,1.5],"whole":123456789012345678901234,'
+        '"text":"a \\" 1e400, b"}'
+    )
+    # All bodies but the first are corrupted for the test.
+    records = {"SOUND": f"{record}, {record}", "KEY": "{1e400:1}", "PADDED": '{"a":01e400}', "TAIL": '{"a":1e400x}'}
+    answers = [response(code, 1, f'[{{"pages":1}}, [{listed}]]') for code, listed in records.items()]
+    with pytest.raises(FetchError, match="KEY of .*PADDED of .*TAIL of"):
+        bronze_ingest(table(spark, "api_responses", answers), lake.bronze)
+    lines = [row.line for row in scan_raw_lines(spark, lake.bronze).collect()]
+    assert [line.partition(',"_ingested_at"')[0] + "}" for line in lines] == [record, record]
+
+
 def test_a_rerun_replaces_only_what_it_fetched_soundly(spark, lake):
     def run(hours, **bodies):
         rows = [response(code, 1, body, run=RUN + timedelta(hours=hours)) for code, body in bodies.items()]

@@ -25,7 +25,12 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 _FIELD_MAP = "map<string,variant>"
-_ITEM, _END = secrets.token_hex(8), secrets.token_hex(8)
+_ITEM, _END, _NUMBER = secrets.token_hex(8), secrets.token_hex(8), secrets.token_hex(8)
+
+# More digits, or a larger exponent, than a double is sure to hold.
+_BEYOND_DOUBLE = r"\d(?:[\d.]{18}|[eE][-+]?\d{3})"
+_LONG_FRACTION = rf"(?=[-\d.]*?{_BEYOND_DOUBLE})-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+[,\]}}])"
+_OTHER_TOKEN = rf'"(?:[^"\\]++|\\.)*+"|[\s,:\[\]{{}}]++|(?!{_LONG_FRACTION})[^"\s,:\[\]{{}}]++'
 
 
 def parse_object(text: Column | str, schema: str) -> Column:
@@ -110,6 +115,19 @@ def lines_with_field(records: Column, name: str, value: Column) -> Column:
     return F.transform(F.array(joined), lambda text: F.when(text != "", F.concat(text, closing)))[0]
 
 
+def shield_numbers(text: Column | str) -> Column:
+    """JSON text in which the numbers that parsing would round to a double travel as marked strings."""
+    text = as_column(text)
+    shielded = F.regexp_replace(text, rf"\G((?:{_OTHER_TOKEN})*+)({_LONG_FRACTION})", f'$1"{_NUMBER}$2"')
+    return F.when(text.rlike(_BEYOND_DOUBLE), shielded).otherwise(text)
+
+
+def unshield_numbers(text: Column | str) -> Column:
+    """JSON text with the marked strings of ``shield_numbers`` turned back into the numbers as written."""
+    text = as_column(text)
+    return F.when(text.contains(_NUMBER), F.regexp_replace(text, f'"{_NUMBER}([^"]++)"', "$1")).otherwise(text)
+
+
 def _enclosed(text: Column | str, item_type: str) -> Column:
     document = F.concat(F.lit(f'{{"items":{{"{_ITEM}":'), as_column(text), F.lit(f',"{_END}":null}}}}'))
     return F.from_json(document, f"items map<string,{item_type}>, error string", _STRICT)

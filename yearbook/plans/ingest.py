@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.jsontext import encode_json, lines_with_field, parse_object
+from yearbook.functions.jsontext import encode_json, lines_with_field, parse_object, shield_numbers, unshield_numbers
 from yearbook.functions.scalars import utc_date, utc_stamp
 from yearbook.operators.rows import stamp_ingest
 from yearbook.operators.skew import join_summary
@@ -127,19 +127,23 @@ def bronze_ingest(
 
     A fetch is read from page 1 up to the declared page count or the first empty page. It fails,
     and lands nothing, if one of those pages has no sound answer within the retry policy or if
-    page 1 declares no count. Records keep their order and all their fields, and are stamped with
-    the run's start. If any fetch failed, all failed ones replace the table at ``failures``, by
-    default a new one in the scratch folder, and ``FetchError`` is raised after landing.
+    page 1 declares no count. Records keep their order and all their fields, with numbers that are
+    too long for a double as written, and are stamped with the run's start. If any fetch failed,
+    all failed ones replace the table at ``failures``, by default a new one in the scratch folder,
+    and ``FetchError`` is raised after landing.
     """
     spark, status = responses.sparkSession, F.col("status")
     settled = F.col("attempt").between(1, policy.attempts) & ~policy.is_retryable(status)
-    opened = stamp_ingest(open_envelope(_first_answers(responses, settled)), "run_started_at")
+    answers = _first_answers(responses, settled).withColumn("body", shield_numbers("body"))
+    # The records are listed anyway, so they need no pass of their own to be counted.
+    opened = open_envelope(answers).withColumn("record_count", F.greatest(F.size("records"), F.lit(0)))
     # A page's lines travel as one text, so only pages are ordered, never records.
-    lines = lines_with_field(F.transform("records", _as_object), STAMP, F.col(STAMP)).alias("line")
+    lines = lines_with_field(F.transform("records", _as_object), STAMP, F.col(STAMP))
+    lined = stamp_ingest(opened, "run_started_at").withColumn("line", lines)
     needed = F.greatest("declared_pages", F.lit(1))
     cut_short = (F.col("first_unfilled") <= needed) & ~F.col("ends_soundly")
     with workspace(spark) as stage:
-        pages = stage(opened.select(*PAGE, *_PAGE_FACTS, lines))
+        pages = stage(lined.select(*PAGE, *_PAGE_FACTS, unshield_numbers("line").alias("line")))
         fetches = stage(
             _page_runs(pages).select(
                 *FETCH,
