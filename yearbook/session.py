@@ -12,7 +12,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Has Spark trust that a bucket of one file is in its table's order, and not sort it again.
+SORTED_BUCKETS = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+
 DEFAULTS = {
+    SORTED_BUCKETS: "true",
+    # Spark 4.1 takes a union of bucketed scans to be bucketed too, and then aggregates each side apart.
+    "spark.sql.unionOutputPartitioning": "false",
     # Split a hot join key even where the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a key to be repeated, which must not make a record count as broken.

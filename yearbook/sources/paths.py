@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +29,29 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a location; 0 if there is nothing."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+    file_system, location = _resolve(spark, path)
+    pending = location.suffix(f".{uuid.uuid4().hex}.pending")
+    with closing(file_system.create(pending, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(pending, location):
+        raise FileExistsError(path)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, location = _resolve(spark, path)

@@ -70,6 +70,16 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
             remove_own(spark, path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new ``scratch_path`` that is removed when the block ends."""
+    path = scratch_path(spark, purpose)
+    try:
+        yield path
+    finally:
+        remove_own(spark, path)
+
+
 def _stage(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     remove_at_exit(df.sparkSession, path)
