@@ -12,19 +12,24 @@ from yearbook.llm import bpe, chat
 from yearbook.llm.exact_dedup import exact_duplicates
 from yearbook.llm.jaccard import jaccard_join
 from yearbook.llm.labelled import held_out
+from yearbook.llm.line_dedup import dedup_lines
 from yearbook.llm.main_text import extract_main_text
 from yearbook.llm.mixing import mix_sources
+from yearbook.llm.periodic_runs import RUN_FIELDS, find_runs, most_repeated
 from yearbook.llm.quality import score_quality
 from yearbook.llm.token_counts import count_tokens
 from yearbook.llm.toxicity import fit_toxicity
+from yearbook.llm.vector_codes import fit_codebooks, is_codable
 from yearbook.llm.vector_search import nearest_neighbours
 from yearbook.llm.vocabulary import Vocabulary
+from yearbook.operators.skew import join_summary
 from yearbook.sources.inputs import input_path
+from yearbook.sources.scratch import staged
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
@@ -132,6 +137,59 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
+def common_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's lines, how many of them ten or more documents share, and a digest of the others."""
+    cleaned = dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_documents=10)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+COMMON_LINES_REMOVED_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(pieces) AS line, generate_subscripts(pieces, 1) AS position
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS pieces FROM documents)
+),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+),
+judged AS (SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS common FROM keyed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (common) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT common), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sound embedding as 16 bytes, with the error that this costs it and its label as a whole."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors, parts=16, entries=64, rounds=2, scale=256)
+    coded = staged(codebooks.encode(vectors.where(is_codable("embedding"))).drop("embedding"))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return join_summary(coded, by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's most repeated run of four periods or more, with digests of all runs and the collapsed text."""
+    runs = F.col("runs")
+    listed = F.transform(runs, lambda run: F.concat(F.concat_ws(",", *(run[name] for name in RUN_FIELDS)), F.lit("\n")))
+    found = find_runs(docs, min_repeats=4, min_words=6).withColumn("top", most_repeated(runs))
+    return found.select(
+        "doc_id",
+        F.size(runs).cast("bigint").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and summarise the turns and the trained text that are read back from the result."""
     formatted = F.col("formatted")
