@@ -115,3 +115,21 @@ def tuples(df: DataFrame) -> list[tuple]:
 def files_of(folder: str) -> dict[Path, int]:
     """The data files under a folder, each with the time it was last written."""
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
+
+
+def noting_reads(df: DataFrame, note: Path) -> DataFrame:
+    """The same rows in one task, which adds a line to a file whenever it runs."""
+
+    def pass_on(batches):
+        with note.open("a") as file:
+            file.write("read\n")
+        yield from batches
+
+    return df.coalesce(1).mapInArrow(pass_on, df.schema)
+
+
+def rows_scanned(collected: DataFrame, name: str) -> int:
+    """How many rows the scans of a table gave to a query that has run without adaptive execution."""
+    leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if name in scan.nodeName())

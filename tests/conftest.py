@@ -8,6 +8,7 @@ from tests import awkward
 from tests.builders import write_inputs
 from yearbook.plans.lake import Lake
 from yearbook.session import build_session
+from yearbook.sources import raw
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -79,3 +80,9 @@ def many_tasks(configure):
     """Keeps even tiny data spread over several tasks, as large data would be."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def small_files(monkeypatch):
+    """Cuts even a tiny raw snapshot into several files, as a large one would be."""
+    monkeypatch.setattr(raw, "FILE_BYTES", 1024)

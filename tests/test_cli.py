@@ -76,3 +76,13 @@ def test_publishing_loading_restoring_and_archiving(spark, run, serve, tmp_path,
     assert run("series", "AA", "LIFE", *star) == 0 and "61.25" in capsys.readouterr().out
     assert run("archive", "--archive", str(tmp_path / "archive"), "--age-days", "0") == 0
     assert spark.read.parquet(str(tmp_path / "archive" / "lines")).count() == 1
+
+
+def test_keeping_analysing_and_compacting_current_values(spark, run, serve, tmp_path, capsys):
+    cells = ["--table", str(tmp_path / "cells")]
+    for value in (1.0, 4.25):
+        settings = serve(source_record(period="2019", value=1.0), source_record(value=value))
+        assert [run("ingest", "--settings", settings), run("cells", *cells)] == [0, 0]
+    assert cli.main(["trend", "year-over-year", *cells]) == 0 and "3.25" in capsys.readouterr().out
+    assert cli.main(["compact", *cells]) == 0
+    assert tuples(spark.read.parquet(capsys.readouterr().out.strip()).select("value")) == [(1.0,), (4.25,)]

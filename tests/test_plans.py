@@ -49,6 +49,17 @@ def test_the_series_query_filters_every_table_at_its_scan(spark, awkward_dir, pl
     assert plan.count("BroadcastHashJoin") == 3
 
 
+def test_the_newest_rows_come_from_one_scan_and_one_shuffle(spark, awkward_dir, plan_of):
+    plan = plan_of(QUERIES["latest_observation"](spark, awkward_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1) and "partial_max" in plan.split("Exchange")[1]
+
+
+def test_each_body_is_read_moved_and_parsed_once(spark, awkward_dir, plan_of):
+    plan = plan_of(QUERIES["unwrap_envelope"](spark, awkward_dir))
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "from_json", "variant_explode")] == [1, 1, 1, 1]
+    assert "Partial" in plan.split("Exchange")[1] and not re.search("Join|Aggregate", plan)
+
+
 def test_a_year_of_silver_is_read_from_its_partition_alone(spark, lake, plan_of):
     silver.write_silver(silver.clean_observations(table(spark, "bronze_records", [record()])), lake.silver)
     one_year = silver.read_silver(spark, lake.silver).where("year = 2020")
@@ -110,3 +121,25 @@ def test_copies_that_one_task_reads_reach_several_writers(spark, many_tasks, mon
 def test_copies_of_one_row_are_written_by_several_tasks(spark, many_tasks):
     copies = spark.range(0, 6000, 1, 6).select(F.lit(2020).alias("year"))
     assert gather(copies, ["year"]).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_ordinary_rows_are_neither_sorted_nor_salted(spark, many_tasks, plan_of):
+    gathered = gather(spark.range(0, 6000, 1, 6).withColumn("year", F.col("id") % 2), ["year"])
+    assert "Sort" not in plan_of(gathered)
+    assert gathered.select("year", F.spark_partition_id()).distinct().count() == 2
+
+
+def test_only_the_heavy_hitters_are_salted(spark, many_tasks, plan_of):
+    # Two hot rows that differ only in where their null is, among rows that occur once.
+    kind = F.col("id") % 3
+    rows = spark.range(0, 30_000, 1, 6).select(
+        F.lit(2020).alias("year"),
+        F.when(kind == 0, -1).when(kind == 2, F.col("id")).alias("one"),
+        F.when(kind == 1, F.lit(-1).cast("bigint")).alias("other"),
+    )
+    assert len(skew.heavy_hitters(rows)) == 2
+    gathered = gather(rows, ["year"])
+    assert re.findall(r"Sort \[(\w+)#\w+ ASC NULLS FIRST\]", plan_of(gathered)) == ["_salt"]
+    placed = gathered.select(F.col("one").eqNullSafe(F.abs("one")) & F.isnull("other"), F.spark_partition_id())
+    is_ordinary = [row[0] for row in placed.distinct().collect()]
+    assert is_ordinary.count(True) == 1 and is_ordinary.count(False) > 1

@@ -21,6 +21,7 @@ from tests.builders import (
 )
 from yearbook.operators.checks import QualityError
 from yearbook.operators.dimensions import enrich_dimension
+from yearbook.operators.versions import latest_observation
 from yearbook.plans import gates, gold, history, merges, refresh, silver
 from yearbook.schemas import CELL_FIELDS, ddl
 from yearbook.sources.parquet import write_table
@@ -81,7 +82,7 @@ def test_a_failed_gate_leaves_the_stored_tables_alone(spark, lake):
     bad = [record(None, None, "1899"), record("CC", "LIFE", "2031")]
     with pytest.raises(QualityError):
         refresh.gated_refresh(records(spark, FIRST_RUN, bad), lake)
-    assert not spark.catalog.databaseExists(lake.database) and not Path(lake.silver).exists()
+    assert not spark.catalog.databaseExists(lake.database) and not list(Path(lake.silver).glob("*/*"))
 
     refresh.gated_refresh(records(spark, FIRST_RUN), lake)
     stored = files_of(lake.silver) | files_of(lake.gold)
@@ -173,7 +174,7 @@ def test_a_full_refresh_halts_at_the_first_bad_layer(spark, lake, changes, run,
     with pytest.raises(refresh.StageError, match=f"refresh failed at {stage}"):
         refresh.full_refresh(answers(spark, source_record(**changes)), lake, run, sleep=pytest.fail)
     assert not spark.catalog.databaseExists(lake.database)
-    assert Path(lake.gold).exists() == (stage == "validate_gold")
+    assert any(Path(lake.gold).glob("star-*")) == (stage == "validate_gold") and not lake.published(spark).exists()
     failed = [layer for layer, (verdict, *_) in status(spark, lake).items() if verdict == "failed"]
     assert failed == ([] if stage == "bronze_ingest" else [stage.removeprefix("validate_")])
     assert not refresh.is_published(spark, lake)
@@ -196,6 +197,12 @@ def test_keeping_the_newest_rows_twice_changes_nothing(spark):
     assert tuples(silver.newest_observations(once.repartition(3))) == tuples(once)
 
 
+def test_rows_without_a_grain_all_pass_however_many_copies_they_have(spark):
+    copies = spark.range(0, 150_000, 1, 2).selectExpr("nullif(id % 1000 = 0, false) grain", "id = 7 _ingested_at")
+    kept = latest_observation(copies, ["grain"]).groupBy("grain", "_ingested_at").count()
+    assert tuples(kept) == [(None, False, 149_849), (None, True, 1), (True, False, 1)]
+
+
 def test_an_upsert_rewrites_only_its_years_and_can_be_repeated(spark, lake):
     def cells(*rows):
         return frame(spark, ddl(CELL_FIELDS).replace("`", ""), [("AA", "LIFE", *row) for row in rows])
@@ -231,8 +238,8 @@ def test_an_upsert_adds_only_what_changes_and_survives_dying_in_its_commit(spark
     expected, settled = tuples(cells("ABDEFGH", 1.0, JANUARY).union(batch)), files_of(lake.silver)
     merges.upsert_cells(batch, lake.silver)
     assert tuples(merges.read_cells(spark, lake.silver)) == expected and files_of(lake.silver) == settled
-    compact = merges.cell_table(lake.silver).compact_into(spark, lake.gold)
-    assert tuples(compact.read(spark)) == expected and spark.read.parquet(lake.gold).count() == 32
+    compact = merges.cell_table(lake.silver).compact(spark)
+    assert tuples(merges.read_cells(spark, lake.silver)) == tuples(spark.read.parquet(compact)) == expected
 
 
 def test_reloading_silver_drops_vanished_years_from_storage_and_catalog(spark, lake):

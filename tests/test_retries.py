@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.builders import JANUARY, tuples
+from tests.builders import JANUARY, files_of, tuples
 from yearbook.operators.ranking import surrogate_key
 from yearbook.plans import merges
 from yearbook.sources import parquet, raw
@@ -41,7 +41,14 @@ def test_tables_and_their_row_counts_stay_whole(spark, lake, unreliable):
         assert tuples(spark.read.parquet(path).select("id")) == [(number,) for number in range(ROWS)]
 
 
-def test_raw_lines_stay_in_order(spark, lake, unreliable):
+def test_hot_copies_are_neither_lost_nor_repeated(spark, lake, unreliable, monkeypatch):
+    monkeypatch.setattr(parquet, "STINT_ROWS", 700)
+    copies = unreliable.selectExpr("2020 year", "explode(array_repeat(id % 3, 30)) kind")
+    assert parquet.write_partitioned(copies, lake.silver, "year") == 30 * ROWS and len(files_of(lake.silver)) > 1
+    assert tuples(spark.read.parquet(lake.silver).groupBy("kind").count()) == [(kind, 10 * ROWS) for kind in range(3)]
+
+
+def test_raw_lines_stay_in_order(spark, lake, small_files, unreliable):
     lines = unreliable.selectExpr("id", "DATE'2025-01-06' run_date", "'LIFE' indicator_code", "string(id) line")
     raw.write_raw_snapshot(lines, lake.bronze, ["id"])
     stored = raw.scan_raw_lines(spark, lake.bronze).select("line_number", "line")

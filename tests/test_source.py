@@ -111,7 +111,7 @@ def landed(spark, root):
     return [(day.day, code, json.loads(text)) for day, code, _, text in rows if text]
 
 
-def test_records_land_whole_stamped_and_in_order(spark, many_tasks, lake):
+def test_records_land_whole_stamped_and_in_order(spark, many_tasks, small_files, lake):
     records = [{"z": None, "n": number, "new": {"deep": ["é", 1.5]}} for number in range(120)]
     pages = [response("A", number + 1, page(12, records[10 * number :][:10])) for number in reversed(range(12))]
     bronze_ingest(table(spark, "api_responses", pages), lake.bronze)
@@ -176,7 +176,8 @@ def test_requests_stop_soon_after_an_empty_page_whatever_was_declared(spark):
     def transport(url, timeout):
         return 200, bodies[int(url.rsplit("=", 1)[1]) >= 20]
 
-    assert 20 <= api.paged_source(spark, source("A"), RUN, transport=transport).count() < 200
+    assert 20 <= api.paged_source(spark, source("A"), RUN, transport=transport).count() <= 19 + 8
+    assert api.paged_source(spark, source("A"), RUN, connections=1, transport=transport).count() == 20
 
 
 def test_text_that_only_spells_json_is_not_taken_for_it(spark, lake):

@@ -10,21 +10,22 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from yearbook.operators.rows import filter_equals, order_series, union_by_name
-from yearbook.plans import gates, gold, refresh, silver
-from yearbook.plans.archive import ArchiveError, archive_snapshots
+from yearbook.operators import series
+from yearbook.operators.checks import quality_gate
+from yearbook.operators.rows import filter_not_null, union_by_name
+from yearbook.plans import gates, gold, merges, refresh, silver
+from yearbook.plans.archive import ArchiveError, archive_snapshots, expirable_files
 from yearbook.plans.ingest import bronze_ingest, newest_run
 from yearbook.plans.lake import Lake
 from yearbook.plans.publication import PublishedStar
 from yearbook.plans.star_load import load_star
 from yearbook.queries import named_queries
-from yearbook.schemas import RESPONSE_FIELDS, ddl
+from yearbook.schemas import RESPONSE_FIELDS, SERIES, ddl
 from yearbook.session import build_session
 from yearbook.sources.api import paged_source
 from yearbook.sources.inputs import INPUT_TABLES
-from yearbook.sources.raw import scan_snapshots
+from yearbook.sources.parquet import write_table
 from yearbook.sources.settings import SETTINGS_FIELDS, read_settings
 from yearbook.streaming import records, responses
 from yearbook.streaming.runner import read_landing
@@ -33,7 +34,8 @@ log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
-_GATES = {"bronze": gates.validate_bronze, "silver": gates.validate_silver, "gold": gates.validate_gold}
+# The parts of a lake that may lie outside its folder.
+_LOCATIONS = (*refresh.LAYERS, "archive")
 
 # Each streaming job, and the input table whose layout its landing folder has.
 _STREAMS = {
@@ -45,6 +47,22 @@ _STREAMS = {
     "fetch-completion": (responses.start_fetch_completion, "api_responses"),
 }
 
+# The table that each upserting job keeps.
+_UPSERTED = {
+    "latest-upsert": merges.cell_table,
+    "run-quality": records.quality_table,
+    "revision-alerts": records.alert_table,
+    "fetch-monitor": responses.health_table,
+    "fetch-completion": responses.completion_table,
+}
+
+_TRENDS = {
+    "year-over-year": series.year_over_year,
+    "long-run": series.long_run_trend,
+    "moving-average": series.moving_average,
+    "spikes": series.value_spikes,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -66,8 +84,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild silver and a duplicate-free gold from all raw snapshots, checking before writing."""
-    refresh.rebuild(spark, _lake(args), args.quarantine)
+    """Rebuild silver and a duplicate-free star from all raw snapshots, and publish them if their gates pass."""
+    refresh.rebuild(spark, _lake(args), args.quarantine, args.keep_repeats)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -77,61 +95,85 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 
 def _transform(spark: SparkSession, args: Arguments) -> None:
-    """Replace the cleaned table from all raw snapshots."""
-    lake = _lake(args)
-    silver.silver_transform(spark, lake.bronze, lake.silver)
+    """Draft a new cleaned table from all raw snapshots."""
+    refresh.draft_silver(spark, _lake(args))
 
 
 def _model(spark: SparkSession, args: Arguments) -> None:
-    """Replace the star from the cleaned table."""
-    lake = _lake(args)
-    gold.gold_model(spark, lake.silver, lake.gold, args.on_conflict)
+    """Draft a new star from the newest cleaned table."""
+    refresh.draft_star(spark, _lake(args), args.on_conflict)
 
 
 def _validate(spark: SparkSession, args: Arguments) -> None:
-    """Run a stored layer's quality gate."""
-    results = _GATES[args.layer](spark, getattr(_lake(args), args.layer))
+    """Run a layer's quality gate on its draft, or else on what is published."""
+    lake = _lake(args)
+    published = lake.published(spark)
+    if args.layer == "bronze":
+        results = gates.validate_bronze(spark, lake.bronze, lake.archive)
+    elif args.layer == "silver":
+        results = gates.validate_silver(spark, lake.newest(spark).silver)
+    elif published.exists():
+        results = quality_gate(gates.gold_suite(published.read(published.draft())))
+    else:
+        results = gates.validate_gold(spark, lake.newest(spark).gold)
     log.info("%s has passed its %d checks", args.layer, len(results))
 
 
 def _register(spark: SparkSession, args: Arguments) -> None:
-    """Make the cleaned table and the star queryable by name."""
-    refresh.register_lake(spark, _lake(args))
+    """Make the cleaned table and the star queryable by name, switching to their drafts if those pass their gates."""
+    lake = _lake(args)
+    if draft := lake.published(spark).draft():
+        gates.validate_silver(spark, draft.silver)
+        gates.validate_gold(spark, lake.at(draft).gold)
+    refresh.publish_draft(spark, lake)
 
 
 def _series(spark: SparkSession, args: Arguments) -> None:
     """Show one country's values of one indicator."""
-    if args.star:
-        facts = gold.flatten_star(PublishedStar(spark, args.star).read())
-        series = filter_equals(facts, country_code=args.country, indicator_code=args.indicator)
-        return _deliver(order_series(series.select("country_name", "indicator_name", "year", "value")), args)
     lake = _lake(args)
-    if not spark.catalog.tableExists(lake.table(gold.GOLD_NAMES.fact)):
-        refresh.register_lake(spark, lake)
+    refresh.register_lake(spark, lake)
     _deliver(gold.indicator_series(spark, lake.database, args.country, args.indicator), args)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Build a star from all raw snapshots, and switch readers to it as one unit."""
-    PublishedStar(spark, args.star).publish(silver.parse_lines(scan_snapshots(spark, _lake(args).bronze)))
+    """Build only a star from all raw snapshots, and switch readers to it as one unit."""
+    lake = _lake(args)
+    lake.published(spark).publish(refresh.raw_records(spark, lake))
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Merge recent raw snapshots into the published star, keeping its keys."""
     lake = _lake(args)
-    records = silver.parse_lines(scan_snapshots(spark, lake.bronze).where(F.col("run_date") >= args.since))
-    load_star(PublishedStar(spark, args.star), records, f"{lake.audit}/quarantine")
+    load_star(lake.published(spark), refresh.raw_records(spark, lake, args.since), lake.quarantine)
 
 
 def _restore(spark: SparkSession, args: Arguments) -> None:
     """Switch readers back to the publication before the current one."""
-    PublishedStar(spark, args.star).restore_previous()
+    PublishedStar(spark, args.star, args.database).restore_previous()
 
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
-    """Fold old raw snapshots into a compact archive."""
-    folders = archive_snapshots(spark, _lake(args).bronze, args.archive, args.today, args.age_days)
-    log.info("archived %d folders", folders)
+    """Fold old raw snapshots into a compact archive, and list the live files that may expire."""
+    lake = _lake(args)
+    folders = archive_snapshots(spark, lake.bronze, lake.archive, args.today, args.age_days)
+    files = write_table(expirable_files(spark, lake.bronze, lake.archive), f"{lake.audit}/expirable")
+    log.info("archived %d folders; the %d files listed in %s/expirable may expire", folders, files, lake.audit)
+
+
+def _cells(spark: SparkSession, args: Arguments) -> None:
+    """Merge recent raw snapshots into a table of current values that is bucketed by series."""
+    typed = silver.type_records(refresh.raw_records(spark, _lake(args), args.since))
+    merges.merge_cells(silver.cell_deliveries(typed), args.table)
+
+
+def _trend(spark: SparkSession, args: Arguments) -> None:
+    """Analyse every series of a table of current values, without a shuffle."""
+    _deliver(_TRENDS[args.name](filter_not_null(merges.read_cells(spark, args.table), "value"), SERIES), args)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite an upserted table as plain Parquet with one row per key, and print the folder."""
+    print(_UPSERTED[args.name](args.table).compact(spark))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -158,7 +200,7 @@ def _answers(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _lake(args: Arguments) -> Lake:
-    moved = {layer: getattr(args, layer) for layer in _GATES if getattr(args, layer)}
+    moved = {layer: getattr(args, layer) for layer in _LOCATIONS if getattr(args, layer)}
     return dataclasses.replace(Lake.under(args.lake, args.database), **moved)
 
 
@@ -175,12 +217,13 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, source, naming, output, star = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    star.add_argument("--star", required=True, help="folder that holds the publications of the star")
-    lake.add_argument("--lake", required=True, help="folder that holds bronze, silver, gold and audit")
+    lake, source, naming, output, recent, table = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    lake.add_argument("--lake", required=True, help="folder that holds bronze, silver, gold, archive and audit")
     lake.add_argument("--database", default="yearbook", help="database in which tables are registered")
-    for layer in _GATES:
-        lake.add_argument(f"--{layer}", help=f"location of the {layer} layer, if it lies elsewhere")
+    for part in _LOCATIONS:
+        lake.add_argument(f"--{part}", *["--star"] * (part == "gold"), help=f"location of {part}, if it lies elsewhere")
+    recent.add_argument("--since", type=date.fromisoformat, help="first run date to read; by default all")
+    table.add_argument("--table", required=True, help="folder of a table that upserts keep current")
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--settings", help="JSON file that says what to fetch, and from where")
     origin.add_argument("--responses", help="Parquet log of earlier answers, to use instead of fetching")
@@ -206,35 +249,38 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, lake, source, naming).add_argument(
         "--run", type=_instant, help="start of the run, ISO 8601; by default now, or the log's newest"
     )
-    command("rebuild", _rebuild, lake).add_argument(
-        "--quarantine", action="store_true", help="set unusable records aside instead of failing on them"
-    )
+    rebuild = command("rebuild", _rebuild, lake)
+    rebuild.add_argument("--quarantine", action="store_true", help="set unusable records aside instead of failing")
+    rebuild.add_argument("--keep-repeats", action="store_true", help="with --quarantine, keep every delivery in silver")
     command("ingest", _ingest, lake, source)
     command("transform", _transform, lake)
     command("model", _model, lake, naming)
-    command("validate", _validate, lake).add_argument("layer", choices=list(_GATES))
+    command("validate", _validate, lake).add_argument("layer", choices=refresh.LAYERS)
     command("register", _register, lake)
 
-    command("publish", _publish, lake, star)
-    command("load", _load, lake, star).add_argument(
-        "--since", type=date.fromisoformat, default=date(1970, 1, 1), help="first run date to load; by default all"
-    )
-    command("restore", _restore, star)
+    command("publish", _publish, lake)
+    command("load", _load, lake, recent)
+    restore = command("restore", _restore)
+    restore.add_argument("--star", required=True, help="folder that holds the publications, such as a lake's gold")
+    restore.add_argument("--database", default="yearbook", help="database whose table names follow")
 
     archive = command("archive", _archive, lake)
-    archive.add_argument("--archive", required=True, help="folder that holds the archive")
     archive.add_argument("--today", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
     archive.add_argument("--age-days", type=int, default=30, help="age from which a snapshot is archived")
 
-    series = command("series", _series, lake, output)
-    series.add_argument("--star", help="folder of publications to read instead of the lake's gold layer")
-    series.add_argument("country")
-    series.add_argument("indicator")
+    one_series = command("series", _series, lake, output)
+    one_series.add_argument("country")
+    one_series.add_argument("indicator")
+
+    command("cells", _cells, lake, recent, table)
+    command("trend", _trend, table, output).add_argument("name", choices=list(_TRENDS))
+    command("compact", _compact, table).add_argument(
+        "name", nargs="?", choices=list(_UPSERTED), default="latest-upsert", help="the job that keeps the table"
+    )
 
-    stream = command("stream", _stream)
+    stream = command("stream", _stream, table)
     stream.add_argument("name", choices=list(_STREAMS))
     stream.add_argument("--landing", required=True, help="folder in which files arrive")
-    stream.add_argument("--table", required=True, help="table to keep current")
     stream.add_argument("--progress", required=True, help="folder in which the job saves how far it is")
     stream.add_argument("--interval", help="such as '1 minute'; by default take what has arrived and stop")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,7 +43,7 @@ class Check:
     failures: Callable[[StructType], Column]
     column: str | None = None
     grain: tuple[str, ...] | None = ()
-    prepare: Callable[[DataFrame], DataFrame] = lambda df: df
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
 
 class QualityError(Exception):
@@ -56,6 +56,28 @@ class QualityError(Exception):
         super().__init__(f"failed checks: {', '.join(names)}")
 
 
+class ObservedSuite:
+    """Checks that ride along with a write, or any other action, instead of scanning the table themselves.
+
+    They may not need a join or a grain. Watch rows after their last shuffle, where Spark counts each task
+    once however often it has to be run.
+    """
+
+    def __init__(self, table: str, checks: Iterable[Check]):
+        self._table, self._checks, self._observation = table, list(checks), Observation()
+        if grouped := [check.name for check in self._checks if check.grain or check.prepare]:
+            raise ValueError(f"these checks need a scan of their own: {', '.join(grouped)}")
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        """The same rows, which are checked by the first action that computes them."""
+        lines = (_report(self._table, check, df.schema).alias(str(at)) for at, check in enumerate(self._checks))
+        return df.withColumn(_WEIGHT, F.lit(1)).observe(self._observation, *lines).drop(_WEIGHT)
+
+    def results(self) -> list[Row]:
+        """The rows that ``run_suite`` would give. Waits for that action to end."""
+        return list(self._observation.get.values())
+
+
 def check_rows(name: str, holds: Column, column: str | None = None) -> Check:
     """Any condition on a row. A row for which it is null passes."""
     return Check(name, lambda _: _rows_where(~holds), column)
@@ -138,7 +160,11 @@ def report_line(
 
 def quality_gate(*reports: DataFrame) -> list[Row]:
     """Evaluate every report, then return its rows or raise one ``QualityError`` for all failures."""
-    results = union_by_name(reports).collect()
+    return enforce(union_by_name(reports).collect())
+
+
+def enforce(results: list[Row]) -> list[Row]:
+    """Return report rows that are all successes, or raise one ``QualityError`` for all failures."""
     if not all(row.success for row in results):
         raise QualityError(results)
     return results
@@ -161,15 +187,17 @@ def _evaluate(
         rows = rows.groupBy(*dict.fromkeys([*by, *grain])).agg(F.count("*").alias(_WEIGHT))
     else:
         rows = rows.withColumn(_WEIGHT, F.lit(1))
-    lines = []
     for check in checks:
-        rows = check.prepare(rows)
-        nulls = _rows_where(F.col(check.column).isNull()) if check.column else F.lit(0)
-        failed = check.failures(df.schema)
-        lines.append(report_line(table, check.name, check.column, _row_count(), nulls, failed))
+        rows = check.prepare(rows) if check.prepare else rows
+    lines = [_report(table, check, df.schema) for check in checks]
     return rows.groupBy(*by).agg(F.array(*lines).alias("_lines")).select(*by, F.inline("_lines"))
 
 
+def _report(table: str, check: Check, schema: StructType) -> Column:
+    nulls = _rows_where(F.col(check.column).isNull()) if check.column else F.lit(0)
+    return report_line(table, check.name, check.column, _row_count(), nulls, check.failures(schema))
+
+
 def _row_count() -> Column:
     return F.zeroifnull(F.sum(_WEIGHT))
 

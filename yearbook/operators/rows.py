@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from yearbook.functions.scalars import as_column, utc_stamp
 from yearbook.schemas import STAMP
 
+_REPEATS_AT_ONCE = 1 << 16
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
@@ -71,6 +73,13 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def repeat_rows(df: DataFrame, times: Column) -> DataFrame:
+    """Each row a positive number of times, in two steps so that no list grows with that number."""
+    firsts = df.withColumn("_copy", F.explode(F.sequence(F.lit(1), times, F.lit(_REPEATS_AT_ONCE))))
+    last = F.least(times, F.col("_copy") + _REPEATS_AT_ONCE - 1)
+    return firsts.withColumn("_copy", F.explode(F.sequence("_copy", last))).drop("_copy")
+
+
 def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct combinations of the columns, with null equal to null."""
     return df.select(*columns).distinct()

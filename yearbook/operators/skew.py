@@ -3,6 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A row is hot from about this many copies on. The sketch is shown one row in a hundred.
+HOT_COPIES, _SKETCHED_SHARE = 2000, 0.01
+# Only so many rows can each make up a thousandth of a table.
+_MOST_HOT_ROWS = 1000
 
 
 def join_summary(df: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -14,3 +20,19 @@ def join_summary(df: DataFrame, summary: DataFrame, on: str | list[str] | Column
     that. It is still broadcast if it turns out to be small.
     """
     return df.join(summary.hint("rebalance"), on, how)
+
+
+def row_fingerprint(df: DataFrame) -> Column:
+    """A hash that copies of a row share. Spark's hashes skip nulls, so it also covers where those are."""
+    return F.xxhash64(*df.columns, *(F.isnull(name) for name in df.columns))
+
+
+def heavy_hitters(df: DataFrame) -> list[int]:
+    """The ``row_fingerprint`` of the rows that have very many copies, by a frequent-items sketch of fixed size.
+
+    Nothing is sorted, and each task hands on only its sketch. The answer is approximate, so it may steer
+    where rows go but never what a job returns.
+    """
+    top = F.call_function("approx_top_k", row_fingerprint(df), F.lit(_MOST_HOT_ROWS), F.lit(2 * _MOST_HOT_ROWS))
+    counted = df.sample(_SKETCHED_SHARE, seed=0).agg(top).first()[0]
+    return [fingerprint for fingerprint, sightings in counted if sightings >= HOT_COPIES * _SKETCHED_SHARE]

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearbook.operators.rows import all_of
+from yearbook.operators.rows import all_of, repeat_rows
 from yearbook.schemas import STAMP
 from yearbook.sources.scratch import staged
 
@@ -27,12 +27,18 @@ def greatest_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str])
 def latest_observation(df: DataFrame, grain: Sequence[str], order_by: Sequence[str] = (STAMP,)) -> DataFrame:
     """Keep one whole row of each ``grain``: the greatest by ``order_by``, then by the other columns.
 
-    Rows with a null in the grain are not known to be the same observation and all pass through.
+    Rows with a null in the grain are not known to be the same observation and all pass through. They go
+    through the same aggregate, where only copies from one task meet and are counted, so ``df`` is read once.
     """
-    others = [name for name in df.columns if name not in (*grain, *order_by)]
+    ranked = [*order_by, *(name for name in df.columns if name not in (*grain, *order_by))]
     identified = all_of(F.col(name).isNotNull() for name in grain)
-    newest = greatest_per_key(df.where(identified), grain, [*order_by, *others])
-    return newest.select(df.columns).unionByName(df.where(~identified))
+    merged = (
+        df.withColumn("_apart", F.when(~identified, F.struct(*ranked, F.spark_partition_id())))
+        .groupBy(*grain, "_apart")
+        .agg(F.max(F.struct(*ranked)).alias("_greatest"), F.count_if(~identified).alias("_copies"))
+    )
+    rows = repeat_rows(merged, F.greatest("_copies", F.lit(1)))
+    return rows.select(*grain, "_greatest.*").select(df.columns)
 
 
 def value_history(df: DataFrame, key: Sequence[str], value: str, stamp: str = STAMP) -> DataFrame:

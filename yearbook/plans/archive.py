@@ -1,9 +1,10 @@
-"""Folds old raw snapshots out of their many small files into a compact archive.
+"""Folds old raw snapshots into a compact archive, and reads the whole history from both places.
 
 The archive holds the lines as they were, so fields that no layout knows survive. A ledger lists each
-folder whose archived copy has been verified. From then on that folder is retired: readers of the
-history take it from the archive and ignore its live files, which the storage may expire at any time.
-Nothing is removed here, so a run may die at any point and simply be started again.
+file whose archived copy has been verified. A folder that holds no other files is retired: readers take
+it from the archive and never open its live files, which the storage may expire at any time. A folder
+with a file that the ledger does not know has been landed again. What it holds now replaces its archived
+copy, and is archived in turn. Nothing is removed here, so a run may die at any point and be started again.
 """
 
 from __future__ import annotations
@@ -15,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.scalars import is_blank
+from yearbook.operators.rows import union_by_name
 from yearbook.schemas import RECORD_FIELDS, SNAPSHOT, ddl
 from yearbook.sources.parquet import scan_or_empty
-from yearbook.sources.raw import scan_snapshots
-from yearbook.sources.scratch import workspace
+from yearbook.sources.paths import exists
+from yearbook.sources.raw import FOLDER_FIELDS, list_raw_files, scan_files, scan_snapshots
+from yearbook.sources.scratch import staged, workspace
 
-_FOLDER = {"run_date": "date", "indicator_code": "string"}
-_LEDGER = {**_FOLDER, "lines": "bigint", "checksum": "decimal(38,0)", "batch": "string"}
+_FILE = {**FOLDER_FIELDS, "file": "string", "bytes": "bigint", "modified": "timestamp"}
+_LEDGER = {**_FILE, "lines": "bigint", "checksum": "decimal(38,0)", "batch": "string"}
+_LINES = {**FOLDER_FIELDS, "file": "string", "line": "string", "batch": "string"}
 
 
 class ArchiveError(Exception):
@@ -30,30 +34,48 @@ class ArchiveError(Exception):
 
 def archive_snapshots(spark: SparkSession, raw: str, archive: str, today: date, age_days: int = 30) -> int:
     """Archive and retire the live folders whose run date is ``age_days`` or more ago, and return how many."""
-    due = _live_lines(spark, raw, archive).where(F.col("run_date") <= today - timedelta(days=age_days))
+    is_due = ~F.col("retired") & (F.col("run_date") <= today - timedelta(days=age_days))
     with workspace(spark) as stage:
-        expected = stage(_digests(due))
-        if folders := expected.count():
-            batch = f"b{uuid.uuid4().hex}"
-            copy = f"{archive}/lines/batch={batch}"
+        files = stage(_live_files(spark, raw, archive).where(is_due))
+        if folders := files.select(*SNAPSHOT).distinct().count():
+            # Batches sort in the order in which they were made.
+            batch = f"b{_ledger(spark, archive).select('batch').distinct().count():08d}-{uuid.uuid4().hex}"
+            due, copy = scan_files(files), f"{archive}/lines/batch={batch}"
+            expected = stage(_digests(due))
             due.hint("rebalance").sortWithinPartitions(*SNAPSHOT).write.parquet(copy, compression="zstd")
             if not expected.exceptAll(_digests(spark.read.schema(due.schema).parquet(copy))).isEmpty():
                 raise ArchiveError(f"{copy} differs from the folders under {raw}")
-            expected.withColumn("batch", F.lit(batch)).write.parquet(f"{archive}/ledger", mode="append")
+            entries = files.join(expected, [*SNAPSHOT, "file"], "left").withColumn("batch", F.lit(batch))
+            # A folder's entries go into one file, so that it cannot be half retired.
+            entries.select(*_LEDGER).repartition(*SNAPSHOT).write.parquet(f"{archive}/ledger", mode="append")
     return folders
 
 
-def retired_folders(spark: SparkSession, archive: str) -> DataFrame:
-    """Each ``run_date`` and ``indicator_code`` whose live files are no longer needed, and its ``batch``."""
-    return scan_or_empty(spark, f"{archive}/ledger", ddl(_LEDGER)).groupBy(*SNAPSHOT).agg(F.min("batch").alias("batch"))
+def expirable_files(spark: SparkSession, raw: str, archive: str) -> DataFrame:
+    """The ``path`` of every live file that no reader needs any more, with its folder and ``bytes``."""
+    return _live_files(spark, raw, archive).where("retired").select(*SNAPSHOT, "path", "bytes")
 
 
-def history_lines(spark: SparkSession, raw: str, archive: str) -> DataFrame:
-    """Every ``line`` ever landed, once, with its folder and a ``tier`` of 'archive' or 'live'."""
-    copies = scan_or_empty(spark, f"{archive}/lines", ddl({**_FOLDER, "line": "string", "batch": "string"}))
-    archived = copies.join(retired_folders(spark, archive), [*SNAPSHOT, "batch"], "left_semi").drop("batch")
-    live = _live_lines(spark, raw, archive)
-    return archived.withColumn("tier", F.lit("archive")).unionByName(live.withColumn("tier", F.lit("live")))
+def history_lines(spark: SparkSession, raw: str, archive: str | None, since: date | None = None) -> DataFrame:
+    """Every ``line`` of every snapshot, or of those ``since`` a day, with its folder and a ``tier``.
+
+    The tier is 'archive' or 'live'. The ledger decides which before anything is read, so neither retired
+    files nor the archive's failed and wholly superseded batches are part of the scan.
+    """
+    is_wanted = F.lit(True) if since is None else F.col("run_date") >= since
+    has_ledger = archive is not None and exists(spark, f"{archive}/ledger")
+    if has_ledger:
+        live = staged(_live_files(spark, raw, archive).where(is_wanted & ~F.col("retired")))
+        newest = _ledger(spark, archive).where(is_wanted).groupBy(*SNAPSHOT).agg(F.max("batch").alias("batch"))
+        retired = staged(newest.join(live, list(SNAPSHOT), "left_anti"))
+        batches = retired.agg(F.collect_set("batch")).first()[0]
+        copies = scan_or_empty(spark, f"{archive}/lines", ddl(_LINES)).where(F.col("batch").isin(batches))
+        tiers = {"archive": copies.join(retired, [*SNAPSHOT, "batch"], "left_semi"), "live": scan_files(live)}
+    elif since:
+        tiers = {"live": scan_files(list_raw_files(spark, raw).where(is_wanted))}
+    else:
+        tiers = {"live": scan_snapshots(spark, raw)}
+    return union_by_name(lines.select(*SNAPSHOT, "line", F.lit(tier).alias("tier")) for tier, lines in tiers.items())
 
 
 def history_records(spark: SparkSession, raw: str, archive: str) -> DataFrame:
@@ -63,10 +85,18 @@ def history_records(spark: SparkSession, raw: str, archive: str) -> DataFrame:
     return lines.select("tier", "run_date", F.col("indicator_code").alias("folder_code"), record)
 
 
-def _live_lines(spark: SparkSession, raw: str, archive: str) -> DataFrame:
-    return scan_snapshots(spark, raw).join(retired_folders(spark, archive), list(SNAPSHOT), "left_anti")
+def _ledger(spark: SparkSession, archive: str) -> DataFrame:
+    return scan_or_empty(spark, f"{archive}/ledger", ddl(_LEDGER))
+
+
+def _live_files(spark: SparkSession, raw: str, archive: str) -> DataFrame:
+    """The files under ``raw``, and whether their folder is ``retired``."""
+    files = list_raw_files(spark, raw)
+    unknown = files.join(_ledger(spark, archive), list(_FILE), "left_anti").groupBy(*SNAPSHOT).count()
+    is_retired = F.col("run_date").isNotNull() & F.col("count").isNull()
+    return files.join(unknown, list(SNAPSHOT), "left").withColumn("retired", is_retired).drop("count")
 
 
 def _digests(lines: DataFrame) -> DataFrame:
     checksum = F.sum(F.xxhash64("line").cast(_LEDGER["checksum"]))
-    return lines.groupBy(*SNAPSHOT).agg(F.count("*").alias("lines"), checksum.alias("checksum"))
+    return lines.groupBy(*SNAPSHOT, "file").agg(F.count("*").alias("lines"), checksum.alias("checksum"))

@@ -6,12 +6,13 @@ stored layer, evaluate all its checks and raise ``QualityError`` if any has fail
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.functions.jsontext import is_present, map_paths
+from yearbook.functions.jsontext import is_present, map_paths, parse_value
 from yearbook.operators.checks import (
     Check,
     check_between,
@@ -21,11 +22,13 @@ from yearbook.operators.checks import (
     check_row_count,
     check_rows,
     check_unique,
+    column_paths,
     quality_gate,
     report_line,
     run_suite,
 )
 from yearbook.operators.rows import union_by_name
+from yearbook.plans.archive import history_lines
 from yearbook.plans.bronze import record_shapes
 from yearbook.plans.gold import GOLD_NAMES, Star, StarNames, read_star
 from yearbook.schemas import (
@@ -34,12 +37,12 @@ from yearbook.schemas import (
     LAST_SANE_YEAR,
     LAST_YEAR,
     OBSERVATION,
+    RECORD_FIELDS,
     RECORD_PATHS,
     SILVER_FIELDS,
     STAMP,
 )
 from yearbook.sources.parquet import store
-from yearbook.sources.raw import scan_raw_text
 
 # The path that stands for a broken record, as it does in Spark's own schema inference.
 CORRUPT_PATH = "_corrupt_record"
@@ -47,11 +50,33 @@ CORRUPT_PATH = "_corrupt_record"
 # The source's marks for an ordinary, an estimated and a provisional value.
 KNOWN_STATUSES = ("", "E", "P")
 
+AS_DECLARED = "as_declared"
+
+
+def bronze_checks(columns: Check) -> list[Check]:
+    """There are records, they pass some check of their ``columns``, and all are stamped."""
+    return [check_row_count(), columns, check_not_null(STAMP, "stamp_not_null")]
+
 
 def bronze_suite(records: DataFrame) -> DataFrame:
     """For parsed records: there are some, with exactly the source's fields, and all are stamped."""
-    checks = [check_row_count(), check_columns(RECORD_PATHS), check_not_null(STAMP, "stamp_not_null")]
-    return run_suite(records, "bronze", checks)
+    return run_suite(records, "bronze", bronze_checks(check_columns(RECORD_PATHS)))
+
+
+def has_declared_columns(records: DataFrame) -> bool:
+    """Whether parsed records have exactly the source's fields, which takes no look at them."""
+    return set(column_paths(records.schema)) == set(RECORD_PATHS)
+
+
+def mark_declared(lines: DataFrame) -> DataFrame:
+    """Add ``AS_DECLARED``: whether a line is a record of exactly the source's fields, whatever their values."""
+
+    def outline(value: Column) -> Column:
+        return F.regexp_replace(F.schema_of_variant(value), r": [A-Z]++(?:\(\d+,\d+\))?(?=[,>])", "")
+
+    example = {name: {"id": 0, "value": 0} if "struct" in kind else 0 for name, kind in RECORD_FIELDS.items()}
+    matches = outline(F.col("_value")).eqNullSafe(outline(F.parse_json(F.lit(json.dumps(example)))))
+    return lines.withColumn("_value", parse_value("line")).withColumn(AS_DECLARED, matches).drop("_value")
 
 
 def raw_suite(lines: DataFrame) -> DataFrame:
@@ -86,16 +111,20 @@ def raw_suite(lines: DataFrame) -> DataFrame:
     return by_path.agg(report.alias("report")).select(F.inline("report"))
 
 
-def silver_suite(observations: DataFrame, *further: Check) -> DataFrame:
+def silver_checks() -> list[Check]:
     """There are rows, in exactly the seven columns, with both codes and no impossible year."""
-    checks = [
+    return [
         check_row_count(),
         check_columns(SILVER_FIELDS),
         check_not_null("country_id", "country_not_null"),
         check_not_null("indicator_id", "indicator_not_null"),
         check_between("year", FIRST_SANE_YEAR, LAST_SANE_YEAR),
     ]
-    return run_suite(observations, "silver", [*checks, *further])
+
+
+def silver_suite(observations: DataFrame) -> DataFrame:
+    """The ``silver_checks`` on some cleaned rows."""
+    return run_suite(observations, "silver", silver_checks())
 
 
 def gold_suite(star: Star, names: StarNames = GOLD_NAMES, allow_null: bool = True) -> DataFrame:
@@ -138,9 +167,9 @@ def stored_silver_suite(spark: SparkSession, path: str) -> DataFrame:
     return silver_suite(spark.read.parquet(path, mergeSchema=True))
 
 
-def validate_bronze(spark: SparkSession, root: str) -> list[Row]:
-    """Gate the raw snapshots under ``root``."""
-    return quality_gate(raw_suite(scan_raw_text(spark, root)))
+def validate_bronze(spark: SparkSession, root: str, archive: str | None = None) -> list[Row]:
+    """Gate the raw snapshots under ``root``, and those in its ``archive``."""
+    return quality_gate(raw_suite(history_lines(spark, root, archive)))
 
 
 def validate_silver(spark: SparkSession, path: str) -> list[Row]:

@@ -14,11 +14,11 @@ from yearbook.functions.scalars import decade, row_uuid
 from yearbook.operators.audits import reconcile_counts
 from yearbook.operators.dimensions import OnConflict, build_dimension, lookup_key, star_join
 from yearbook.operators.rows import filter_not_null
-from yearbook.plans.silver import read_silver, with_codes
+from yearbook.plans.silver import SILVER_TABLE, read_silver, with_codes
 from yearbook.schemas import STAMP
 from yearbook.session import concurrently
 from yearbook.sources.catalog import describe_table
-from yearbook.sources.parquet import store, write_table
+from yearbook.sources.parquet import gather, store, write_table
 from yearbook.sources.paths import exists, remove_own, touch
 from yearbook.sources.scratch import staged
 
@@ -27,6 +27,12 @@ log = logging.getLogger(__name__)
 # Each dimension's surrogate key and the natural key it stands for.
 NATURAL_KEYS = {"country_id": "country_code", "indicator_id": "indicator_code", "year_id": "year"}
 
+# The keys by which one series is looked up, and the order in which facts lie within a file.
+SERIES_KEYS = ("indicator_id", "country_id")
+FACT_ORDER = (*SERIES_KEYS, "year_id")
+
+Writer = Callable[[DataFrame, str], int]
+
 # A file of this name lies beside the four tables while they are being replaced.
 _UNFINISHED = "_unfinished"
 
@@ -73,8 +79,9 @@ EXPORT_COLUMNS = (
 )
 
 _KEY_RANGES_SQL = """
-    SELECT min(country_id) AS first_country, max(country_id) AS last_country,
-           min(indicator_id) AS first_indicator, max(indicator_id) AS last_indicator
+    SELECT min(country_id) AS first_country, max(country_id) AS last_country, count(country_id) AS country_keys,
+           min(indicator_id) AS first_indicator, max(indicator_id) AS last_indicator,
+           count(indicator_id) AS indicator_keys
     FROM (
         SELECT country_id, NULL AS indicator_id FROM IDENTIFIER(:countries) WHERE country_code = :country
         UNION ALL
@@ -91,9 +98,23 @@ _SERIES_SQL = """
     WHERE country.country_code = :country AND indicator.indicator_code = :indicator
       AND fact.country_id BETWEEN :first_country AND :last_country
       AND fact.indicator_id BETWEEN :first_indicator AND :last_indicator
+      AND (:country_keys > 2 OR fact.country_id IN (:first_country, :last_country))
+      AND (:indicator_keys > 2 OR fact.indicator_id IN (:first_indicator, :last_indicator))
     ORDER BY period.year
 """
 
+_DELIVERIES_SQL = """
+    SELECT country_id, indicator_id, year_id, country_code, indicator_code, year, value, _ingested_at, deliveries
+    FROM IDENTIFIER(:fact)
+    JOIN IDENTIFIER(:countries) USING (country_id)
+    JOIN IDENTIFIER(:indicators) USING (indicator_id)
+    JOIN IDENTIFIER(:years) USING (year_id)
+    LEFT JOIN (
+        SELECT country_id AS country_code, indicator_id AS indicator_code, year, count(*) AS deliveries
+        FROM IDENTIFIER(:silver) GROUP BY ALL
+    ) USING (country_code, indicator_code, year)
+"""
+
 
 def dim_country(observations: DataFrame, on_conflict: OnConflict = "keep_all") -> DataFrame:
     """``country_id``, ``country_code`` and ``country_name``, numbered in code order."""
@@ -116,12 +137,29 @@ def dim_year(observations: DataFrame) -> DataFrame:
 def build_fact(observations: DataFrame, countries: DataFrame, indicators: DataFrame, years: DataFrame) -> DataFrame:
     """Observations with surrogate keys in place of natural ones, and a random ``fact_id``.
 
-    A null code or year gives a null key. A code with two members gives a fact for each.
+    A null code or year gives a null key. A code with two members gives a fact for each. The facts are
+    clustered before they get their ids, so no task that is run again can hand an id to a second row.
     """
     fact = with_codes(observations)
     for (key, natural), dimension in zip(NATURAL_KEYS.items(), (countries, indicators, years)):
         fact = lookup_key(fact, dimension, natural, key)
-    return fact.select(row_uuid().alias("fact_id"), *NATURAL_KEYS, "value", STAMP)
+    clustered = cluster_facts(fact.select(*NATURAL_KEYS, "value", STAMP))
+    return clustered.select(row_uuid().alias("fact_id"), "*")
+
+
+def cluster_facts(fact: DataFrame) -> DataFrame:
+    """Lay facts out so that one series can be read without the others, in whatever order they come.
+
+    A country lies in a few files, which Bloom filters tell from the rest. Within a file the facts are in order
+    of indicator and country, so Parquet's page index leads to the series. Unlike a sort across all files,
+    this needs no pass that samples the facts.
+    """
+    return gather(fact, ["country_id"], "spread").sortWithinPartitions(*FACT_ORDER)
+
+
+def write_for_lookups(table: DataFrame, path: str) -> int:
+    """``write_table`` for the tables of a star. The fact gets Bloom filters on the keys of a series."""
+    return write_table(table, path, lookup=SERIES_KEYS if set(SERIES_KEYS) <= set(table.columns) else ())
 
 
 def build_star(observations: DataFrame, on_conflict: OnConflict = "keep_all") -> Star:
@@ -140,7 +178,7 @@ def build_star(observations: DataFrame, on_conflict: OnConflict = "keep_all") ->
 
 
 def write_star(
-    star: Star, root: str, names: StarNames = GOLD_NAMES, write: Callable[[DataFrame, str], int] = write_table
+    star: Star, root: str, names: StarNames = GOLD_NAMES, write: Writer = write_for_lookups
 ) -> dict[str, int]:
     """Replace the dimensions and then the fact, and return the row count of each.
 
@@ -183,15 +221,25 @@ def indicator_series(
 ) -> DataFrame:
     """One country's values of one indicator by year, as SQL over the registered star.
 
-    A join alone would read the whole fact table. The two members' keys are therefore looked up
-    first and given to the fact's scan. Facts lie in runs of one indicator or country, as they were
-    delivered or merged, so the scan can skip most pages. An unfinished star is refused.
+    A join alone would read the whole fact table. The two members' keys are therefore looked up first and
+    given to the fact's scan, which skips the files and pages of other series; see ``cluster_facts``. They are
+    looked up again once the query is planned, in case a new publication has renumbered them meanwhile.
+    A star that is being replaced in its own folders is refused.
     """
-    _require_finished(spark, describe_table(spark, f"{database}.{names.fact}")["location"].rsplit("/", 1)[0])
-    arguments = {role: f"{database}.{name}" for role, name in names._asdict().items()}
-    arguments |= {"country": country, "indicator": indicator}
-    key_ranges = spark.sql(_KEY_RANGES_SQL, arguments).first().asDict()
-    return spark.sql(_SERIES_SQL, arguments | key_ranges)
+    if location := describe_table(spark, f"{database}.{names.fact}").get("location"):
+        _require_finished(spark, location.rsplit("/", 1)[0])
+    arguments = _table_names(database, names) | {"country": country, "indicator": indicator}
+    series, planned_with = None, None
+    while (keys := spark.sql(_KEY_RANGES_SQL, arguments).first()) != planned_with:
+        series, planned_with = spark.sql(_SERIES_SQL, arguments | keys.asDict()), keys
+        if location:
+            break
+    return series
+
+
+def facts_with_deliveries(spark: SparkSession, database: str) -> DataFrame:
+    """Every fact with its codes and year, and the number of cleaned rows behind it, as SQL by table name."""
+    return spark.sql(_DELIVERIES_SQL, _table_names(database, GOLD_NAMES) | {"silver": f"{database}.{SILVER_TABLE}"})
 
 
 def reconcile_star(observations: DataFrame, star: Star) -> DataFrame:
@@ -219,6 +267,10 @@ def series_summary(star: Star) -> DataFrame:
     return named.select("country_id", "country_code", "indicator_id", "indicator_code", *series.columns[2:])
 
 
+def _table_names(database: str, names: StarNames) -> dict[str, str]:
+    return {role: f"{database}.{name}" for role, name in names._asdict().items()}
+
+
 def _require_finished(spark: SparkSession, root: str) -> None:
     if exists(spark, f"{root}/{_UNFINISHED}"):
         raise UnfinishedStarError(f"the star in {root} is unfinished; let the refresh end, or run it again")

@@ -76,7 +76,8 @@ def linked_country_codes(records: DataFrame) -> DataFrame:
 
 def summarise_coverage(records: DataFrame, table: str) -> None:
     """Store a small summary of each folder for the days in ``records``; other days' summaries stay."""
-    replace_partitions(sketches.distinct_sketches(records, ["folder_code", "run_date"], COVERED), table, "run_date")
+    summaries = sketches.distinct_sketches(records, ["folder_code", "run_date"], COVERED)
+    replace_partitions(summaries, table, "run_date", "none")
 
 
 def running_coverage(spark: SparkSession, table: str) -> DataFrame:

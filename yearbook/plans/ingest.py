@@ -13,14 +13,22 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.jsontext import encode_json, lines_with_field, parse_object, shield_numbers, unshield_numbers
+from yearbook.functions.jsontext import (
+    encode_json,
+    fields_of,
+    json_type,
+    lines_with_field,
+    shield_numbers,
+    unshield_numbers,
+)
 from yearbook.functions.scalars import utc_date, utc_stamp
+from yearbook.operators.ranking import top_in_group
 from yearbook.operators.rows import stamp_ingest
 from yearbook.operators.skew import join_summary
 from yearbook.operators.versions import greatest_per_key
 from yearbook.schemas import FETCH, PAGE, SNAPSHOT, SOURCE_FIELDS, STAMP
 from yearbook.sources.api import DEFAULT_POLICY, HTTP_OK, RetryPolicy
-from yearbook.sources.envelope import open_envelope
+from yearbook.sources.envelope import list_records, open_as_text, open_envelope
 from yearbook.sources.parquet import store
 from yearbook.sources.raw import write_raw_snapshot
 from yearbook.sources.scratch import checkpoint, scratch_path, workspace
@@ -72,24 +80,24 @@ def page_outcomes(responses: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) ->
 def unwrap_envelope(responses: DataFrame) -> DataFrame:
     """One row per record of each page's first successful answer; other pages do not matter.
 
-    ``extra_keys`` lists the record's fields that the declared layout does not know.
+    ``extra_keys`` lists the record's fields that the declared layout does not know. The log is scanned
+    once, and each chosen body is parsed once.
     """
+
+    def part(path: str, kind: str = "string") -> Column:
+        return F.try_variant_get("record", f"$.{path}", kind)
+
     succeeded = responses.where(F.col("status") == HTTP_OK)
-    listed = open_envelope(_first_answers(succeeded, F.lit(True))).select(
-        *PAGE, "declared_pages", "declared_total", F.posexplode("records").alias("index", "element")
-    )
-    records = listed.withColumn("text", F.when(F.col("element.is_object"), F.col("element.text")))
-    record = F.col("record")
-    unknown = F.array_except(F.json_object_keys("text"), F.lit(list(SOURCE_FIELDS)))
-    return records.withColumn("record", parse_object("text", MEASUREMENT)).select(
+    unknown = F.array_except(F.map_keys(fields_of(F.col("record"))), F.lit(list(SOURCE_FIELDS)))
+    return list_records(open_envelope(_first_answers(succeeded, F.lit(True)))).select(
         *PAGE,
-        (F.col("index") + 1).alias("position"),
+        "position",
         "declared_pages",
         "declared_total",
-        record["country"]["id"].alias("country_code"),
-        record["country"]["value"].alias("country_name"),
-        record["date"].alias("date"),
-        record["value"].alias("value"),
+        part("country.id").alias("country_code"),
+        part("country.value").alias("country_name"),
+        part("date").alias("date"),
+        F.when(json_type(part("value", "variant")) == "number", part("value", "double")).alias("value"),
         F.concat_ws(",", F.sort_array(unknown)).alias("extra_keys"),
     )
 
@@ -135,11 +143,9 @@ def bronze_ingest(
     spark, status = responses.sparkSession, F.col("status")
     settled = F.col("attempt").between(1, policy.attempts) & ~policy.is_retryable(status)
     answers = _first_answers(responses, settled).withColumn("body", shield_numbers("body"))
-    # The records are listed anyway, so they need no pass of their own to be counted.
-    opened = open_envelope(answers).withColumn("record_count", F.greatest(F.size("records"), F.lit(0)))
     # A page's lines travel as one text, so only pages are ordered, never records.
     lines = lines_with_field(F.transform("records", _as_object), STAMP, F.col(STAMP))
-    lined = stamp_ingest(opened, "run_started_at").withColumn("line", lines)
+    lined = stamp_ingest(open_as_text(answers), "run_started_at").withColumn("line", lines)
     needed = F.greatest("declared_pages", F.lit(1))
     cut_short = (F.col("first_unfilled") <= needed) & ~F.col("ends_soundly")
     with workspace(spark) as stage:
@@ -155,20 +161,19 @@ def bronze_ingest(
         newest = greatest_per_key(fetches.where(~F.col("failed")), SNAPSHOT, ["run_started_at", "last_page"])
         landed = pages.join(newest, list(FETCH)).where(F.col("page").between(1, F.col("last_page")))
         # An empty fetch is left with one blank line, which empties its folder.
-        write_raw_snapshot(landed, root, ["page"])
+        write_raw_snapshot(landed, root, ["page"], block_rows=1)
         _raise_for_failures(fetches.where("failed").select(*FETCH), failures or scratch_path(spark, "failures"))
 
 
 def _first_answers(responses: DataFrame, counts: Column) -> DataFrame:
     """One row per page, with the ``body`` of its lowest attempt that ``counts`` if that succeeded, else null.
 
-    Attempts are chosen on narrow columns. Only the chosen bodies are moved, once, and none is sorted.
+    Spark cuts each page to one answer before the shuffle, so copies are never moved, and bodies are never
+    compared: of two answers to one attempt, that with the lesser hash is taken.
     """
-    answers = responses.withColumn("body", F.when(counts & (F.col("status") == HTTP_OK), F.col("body")))
-    answers = answers.withColumn("answer", F.when(counts, F.struct("attempt", F.xxhash64("body"))))
-    chosen = answers.groupBy(*PAGE).agg(F.min("answer").alias("answer"))
-    decided = answers.join(chosen, [*PAGE, "answer"], "left_semi").select(*PAGE, "body").distinct()
-    return decided.unionByName(chosen.where(F.isnull("answer")).select(*PAGE), allowMissingColumns=True)
+    body = F.when(counts & (F.col("status") == HTTP_OK), F.col("body"))
+    answers = responses.select(*PAGE, F.when(counts, F.col("attempt")).alias("attempt"), body.alias("body"))
+    return top_in_group(answers, PAGE, [F.asc_nulls_last("attempt"), F.xxhash64("body")], 1).select(*PAGE, "body")
 
 
 def _first_attempt(responses: DataFrame, counts: Column, columns: Sequence[str]) -> DataFrame:

@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
+from yearbook.plans.publication import Publication, PublishedStar
+from yearbook.plans.silver import SILVER_RELEASES
 from yearbook.sources.catalog import create_database
+from yearbook.sources.paths import qualified
 from yearbook.sources.scratch import scratch_path
 
 
 @dataclass(frozen=True)
 class Lake:
-    """The three layers, a folder for reports and rejected rows, and the database that names them."""
+    """The three layers, a folder for reports and rejected rows, the database that names them, and the raw archive."""
 
     bronze: str
     silver: str
     gold: str
     audit: str
     database: str = "yearbook"
+    archive: str | None = None
 
     @classmethod
     def under(cls, root: str, database: str = "yearbook") -> Lake:
-        """The usual layout: four folders side by side."""
-        return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold", f"{root}/audit", database)
+        """The usual layout: five folders side by side."""
+        return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold", f"{root}/audit", database, f"{root}/archive")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -36,6 +40,29 @@ class Lake:
         """Where the last ingest that had any lists its failed fetches."""
         return f"{self.audit}/failed_fetches"
 
+    @property
+    def quarantine(self) -> str:
+        """Where refreshes and loads set unusable records aside."""
+        return f"{self.audit}/quarantine"
+
+    def published(self, spark: SparkSession) -> PublishedStar:
+        """The publications of the lake's star."""
+        return PublishedStar(spark, self.gold, self.database)
+
+    def new_publication(self, spark: SparkSession) -> Publication:
+        """Folders for a silver table and a star that nothing has used yet."""
+        return Publication(silver=qualified(spark, f"{self.silver}/{SILVER_RELEASES}/{uuid.uuid4().hex}"))
+
+    def at(self, publication: Publication) -> Lake:
+        """The lake with silver and gold in the folders of one publication."""
+        return replace(self, silver=publication.silver or self.silver, gold=f"{self.gold}/{publication.folder}")
+
+    def newest(self, spark: SparkSession) -> Lake:
+        """The lake at its draft, or else at its current publication, or else as it is."""
+        published = self.published(spark)
+        publication = published.draft() or published.exists() and published.current()
+        return self.at(publication) if publication else self
+
     def table(self, name: str) -> str:
         """A table's full name in the catalog."""
         return f"{self.database}.{name}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.scalars import finite
@@ -10,38 +10,44 @@ from yearbook.operators.dimensions import merge_dimension, newest_members, star_
 from yearbook.operators.rows import distinct_members
 from yearbook.plans.gold import NATURAL_KEYS, Star
 from yearbook.plans.silver import newest_cells, with_codes
-from yearbook.schemas import CELL, CELL_FIELDS, STAMP
+from yearbook.schemas import CELL, CELL_FIELDS, SERIES, STAMP
 from yearbook.sources.keyed import KeyedTable
 from yearbook.sources.parquet import store, write_partitioned, write_table
+from yearbook.sources.scratch import staged
 
 
 def cell_table(path: str) -> KeyedTable:
-    """The table of cells at a location."""
-    return KeyedTable(path, CELL_FIELDS, CELL, "year")
+    """The table of cells at a location. Unless ``store_cells`` started it, it is bucketed and sorted by series."""
+    return KeyedTable(path, CELL_FIELDS, CELL, "year", bucket_by=SERIES)
 
 
 def store_cells(deliveries: DataFrame, table: str) -> int:
-    """Start a cell table, partitioned by year, from the newest of some deliveries."""
-    return write_partitioned(newest_cells(deliveries), table, "year")
+    """Start a cell table from the newest of some deliveries. It is partitioned by year until it is compacted."""
+    return write_partitioned(newest_cells(deliveries), table, "year", "none")
 
 
 def read_cells(spark: SparkSession, table: str) -> DataFrame:
-    """A stored cell table."""
+    """A stored cell table. If it is bucketed, windows and aggregates over its series need no shuffle."""
     return cell_table(table).read(spark)
 
 
-def upsert_cells(deliveries: DataFrame, table: str, incoming_wins_ties: bool = False) -> DataFrame:
+def merge_cells(deliveries: DataFrame, table: str, incoming_wins_ties: bool = False) -> None:
     """Merge deliveries into a cell table; only the cells that change are written.
 
     The newer stamp wins whichever side it is on, so late rows do no harm and merging the same rows
     again changes nothing. Under one stamp the greater value wins, or the incoming one if asked.
-    Returns each cell that an incoming row has won, with its ``old_value`` and an ``action`` of
-    'inserted', 'updated' or 'confirmed'.
     """
-    old = F.col("stored")
-    order = [STAMP] if incoming_wins_ties else [STAMP, "value"]
-    outranks = F.struct(*order) >= F.struct(*(old[name].alias(name) for name in order))
-    won = cell_table(table).merge(newest_cells(deliveries), lambda rows: rows.where(old.isNull() | outranks))
+    cell_table(table).merge(newest_cells(deliveries), lambda rows: rows.where(_wins(incoming_wins_ties)))
+
+
+def upsert_cells(deliveries: DataFrame, table: str, incoming_wins_ties: bool = False) -> DataFrame:
+    """``merge_cells``, and a report on each cell that an incoming row has won.
+
+    It has the ``old_value`` and an ``action`` of 'inserted', 'updated' or 'confirmed'.
+    """
+    cells, old = staged(newest_cells(deliveries)), F.col("stored")
+    won = cell_table(table).with_stored(cells).where(_wins(incoming_wins_ties))
+    cell_table(table).merge(cells, lambda rows: rows.where(_wins(incoming_wins_ties)))
     action = F.when(old.isNull(), "inserted").when(F.col("value").eqNullSafe(old["value"]), "confirmed")
     return won.select(*CELL, old["value"].alias("old_value"), action.otherwise("updated").alias("action"))
 
@@ -68,3 +74,9 @@ def merge_countries(spark: SparkSession, observations: DataFrame, table: str) ->
     members = newest_members(with_codes(observations), "country_code", ["country_name"])
     merged = merge_dimension(spark.read.parquet(table), members, "country_code", "country_id", "country_name")
     return store(merged, table)
+
+
+def _wins(incoming_wins_ties: bool) -> Column:
+    """Whether an incoming cell outranks the ``stored`` one."""
+    old, order = F.col("stored"), [STAMP] if incoming_wins_ties else [STAMP, "value"]
+    return old.isNull() | (F.struct(*order) >= F.struct(*(old[name].alias(name) for name in order)))

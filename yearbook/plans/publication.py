@@ -1,106 +1,162 @@
-"""A star that is replaced as one unit.
+"""A star that is replaced as one unit, for readers of its folders and for SQL by table name.
 
-Every publication is written to a folder of its own and never changed. A log of small files says which
-one is current, so the switch is the arrival of one file, and a reader that has looked once holds a
-whole star for as long as it likes. Nothing is removed; give old folders an expiry rule.
+Every publication is written to folders of its own and never changed. A journal says which one is
+current, so a reader that has looked once holds a whole star for as long as it likes. The catalog follows
+the journal in one step of its own. Publications that are no longer current are left on the storage.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yearbook.operators.checks import quality_gate
 from yearbook.plans.gates import gold_suite
-from yearbook.plans.gold import GOLD_NAMES, NATURAL_KEYS, Star, build_star, write_star
-from yearbook.plans.silver import usable_observations
-from yearbook.schemas import STAMP, ddl
+from yearbook.plans.gold import (
+    GOLD_NAMES,
+    NATURAL_KEYS,
+    Star,
+    Writer,
+    build_star,
+    cluster_facts,
+    write_for_lookups,
+    write_star,
+)
+from yearbook.plans.silver import SILVER_TABLE, usable_observations
+from yearbook.schemas import SILVER_FIELDS, STAMP
 from yearbook.session import concurrently
-from yearbook.sources.parquet import scan_or_empty, write_table
-from yearbook.sources.scratch import local_table, staged
+from yearbook.sources.catalog import NULL_PARTITION, create_database
+from yearbook.sources.journal import Journal
+from yearbook.sources.paths import subfolders
+from yearbook.sources.releases import ReleasedTable, prepare_release, switch_release
+from yearbook.sources.scratch import workspace
 
 FACT_COLUMNS = ("fact_id", *NATURAL_KEYS, "value", STAMP)
-_LOG_FIELDS = {"sequence": "bigint", "publication": "string"}
-
-Writer = Callable[[DataFrame, str], int]
 
 
 @dataclass(frozen=True)
 class Publication:
-    """Where one version of the star lies, relative to the root.
+    """Where one version of the star lies, relative to the root, and the ``silver`` table that goes with it.
 
     An incremental load lists a folder of facts for each year key in ``years``, and shares those that it
-    has not changed with its predecessors. ``replaces`` is the log entry that was current before.
+    has not changed with its predecessors. ``replaces`` is the journal entry that was current before.
     """
 
     folder: str = field(default_factory=lambda: f"star-{uuid.uuid4().hex}")
     years: Mapping[str, str] = field(default_factory=dict)
+    silver: str | None = None
     replaces: int | None = None
 
+    @property
+    def folders(self) -> dict[str, list[str]]:
+        """The folders of each of the four tables."""
+        own = {name: [f"{self.folder}/{name}"] for name in GOLD_NAMES}
+        return own | {GOLD_NAMES.fact: list(self.years.values())} if self.years else own
+
 
 @dataclass(frozen=True)
 class PublishedStar:
-    """The publications under one root. One job at a time may publish."""
+    """The publications under one root, and the ``database``, if any, whose table names show the current one.
+
+    In SQL the three keys are always ``bigint``, since builds and loads number them differently. One job at a
+    time may publish.
+    """
 
     spark: SparkSession
     root: str
+    database: str | None = None
 
     def read(self, publication: Publication | None = None) -> Star:
         """The current star, or that of a given publication. Later switches do not affect it."""
-        publication = publication or self.current()
-        facts = list(publication.years.values()) or [f"{publication.folder}/{GOLD_NAMES.fact}"]
-        tables = [facts, *([f"{publication.folder}/{name}"] for name in GOLD_NAMES[1:])]
+        tables = (publication or self.current()).folders.values()
         reads = (partial(self.spark.read.parquet, *(f"{self.root}/{each}" for each in table)) for table in tables)
         fact, *dimensions = concurrently(self.spark, *reads)
         return Star(fact.select(*FACT_COLUMNS), *dimensions)
 
     def current(self) -> Publication:
         """The publication that readers get. Raises ``LookupError`` if there has been none."""
-        return self._entry(self._last_sequence())
+        return self._entry(self._journal.length())
+
+    def exists(self) -> bool:
+        """Whether anything has been published."""
+        return self._journal.length() > 0
 
     def adopt(self, star: Star) -> None:
         """Make an existing star the current publication as it is, faults included."""
         publication = Publication()
-        write_star(star, f"{self.root}/{publication.folder}")
+        write_star(star._replace(fact=cluster_facts(star.fact)), f"{self.root}/{publication.folder}")
         self.switch_to(publication)
 
-    def publish(self, records: DataFrame, write: Writer = write_table) -> None:
+    def publish(self, records: DataFrame, write: Writer = write_for_lookups) -> None:
         """Build the star of the newest usable raw records, gate it as stored, and only then switch to it.
 
         If this raises or dies, readers keep the star they had, and running it again starts afresh.
         """
         publication = Publication()
-        star = build_star(staged(usable_observations(records)), "latest")
-        write_star(star, f"{self.root}/{publication.folder}", write=write)
+        with workspace(self.spark) as stage:
+            star = build_star(stage(usable_observations(records)), "latest")
+            write_star(star, f"{self.root}/{publication.folder}", write=write)
         quality_gate(gold_suite(self.read(publication), allow_null=False))
         self.switch_to(publication)
 
     def switch_to(self, publication: Publication) -> None:
-        """Make a publication that is completely stored the current one."""
-        self._append(replace(publication, replaces=self._last_sequence()))
+        """Make a publication that is completely stored the current one. Without a silver table it keeps the last."""
+        before = self._journal.length() or None
+        silver = publication.silver or before and self._entry(before).silver
+        self._show(replace(publication, silver=silver, replaces=before), is_new=True)
 
     def restore_previous(self) -> None:
         """Undo the last publication without rebuilding anything. Raises ``LookupError`` at the first."""
-        self._append(self._entry(self.current().replaces))
+        self._show(self._entry(self.current().replaces), is_new=True)
 
-    def _log(self) -> DataFrame:
-        return scan_or_empty(self.spark, f"{self.root}/log", ddl(_LOG_FIELDS))
+    def register(self) -> None:
+        """Bring a new catalog, or one that a crash has left a step behind, up to the current publication."""
+        self._show(self.current(), is_new=False)
 
-    def _last_sequence(self) -> int | None:
-        return self._log().agg(F.max("sequence")).first()[0]
+    def draft(self) -> Publication | None:
+        """What has last been noted as under way since the current publication, if anything."""
+        entry = self._drafts.last()
+        return entry and Publication(**entry)
 
-    def _entry(self, sequence: int | None) -> Publication:
-        found = self._log().where(F.col("sequence") == F.lit(sequence)).agg(F.max("publication")).first()[0]
-        if found is None:
-            raise LookupError(f"there is no such publication under {self.root}")
-        return Publication(**json.loads(found))
+    def note_draft(self, publication: Publication) -> None:
+        """Leave word of a publication that separate jobs go on to build, check and switch to."""
+        self._drafts.append(asdict(publication))
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.root}/journal")
 
-    def _append(self, publication: Publication) -> None:
-        entry = ((self._last_sequence() or 0) + 1, json.dumps(asdict(publication)))
-        local_table(self.spark, [entry], _LOG_FIELDS).coalesce(1).write.parquet(f"{self.root}/log", mode="append")
+    @property
+    def _drafts(self) -> Journal:
+        return Journal(self.spark, f"{self.root}/drafts/{self._journal.length()}")
+
+    def _entry(self, number: int | None) -> Publication:
+        entry = self._journal.entry(number)
+        if entry is None:
+            raise LookupError(f"there is no such publication under {self.root}")
+        return Publication(**entry)
+
+    def _show(self, publication: Publication, is_new: bool) -> None:
+        if self.database:
+            tables = self._tables(publication)
+            create_database(self.spark, self.database, f"{self.root}/database")
+            prepare_release(self.spark, self.database, publication.folder, tables)
+        if is_new:
+            self._journal.append(asdict(publication))
+        if self.database:
+            switch_release(self.spark, self.database, publication.folder, tables)
+
+    def _tables(self, publication: Publication) -> dict[str, ReleasedTable]:
+        tables = {}
+        for (name, folders), rows in zip(publication.folders.items(), self.read(publication)):
+            fields = {column: "bigint" if column in NATURAL_KEYS else kind for column, kind in rows.dtypes}
+            tables[name] = ReleasedTable(fields, self.root, dict(enumerate(folders)))
+        if publication.silver:
+            named = {folder.removeprefix("year="): folder for folder in subfolders(self.spark, publication.silver)}
+            years = {None if year == NULL_PARTITION else int(year): folder for year, folder in named.items()}
+            tables[SILVER_TABLE] = ReleasedTable(SILVER_FIELDS, publication.silver, years, "year")
+        return tables

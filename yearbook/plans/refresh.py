@@ -1,7 +1,8 @@
-"""Whole refreshes: each layer built and gated in turn, and registered at the end.
+"""Whole refreshes: each layer built and gated in turn, and all of them published in one step at the end.
 
-Every refresh replaces silver and gold in full, so recovering from a failure means running it
-again. ``read_status`` tells whether the last one got through.
+Silver and gold are built in new folders that no reader knows. A refresh that fails or dies therefore
+changes nothing that analysts see, and recovering means running it again. ``read_status`` tells whether
+the last one got through.
 """
 
 from __future__ import annotations
@@ -11,41 +12,54 @@ import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.operators.checks import REPORT_FIELDS, QualityError, check_rows, quality_gate
+from yearbook.operators.checks import REPORT_FIELDS, ObservedSuite, QualityError, check_rows, enforce
 from yearbook.operators.dimensions import OnConflict
 from yearbook.plans import gates
-from yearbook.plans.gold import GOLD_NAMES, StarNames, build_star, gold_model, read_star, write_star
+from yearbook.plans.archive import history_lines
+from yearbook.plans.gold import (
+    GOLD_NAMES,
+    StarNames,
+    Writer,
+    build_star,
+    gold_model,
+    read_star,
+    write_for_lookups,
+    write_star,
+)
 from yearbook.plans.ingest import FetchError, bronze_ingest
 from yearbook.plans.lake import Lake
+from yearbook.plans.publication import Publication
 from yearbook.plans.silver import (
-    clean_observations,
+    SILVER_TABLE,
     defect,
+    landed_records,
     newest_observations,
-    parse_lines,
     read_silver,
+    silver_rows,
     silver_transform,
+    type_records,
     unusable_records,
     usable_observations,
     write_silver,
 )
-from yearbook.schemas import SILVER_FIELDS, ddl
+from yearbook.schemas import SILVER_FIELDS
 from yearbook.session import concurrently
 from yearbook.sources.catalog import register_table
-from yearbook.sources.parquet import scan_or_empty, write_table
-from yearbook.sources.raw import scan_raw_text
-from yearbook.sources.scratch import local_table, staged
+from yearbook.sources.journal import Journal
+from yearbook.sources.parquet import write_table
+from yearbook.sources.paths import remove_own
+from yearbook.sources.scratch import local_table, staged, workspace
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
-SILVER_TABLE = "silver"
 SILVER_PARTITIONS = {"year": SILVER_FIELDS["year"]}
 STATUS_FIELDS = {"layer": "string", "status": "string", "row_count": "bigint", "bad_rows": "bigint"}
 
@@ -75,99 +89,153 @@ def full_refresh(
 ) -> None:
     """Take one run of the response log through ingest, cleaning, modelling and registration.
 
-    Each layer is written and then gated as stored. Raises ``StageError`` at the first stage that
-    fails, so nothing is built on, or registered after, a bad layer.
+    Each layer is written and then gated as stored. Raises ``StageError`` at the first stage that fails, so
+    nothing is built on, or registered after, a bad layer. That layer stays as a draft, to be looked into.
     """
     spark = responses.sparkSession
+    newest = partial(lake.newest, spark)
     with _audited(spark, lake, LAYERS) as audit:
         stages = {
             "bronze_ingest": lambda: _ingest_run(responses, run_started_at, lake),
-            "validate_bronze": lambda: audit.gate("bronze", gates.raw_suite(scan_raw_text(spark, lake.bronze))),
-            "silver_transform": lambda: silver_transform(spark, lake.bronze, lake.silver),
-            "validate_silver": lambda: audit.gate("silver", gates.stored_silver_suite(spark, lake.silver)),
-            "gold_model": lambda: gold_model(spark, lake.silver, lake.gold, on_conflict),
-            "validate_gold": lambda: audit.gate("gold", gates.gold_suite(read_star(spark, lake.gold))),
-            "register_catalog": lambda: register_lake(spark, lake),
+            "validate_bronze": lambda: audit.gate("bronze", gates.raw_suite(raw_lines(spark, lake))),
+            "silver_transform": lambda: draft_silver(spark, lake),
+            "validate_silver": lambda: audit.gate("silver", gates.stored_silver_suite(spark, newest().silver)),
+            "gold_model": lambda: draft_star(spark, lake, on_conflict),
+            "validate_gold": lambda: audit.gate("gold", gates.gold_suite(read_star(spark, newest().gold))),
+            "register_catalog": lambda: publish_draft(spark, lake),
         }
         for stage, action in stages.items():
             _run_stage(stage, action, sleep)
 
 
+def draft_silver(spark: SparkSession, lake: Lake) -> int:
+    """Clean all raw snapshots into a new silver table that is not published yet, and return its row count."""
+    draft = lake.new_publication(spark)
+    rows = silver_transform(spark, lake.bronze, draft.silver, lake.archive)
+    lake.published(spark).note_draft(draft)
+    return rows
+
+
+def draft_star(spark: SparkSession, lake: Lake, on_conflict: OnConflict = "keep_all") -> dict[str, int]:
+    """Model the newest silver table as a new star that is not published yet, and return its row counts."""
+    draft = Publication(silver=lake.newest(spark).silver)
+    counts = gold_model(spark, draft.silver, lake.at(draft).gold, on_conflict)
+    lake.published(spark).note_draft(draft)
+    return counts
+
+
+def publish_draft(spark: SparkSession, lake: Lake) -> None:
+    """Switch the table names to the drafted silver and star, if there are any. Safe to repeat."""
+    published = lake.published(spark)
+    if draft := published.draft():
+        published.switch_to(draft)
+    else:
+        register_lake(spark, lake)
+
+
 def gated_refresh(
-    records: DataFrame,
+    raw: DataFrame,
     lake: Lake,
     snapshots: Literal["latest", "all"] = "latest",
     on_conflict: OnConflict = "latest",
-    bronze_report: DataFrame | None = None,
+    write: Writer = write_for_lookups,
 ) -> None:
-    """Rebuild silver and gold from raw records, checking each layer before it is replaced.
+    """Rebuild silver and gold from raw records, or from the JSON in ``line``, and publish them if all gates pass.
 
-    A failed gate raises ``QualityError`` and leaves that layer and the later ones as they were.
-    By default the star holds the newest row of each observation and the newest name of each
-    member; 'all' and 'keep_all' keep every delivery and every name instead. Records that were read
-    in the declared layout cannot show drift, so pass a ``bronze_report`` on their files.
+    A failed gate raises ``QualityError`` and leaves the stored tables as they were. By default the star
+    holds the newest row of each observation and the newest name of each member; 'all' and 'keep_all' keep
+    every delivery and every name instead.
+
+    ``raw`` is scanned once: the checks of bronze and silver are observed by the write of the new silver
+    table. Only if some line has other fields than the source's does a second scan find out which.
     """
     if snapshots not in ("latest", "all"):
         raise ValueError(f"snapshots must be 'latest' or 'all', not {snapshots!r}")
-    if bronze_report is None:
-        bronze_report = gates.bronze_suite(records.drop("run_date", "folder_code"))
-    spark = records.sparkSession
-    with _audited(spark, lake, LAYERS) as audit:
-        audit.gate("bronze", bronze_report)
-        cleaned = clean_observations(records)
-        sound = check_rows(_SOUND_ROWS, defect(require_year=False).isNull())
-        audit.gate("silver", gates.silver_suite(cleaned, sound))
-        write_silver(cleaned, lake.silver)
-        observations = read_silver(spark, lake.silver)
+    spark = raw.sparkSession
+    sound = check_rows(_SOUND_ROWS, defect(require_year=False).isNull())
+    bronze = ObservedSuite("bronze", gates.bronze_checks(check_rows("columns", F.col(gates.AS_DECLARED))))
+    silver = ObservedSuite("silver", [*gates.silver_checks(), sound])
+    with _audited(spark, lake, LAYERS) as audit, _publishing(spark, lake) as new, workspace(spark) as stage:
+        if "line" in raw.columns:
+            records = landed_records(gates.mark_declared(raw), keep=[gates.AS_DECLARED])
+        else:
+            records = raw.drop("run_date", "folder_code")
+            if not gates.has_declared_columns(records):
+                audit.gate("bronze", gates.bronze_suite(records))
+            records = records.withColumn(gates.AS_DECLARED, F.lit(True))
+        typed = type_records(records).select(*SILVER_FIELDS, gates.AS_DECLARED)
+        write_silver(typed, new.silver, "spread", lambda rows: silver.watch(silver_rows(bronze.watch(rows))))
+        has_drifted = any(row.check_name == "columns" and not row.success for row in bronze.results())
+        audit.gate("bronze", gates.raw_suite(raw) if has_drifted else bronze.results())
+        audit.gate("silver", silver.results())
+
+        observations = read_silver(spark, new.silver)
         if snapshots == "latest":
-            observations = staged(newest_observations(observations))
-        star = build_star(observations, on_conflict)
-        audit.gate("gold", gates.gold_suite(star))
-        write_star(star, lake.gold)
-        register_lake(spark, lake)
+            observations = stage(newest_observations(observations))
+        write_star(build_star(observations, on_conflict), new.gold, write=write)
+        audit.gate("gold", gates.gold_suite(read_star(spark, new.gold)))
 
 
-def quarantine_refresh(records: DataFrame, lake: Lake) -> None:
+def quarantine_refresh(
+    records: DataFrame, lake: Lake, keep_repeats: bool = False, write: Writer = write_for_lookups
+) -> None:
     """Publish the newest row of every usable observation, and set the unusable records aside.
 
     Records without both codes or a plausible year go to the audit folder's ``quarantine`` with a
-    ``reason``, so that they do not hold up the rest. Layers are checked before they are replaced.
+    ``reason``, so that they do not hold up the rest. With ``keep_repeats`` silver holds every usable
+    delivery, not only the newest. Nothing is published before both layers have passed their gates.
     """
     spark = records.sparkSession
-    with _audited(spark, lake, ["silver", "gold"]) as audit:
+    silver = ObservedSuite("silver", gates.silver_checks())
+    with _audited(spark, lake, LAYERS[1:]) as audit, _publishing(spark, lake) as new, workspace(spark) as stage:
         _, observations = concurrently(
             spark,
-            lambda: write_table(unusable_records(records), f"{lake.audit}/quarantine"),
-            lambda: staged(usable_observations(records)),
+            lambda: write_table(unusable_records(records), lake.quarantine),
+            lambda: stage(silver.watch(usable_observations(records))),
         )
-        audit.gate("silver", gates.silver_suite(observations))
-        write_silver(observations, lake.silver)
-        star = build_star(observations, "latest")
-        audit.gate("gold", gates.gold_suite(star, allow_null=False))
-        write_star(star, lake.gold)
-        register_lake(spark, lake)
-
+        audit.gate("silver", silver.results())
+        kept = silver_rows(type_records(records).where(defect().isNull())) if keep_repeats else observations
+        concurrently(
+            spark,
+            lambda: write_silver(kept, new.silver, "sketch" if keep_repeats else "none"),
+            lambda: write_star(build_star(observations, "latest"), new.gold, write=write),
+        )
+        audit.gate("gold", gates.gold_suite(read_star(spark, new.gold), allow_null=False))
 
-def rebuild(spark: SparkSession, lake: Lake, quarantine: bool = False) -> None:
-    """Run ``gated_refresh``, or ``quarantine_refresh``, on all of a lake's raw snapshots.
 
-    The records are staged first, so that checking and then writing them parses their JSON once.
-    """
-    lines = scan_raw_text(spark, lake.bronze)
-    records = staged(parse_lines(lines))
+def rebuild(
+    spark: SparkSession,
+    lake: Lake,
+    quarantine: bool = False,
+    keep_repeats: bool = False,
+    write: Writer = write_for_lookups,
+) -> None:
+    """Run ``gated_refresh``, or ``quarantine_refresh``, on all of a lake's raw snapshots, archived and live."""
     if quarantine:
-        quarantine_refresh(records, lake)
+        # Staging the records lets all the steps that read them share one parse.
+        with workspace(spark) as stage:
+            quarantine_refresh(stage(raw_records(spark, lake)), lake, keep_repeats, write)
     else:
-        gated_refresh(records, lake, bronze_report=gates.raw_suite(lines))
+        gated_refresh(raw_lines(spark, lake), lake, write=write)
+
+
+def raw_lines(spark: SparkSession, lake: Lake, since: date | None = None) -> DataFrame:
+    """Every ``line`` of a lake's archived and live snapshots, or of those ``since`` a day."""
+    return history_lines(spark, lake.bronze, lake.archive, since).select("line")
+
+
+def raw_records(spark: SparkSession, lake: Lake, since: date | None = None) -> DataFrame:
+    """The records on the ``raw_lines``."""
+    return landed_records(raw_lines(spark, lake, since))
 
 
-def refresh_star(records: DataFrame, lake: Lake, write: Callable[[DataFrame, str], int] = write_table) -> None:
-    """Replace only the star, with the newest row of every usable observation.
+def refresh_star(records: DataFrame, lake: Lake, write: Writer = write_for_lookups) -> None:
+    """Replace a star that lies in four fixed folders with the newest row of every usable observation.
 
-    Parquet cannot replace four tables at once, so a refresh that dies between its writes leaves
-    facts that point at renumbered members. Its status then stays 'unfinished', and readers refuse
-    the star. Nothing of it is read here, so running this again repairs it without loading anything
-    twice. ``plans.publication`` keeps the old star readable instead.
+    This is for readers that can follow neither a journal nor the catalog. Parquet cannot replace four
+    tables at once, so a refresh that dies between its writes leaves facts that point at renumbered members.
+    Its status then stays 'unfinished', and ``read_star`` refuses the star. Nothing of it is read here, so
+    running this again repairs it without loading anything twice.
     """
     with _audited(records.sparkSession, lake, ["gold"]) as audit:
         star = build_star(staged(usable_observations(records)), "latest")
@@ -176,7 +244,7 @@ def refresh_star(records: DataFrame, lake: Lake, write: Callable[[DataFrame, str
 
 
 def reload_silver(observations: DataFrame, lake: Lake) -> None:
-    """Replace only the cleaned table and its registration: years that are gone leave both."""
+    """Replace a cleaned table that lies in a fixed folder, and its registration: years that are gone leave both."""
     spark = observations.sparkSession
     write_silver(observations, lake.silver)
     lake.create_database(spark)
@@ -184,7 +252,9 @@ def reload_silver(observations: DataFrame, lake: Lake) -> None:
 
 
 def register_lake(spark: SparkSession, lake: Lake, names: StarNames = GOLD_NAMES) -> None:
-    """Make silver and the four gold tables queryable by name. Safe to repeat."""
+    """Make silver and the four gold tables queryable by name: the current publication, or else fixed folders."""
+    if (published := lake.published(spark)).exists():
+        return published.register()
     lake.create_database(spark)
     concurrently(
         spark,
@@ -195,7 +265,8 @@ def register_lake(spark: SparkSession, lake: Lake, names: StarNames = GOLD_NAMES
 
 def read_status(spark: SparkSession, lake: Lake) -> DataFrame:
     """Each layer of the last refresh, if any: 'passed', 'failed', 'skipped' or 'unfinished'."""
-    return scan_or_empty(spark, f"{lake.audit}/status", ddl(STATUS_FIELDS))
+    layers = Journal(spark, f"{lake.audit}/status").last() or {}
+    return local_table(spark, [(layer, *summary) for layer, summary in layers.items()], STATUS_FIELDS)
 
 
 def is_published(spark: SparkSession, lake: Lake) -> bool:
@@ -213,37 +284,35 @@ class _Audit:
 
     def __init__(self, spark: SparkSession, lake: Lake, layers: Sequence[str]):
         self._spark, self._lake, self._layers = spark, lake, layers
+        self._status = Journal(spark, f"{lake.audit}/status")
         self._verdicts: dict[str, list[Row]] = {}
-        self.has_failed = False
 
-    def gate(self, layer: str, report: DataFrame) -> None:
-        try:
-            self._verdicts[layer] = quality_gate(report)
-        except QualityError as error:
-            self._verdicts[layer], self.has_failed = error.results, True
-            raise
+    @property
+    def has_failed(self) -> bool:
+        return not all(row.success for results in self._verdicts.values() for row in results)
+
+    def gate(self, layer: str, report: DataFrame | list[Row]) -> None:
+        self._verdicts[layer] = report.collect() if isinstance(report, DataFrame) else report
+        enforce(self._verdicts[layer])
 
     def begin(self) -> None:
-        self._write_status([(layer, "unfinished", None, None) for layer in self._layers])
+        self._status.append(dict.fromkeys(self._layers, ("unfinished", None, None)))
 
     def finish(self) -> None:
         refresh_id = uuid.uuid4().hex
         results = [(refresh_id, *row) for rows in self._verdicts.values() for row in rows]
         history = local_table(self._spark, results, {"refresh_id": "string", **REPORT_FIELDS})
         history.coalesce(1).write.mode("append").parquet(f"{self._lake.audit}/checks")
-        self._write_status([self._summary(layer) for layer in self._layers])
+        self._status.append({layer: self._summary(layer) for layer in self._layers})
 
     def _summary(self, layer: str) -> tuple:
         results = self._verdicts.get(layer)
         if results is None:
-            return layer, "skipped", None, None
+            return "skipped", None, None
         main_table = GOLD_NAMES.fact if layer == "gold" else layer
         rows = next(row.row_count for row in results if row.table_name == main_table)
         bad_rows = sum(row.failed_count for row in results if row.check_name == _SOUND_ROWS)
-        return layer, "passed" if all(row.success for row in results) else "failed", rows, bad_rows
-
-    def _write_status(self, layers: Sequence[tuple]) -> None:
-        write_table(local_table(self._spark, layers, STATUS_FIELDS).coalesce(1), f"{self._lake.audit}/status")
+        return "passed" if all(row.success for row in results) else "failed", rows, bad_rows
 
 
 @contextmanager
@@ -260,6 +329,20 @@ def _audited(spark: SparkSession, lake: Lake, layers: Sequence[str]) -> Iterator
     audit.finish()
 
 
+@contextmanager
+def _publishing(spark: SparkSession, lake: Lake) -> Iterator[Lake]:
+    """Gives new folders for silver and gold. They are published when the block ends, and removed if a gate fails."""
+    publication = lake.new_publication(spark)
+    new = lake.at(publication)
+    try:
+        yield new
+    except QualityError:
+        for folder in (new.silver, new.gold):
+            remove_own(spark, folder)
+        raise
+    lake.published(spark).switch_to(publication)
+
+
 def _ingest_run(responses: DataFrame, started_at: datetime, lake: Lake) -> None:
     run = responses.where(F.col("run_started_at") == started_at)
     if run.isEmpty():

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from yearbook.operators.rows import (
     project_rename,
 )
 from yearbook.operators.versions import greatest_per_key, latest_observation
+from yearbook.plans.archive import history_lines
 from yearbook.schemas import (
     CELL,
     FIRST_SANE_YEAR,
@@ -32,12 +33,16 @@ from yearbook.schemas import (
     STAMP,
     ddl,
 )
-from yearbook.sources.parquet import scan_partitioned, write_partitioned
-from yearbook.sources.raw import scan_raw_text
+from yearbook.sources.parquet import Copies, scan_partitioned, write_partitioned
+from yearbook.sources.paths import exists
 from yearbook.sources.settings import SourceSettings
 
 log = logging.getLogger(__name__)
 
+SILVER_TABLE = "silver"
+# The folder, under a lake's silver location, that holds the cleaned table of each publication.
+SILVER_RELEASES = "_releases"
+
 NESTED_COLUMNS = {
     "country.id": "country_id",
     "country.value": "country_name",
@@ -52,6 +57,8 @@ PRECEDENCE = (STAMP, "value", "country_name", "indicator_name")
 
 # The value is read as text because the source may quote it.
 _LINE_FIELDS = {**RECORD_FIELDS, "value": "string"}
+# JSON has no such numbers, so Spark writes them as text.
+_NOT_FINITE = ("NaN", "Infinity", "-Infinity")
 _CLEANED_FIELDS = ("country", "indicator", "date", "value", STAMP)
 
 
@@ -67,7 +74,12 @@ def clean_observations(records: DataFrame, keep: Sequence[str] = ()) -> DataFram
     Only rows with neither a year nor a value are dropped. Nothing is trimmed or merged, so the
     gate sees what the source sent.
     """
-    return drop_all_null(type_records(records), ["value", "year"]).select(*keep, *SILVER_FIELDS)
+    return silver_rows(type_records(records), keep)
+
+
+def silver_rows(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``clean_observations`` for records that are flat and typed already."""
+    return drop_all_null(typed, ["value", "year"]).select(*keep, *SILVER_FIELDS)
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str] = tuple(RECORD_FIELDS), keep: Sequence[str] = ()) -> DataFrame:
@@ -76,19 +88,33 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = tuple(RECORD_FIELDS),
     return lines.where(~is_blank("line")).select(*keep, record.alias("record")).select(*keep, "record.*")
 
 
+def landed_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``parse_lines`` with a numeric ``value``. NaN and the infinities come back as typed records landed them."""
+    value = F.col("value")
+    number = F.when(value.isin(*_NOT_FINITE), value.cast("double")).otherwise(lenient_double(value))
+    return parse_lines(lines, keep=keep).withColumn("value", number)
+
+
 def clean_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``clean_observations`` for JSON text, in batch or as a stream. Broken lines give nothing."""
     return clean_observations(parse_lines(lines, _CLEANED_FIELDS, keep), keep)
 
 
-def silver_transform(spark: SparkSession, bronze: str, silver: str) -> int:
-    """Rebuild the cleaned table from all raw snapshots and return its row count."""
-    return write_silver(clean_lines(scan_raw_text(spark, bronze)), silver)
+def silver_transform(spark: SparkSession, bronze: str, silver: str, archive: str | None = None) -> int:
+    """Rebuild the cleaned table from all raw snapshots, those in an ``archive`` too, and return its row count."""
+    return write_silver(clean_lines(history_lines(spark, bronze, archive)), silver, "spread")
 
 
-def write_silver(observations: DataFrame, path: str) -> int:
-    """Replace the cleaned table, partitioned by year, and return its row count."""
-    rows = write_partitioned(observations, path, "year")
+def write_silver(
+    observations: DataFrame,
+    path: str,
+    copies: Copies = "sketch",
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> int:
+    """Replace the cleaned table, partitioned by year, and return its row count. See ``write_partitioned``."""
+    if exists(observations.sparkSession, f"{path}/{SILVER_RELEASES}"):
+        raise ValueError(f"{path} holds published tables, which replacing it would destroy")
+    rows = write_partitioned(observations, path, "year", copies, finish)
     log.info("wrote %d rows to %s", rows, path)
     return rows
 

@@ -17,12 +17,12 @@ from yearbook.operators.ranking import surrogate_key
 from yearbook.operators.rows import filter_not_null
 from yearbook.operators.versions import greatest_per_key
 from yearbook.plans.gates import gold_suite
-from yearbook.plans.gold import GOLD_NAMES, NATURAL_KEYS, Star, write_star
-from yearbook.plans.publication import FACT_COLUMNS, Publication, PublishedStar, Writer
+from yearbook.plans.gold import FACT_ORDER, GOLD_NAMES, NATURAL_KEYS, SERIES_KEYS, Star, Writer, write_star
+from yearbook.plans.publication import FACT_COLUMNS, Publication, PublishedStar
 from yearbook.plans.silver import unusable_records, usable_observations, with_codes
 from yearbook.schemas import STAMP
 from yearbook.session import concurrently
-from yearbook.sources.parquet import write_partitioned, write_table
+from yearbook.sources.parquet import append_unseen, write_partitioned, write_table
 from yearbook.sources.scratch import workspace
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -40,8 +40,8 @@ def load_star(published: PublishedStar, records: DataFrame, quarantine: str, wri
 
     An id stands for its least code, and a code keeps its least id; new codes get the ids after the
     greatest. Each observation is left with one fact, which keeps its least stored ``fact_id`` and takes
-    the newest value. Unusable records replace the table at ``quarantine``, and facts whose keys do not
-    resolve go to the new publication's ``unresolved``.
+    the newest value. Unusable records are added to the table at ``quarantine`` unless it has them already,
+    and facts whose keys do not resolve go to the new publication's ``unresolved``.
 
     After the first load the facts lie in a folder per year. Only the years that the records mention
     are then read, and only those that change are written, so loading the same records again stores
@@ -52,7 +52,7 @@ def load_star(published: PublishedStar, records: DataFrame, quarantine: str, wri
     with workspace(spark) as stage:
         _, incoming = concurrently(
             spark,
-            lambda: write_table(unusable_records(records), quarantine),
+            lambda: append_unseen(stage(unusable_records(records)), quarantine),
             lambda: stage(with_codes(usable_observations(records)).withColumn("decade", decade("year"))),
         )
         extensions = (partial(_extend, table, key, incoming, stage) for key, table in star.dimensions.items())
@@ -68,7 +68,7 @@ def load_star(published: PublishedStar, records: DataFrame, quarantine: str, wri
 
         publication = Publication()
         folder = f"{published.root}/{publication.folder}"
-        facts = merged.where(F.col("year_id").isin(rewritten)).withColumn("fact_id", F.coalesce("fact_id", row_uuid()))
+        facts = merged.where(F.col("year_id").isin(rewritten))
         loaded = Star(facts.drop("changed"), *(dimension.members for dimension in extended.values()))
         write_star(loaded, folder, write=lambda table, path: (_by_year if table is loaded.fact else write)(table, path))
         aliases = {key: dimension.aliases for key, dimension in extended.items()}
@@ -115,7 +115,12 @@ def _year_keys(facts: DataFrame) -> list[int]:
 
 
 def _by_year(facts: DataFrame, path: str) -> int:
-    return write_partitioned(facts.withColumn("year_key", F.col("year_id")), path, "year_key")
+    def finish(rows: DataFrame) -> DataFrame:
+        ordered = rows.sortWithinPartitions("year_key", *FACT_ORDER)
+        return ordered.withColumn("fact_id", F.coalesce("fact_id", row_uuid()))
+
+    keyed = facts.withColumn("year_key", F.col("year_id"))
+    return write_partitioned(keyed, path, "year_key", "none", finish, lookup=SERIES_KEYS)
 
 
 def _check(star: Star) -> None:

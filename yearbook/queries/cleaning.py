@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.operators.rows import union_by_name
 from yearbook.plans import merges, silver
 from yearbook.queries import sql
 from yearbook.queries.tables import Tables, split_off_newest
@@ -78,6 +79,30 @@ FROM cells LEFT JOIN stored USING (country_code, indicator_code, year)
 """
 
 
+def compact_upserted_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the first and last day and compact, upsert the rest late and compact, and read both as plain Parquet."""
+    deliveries = silver.cell_deliveries(Tables(spark, data_dir).typed(), ["run_date"])
+    table, day = scratch_path(spark, "cells"), F.col("run_date")
+    first, last = Tables(spark, data_dir)["bronze_records"].agg(F.min(day), F.max(day)).first()
+    folders = []
+    for loads in ([day == first, (day == last) & (day != first)], [(day != first) & (day != last)]):
+        for load in loads:
+            merges.merge_cells(deliveries.where(load), table)
+        folders.append(merges.cell_table(table).compact(spark))
+    return union_by_name(
+        spark.read.parquet(folder).select(F.lit(number).alias("compaction"), "*")
+        for number, folder in enumerate(folders, 1)
+    )
+
+
+COMPACT_UPSERTED_TABLE_SQL = f"""
+WITH {sql.CELLS}
+SELECT 1 AS compaction, * EXCLUDE (run_date) FROM deliveries
+WHERE run_date IN (SELECT unnest([min(run_date), max(run_date)]) FROM bronze_records) QUALIFY {sql.NEWEST_CELL}
+UNION ALL SELECT 2, * FROM cells
+"""
+
+
 def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that cannot be read as a year, with the rows that cleaning drops and keeps."""
     return silver.unreadable_periods(Tables(spark, data_dir)["bronze_records"])

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from yearbook.functions.jsontext import encode_json
-from yearbook.plans import archive, bronze, gates
+from yearbook.plans import bronze, gates
 from yearbook.queries import sql
 from yearbook.queries.tables import Tables
-from yearbook.schemas import RECORD_FIELDS
-from yearbook.sources.raw import scan_raw_records, scan_raw_text, write_raw_snapshot
+from yearbook.sources.raw import scan_raw_records, scan_raw_text
 from yearbook.sources.scratch import scratch_path
 
 
@@ -146,12 +141,7 @@ FROM fields GROUP BY run_date, indicator_code, field
 
 def archive_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records as raw folders, archive those 30 days older than the newest, and read the history back."""
-    records, root = Tables(spark, data_dir)["bronze_records"], scratch_path(spark, "history")
-    folder, line = F.col("folder_code").alias("indicator_code"), encode_json(*RECORD_FIELDS).alias("line")
-    write_raw_snapshot(records.select("run_date", folder, line), f"{root}/bronze")
-    today = records.agg(F.max("run_date")).first()[0] or date.today()
-    archive.archive_snapshots(spark, f"{root}/bronze", f"{root}/archive", today, age_days=30)
-    return archive.history_records(spark, f"{root}/bronze", f"{root}/archive")
+    return Tables(spark, data_dir).tiered_history()
 
 
 ARCHIVE_RAW_SNAPSHOTS_SQL = """

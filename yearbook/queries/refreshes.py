@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearbook.operators.checks import QualityError
 from yearbook.plans import gold, refresh
@@ -65,7 +66,7 @@ WHERE NOT EXISTS (FROM fetches SEMI JOIN newest USING (run_started_at) WHERE fai
 
 
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh with a gate before each write, and return how far it got, layer by layer."""
+    """Refresh with a gate before each layer is replaced, and return how far it got, layer by layer."""
     lake = Lake.scratch(spark)
     try:
         refresh.gated_refresh(Tables(spark, data_dir)["bronze_records"], lake)
@@ -126,4 +127,4 @@ FROM kept
 
 def _registered_facts(spark: SparkSession, lake: Lake) -> DataFrame:
     star = gold.Star(*(spark.table(lake.table(name)) for name in gold.GOLD_NAMES))
-    return gold.flatten_star(star, "left").select(*_FACT_FIELDS)
+    return gold.flatten_star(star, "left").select(*(F.col(name).cast(kind) for name, kind in _FACT_FIELDS.items()))

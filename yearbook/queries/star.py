@@ -12,8 +12,8 @@ from yearbook.operators.rows import union_by_name
 from yearbook.plans import gold, merges
 from yearbook.plans.lake import Lake
 from yearbook.plans.publication import PublishedStar
-from yearbook.plans.refresh import SILVER_TABLE, register_lake
-from yearbook.plans.silver import cell_deliveries, write_silver
+from yearbook.plans.refresh import register_lake
+from yearbook.plans.silver import SILVER_TABLE, cell_deliveries, write_silver
 from yearbook.plans.star_load import load_star
 from yearbook.queries import sql
 from yearbook.queries.tables import PUBLISHED_NAMES, Tables

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from yearbook.functions import jsontext, scalars
 from yearbook.operators import dimensions, ranking, rows, series
 from yearbook.plans import gold
-from yearbook.plans.silver import CODE_COLUMNS, NESTED_COLUMNS, with_codes
+from yearbook.plans.silver import CODE_COLUMNS, NESTED_COLUMNS, clean_observations, with_codes
 from yearbook.queries import sql
 from yearbook.queries.star import HOME_COUNTRY, PUBLISHED_STAR
 from yearbook.queries.tables import PUBLISHED_NAMES, Tables
@@ -121,10 +121,10 @@ SELECT {sql.SILVER_COLUMNS} FROM silver WHERE country_id = '{HOME_COUNTRY}' AND
 
 
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed records and the published facts as one table of deliveries, matched by name."""
+    """The archived and the live snapshots and the published facts as one table of deliveries, matched by name."""
     tables = Tables(spark, data_dir)
     shared = [*SERIES, "year", "value", STAMP]
-    landed = with_codes(tables.cleaned("run_date")).select("run_date", *shared)
+    landed = with_codes(clean_observations(tables.tiered_history(), ["run_date"])).select("run_date", *shared)
     return rows.union_by_name([landed, gold.flatten_star(tables.published()).select(*shared, "fact_id")])
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from yearbook.operators.rows import row_counts
 from yearbook.plans import gold
 from yearbook.plans.lake import Lake
-from yearbook.plans.refresh import SILVER_PARTITIONS, SILVER_TABLE
-from yearbook.plans.silver import read_silver
+from yearbook.plans.refresh import SILVER_PARTITIONS
+from yearbook.plans.silver import SILVER_TABLE, read_silver
 from yearbook.queries import sql
 from yearbook.queries.tables import PUBLISHED_NAMES, Tables
 from yearbook.schemas import RECORD_FIELDS, STAMP, ddl

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.plans import silver
+from yearbook.functions.jsontext import encode_json
+from yearbook.plans import archive, silver
 from yearbook.plans.gold import Star, StarNames
+from yearbook.schemas import RECORD_FIELDS
 from yearbook.session import apply_defaults
 from yearbook.sources.inputs import read_input
 from yearbook.sources.raw import write_raw_snapshot
@@ -62,6 +66,15 @@ class Tables:
         write_raw_snapshot(self["bronze_lines"], root)
         return root
 
+    def tiered_history(self) -> DataFrame:
+        """Store the records as raw folders, archive those 30 days older than the newest, and read both tiers."""
+        records, root = self["bronze_records"], scratch_path(self._spark, "history")
+        folder, line = F.col("folder_code").alias("indicator_code"), encode_json(*RECORD_FIELDS).alias("line")
+        write_raw_snapshot(records.select("run_date", folder, line), f"{root}/bronze")
+        today = records.agg(F.max("run_date")).first()[0] or date.today()
+        archive.archive_snapshots(self._spark, f"{root}/bronze", f"{root}/archive", today, age_days=30)
+        return archive.history_records(self._spark, f"{root}/bronze", f"{root}/archive")
+
     def stored_silver(self) -> str:
         """Store the cleaned layer, and return where."""
         path = scratch_path(self._spark, "silver")

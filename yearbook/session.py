@@ -30,6 +30,8 @@ LOCAL_DEFAULTS = {
     # leave most cores idle on the amounts of data that one machine handles.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # One machine lists a few thousand folders sooner than it starts a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 # One machine gains nothing from more shuffle, state or listing tasks than it has cores.

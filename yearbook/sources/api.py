@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import http.client
+import json
 import time
 import urllib.error
 import urllib.request
@@ -107,25 +108,27 @@ def paged_source(
     The indicators are those of the settings, and any in the ``indicator_code`` of ``on_demand``.
 
     First pages are fetched first, because they declare how many more there are. The rest follow in
-    growing waves, dealt out evenly so that one long history does not hold up the run. An indicator
-    ends with the wave in which one of its pages is empty or fails, whatever it declared. At most
-    ``connections`` requests are open at a time. The log is stored before it is returned, so using it
-    never calls the source again. A page that fails is logged, not raised: ingestion decides what
-    that means for its indicator.
+    growing waves, dealt out evenly so that one long history does not hold up the run. Each connection
+    asks in order of pages, and gives an indicator up at the first that is empty or fails, whatever it
+    declared; no further wave follows. At most ``connections`` requests are open at a time. The log is
+    stored before it is returned, so using it never calls the source again. A page that fails is logged,
+    not raised: ingestion decides what that means for its indicator.
     """
     if None in (source.per_page, source.first_year, source.last_year):
         raise ValueError(f"page size and years must be integers: {source}")
 
     def request_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page in batch.to_pylist():
+        ended = None
+        for page in (page for batch in batches for page in batch.to_pylist()):
+            if page["indicator_code"] != ended:
                 url = page_url(source, page["indicator_code"], page["page"])
                 attempts = [page | answer for answer in _attempts(url, policy, transport, sleep)]
+                ended = page["indicator_code"] if _ends_fetch(attempts[-1]) else None
                 yield pa.RecordBatch.from_pylist(attempts, _ANSWER)
 
     def fetch(pages: DataFrame) -> DataFrame:
         answer = {name: RESPONSE_FIELDS[name] for name in _ANSWER.names}
-        spread = pages.repartition(connections, "indicator_code", "page")
+        spread = pages.repartition(connections, "indicator_code", "page").sortWithinPartitions("indicator_code", "page")
         return staged(spread.mapInArrow(request_pages, ddl(answer)))
 
     codes = local_table(spark, [(code,) for code in source.indicators], {"indicator_code": "string"})
@@ -148,6 +151,17 @@ def _filled_pages(log: DataFrame) -> DataFrame:
     return open_envelope(log.where(F.col("status") == HTTP_OK)).where(F.col("record_count") > 0)
 
 
+def _ends_fetch(answer: dict) -> bool:
+    """Whether a page's last answer is a refusal or an envelope without records."""
+    if answer["status"] != HTTP_OK:
+        return True
+    try:
+        envelope = json.loads(answer["body"] or "")
+    except (ValueError, RecursionError):
+        return False
+    return isinstance(envelope, list) and not any(envelope[1:2])
+
+
 def _attempts(
     url: str, policy: RetryPolicy, transport: Transport, sleep: Callable[[float], None]
 ) -> Iterator[dict]:

@@ -7,11 +7,12 @@ write briefly registers the folder as an external table in the session's current
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearbook.schemas import ddl
 from yearbook.sources.paths import qualified
@@ -30,17 +31,30 @@ class Buckets:
         with self._table(df.sparkSession, path, fields) as table:
             df.select(*fields).repartition(self.count, *self.by).write.insertInto(table)
 
-    def scan(self, spark: SparkSession, root: str, folders: Sequence[str], fields: Mapping[str, str]) -> DataFrame:
-        """The files that some folders under ``root`` hold now, with a task per bucket wherever that saves a shuffle."""
-        with self._table(spark, f"{root}/{{{','.join(folders)}}}", fields) as table:
+    def scan(
+        self,
+        spark: SparkSession,
+        root: str,
+        folders: Sequence[str],
+        fields: Mapping[str, str],
+        numbers: Sequence[int] | None = None,
+    ) -> DataFrame:
+        """The files that some folders under ``root`` hold now, of all buckets or of those with these ``numbers``."""
+        files = f"*_{_any_of(f'{number:05d}' for number in numbers)}.c*" if numbers else "*"
+        with self._table(spark, f"{root}/{_any_of(folders)}", fields, files) as table:
             return spark.table(table)
 
+    def number(self) -> Column:
+        """The bucket that a row belongs in."""
+        return F.pmod(F.hash(*self.by), F.lit(self.count))
+
     @contextmanager
-    def _table(self, spark: SparkSession, path: str, fields: Mapping[str, str]) -> Iterator[str]:
+    def _table(self, spark: SparkSession, path: str, fields: Mapping[str, str], files: str = "*") -> Iterator[str]:
         table = f"buckets_{uuid.uuid4().hex}"
         by, order = (", ".join(f"`{name}`" for name in names) for names in (self.by, self.order))
         spark.sql(
-            f"CREATE TABLE {table} ({ddl(fields)}) USING parquet OPTIONS (path :path, compression 'snappy') "
+            f"CREATE TABLE {table} ({ddl(fields)}) USING parquet "
+            f"OPTIONS (path :path, pathGlobFilter '{files}', compression 'snappy') "
             f"CLUSTERED BY ({by}) SORTED BY ({order}) INTO {self.count} BUCKETS",
             {"path": qualified(spark, path)},
         )
@@ -48,3 +62,7 @@ class Buckets:
             yield table
         finally:
             spark.sql(f"DROP TABLE {table}")
+
+
+def _any_of(names: Iterable[str]) -> str:
+    return "{" + ",".join(names) + "}"

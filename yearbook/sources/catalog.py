@@ -20,6 +20,9 @@ from yearbook.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
+# What the folder of a null or empty partition value is called.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class SchemaChange:
@@ -31,8 +34,8 @@ class SchemaChange:
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create a database unless it exists."""
-    quoted = qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{quoted}'", {"name": database})
+    folder = sql_text(qualified(spark, location))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {folder}", {"name": database})
 
 
 def register_table(
@@ -108,7 +111,7 @@ def list_partitions(spark: SparkSession, table: str) -> DataFrame:
     """The ``partition_value`` of each registered partition of a table with one partition column."""
     listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": table})
     value = F.substring_index("partition", "=", -1)
-    return listed.select(F.nullif(value, F.lit("__HIVE_DEFAULT_PARTITION__")).alias("partition_value"))
+    return listed.select(F.nullif(value, F.lit(NULL_PARTITION)).alias("partition_value"))
 
 
 def partition_sizes(spark: SparkSession, table: str) -> DataFrame:
@@ -154,10 +157,15 @@ def column_inventory(spark: SparkSession, table: str) -> DataFrame:
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def sql_text(text: str) -> str:
+    """A text as a SQL literal, for the places in a statement that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _require_location(spark: SparkSession, table: str, path: str) -> None:
-    location = describe_table(spark, table)["location"]
-    if qualified(spark, location) != qualified(spark, path):
-        raise ValueError(f"{table} is already registered at {location}, not at {path}")
+    location = describe_table(spark, table).get("location")
+    if location is None or qualified(spark, location) != qualified(spark, path):
+        raise ValueError(f"{table} is already registered for {location or 'a view'}, not for {path}")
 
 
 def _quote(name: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.jsontext import json_type, parse_array, parse_value
+from yearbook.functions.jsontext import is_present, json_type, parse_array, parse_value
 from yearbook.functions.scalars import as_column, lenient_int
 
 
@@ -14,12 +14,42 @@ _QUOTED_JSON = r'"(\[|\{|\\u00[57][bB])'
 
 
 def open_envelope(pages: DataFrame, body: Column | str = "body") -> DataFrame:
-    """Add what each page's body declares and holds.
+    """Add what each page's body declares and holds, from one strict parse.
 
-    ``declared_pages`` and ``declared_total`` may be quoted in the body. ``records`` holds each
-    record's ``text``, so unknown and null fields survive, and whether it ``is_object``;
-    ``record_count`` is their number. ``is_envelope`` is false for a body that is not a JSON array or
-    whose records are not a list; a page whose records are merely absent or null is a sound, empty page.
+    ``declared_pages`` and ``declared_total`` may be quoted in the body. ``records`` is the list as a variant,
+    null if it has none, and ``record_count`` is their number. ``is_envelope`` is false for a body that is not a
+    JSON array or whose records are not a list; a page whose records are absent or null is a sound, empty page.
+    """
+
+    def part(path: str, kind: str = "variant") -> Column:
+        return F.try_variant_get("_page", path, kind)
+
+    def declared(name: str, kind: str) -> Column:
+        is_whole = F.schema_of_variant(part(f"$[0].{name}")).isin("BIGINT", "STRING")
+        return lenient_int(F.when(is_whole, part(f"$[0].{name}", "string")), kind)
+
+    listed = part("$[1]", "array<variant>")
+    facts = {
+        "is_envelope": part("$", "array<variant>").isNotNull() & (~is_present(part("$[1]")) | listed.isNotNull()),
+        "declared_pages": declared("pages", "int"),
+        "declared_total": declared("total", "bigint"),
+        "record_count": F.zeroifnull(F.array_size(listed)),
+        "records": F.when(part("$[1][0]").isNotNull(), part("$[1]")),
+    }
+    return pages.withColumn("_page", parse_value(body)).withColumns(facts).drop("_page")
+
+
+def list_records(opened: DataFrame) -> DataFrame:
+    """One row for each ``record`` of the opened pages, as a variant, with its ``position`` from 1."""
+    elements = opened.sparkSession.tvf.variant_explode(F.col("records").outer())
+    listed = opened.lateralJoin(elements)
+    return listed.select(*opened.columns, (F.col("pos") + 1).alias("position"), F.col("value").alias("record"))
+
+
+def open_as_text(pages: DataFrame, body: Column | str = "body") -> DataFrame:
+    """``open_envelope`` for landing, where a variant would not do because it reorders a record's fields.
+
+    ``records`` holds each record's ``text`` instead, and whether it ``is_object``.
     """
     body = as_column(body)
     # Read as text, a string cannot be told from the JSON that it spells. The few bodies where that
@@ -37,15 +67,15 @@ def open_envelope(pages: DataFrame, body: Column | str = "body") -> DataFrame:
         return F.struct(text.alias("text"), is_object.alias("is_object"))
 
     types = F.coalesce(F.try_variant_get("_typed", "$[1]", "array<variant>"), F.array())
-    return opened.withColumns(
+    opened = opened.withColumns(
         {
             "is_envelope": F.col("_parts").isNotNull() & (records.isNull() | is_list),
             "declared_pages": lenient_int(meta["pages"]),
             "declared_total": lenient_int(meta["total"], "bigint"),
-            "record_count": F.coalesce(F.when(is_list, F.json_array_length(records)), F.lit(0)),
             "records": F.when(is_list, F.zip_with(F.from_json(records, "array<string>"), types, described)),
         }
-    ).drop("_parts", "_typed")
+    )
+    return opened.withColumn("record_count", F.zeroifnull(F.array_size("records"))).drop("_parts", "_typed")
 
 
 def _is_string(value: Column) -> Column:

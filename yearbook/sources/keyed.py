@@ -2,76 +2,190 @@
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.operators.rows import all_of, any_of
+from yearbook.operators.rows import all_of, any_of, union_by_name
 from yearbook.operators.versions import greatest_per_key
 from yearbook.schemas import ddl
-from yearbook.sources.parquet import append_partitions, scan_or_empty, write_partitioned
+from yearbook.session import setting
+from yearbook.sources.buckets import Buckets
+from yearbook.sources.journal import Journal
+from yearbook.sources.parquet import append_partitions, scan_or_empty
+from yearbook.sources.paths import stored_bytes
+from yearbook.sources.scratch import scratch_folder
+
+# The changes are tidied after this many merges, which bounds the files and superseded rows that a read meets.
+MAX_PENDING = 8
+# From this share of the base on, tidying the changes means compacting the whole table.
+_COMPACTION_SHARE = 0.25
+# Buckets grow in number and size alike between these numbers of rows, and from there on only in number.
+_SMALLEST_BUCKET, _LARGEST_BUCKET = 4_000, 8_000_000
 
 _VERSION = "_version"
+# Readers of the table's own folder skip this one.
+_FOLDERS = "_versions"
+_JOIN_ON_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
+
+def _new_folder() -> str:
+    return f"{_FOLDERS}/{uuid.uuid4().hex}"
+
+
+@dataclass(frozen=True)
+class _State:
+    """A table's ``base`` of one row per key, and its ``changes`` from ``pending`` merges. Both are folders."""
+
+    base: str = "."
+    buckets: int | None = None
+    changes: str = field(default_factory=_new_folder)
+    pending: int = 0
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A partitioned Parquet folder in which the row of a key's highest version counts.
+    """Plain Parquet with one row per key, and beside it the rows that merges have changed since.
+
+    A merge reads only the buckets or partitions of its keys and appends only the rows that it changes. One
+    that dies halfway has destroyed nothing: repeating it adds what is missing. Compaction writes a new folder
+    and then switches to it, so the table is readable throughout. Folders that are no longer needed are left
+    on the storage, and one job at a time may write a table.
 
-    A merge appends just the rows that it changes, so its cost follows the batch, and one that dies
-    halfway has destroyed nothing: repeating it adds what is missing. Reading resolves the versions, so
-    ``compact_into`` a new folder once many have piled up. One job at a time may write a table.
-    ``partition`` must follow from the ``key``, and neither may be null.
+    With ``bucket_by``, some columns of the ``key``, the rows are bucketed by those and sorted by the key, and
+    reading them shuffles nothing. Otherwise they are split by ``partition``, which must follow from the key.
+    A folder that already holds such partitions is taken as the table's start, and stays so until it is
+    compacted. None of these columns may be null.
     """
 
     path: str
     fields: Mapping[str, str]
     key: Sequence[str]
     partition: str
+    bucket_by: Sequence[str] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows. A table that has not been written yet is empty."""
-        return self._current(self._versions(spark))
+        state = self._state(spark)
+        return self._current(self._versions(spark, state), state)
 
-    def merge(self, incoming: DataFrame, revise: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """Store what ``revise`` makes of ``incoming``, which has one row per key.
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``keys``, which has the partition or bucket columns and any others.
+
+        Other partitions and buckets are not opened, and other rows are dropped before versions are resolved.
+        """
+        state = self._state(keys.sparkSession)
+        place = self._buckets(state).number() if state.buckets else F.col(self.partition)
+        ends = (F.array(F.min(name), F.max(name)) for name in keys.columns)
+        places, *ranges = (column[0].as_py() for column in keys.agg(F.collect_set(place), *ends).toArrow())
+        versions = self._versions(keys.sparkSession, state, places)
+        near = versions.where(all_of(F.col(name).between(*span) for name, span in zip(keys.columns, ranges)))
+        return self._current(near.join(keys, keys.columns, "left_semi"), state)
+
+    def merge(self, incoming: DataFrame, revise: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Store what ``revise`` makes of ``incoming``, which has one row per key and is read once.
 
         ``revise`` gets those rows with the key's ``stored`` row as a struct, null if there is none. It
-        returns, with that column, the rows that should now be current. These are also the result,
-        whether or not they differ from the stored ones. Files outside the batch's range of keys are skipped.
+        returns, with that column, the rows that should now be current.
         """
-        versions = self._versions_near(incoming)
-        stored = self._current(versions).select(*self._identity, F.struct(*self.fields).alias("stored"))
-        revised = revise(incoming.join(stored, self._identity, "left"))
-        version = (versions.agg(F.max(_VERSION)).first()[0] or 0) + 1
-        changed = revised.where(any_of(map(self._differs, self.fields)))
-        append_partitions(changed.select(*self.fields, F.lit(version).alias(_VERSION)), self.path, self.partition)
-        return revised
-
-    def compact_into(self, spark: SparkSession, path: str) -> KeyedTable:
-        """Write only the current rows to another folder, and return that table. This one stays as it is."""
-        write_partitioned(self.read(spark), path, self.partition)
-        return KeyedTable(path, self.fields, self.key, self.partition)
+        spark = incoming.sparkSession
+        with scratch_folder(spark, "batch") as batch, setting(spark, _JOIN_ON_ALL_KEYS, "false"):
+            incoming.write.parquet(batch)
+            incoming = spark.read.schema(incoming.schema).parquet(batch)
+            state, size = self._state(spark), incoming.count()
+            if not state.buckets and not state.pending and self._versions(spark, state).isEmpty():
+                unknown = incoming.withColumn("stored", F.lit(None).cast(f"struct<{ddl(self.fields)}>"))
+                self._rebase(revise(unknown), size)
+                return
+            if state.buckets and self._bucket_count(size) > 2 * state.buckets:
+                state = self._rebase(self.read(spark), size)
+            changed = revise(self.with_stored(incoming)).where(any_of(map(self._differs, self.fields)))
+            # The version is taken first, so that a merge that dies does not share it with the next.
+            state = self._switch(spark, replace(state, pending=state.pending + 1))
+            self._append(changed.withColumn(_VERSION, F.lit(state.pending)), state, state.changes)
+        if state.pending >= MAX_PENDING:
+            self._tidy(spark, state)
+
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """Add the row that is ``stored`` for each key at this moment, as a struct; null if there is none."""
+        found = self.lookup(rows.select(*self._identity))
+        return rows.join(found.select(*self._identity, F.struct(*self.fields).alias("stored")), self._identity, "left")
+
+    def compact(self, spark: SparkSession) -> str:
+        """Rewrite the current rows as the table's new base, and return its folder.
+
+        Any Parquet reader finds each key in it once, in a number of files that follows their size. Later
+        merges leave it as it is. A table that has not changed since its last compaction is not rewritten.
+        """
+        state = self._state(spark)
+        if state.pending or state.base == ".":
+            rows = self.read(spark)
+            state = self._rebase(rows, rows.count())
+        return f"{self.path}/{state.base}"
 
     @property
     def _identity(self) -> list[str]:
         return list(dict.fromkeys([*self.key, self.partition]))
 
-    def _versions(self, spark: SparkSession) -> DataFrame:
-        return scan_or_empty(spark, self.path, ddl({**self.fields, _VERSION: "int"}))
-
-    def _versions_near(self, rows: DataFrame) -> DataFrame:
-        versions = self._versions(rows.sparkSession)
-        if not versions.inputFiles():
-            return versions
-        ends = rows.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in self._identity)).toArrow()
-        return versions.where(all_of(F.col(name).between(*ends[name][0].as_py()) for name in self._identity))
+    def _state(self, spark: SparkSession) -> _State:
+        return _State(**Journal(spark, f"{self.path}/{_FOLDERS}/journal").last() or {})
+
+    def _switch(self, spark: SparkSession, state: _State) -> _State:
+        Journal(spark, f"{self.path}/{_FOLDERS}/journal").append(asdict(state))
+        return state
+
+    def _rebase(self, rows: DataFrame, size: int) -> _State:
+        spark, state = rows.sparkSession, _State(_new_folder(), self._bucket_count(size) if self.bucket_by else None)
+        self._append(rows, state, state.base)
+        if not self._versions(spark, state).inputFiles():
+            # Without a file, a plain reader would not know the columns.
+            rows.select(*self.fields).limit(0).write.parquet(f"{self.path}/{state.base}", mode="append")
+            state = replace(state, buckets=None)
+        return self._switch(spark, state)
+
+    def _tidy(self, spark: SparkSession, state: _State) -> None:
+        base, changes = (stored_bytes(spark, f"{self.path}/{folder}") for folder in (state.base, state.changes))
+        if changes >= _COMPACTION_SHARE * base:
+            self.compact(spark)
+            return
+        folded = replace(state, changes=_new_folder(), pending=1)
+        newest = self._current(self._scan(spark, state, [state.changes]), state)
+        self._append(newest.withColumn(_VERSION, F.lit(1)), folded, folded.changes)
+        self._switch(spark, folded)
+
+    def _append(self, rows: DataFrame, state: _State, folder: str) -> None:
+        fields = self.fields if folder == state.base else {**self.fields, _VERSION: "int"}
+        if state.buckets:
+            self._buckets(state).append(rows, f"{self.path}/{folder}", fields)
+        else:
+            append_partitions(rows.select(*fields), f"{self.path}/{folder}", self.partition, copies="none")
+
+    def _versions(self, spark: SparkSession, state: _State, places: list | None = None) -> DataFrame:
+        return self._scan(spark, state, [state.base, state.changes] if state.pending else [state.base], places)
+
+    def _scan(self, spark: SparkSession, state: _State, folders: list[str], places: list | None = None) -> DataFrame:
+        fields = {**self.fields, _VERSION: "int"}
+        if state.buckets:
+            return self._buckets(state).scan(spark, self.path, folders, fields, places)
+        rows = union_by_name(scan_or_empty(spark, f"{self.path}/{folder}", ddl(fields)) for folder in folders)
+        return rows if places is None else rows.where(F.col(self.partition).isin(places))
+
+    def _current(self, versions: DataFrame, state: _State) -> DataFrame:
+        if state.pending:
+            others = [name for name in self.fields if name not in self._identity]
+            versions = greatest_per_key(versions, self._identity, [_VERSION, *others])
+        return versions.select(*self.fields)
+
+    def _buckets(self, state: _State) -> Buckets:
+        return Buckets(self.bucket_by, self._identity, state.buckets)
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        others = [name for name in self.fields if name not in self._identity]
-        return greatest_per_key(versions, self._identity, [_VERSION, *others]).select(*self.fields)
+    @staticmethod
+    def _bucket_count(size: int) -> int:
+        return max(math.isqrt(size // _SMALLEST_BUCKET), size // _LARGEST_BUCKET, 1)
 
     @staticmethod
     def _differs(name: str) -> Column:

@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yearbook.operators.skew import heavy_hitters, row_fingerprint
 from yearbook.sources.paths import exists
 
+# How a write deals with many copies of one row; see ``gather``.
+Copies = Literal["sketch", "spread", "none"]
+
 _WRITERS_PER_PARTITION = 3
-# A task hands this many rows of a partition to one writer before it turns to the next.
+# A task hands this many copies of a hot row to one writer before it turns to the next.
 STINT_ROWS = 500_000
 # Scans are split by bytes and files. Without a bound, a file of copies could hide any number of rows.
 _FILE_OPTIONS = {"compression": "snappy", "maxRecordsPerFile": 10_000_000}
+# A lookup reads whole pages, so tables that are made for lookups get short ones.
+_LOOKUP_OPTIONS = {"parquet.page.row.count.limit": 4096, "parquet.bloom.filter.adaptive.enabled": True}
+
 
+def write_table(df: DataFrame, path: str, lookup: Sequence[str] = ()) -> int:
+    """Replace an unpartitioned table and return its row count, taken during the write.
 
-def write_table(df: DataFrame, path: str) -> int:
-    """Replace an unpartitioned table and return its row count, taken during the write."""
-    return _write(df, path, lambda writer: writer)
+    The ``lookup`` columns get Bloom filters, by which a search for one value skips the row groups without it.
+    """
+    return _write(df, path, **_lookup_options(lookup))
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
@@ -28,39 +38,65 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: str) -> int:
-    """Replace a whole partitioned table, vanished partitions included, and return its row count."""
-    rows = _write_partitions(df, path, by, "static")
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    by: str,
+    copies: Copies = "sketch",
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    lookup: Sequence[str] = (),
+) -> int:
+    """Replace a whole partitioned table, vanished partitions included, and return its row count.
+
+    ``finish`` is applied to the gathered rows, in the tasks that write them.
+    """
+    df = finish(gather(df, [by], copies))
+    rows = _write(df, path, by, partitionOverwriteMode="static", **_lookup_options(lookup))
     if rows == 0:
         # A partitioned write of no rows leaves no file, and with it no record of the columns.
         write_table(df.limit(0), path)
     return rows
 
 
-def replace_partitions(df: DataFrame, path: str, by: str) -> int:
+def replace_partitions(df: DataFrame, path: str, by: str, copies: Copies = "sketch") -> int:
     """Replace only the partitions that ``df`` has rows for, and return its row count."""
-    return _write_partitions(df, path, by, "dynamic")
+    return _write(gather(df, [by], copies), path, by, partitionOverwriteMode="dynamic")
 
 
-def append_partitions(df: DataFrame, path: str, by: str) -> None:
+def append_partitions(df: DataFrame, path: str, by: str, copies: Copies = "sketch") -> None:
     """Add new files to a partitioned table, touching none that it has."""
-    gather(df, [by]).write.options(**_FILE_OPTIONS).parquet(path, mode="append", partitionBy=by)
+    gather(df, [by], copies).write.options(**_FILE_OPTIONS).parquet(path, mode="append", partitionBy=by)
+
 
+def append_unseen(df: DataFrame, path: str) -> None:
+    """Add the rows of which an unpartitioned table holds no equal yet. Repeating this touches no file."""
+    if exists(df.sparkSession, path):
+        seen = scan_partitioned(df.sparkSession, path, df.schema).select(F.struct("*").alias("_seen")).distinct()
+        df = df.join(seen.hint("rebalance"), F.struct(*df.columns) == F.col("_seen"), "left_anti")
+        if df.isEmpty():
+            return
+    df.write.options(**_FILE_OPTIONS).parquet(path, mode="append")
 
-def gather(df: DataFrame, by: Sequence[str]) -> DataFrame:
+
+def gather(df: DataFrame, by: Sequence[str], copies: Copies = "sketch") -> DataFrame:
     """Bring each partition's rows together for writing, so that it gets few and full-size files.
 
     Spark splits a hot partition between tasks by its shuffled size, but copies of one row compress
-    to almost nothing. Partitions are therefore also salted, by the task that their rows come from and
-    by the stint in which it reads them, over as many writers as the cluster has cores. The rows are
-    sorted first, so a retried task deals them out as before. A stream can do neither, but bounds its
-    batches instead.
+    to almost nothing and need a salt. ``copies`` says how they get it:
+
+    - 'sketch' first finds the ``heavy_hitters``, which reads ``df`` once more. Only their copies are salted,
+      by the task and the stint in which they are read, over as many writers as the cluster has cores.
+    - 'spread' reads ``df`` once, and gives every partition a few writers by the task that a row comes from.
+      That is enough for text and for streams, where no task can read very many rows.
+    - 'none' is for rows that are known to differ.
     """
-    salt = F.spark_partition_id() % _WRITERS_PER_PARTITION
-    if not df.isStreaming:
-        df = df.sortWithinPartitions(*dict.fromkeys([*by, *df.columns]))
+    salt = F.spark_partition_id() % _WRITERS_PER_PARTITION if copies == "spread" else F.lit(0)
+    if copies == "sketch" and (hot := heavy_hitters(df)):
+        # Lining the copies up by this one number makes a retried task deal them out as before.
+        df = df.withColumn("_salt", F.array_position(F.lit(hot), row_fingerprint(df))).sortWithinPartitions("_salt")
         stint = F.floor(F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) / STINT_ROWS)
-        salt += _WRITERS_PER_PARTITION * (stint % df.sparkSession.sparkContext.defaultParallelism)
+        writer = (F.spark_partition_id() + stint) % df.sparkSession.sparkContext.defaultParallelism
+        salt = F.when(F.col("_salt") > 0, writer)
     return df.withColumn("_salt", salt).hint("rebalance", *by, "_salt").drop("_salt")
 
 
@@ -82,16 +118,16 @@ def scan_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[st
     return {name: spark.read.parquet(f"{root}/{name}") for name in names}
 
 
-def _write_partitions(df: DataFrame, path: str, by: str, overwrite: str) -> int:
-    return _write(
-        gather(df, [by]),
-        path,
-        lambda writer: writer.option("partitionOverwriteMode", overwrite).partitionBy(by),
-    )
+def _lookup_options(columns: Sequence[str]) -> dict[str, object]:
+    options = dict(_LOOKUP_OPTIONS) if columns else {}
+    for name in columns:
+        # Parquet leaves the filter out of a column that has a dictionary.
+        options |= {f"parquet.bloom.filter.enabled#{name}": True, f"parquet.enable.dictionary#{name}": False}
+    return options
 
 
-def _write(df: DataFrame, path: str, layout: Callable[[DataFrameWriter], DataFrameWriter]) -> int:
+def _write(df: DataFrame, path: str, by: str | None = None, **options: object) -> int:
     written = Observation()
     writer = df.observe(written, F.count("*").alias("rows")).write
-    layout(writer).mode("overwrite").options(**_FILE_OPTIONS).parquet(path)
+    writer.options(**_FILE_OPTIONS, **options).parquet(path, mode="overwrite", partitionBy=by)
     return written.get["rows"]

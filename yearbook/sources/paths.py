@@ -29,6 +29,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder, but for those that Spark's readers skip."""
+    file_system, location = _resolve(spark, path)
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under a location; 0 if there is nothing."""
     file_system, location = _resolve(spark, path)

@@ -1,45 +1,65 @@
 """Raw snapshots: JSON-lines files in one folder per run date and indicator.
 
-Folders are named ``run_date=<day>/indicator_code=<code>``, so Spark can prune by either.
+Folders are written as ``run_date=<day>/indicator_code=<code>``. Those that other tools have named
+``<day>/<code>`` are read as well.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearbook.schemas import RECORD_FIELDS, SNAPSHOT, ddl
-from yearbook.sources.parquet import gather
-from yearbook.sources.scratch import local_table, staged
+from yearbook.session import concurrently, shuffle_partitions
+from yearbook.sources.catalog import NULL_PARTITION
+from yearbook.sources.parquet import gather, scan_or_empty
+from yearbook.sources.paths import exists
+from yearbook.sources.scratch import staged, workspace
 
-_FOLDER_FIELDS = {"run_date": "date", "indicator_code": "string"}
+FOLDER_FIELDS = {"run_date": "date", "indicator_code": "string"}
 
+# Snapshots are cut into files of about this size, so that a task can read one whole.
+FILE_BYTES = 32 << 20
+_USUAL_LINE_BYTES = 256
 
-def write_raw_snapshot(lines: DataFrame, root: str, order_by: Sequence[str] = ()) -> None:
+_MANIFEST = "_manifest/files"
+_MANIFEST_FIELDS = {**FOLDER_FIELDS, "part": "int", "bytes": "bigint", "lines": "bigint"}
+
+
+def write_raw_snapshot(lines: DataFrame, root: str, order_by: Sequence[str] = (), block_rows: int = 100) -> None:
     """Write ``line`` into the folder of each row's ``run_date`` and ``indicator_code``.
 
     Folders that get lines are replaced and all others stay, so a rerun on the same day replaces
     only itself. A value may hold several lines, and a null one is written as a blank line, which is
-    how a snapshot is emptied. A large snapshot is spread over several files; with ``order_by`` they
-    hold consecutive stretches.
+    how a snapshot is emptied. A large snapshot is spread over several files and tasks.
+
+    With ``order_by``, which starts with an integer column, the files hold consecutive stretches. They are
+    planned from the sizes of blocks of ``block_rows`` consecutive numbers, so nothing is sampled, and their
+    sizes and line counts go into the manifest by which ``scan_raw_lines`` numbers the lines.
     """
-    # Escaped codes survive any file system, whatever characters they hold.
-    lines = lines.withColumn("indicator_code", F.url_encode("indicator_code"))
-    if order_by:
-        order = [*SNAPSHOT, *order_by]
-        lines = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    else:
-        lines = gather(lines.select(*SNAPSHOT, "line"), SNAPSHOT)
-    writer = lines.select(*SNAPSHOT, "line").write.partitionBy(*SNAPSHOT)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)
+    if not order_by:
+        gathered = gather(lines.select(*SNAPSHOT, "line"), SNAPSHOT)
+        return _write_text(gathered, root, maxRecordsPerFile=FILE_BYTES // _USUAL_LINE_BYTES)
+    spark = lines.sparkSession
+    lines = lines.withColumn("block", F.floor(F.col(order_by[0]) / block_rows))
+    with workspace(spark) as stage:
+        blocks = stage(_plan_files(lines))
+        manifest = blocks.groupBy(*SNAPSHOT, "part").agg(F.sum("bytes").alias("bytes"), F.sum("lines").alias("lines"))
+        tasks = (blocks.agg(F.max("part")).first()[0] or 0) + 1
+        placed = lines.join(blocks.select(*SNAPSHOT, "block", "part"), [*SNAPSHOT, "block"])
+        concurrently(
+            spark,
+            lambda: manifest.write.parquet(f"{root}/{_MANIFEST}", mode="append"),
+            lambda: _write_text(placed.repartitionById(tasks, "part"), root, order_by),
+        )
 
 
 def scan_raw_text(spark: SparkSession, root: str) -> DataFrame:
     """Every ``line`` of every file under ``root``, however its folders are named and nested."""
-    return spark.read.text(root, lineSep="\n", recursiveFileLookup=True).toDF("line")
+    return scan_snapshots(spark, root).select("line")
 
 
 def scan_raw_json(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
@@ -51,50 +71,93 @@ def scan_raw_json(spark: SparkSession, root: str, schema: str | None = None) ->
 
 def scan_raw_records(spark: SparkSession, root: str) -> DataFrame:
     """Records in the declared layout, with the ``run_date`` and ``folder_code`` they lie under."""
-    records = spark.read.json(root, schema=ddl({**RECORD_FIELDS, **_FOLDER_FIELDS}), lineSep="\n")
-    return _with_decoded_code(records).select(
-        "run_date", F.col("indicator_code").alias("folder_code"), *RECORD_FIELDS
-    )
+    records = spark.read.json(root, schema=ddl({**RECORD_FIELDS, **FOLDER_FIELDS}), lineSep="\n")
+    # Spark names the folder of an empty code like that of a null one, and codes are never null.
+    code = F.coalesce(F.url_decode("indicator_code"), F.lit(""))
+    return records.select("run_date", code.alias("folder_code"), *RECORD_FIELDS)
+
+
+def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``line`` under ``root``, with its ``run_date``, ``indicator_code`` and the name of its ``file``."""
+    return _scan_text(spark, [root])
+
+
+def list_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot, ``file`` name, ``path``, ``bytes`` and time ``modified`` of each non-empty file. None is opened.
+
+    A file that lies outside the folders of snapshots has a null ``run_date``.
+    """
+    files = spark.read.load([root] if exists(spark, root) else [], "binaryFile", recursiveFileLookup=True)
+    return files.select(*_place(), "path", F.col("length").alias("bytes"), F.col("modificationTime").alias("modified"))
+
+
+def scan_files(files: DataFrame) -> DataFrame:
+    """``scan_snapshots`` for some rows of ``list_raw_files``. Their paths go to the driver, as for any scan."""
+    paths = files.select("path").toArrow()["path"].to_pylist()
+    return _scan_text(files.sparkSession, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
 
 
 def scan_raw_lines(spark: SparkSession, root: str) -> DataFrame:
     """``run_date``, ``indicator_code``, ``line_number`` and ``line``, counting from 1 per snapshot.
 
-    A first scan measures each file split. The second numbers the lines where it reads them, shifted
-    by the sizes of the splits before, so no task holds a whole snapshot and no line is sorted.
+    Each file is read once, whole, and the manifest tells how many lines come before it, so no task holds
+    a whole snapshot and no line is sorted. Only a file that others follow and that the manifest does
+    not know in its present size is counted first.
     """
-    lines = _scan_folders(spark, root).select(
-        "*",
-        F.spark_partition_id().alias("task"),
-        F.monotonically_increasing_id().alias("read_order"),
+    identity = [*SNAPSHOT, "part", "bytes"]
+    manifest = scan_or_empty(spark, f"{root}/{_MANIFEST}", ddl(_MANIFEST_FIELDS))
+    known = manifest.groupBy(*identity).agg(F.when(F.min("lines") == F.max("lines"), F.min("lines")).alias("lines"))
+    part = F.regexp_extract("file", r"^part-(\d+)-", 1).try_cast("int")
+    in_order = Window.partitionBy(*SNAPSHOT).orderBy(F.length("file"), "file")
+    files = list_raw_files(spark, root).withColumn("part", part).join(known, identity, "left")
+    files = staged(files.withColumn("is_followed", F.lead("file").over(in_order).isNotNull()))
+
+    place = [*SNAPSHOT, "file"]
+    counted = scan_files(files.where("is_followed AND lines IS NULL")).groupBy(*place).count()
+    before = F.sum(F.coalesce("lines", "count")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    shifts = files.join(counted, place, "left").select(*place, before.alias("before")).where("before > 0")
+    texts = _scan_text(spark, [root], whole=True).join(shifts, place, "left").withColumn("lines", F.split("line", "\n"))
+    lines = F.slice("lines", 1, F.size("lines") - F.col("line").endswith("\n").cast("int"))
+    listed = texts.select(*SNAPSHOT, "before", F.posexplode(lines).alias("index", "line"))
+    number = F.zeroifnull("before") + F.col("index") + 1
+    return listed.select(*SNAPSHOT, number.cast("int").alias("line_number"), "line")
+
+
+def _plan_files(lines: DataFrame) -> DataFrame:
+    """The ``bytes`` and ``lines`` of each block, and the ``part``, or task, that writes it."""
+    text = F.coalesce("line", F.lit(""))
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    blocks = lines.groupBy(*SNAPSHOT, "block").agg(
+        F.sum(F.octet_length(text) + 1).alias("bytes"), F.sum(breaks + 1).alias("lines")
     )
-    split = [*SNAPSHOT, "file", "start", "task"]
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("count"), F.min("read_order").alias("first"))
-    earlier_splits = Window.partitionBy(*SNAPSHOT).orderBy(F.length("file"), "file", "start")
-    shift = F.sum("count").over(earlier_splits) - F.col("count") - F.col("first") + 1
-    number = F.coalesce(F.col("read_order") + F.col("shift"), F.raise_error("the two scans split files differently"))
-    shifts = staged(sizes.select(*split, shift.alias("shift")))
-    return lines.join(shifts, split, "left").select(*SNAPSHOT, number.cast("int").alias("line_number"), "line")
+    before = F.sum("bytes").over(Window.partitionBy(*SNAPSHOT).orderBy("block")) - F.col("bytes")
+    first_part = F.pmod(F.hash(*SNAPSHOT), F.lit(shuffle_partitions(lines.sparkSession)))
+    return blocks.withColumn("part", (first_part + F.floor(before / FILE_BYTES)).cast("int"))
 
 
-def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``line`` under ``root`` with the ``run_date`` and ``indicator_code`` of its folder."""
-    return _scan_folders(spark, root).select(*SNAPSHOT, "line")
+def _write_text(lines: DataFrame, root: str, order_by: Sequence[str] = (), **options: object) -> None:
+    # Escaped codes survive any file system, whatever characters they hold.
+    escaped = lines.withColumn("indicator_code", F.url_encode("indicator_code"))
+    writer = escaped.sortWithinPartitions(*SNAPSHOT, *order_by).select(*SNAPSHOT, "line").write.partitionBy(*SNAPSHOT)
+    writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **options).text(root)
 
 
-def _scan_folders(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        text = spark.read.schema(ddl({"value": "string", **_FOLDER_FIELDS})).text(root, lineSep="\n")
-    except AnalysisException as error:
-        # Where there is no snapshot yet, Spark looks for the folder columns inside the files.
-        if error.getCondition() != "UNSUPPORTED_DATA_TYPE_FOR_DATASOURCE" or scan_raw_text(spark, root).inputFiles():
-            raise
-        return local_table(spark, [], {**_FOLDER_FIELDS, "line": "string", "file": "string", "start": "bigint"})
-    place = F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("start")
-    return _with_decoded_code(text).select(*SNAPSHOT, F.col("value").alias("line"), *place)
+def _scan_text(spark: SparkSession, paths: list[str], whole: bool = False) -> DataFrame:
+    text = spark.read.text(paths, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
+    return text.select(*_place(), F.col("value").alias("line"))
 
 
-def _with_decoded_code(df: DataFrame) -> DataFrame:
-    # Spark names the folder of an empty code like that of a null one, and codes are never null.
-    code = F.coalesce(F.url_decode("indicator_code"), F.lit(""))
-    return df.withColumn("indicator_code", code)
+def _place() -> tuple[Column, Column, Column]:
+    """The ``run_date``, ``indicator_code`` and ``file`` name in the path of the file being scanned."""
+
+    def unescaped(text: Column) -> Column:
+        return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    day, folder = (F.substring_index(F.substring_index("_metadata.file_path", "/", -depth), "/", 1) for depth in (3, 2))
+    written = F.replace(F.substring_index(unescaped(folder), "=", -1), F.lit(NULL_PARTITION))
+    code = F.when(folder.startswith("indicator_code="), F.try_url_decode(unescaped(written)))
+    return (
+        F.try_to_date(F.substring_index(day, "=", -1), "yyyy-MM-dd").alias("run_date"),
+        F.coalesce(code, unescaped(folder)).alias("indicator_code"),
+        F.col("_metadata.file_name").alias("file"),
+    )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yearbook.operators.rows import filter_not_null
-from yearbook.plans.merges import upsert_cells
+from yearbook.plans.merges import merge_cells
 from yearbook.plans.silver import cell_deliveries, clean_lines, type_records
-from yearbook.schemas import CELL, CELL_FIELDS, FIRST_SANE_YEAR, LAST_SANE_YEAR, LINE, SILVER_FIELDS, STAMP, ddl
+from yearbook.schemas import CELL, CELL_FIELDS, FIRST_SANE_YEAR, LAST_SANE_YEAR, LINE, SERIES, SILVER_FIELDS, STAMP, ddl
 from yearbook.sources.keyed import KeyedTable
 from yearbook.sources.parquet import gather, scan_or_empty
 from yearbook.streaming.runner import for_each_batch, for_each_update, start
@@ -37,7 +37,7 @@ def start_silver_load(lines: DataFrame, table: str, progress: str, interval: str
     Spark's file sink lists the files of each finished batch in a log that readers follow, which
     makes every line appear exactly once.
     """
-    cleaned = gather(clean_lines(lines, keep=LINE), ["year"])
+    cleaned = gather(clean_lines(lines, keep=LINE), ["year"], "spread")
     return start(cleaned.writeStream.format("parquet").option("path", table).partitionBy("year"), progress, interval)
 
 
@@ -49,7 +49,7 @@ def read_silver_load(spark: SparkSession, table: str) -> DataFrame:
 def start_latest_upsert(records: DataFrame, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
     """Keep a cell table current. The table itself is the only state, and stamps decide who wins."""
     deliveries = cell_deliveries(type_records(records))
-    return start(for_each_batch(deliveries, lambda batch: upsert_cells(batch, table)), progress, interval)
+    return start(for_each_batch(deliveries, lambda batch: merge_cells(batch, table)), progress, interval)
 
 
 def start_run_quality(records: DataFrame, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
@@ -67,12 +67,12 @@ def start_run_quality(records: DataFrame, table: str, progress: str, interval: s
         )
         .withColumn("alert", F.col("null_codes") + F.col("bad_years") > 0)
     )
-    return start(for_each_update(counts, _quality_table(table).merge), progress, interval)
+    return start(for_each_update(counts, quality_table(table).merge), progress, interval)
 
 
 def read_run_quality(spark: SparkSession, table: str) -> DataFrame:
     """The quality counts so far."""
-    return _quality_table(table).read(spark)
+    return quality_table(table).read(spark)
 
 
 def start_revision_alerts(
@@ -102,7 +102,7 @@ def start_revision_alerts(
     )
 
     def update(batch: DataFrame) -> None:
-        _alert_table(table).merge(batch, lambda rows: rows.where(F.col("active") | F.isnotnull("stored")))
+        alert_table(table).merge(batch, lambda rows: rows.where(F.col("active") | F.isnotnull("stored")))
 
     # A cell seen under a single stamp has never been on the list.
     revisited = ends.where(F.col("first_seen") < F.col("last_seen"))
@@ -111,12 +111,14 @@ def start_revision_alerts(
 
 def read_revision_alerts(spark: SparkSession, table: str) -> DataFrame:
     """The alerts that hold now."""
-    return _alert_table(table).read(spark).where("active").drop("active")
+    return alert_table(table).read(spark).where("active").drop("active")
 
 
-def _quality_table(path: str) -> KeyedTable:
+def quality_table(path: str) -> KeyedTable:
+    """The table that ``start_run_quality`` keeps."""
     return KeyedTable(path, QUALITY_FIELDS, ["run_date", "folder_code"], "run_date")
 
 
-def _alert_table(path: str) -> KeyedTable:
-    return KeyedTable(path, ALERT_FIELDS, CELL, "year")
+def alert_table(path: str) -> KeyedTable:
+    """The table that ``start_revision_alerts`` keeps."""
+    return KeyedTable(path, ALERT_FIELDS, CELL, "year", bucket_by=SERIES)

@@ -11,7 +11,6 @@ from yearbook.schemas import FETCH, PAGE
 from yearbook.sources.api import DEFAULT_POLICY, HTTP_OK
 from yearbook.sources.envelope import open_envelope
 from yearbook.sources.keyed import KeyedTable
-from yearbook.sources.scratch import workspace
 from yearbook.streaming.runner import for_each_batch, for_each_update, start
 
 HEALTH_FIELDS = {
@@ -63,12 +62,12 @@ def start_fetch_monitor(
         .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
         .select(*HEALTH_FIELDS)
     )
-    return start(for_each_update(counts, _health_table(table).merge), progress, interval)
+    return start(for_each_update(counts, health_table(table).merge), progress, interval)
 
 
 def read_fetch_monitor(spark: SparkSession, table: str) -> DataFrame:
     """The counts of every window so far."""
-    return _health_table(table).read(spark).drop("day")
+    return health_table(table).read(spark).drop("day")
 
 
 def start_fetch_completion(
@@ -96,23 +95,24 @@ def start_fetch_completion(
 
     def update(batch: DataFrame) -> None:
         pages.merge(batch.groupBy("run_date", *PAGE).agg(*(F.min(name).alias(name) for name in minima)), earliest)
-        touched = pages.read(batch.sparkSession).join(batch, ["run_date", *FETCH], "left_semi")
-        with workspace(batch.sparkSession) as stage:
-            _completion_table(table).merge(stage(_completion(touched)))
+        touched = pages.lookup(batch.select("run_date", *FETCH).distinct())
+        completion_table(table).merge(_completion(touched))
 
     return start(for_each_batch(arrivals, update), progress, interval)
 
 
 def read_fetch_completion(spark: SparkSession, table: str) -> DataFrame:
     """Every fetch seen so far; ``completed_at`` is null while pages are outstanding."""
-    return _completion_table(table).read(spark).drop("run_date")
+    return completion_table(table).read(spark).drop("run_date")
 
 
-def _health_table(path: str) -> KeyedTable:
+def health_table(path: str) -> KeyedTable:
+    """The table that ``start_fetch_monitor`` keeps."""
     return KeyedTable(path, HEALTH_FIELDS, ["window_start"], "day")
 
 
-def _completion_table(root: str) -> KeyedTable:
+def completion_table(root: str) -> KeyedTable:
+    """The table of fetches that ``start_fetch_completion`` keeps."""
     return KeyedTable(f"{root}/fetches", COMPLETION_FIELDS, FETCH, "run_date")
 
 
