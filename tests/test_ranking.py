@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, tuples
 from tests.compare import assert_same_rows
+from yearbook.operators import ranking
 from yearbook.operators.ranking import middle_value, rank_in_group, sum_of_others, surrogate_key, top_in_group
 
 
@@ -32,9 +33,10 @@ def test_keys_that_outgrow_their_type_are_refused(spark, configure):
         surrogate_key(spark.range(3), ["id"], "key", start=2**31 - 2)
 
 
-@pytest.fixture
-def scores():
+@pytest.fixture(params=[16, ranking.SLICE_ROWS], ids=["sliced", "whole"])
+def scores(request, monkeypatch):
     """One group holds most rows, and one value most of that group."""
+    monkeypatch.setattr(ranking, "SLICE_ROWS", request.param)
     chance = random.Random(3)
     hot = [("hot", name, chance.choice((0.0, 0.0, 0.0, -0.0, chance.random()))) for name in range(400)]
     return [*hot, *((f"g{name % 7}", name, float(chance.randrange(4))) for name in range(40)), ("alone", 0, 1.0)]
@@ -51,6 +53,17 @@ def test_ranks_match_counting(spark, many_tasks, scores):
     assert_same_rows(ranked.collect(), expected)
 
 
+@pytest.mark.parametrize("score", ["id", "least(id, 20000)"], ids=["distinct", "mostly tied"])
+def test_a_hot_group_is_ranked_by_many_tasks(spark, configure, score):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", 2**62)
+    rows = spark.range(60_000).selectExpr("'hot' team", "id", f"{score} score")
+    ranked = rank_in_group(rows, ["team"], ["score"], row_key=["id"]).withColumn("task", F.spark_partition_id())
+    wrong = F.count_if((F.col("rank") != F.col("score") + 1) | (F.col("group_size") != 60_000))
+    tasks = ranked.groupBy("task").agg(F.count("*"), wrong).collect()
+    assert sum(row[1] for row in tasks) == 60_000 and all(row[1] < 24_000 and row[2] == 0 for row in tasks)
+
+
 def test_medians_are_exact(spark, many_tasks, scores):
     rows = frame(spark, "team string, name int, score double", scores)
     ranked = rank_in_group(rows, ["team"], ["score", "name"])

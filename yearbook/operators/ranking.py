@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.operators.skew import join_summary
+from yearbook.session import shuffle_partitions
 from yearbook.sources.scratch import checkpoint
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
@@ -17,6 +18,10 @@ _ROW_BITS = 33
 # Values in one band differ by less than this many binary digits, so a group has at most 263 bands.
 _BAND_BITS = 8
 
+# A group is cut into slices of about this many rows, until it has two for each shuffle partition.
+SLICE_ROWS = 2048
+_SAMPLES_PER_SLICE = 16
+
 _KEY_LIMITS = {"int": 2**31, "bigint": 2**63 - 1}
 
 
@@ -49,34 +54,47 @@ def rank_in_group(
     Ranks ascend from 1 along ``order_by``. If that order can tie, name the columns that tell tied
     rows apart in ``row_key``; tied rows share the lowest rank. None of these columns may be null.
 
-    All rows are numbered in one distributed sort, and a rank is the distance from the group's first
-    row, so a group of any size is shared between tasks.
+    Each group is cut into slices at its own quantiles. A rank is the rank within the slice plus the rows of
+    the slices before, so a group of any size is shared between tasks. Rows that equal a quantile are a slice
+    of their own, which needs no order and is dealt out freely. Nothing is stored or collected, but ``df``
+    is read three times.
     """
-    place = [*by, *order_by]
-    numbered = surrogate_key(df, [*place, *row_key], "_row", data_type="bigint")
-    groups = numbered.groupBy(*by).agg(F.min("_row").alias("_first"), F.count("*").alias("group_size"))
-    if row_key:
-        ties = numbered.groupBy(*place).agg(F.min("_row").alias("_tied"), F.count("*").alias("_rows"))
-        numbered = join_summary(numbered, ties.where("_rows > 1"), place, "left")
-        numbered = numbered.withColumn("_row", F.coalesce("_tied", "_row"))
-    rank = F.col("_row") - F.col("_first") + 1
-    return join_summary(numbered, groups, list(by)).select(*df.columns, rank.alias("rank"), "group_size")
-
-
-def sum_of_others(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add ``others_sum``, the sum of ``value`` over the other rows of the group. ``df`` is read twice.
-
+    most_slices = 2 * shuffle_partitions(df.sparkSession)
+    rows = df.withColumns({"_place": F.struct(*order_by), "_lot": F.xxhash64(*by, *order_by, *row_key)})
+    rows = join_summary(rows, _splitters(rows, by, most_slices), list(by), "left").withColumn("_below", F.lit(0))
+    place, below = F.col("_place"), F.col("_below")
+    # A binary search, spelled out so that it stays in generated code and copies no list.
+    for stride in (1 << bit for bit in reversed(range(most_slices.bit_length()))):
+        is_beyond = F.get("_splitters", below + stride - 1) < place
+        rows = rows.withColumn("_below", F.when(is_beyond, below + stride).otherwise(below))
+    on_splitter = F.get("_splitters", below).eqNullSafe(place)
+    rows = rows.withColumns(
+        {"_slice": 2 * below + on_splitter.cast("int"), "_salt": F.when(on_splitter, F.col("_lot"))}
+    ).drop("_splitters")
+
+    group, count = Window.partitionBy(*by), F.col("count")
+    totals = {"_before": F.sum(count).over(group.orderBy("_slice")) - count, "group_size": F.sum(count).over(group)}
+    slices = rows.groupBy(*by, "_slice").count().withColumns(totals).drop("count")
+    ranked = rows.withColumn("_within", F.rank().over(Window.partitionBy(*by, "_slice", "_salt").orderBy(*order_by)))
+    rank = F.col("_before") + F.col("_within")
+    return join_summary(ranked, slices, [*by, "_slice"]).select(*df.columns, rank.alias("rank"), "group_size")
+
+
+def sum_of_others(df: DataFrame, by: Sequence[str], value: str, among: DataFrame | None = None) -> DataFrame:
+    """Add ``others_sum``, the sum of ``value`` over the other rows of the group.
+
+    The groups are summed in a second read of ``df``, or of ``among``, a cheaper table of the same rows.
     Subtracting a row from its group's total would lose the others entirely if it dwarfs them, so
     values are summed in bands of like magnitude, and a row is only subtracted from its own band.
     """
     own = F.col(value)
-    rows = df.withColumn("_band", F.coalesce(F.floor(F.log2(F.abs(own)) / _BAND_BITS), F.lit(0)))
+    band = F.coalesce(F.floor(F.log2(F.abs(own)) / _BAND_BITS), F.lit(0))
     bands = Window.partitionBy(*by).orderBy("_band")
     sides = bands.rowsBetween(Window.unboundedPreceding, -1), bands.rowsBetween(1, Window.unboundedFollowing)
     below, above = (F.coalesce(F.sum("_within").over(side), F.lit(0.0)) for side in sides)
-    sums = rows.groupBy(*by, "_band").agg(F.sum(own).alias("_within")).withColumn("_beyond", below + above)
-    others = F.col("_within") - own + F.col("_beyond")
-    return join_summary(rows, sums, [*by, "_band"]).select(*df.columns, others.alias("others_sum"))
+    sums = (df if among is None else among).groupBy(*by, band.alias("_band")).agg(F.sum(own).alias("_within"))
+    rows = join_summary(df.withColumn("_band", band), sums.withColumn("_beyond", below + above), [*by, "_band"])
+    return rows.select(*df.columns, (F.col("_within") - own + F.col("_beyond")).alias("others_sum"))
 
 
 def top_in_group(
@@ -94,3 +112,14 @@ def middle_value(value: str) -> Column:
     """The exact median, as an aggregate over rows that ``rank_in_group`` ranked without ties."""
     from_middle = 2 * F.col("rank") - F.col("group_size") - 1
     return F.avg(F.when(F.abs(from_middle) <= 1, F.col(value)))
+
+
+def _splitters(rows: DataFrame, by: Sequence[str], most: int) -> DataFrame:
+    """Up to ``most`` ascending quantiles of ``_place`` for each group that is large enough to have any.
+
+    They are those of a sample drawn by ``_lot``, a hash of the row, so every read and every retry finds the same.
+    """
+    drawn = rows.where(F.pmod("_lot", SLICE_ROWS // _SAMPLES_PER_SLICE) == 0).select(*by, "_place", "_lot")
+    sample = top_in_group(drawn, by, ["_lot", "_place"], most * _SAMPLES_PER_SLICE)
+    quantiles = F.filter(F.sort_array(F.collect_list("_place")), lambda _, at: (at + 1) % _SAMPLES_PER_SLICE == 0)
+    return sample.groupBy(*by).agg(quantiles.alias("_splitters")).where(F.size("_splitters") > 0)

@@ -39,7 +39,7 @@ def peer_comparison(cells: DataFrame, lookup: DataFrame) -> DataFrame:
     ranked = rank_in_group(placed, _PEERS, ["descending"], row_key=["country_code"])
     peers = F.col("group_size") - 1
     peer_mean = F.try_divide("others_sum", peers)
-    return sum_of_others(ranked, _PEERS, "value").select(
+    return sum_of_others(ranked, _PEERS, "value", among=placed).select(
         *CELL,
         "region",
         value,
