@@ -27,6 +27,7 @@ from yearbook.operators.rows import stamp_ingest
 from yearbook.operators.skew import join_summary
 from yearbook.operators.versions import greatest_per_key
 from yearbook.schemas import FETCH, PAGE, SNAPSHOT, SOURCE_FIELDS, STAMP
+from yearbook.session import concurrently
 from yearbook.sources.api import DEFAULT_POLICY, HTTP_OK, RetryPolicy
 from yearbook.sources.envelope import list_records, open_as_text, open_envelope
 from yearbook.sources.parquet import store
@@ -149,7 +150,8 @@ def bronze_ingest(
     needed = F.greatest("declared_pages", F.lit(1))
     cut_short = (F.col("first_unfilled") <= needed) & ~F.col("ends_soundly")
     with workspace(spark) as stage:
-        pages = stage(lined.select(*PAGE, *_PAGE_FACTS, unshield_numbers("line").alias("line")))
+        pages = lined.select(*PAGE, *_PAGE_FACTS, unshield_numbers("line").alias("line"))
+        pages = stage(pages.withColumns({"bytes": F.octet_length("line"), "lines": F.col("record_count")}))
         fetches = stage(
             _page_runs(pages).select(
                 *FETCH,
@@ -161,8 +163,11 @@ def bronze_ingest(
         newest = greatest_per_key(fetches.where(~F.col("failed")), SNAPSHOT, ["run_started_at", "last_page"])
         landed = pages.join(newest, list(FETCH)).where(F.col("page").between(1, F.col("last_page")))
         # An empty fetch is left with one blank line, which empties its folder.
-        write_raw_snapshot(landed, root, ["page"], block_rows=1)
-        _raise_for_failures(fetches.where("failed").select(*FETCH), failures or scratch_path(spark, "failures"))
+        concurrently(
+            spark,
+            lambda: write_raw_snapshot(landed, root, ["page"], block_rows=1),
+            lambda: _raise_for_failures(fetches.where("failed").select(*FETCH), failures),
+        )
 
 
 def _first_answers(responses: DataFrame, counts: Column) -> DataFrame:
@@ -217,8 +222,9 @@ def _as_object(element: Column) -> Column:
     return F.when(element["is_object"], text).otherwise(encode_json(text.alias("record")))
 
 
-def _raise_for_failures(failed: DataFrame, table: str) -> None:
+def _raise_for_failures(failed: DataFrame, table: str | None) -> None:
     if count := failed.count():
+        table = table or scratch_path(failed.sparkSession, "failures")
         name = F.concat("indicator_code", F.lit(" of "), utc_stamp("run_started_at")).alias("name")
         shown = ", ".join(row.name for row in store(failed, table).select(name).orderBy("name").take(_FAILURES_SHOWN))
         further = f" and {count - _FAILURES_SHOWN} more, all listed in {table}" if count > _FAILURES_SHOWN else ""

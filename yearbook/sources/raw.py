@@ -38,7 +38,8 @@ def write_raw_snapshot(lines: DataFrame, root: str, order_by: Sequence[str] = ()
 
     With ``order_by``, which starts with an integer column, the files hold consecutive stretches. They are
     planned from the sizes of blocks of ``block_rows`` consecutive numbers, so nothing is sampled, and their
-    sizes and line counts go into the manifest by which ``scan_raw_lines`` numbers the lines.
+    sizes and line counts go into the manifest by which ``scan_raw_lines`` numbers the lines. Rows that
+    bring their own ``bytes`` and ``lines`` spare that plan a read of the text.
     """
     if not order_by:
         gathered = gather(lines.select(*SNAPSHOT, "line"), SNAPSHOT)
@@ -125,10 +126,11 @@ def scan_raw_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def _plan_files(lines: DataFrame) -> DataFrame:
     """The ``bytes`` and ``lines`` of each block, and the ``part``, or task, that writes it."""
-    text = F.coalesce("line", F.lit(""))
-    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    if "lines" not in lines.columns:
+        breaks = F.octet_length("line") - F.octet_length(F.replace("line", F.lit("\n")))
+        lines = lines.withColumns({"bytes": F.octet_length("line"), "lines": breaks + 1})
     blocks = lines.groupBy(*SNAPSHOT, "block").agg(
-        F.sum(F.octet_length(text) + 1).alias("bytes"), F.sum(breaks + 1).alias("lines")
+        F.sum(F.zeroifnull("bytes") + 1).alias("bytes"), F.sum(F.greatest("lines", F.lit(1))).alias("lines")
     )
     before = F.sum("bytes").over(Window.partitionBy(*SNAPSHOT).orderBy("block")) - F.col("bytes")
     first_part = F.pmod(F.hash(*SNAPSHOT), F.lit(shuffle_partitions(lines.sparkSession)))
