@@ -44,8 +44,7 @@ def scores(request, monkeypatch):
 
 def test_ranks_match_counting(spark, many_tasks, scores):
     rows = frame(spark, "team string, name int, score double", scores)
-    ranked = rank_in_group(rows, ["team"], ["score"], row_key=["name"])
-    ranked = sum_of_others(ranked, ["team"], "score")
+    ranked = rank_in_group(rows, ["team"], ["score"], row_key=["name"], summed="score")
     expected = []
     for team, name, score in scores:
         group = [other for same, _, other in scores if same == team]

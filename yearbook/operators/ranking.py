@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yearbook.operators.skew import join_summary
 from yearbook.session import shuffle_partitions
-from yearbook.sources.scratch import checkpoint
+from yearbook.sources.scratch import checkpoint, staged
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_BITS = 33
@@ -22,6 +22,7 @@ _BAND_BITS = 8
 SLICE_ROWS = 2048
 _SAMPLES_PER_SLICE = 16
 
+_ALL = Window.unboundedPreceding, Window.unboundedFollowing
 _KEY_LIMITS = {"int": 2**31, "bigint": 2**63 - 1}
 
 
@@ -47,54 +48,63 @@ def surrogate_key(
 
 
 def rank_in_group(
-    df: DataFrame, by: Sequence[str], order_by: Sequence[str], *, row_key: Sequence[str] = ()
+    df: DataFrame, by: Sequence[str], order_by: Sequence[str], *, row_key: Sequence[str] = (), summed: str | None = None
 ) -> DataFrame:
-    """Add each row's ``rank`` in its group, and the ``group_size``.
+    """Add each row's ``rank`` in its group, the ``group_size`` and, for a ``summed`` column, ``others_sum``.
 
     Ranks ascend from 1 along ``order_by``. If that order can tie, name the columns that tell tied
     rows apart in ``row_key``; tied rows share the lowest rank. None of these columns may be null.
+    ``others_sum`` is over the group's other rows, and ``summed`` must be the same for tied rows.
 
     Each group is cut into slices at its own quantiles. A rank is the rank within the slice plus the rows of
     the slices before, so a group of any size is shared between tasks. Rows that equal a quantile are a slice
-    of their own, which needs no order and is dealt out freely. Nothing is stored or collected, but ``df``
-    is read three times.
+    of their own, which needs no order and is dealt out freely. Only the quantiles are stored, and only the
+    groups that have any are counted by slice. ``df`` is read up to three times, so stage it if it is costly.
     """
     most_slices = 2 * shuffle_partitions(df.sparkSession)
     rows = df.withColumns({"_place": F.struct(*order_by), "_lot": F.xxhash64(*by, *order_by, *row_key)})
-    rows = join_summary(rows, _splitters(rows, by, most_slices), list(by), "left").withColumn("_below", F.lit(0))
+    rows = rows.join(staged(_splitters(rows, by, most_slices)), list(by), "left").withColumn("_below", F.lit(0))
     place, below = F.col("_place"), F.col("_below")
     # A binary search, spelled out so that it stays in generated code and copies no list.
     for stride in (1 << bit for bit in reversed(range(most_slices.bit_length()))):
         is_beyond = F.get("_splitters", below + stride - 1) < place
         rows = rows.withColumn("_below", F.when(is_beyond, below + stride).otherwise(below))
     on_splitter = F.get("_splitters", below).eqNullSafe(place)
-    rows = rows.withColumns(
-        {"_slice": 2 * below + on_splitter.cast("int"), "_salt": F.when(on_splitter, F.col("_lot"))}
-    ).drop("_splitters")
+    slicing = {"_slice": 2 * below + on_splitter.cast("int"), "_salt": F.when(on_splitter, F.col("_lot"))}
+    rows = rows.withColumns({**slicing, "_is_cut": F.isnotnull("_splitters")}).drop("_splitters")
+
+    group, count = Window.partitionBy(*by), F.col("_count")
+    own = F.col(summed) if summed else F.lit(0.0)
+    slices = rows.where("_is_cut").groupBy(*by, "_slice").agg(F.count("*").alias("_count"), F.sum(own).alias("_sum"))
+    totals = {"_before": F.sum(count).over(group.orderBy("_slice")) - count, "_total": F.sum(count).over(group)}
+    in_slice = [*by, "_slice", "_salt"]
+    in_order = Window.partitionBy(*in_slice).orderBy(*order_by)
+    rows = rows.withColumns({"_rank": F.rank().over(in_order), "_rows": F.count("*").over(in_order.rowsBetween(*_ALL))})
+    results = {"rank": F.zeroifnull("_before") + F.col("_rank"), "group_size": F.coalesce("_total", "_rows")}
+    if summed:
+        rows = sum_of_others(rows, in_slice, summed)
+        slices = sum_of_others(slices, by, "_sum").withColumnRenamed("others_sum", "_elsewhere")
+        tied = F.when(F.isnotnull("_salt"), (count - 1) * own)
+        results["others_sum"] = F.col("others_sum") + F.zeroifnull(tied) + F.zeroifnull("_elsewhere")
+    ranked = join_summary(rows, slices.withColumns(totals), [*by, "_slice"], "left")
+    return ranked.select(*df.columns, *(result.alias(name) for name, result in results.items()))
+
+
+def sum_of_others(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Add ``others_sum``, the sum of ``value`` over the other rows of a group that one task can hold.
 
-    group, count = Window.partitionBy(*by), F.col("count")
-    totals = {"_before": F.sum(count).over(group.orderBy("_slice")) - count, "group_size": F.sum(count).over(group)}
-    slices = rows.groupBy(*by, "_slice").count().withColumns(totals).drop("count")
-    ranked = rows.withColumn("_within", F.rank().over(Window.partitionBy(*by, "_slice", "_salt").orderBy(*order_by)))
-    rank = F.col("_before") + F.col("_within")
-    return join_summary(ranked, slices, [*by, "_slice"]).select(*df.columns, rank.alias("rank"), "group_size")
-
-
-def sum_of_others(df: DataFrame, by: Sequence[str], value: str, among: DataFrame | None = None) -> DataFrame:
-    """Add ``others_sum``, the sum of ``value`` over the other rows of the group.
-
-    The groups are summed in a second read of ``df``, or of ``among``, a cheaper table of the same rows.
     Subtracting a row from its group's total would lose the others entirely if it dwarfs them, so
     values are summed in bands of like magnitude, and a row is only subtracted from its own band.
     """
     own = F.col(value)
-    band = F.coalesce(F.floor(F.log2(F.abs(own)) / _BAND_BITS), F.lit(0))
-    bands = Window.partitionBy(*by).orderBy("_band")
-    sides = bands.rowsBetween(Window.unboundedPreceding, -1), bands.rowsBetween(1, Window.unboundedFollowing)
-    below, above = (F.coalesce(F.sum("_within").over(side), F.lit(0.0)) for side in sides)
-    sums = (df if among is None else among).groupBy(*by, band.alias("_band")).agg(F.sum(own).alias("_within"))
-    rows = join_summary(df.withColumn("_band", band), sums.withColumn("_beyond", below + above), [*by, "_band"])
-    return rows.select(*df.columns, (F.col("_within") - own + F.col("_beyond")).alias("others_sum"))
+    rows = df.withColumn("_band", F.coalesce(F.floor(F.log2(F.abs(own)) / _BAND_BITS), F.lit(0)))
+    upwards, downwards = (Window.partitionBy(*by).orderBy(order("_band")) for order in (F.asc, F.desc))
+    below, above = (F.sum(own).over(way.rangeBetween(Window.unboundedPreceding, -1)) for way in (upwards, downwards))
+    within = F.sum(own).over(Window.partitionBy(*by, "_band"))
+    for name, total in {"_lesser": below, "_like": within, "_greater": above}.items():
+        rows = rows.withColumn(name, total)
+    others = F.col("_like") - own + (F.zeroifnull("_lesser") + F.zeroifnull("_greater"))
+    return rows.select(*df.columns, others.alias("others_sum"))
 
 
 def top_in_group(
@@ -117,7 +127,7 @@ def middle_value(value: str) -> Column:
 def _splitters(rows: DataFrame, by: Sequence[str], most: int) -> DataFrame:
     """Up to ``most`` ascending quantiles of ``_place`` for each group that is large enough to have any.
 
-    They are those of a sample drawn by ``_lot``, a hash of the row, so every read and every retry finds the same.
+    They are those of a sample drawn by ``_lot``, a hash of the row. It is bounded per group.
     """
     drawn = rows.where(F.pmod("_lot", SLICE_ROWS // _SAMPLES_PER_SLICE) == 0).select(*by, "_place", "_lot")
     sample = top_in_group(drawn, by, ["_lot", "_place"], most * _SAMPLES_PER_SLICE)

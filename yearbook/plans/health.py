@@ -13,6 +13,7 @@ from yearbook.operators.regression import huber_lines, two_way_slope, yearly_res
 from yearbook.operators.rows import filter_not_null
 from yearbook.operators.series import panel
 from yearbook.schemas import FIRST_YEAR, LAST_YEAR, PANEL_COLUMNS
+from yearbook.sources.scratch import staged
 
 OUTCOMES = ("life_expectancy", "child_mortality", "infant_mortality")
 LOW_AND_MIDDLE_INCOME = ("low", "lower_middle", "upper_middle")
@@ -62,7 +63,7 @@ def lagged_correlation(cells: DataFrame, lookup: DataFrame, max_lag: int = 10) -
 def quintile_outcomes(cells: DataFrame, lookup: DataFrame) -> DataFrame:
     """Mean outcomes of low- and middle-income countries, per year and fifth of health spending."""
     spenders = filter_not_null(_spending_with(OUTCOMES, cells, _low_and_middle(lookup)), "health_spending")
-    ranked = rank_in_group(spenders, ["year"], ["health_spending", "country_code"])
+    ranked = rank_in_group(staged(spenders), ["year"], ["health_spending", "country_code"])
     quintile = (F.floor(5 * (F.col("rank") - 1) / F.col("group_size")) + 1).cast("int")
     return ranked.groupBy("year", quintile.alias("quintile")).agg(
         F.count("*").alias("countries"),

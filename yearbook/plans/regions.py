@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.scalars import decade
-from yearbook.operators.ranking import middle_value, rank_in_group, sum_of_others, top_in_group
+from yearbook.operators.ranking import middle_value, rank_in_group, top_in_group
 from yearbook.operators.rows import filter_not_null
 from yearbook.operators.series import panel
 from yearbook.schemas import (
@@ -23,6 +23,7 @@ from yearbook.schemas import (
     POVERTY_SHARE,
     SERIES,
 )
+from yearbook.sources.scratch import staged
 
 TREND_INDICATORS = (OUTPUT_PER_HEAD, LIFE_EXPECTANCY, EDUCATION_SHARE, POVERTY_SHARE)
 
@@ -35,11 +36,11 @@ _PEERS = ("region", "indicator_code", "year")
 def peer_comparison(cells: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each value against those of the region's other countries: their mean, the gap and its rank."""
     value = F.col("value")
-    placed = _in_regions(cells, lookup).withColumn("descending", -value)
-    ranked = rank_in_group(placed, _PEERS, ["descending"], row_key=["country_code"])
+    placed = staged(_in_regions(cells, lookup)).withColumn("descending", -value)
+    ranked = rank_in_group(placed, _PEERS, ["descending"], row_key=["country_code"], summed="value")
     peers = F.col("group_size") - 1
     peer_mean = F.try_divide("others_sum", peers)
-    return sum_of_others(ranked, _PEERS, "value", among=placed).select(
+    return ranked.select(
         *CELL,
         "region",
         value,
@@ -65,7 +66,7 @@ def regional_trends(cells: DataFrame, lookup: DataFrame) -> DataFrame:
         F.when(F.col("heads") > 0, F.col("heads")).alias("weight"),
         F.explode(by_code).alias("indicator_code", "value"),
     )
-    ranked = rank_in_group(filter_not_null(long, "value"), _PEERS, ["value", "country_code"])
+    ranked = rank_in_group(staged(filter_not_null(long, "value")), _PEERS, ["value", "country_code"])
     return ranked.groupBy(*_PEERS).agg(
         F.count("*").alias("countries"),
         F.avg("value").alias("mean_value"),
