@@ -1,6 +1,7 @@
 """Main-text extraction on made-up pages whose article is known."""
 
 import html
+import math
 import re
 
 import pytest
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import assert_clashes_survive, prose, stored_rows, with_clashes
 from yearbook.llm import queries
-from yearbook.llm.main_text import extract_main_text, main_text
+from yearbook.llm.dom import Counts, Tree
+from yearbook.llm.main_text import densities, density_sums, extract_main_text, main_text
 from yearbook.sources.scratch import local_table
 
 PARAGRAPHS = [prose(1, 60), "Short.", prose(2, 90), prose(3, 40)]
@@ -30,6 +32,23 @@ LAYOUTS = {
     "wrapped": f"""<form><div class="page has-sidebar"><h1>Title</h1>{STORY}
         <div class=sidebar>{prose(9)}</div></div></form>""",
     "line breaks": f"<ul>{LINKS}</ul><div><h1>Title</h1>{'<br>'.join(PARAGRAPHS)}</div>",
+    "tagged": f'<nav>{LINKS}</nav><main><article class="post tag-cookies"><h2>Title</h2>{STORY}</article></main>',
+    "misnamed": f'<ul>{LINKS}</ul><div class="content-sidebar-wrap"><h2>Title</h2>{STORY}</div><div>Some years</div>',
+    "all in a sidebar": f"<ul>{LINKS}</ul><div class=sidebar><h2>Title</h2>{STORY}</div><div>Some years</div>",
+    "scholarly": f"""<article><h1>Title</h1><p>{PARAGRAPHS[0]}<section id="related-work"><h2>Short.</h2>
+        <p>{PARAGRAPHS[2]}</section><p>{PARAGRAPHS[3]}<div id="related-reading"><h2>More</h2><ul>{LINKS}</ul></div>""",
+    "uneven sections": f"""<ul>{LINKS}</ul><main><section><p>Title</section><section><p>{PARAGRAPHS[0]}<p>Short.
+        <p>{PARAGRAPHS[2]}</section><section><p>{PARAGRAPHS[3]}</section></main>""",
+    "own header": f"<header><h1>Site</h1></header><div class=post><header><h1>Title</h1></header><div>{STORY}</div>",
+    "titled asides": f"""<div><div><h1>Title</h1>{STORY}</div><section id="comments"><h1>Replies</h1>{COMMENTS}
+        </section><div class=sidebar><h1>About</h1><p>{prose(4, 400)}</div></div>""",
+    **{
+        f"thread in {wrapper}": f"<main><article><h1>Title</h1>{STORY}</article><{wrapper}>{COMMENTS * 9}</main>"
+        for wrapper in ("ol class=commentlist", "div id=responses", "section")
+    },
+    "unmarked thread": f"<div><h1>Title</h1><div>{STORY}</div><div><h3>54 replies</h3>{COMMENTS * 9}</div></div>",
+    "no title": f"""<div><ul>{LINKS}</ul></div><div><p>Title<p>{PARAGRAPHS[0]}<p>Short.<p>{PARAGRAPHS[2]}</div>
+        <div><p>{PARAGRAPHS[3]}</div><div><p>By <a href=/>us</a></div>""",
 }
 
 
@@ -86,10 +105,53 @@ def test_odd_rows(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_the_query_finds_every_article(spark, sample_dir):
-    expected = {}
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_densities_and_their_sums_equal_a_recursive_calculation(layout):
+    tree = Tree(LAYOUTS[layout])
+
+    def below(node: int) -> list[int]:
+        return [each for child in tree.children(node) for each in (child, *below(child))]
+
+    def characters(node: int) -> int:
+        return sum(len(tree.contents[each].strip()) for each in (node, *below(node)) if tree.names[each] is None)
+
+    def linked(node: int) -> int:
+        return sum(characters(each) for each in (node, *below(node)) if tree.names[each] == "a")
+
+    def density(node: int) -> float:
+        total, in_links, names = characters(node), linked(node), [tree.names[each] for each in below(node)]
+        tags, links = max(len(names) - names.count(None), 1), max(names.count("a"), 1)
+        base = math.log(total / max(total - in_links, 1) * in_links + page_share * total + math.e)
+        return total and total / tags * math.log(total / max(in_links, 1) * tags / links, max(base, 2))
+
+    page_share, nodes, found = max(linked(0), 1) / characters(0), range(len(tree.names)), densities(Counts(tree))
+    assert found == pytest.approx(list(map(density, nodes)))
+    sums = [sum(map(density, tree.children(node))) for node in nodes]
+    assert density_sums(tree, found, [1.0] * len(found)) == pytest.approx(sums)
+
+
+def test_density_alone_tells_apart_what_the_markup_does_not():
+    teasers = "".join(f"<p>{prose(at, 3)} <a href=/>{prose(at, 30)}</a></p>" for at in range(20))
+    for page in (f"<div>{teasers}</div><div>{STORY}</div>", f"<div>{STORY}</div><div>{teasers}</div>"):
+        assert main_text(page).split("\n") == PARAGRAPHS
+
+
+@pytest.fixture(scope="module")
+def articles(sample_dir):
+    """Each sample page with its id and the text of its ``article`` element."""
+    pages = []
     for page in stored_rows(sample_dir, "pages"):
         blocks = re.split(r"</?(?:p|h1|br)>", re.search(r"<article>(.*)</article>", page["html"], re.DOTALL)[1])
         lines = (" ".join(html.unescape(re.sub(r"</?b>", "", block)).split()) for block in blocks)
-        expected[page["page_id"]] = "\n".join(filter(None, lines))
-    assert {row.page_id: row.text for row in queries.page_texts(spark, sample_dir).collect()} == expected
+        pages.append((page["page_id"], page["html"], "\n".join(filter(None, lines))))
+    return pages
+
+
+def test_the_sample_pages_need_neither_their_semantic_tags_nor_their_classes(articles):
+    for _, page, text in articles:
+        assert main_text(re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page)) == text
+
+
+def test_the_query_finds_every_article(spark, sample_dir, articles):
+    found = {row.page_id: row.text for row in queries.page_texts(spark, sample_dir).collect()}
+    assert found == {page_id: text for page_id, _, text in articles}

@@ -15,6 +15,7 @@ BLOCKS = HEADINGS | frozenset(
     footer form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
     ul""".split()
 )
+_PARAGRAPHS = frozenset("blockquote dd figcaption li p pre td".split())
 # Start tags that end an open element of these names without an end tag.
 _ENDED_BY = {
     "li": {"li"},
@@ -113,3 +114,22 @@ class Tree:
             node = self._open.pop()
             self.ends[node] = len(self.names)
             self._depths[self.names[node]] -= 1
+
+
+class Counts:
+    """For each node of a tree, what lies inside it: characters, those in links, tags, links and paragraphs."""
+
+    def __init__(self, tree: Tree) -> None:
+        totals = [[0] * len(tree.names) for _ in range(5)]
+        self.characters, self.link_characters, self.tags, self.links, self.paragraphs = totals
+        for node in range(len(tree.names) - 1, 0, -1):
+            name, parent = tree.names[node], tree.parents[node]
+            if name is None:
+                self.characters[node] = len(tree.contents[node].strip())
+            elif name == "a":
+                self.link_characters[node] = self.characters[node]
+            self.characters[parent] += self.characters[node]
+            self.link_characters[parent] += self.link_characters[node]
+            self.tags[parent] += self.tags[node] + (name is not None)
+            self.links[parent] += self.links[node] + (name == "a")
+            self.paragraphs[parent] += self.paragraphs[node] + (name in _PARAGRAPHS)

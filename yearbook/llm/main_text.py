@@ -7,32 +7,17 @@ characters per tag, scaled down where characters and tags belong to links.
 from __future__ import annotations
 
 import math
-import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.llm import page_cues
 from yearbook.llm.batches import sliced_udf, whole_text
-from yearbook.llm.dom import BLOCKS, HEADINGS, Tree
-
-# Elements, roles and words of a class or id by which pages mark what is not their article.
-_ASIDE_ELEMENTS = frozenset("aside button dialog footer menu nav object select svg template".split())
-_ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_ASIDE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    share sharing sidebar social sponsor sponsored subscribe""".split()
-)
-# A class such as "has-sidebar" describes a wrapper around the article.
-_WRAPPER_WORDS = frozenset({"has", "no", "with", "without"})
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
-_PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
+from yearbook.llm.dom import BLOCKS, HEADINGS, Counts, Tree
+
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _LISTS = frozenset("div dl ol section table ul".split())
-# A neighbouring subtree continues the article if it has this share of the best one's density sum.
-_CONTINUATION = 1 / 3
 _LINK_LIST_SHARE = 0.8
 
 
@@ -40,8 +25,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add every page's main ``text`` and its ``n_chars``; see ``main_text``. Nothing is shuffled.
 
     A null or empty page, or one that is all boilerplate, has an empty text. Pages of any length and
-    depth are read whole, however broken. Repeated rows each get their text. Other columns pass
-    through; one named like a result is replaced.
+    depth are read whole, however broken. Repeated rows each get their text, and an empty table gives no
+    rows. Other columns pass through; one named like a result is replaced.
     """
     extract = sliced_udf(lambda batch: pa.array(map(main_text, batch.to_pylist()), pa.string()), "string")
     return pages.withColumn("text", extract(whole_text(html))).withColumn("n_chars", F.length("text").cast("bigint"))
@@ -50,100 +35,73 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(page: str) -> str:
     """The blocks of a page's article, one per line, with white space collapsed and references decoded.
 
-    The article is the subtree whose children's densities have the greatest sum, widened to an
-    ``article`` element around it. The least density on its path to the body is the threshold that
-    neighbours along the path must reach to be included, and below which lists of links inside it go.
-    What the page itself marks as a menu, advert, comment and so on is neither counted nor included.
+    The article's core is the subtree whose children's densities have the greatest sum, the first of
+    equals. What the markup hints at only weighs those sums; see ``page_cues``. From the core the article
+    grows along its path to the body until it has its title. The least density on that path is the threshold
+    for whatever is in doubt: lists of links, parts with a suspect name, and neighbours if there is no title.
     """
     tree = Tree(page)
-    aside = _marked_aside(tree)
-    density, link_lists = _densities(tree)
+    counts = Counts(tree)
+    density, weights = densities(counts), page_cues.weights(tree, counts)
+    sums, priors = density_sums(tree, density, weights), page_cues.priors(tree, weights)
+    containers = (node for node, name in enumerate(tree.names) if name in _CONTAINERS)
+    path = tree.path(max(containers, key=lambda node: sums[node] * priors[node]))
+    threshold, peak = min(density[node] for node in path), max(density[node] for node in path)
+    titled = page_cues.title_holders(tree, weights)
+    root = page_cues.article_root(tree, path, titled)
+
+    def belongs(node: int) -> bool:
+        if weights[node] == page_cues.SUSPECT:
+            is_section = any(tree.names[child] in HEADINGS for child in tree.children(node))
+            is_prose = counts.paragraphs[node] and 2 * counts.link_characters[node] < counts.characters[node]
+            return is_prose and (is_section or density[node] >= threshold)
+        if weights[node] < 1:
+            return weights[node] * density[node] > peak
+        is_linked = counts.link_characters[node] >= _LINK_LIST_SHARE * counts.characters[node]
+        is_link_list = is_linked and counts.links[node] > 1 and tree.names[node] in _LISTS
+        return not is_link_list or density[node] > max(threshold, density[0])
+
+    def continues(node: int, inner: int) -> bool:
+        if tree.names[node] not in _CONTAINERS:
+            return root > 0 or tree.names[node] in HEADINGS or density[node] >= threshold
+        is_sequel = tree.names[node] == tree.names[inner] == "section"
+        is_alike = counts.paragraphs[node] or not counts.paragraphs[path[0]]
+        return node in titled or is_alike and (root > 0 or is_sequel or density[node] >= threshold)
+
+    kept = list(map(belongs, range(len(density))))
+    if tree.names[root] != "article":
+        for inner, outer in zip(path, path[1 : path.index(root) + 1]):
+            for node in tree.children(outer):
+                kept[node] = kept[node] and continues(node, inner)
+    for node in path:
+        kept[node] = weights[node] > 0
+    return "\n".join(_blocks(tree, root, kept))
+
+
+def densities(counts: Counts) -> list[float]:
+    """The composite text density of every node."""
+    page_share = max(counts.link_characters[0], 1) / max(counts.characters[0], 1)
+
+    def density(total: int, linked: int, tags: int, links: int) -> float:
+        if not total:
+            return 0.0
+        base = math.log(total / max(total - linked, 1) * linked + page_share * total + math.e)
+        plainness = math.log(total / (linked or 1) * (tags or 1) / (links or 1))
+        # The base tends to 1 on a page without links, where it would blow short nodes up.
+        return total / (tags or 1) * plainness / math.log(max(base, 2.0))
+
+    return list(map(density, counts.characters, counts.link_characters, counts.tags, counts.links))
+
+
+def density_sums(tree: Tree, density: list[float], weights: list[float]) -> list[float]:
+    """For every node, the weighted sum of its children's densities."""
     sums = [0.0] * len(density)
     for node in range(1, len(density)):
-        if not aside[node]:
-            sums[tree.parents[node]] += density[node]
-    best = max((node for node, name in enumerate(tree.names) if name in _CONTAINERS), key=sums.__getitem__)
-    path = tree.path(best)
-    threshold = min(density[node] for node in path)
-
-    article = next((node for node in path if tree.names[node] == "article"), None)
-    if article is not None:
-        chosen = [article]
-    else:
-        chosen = [best]
-        for inner, outer in zip(path, path[1:]):
-            for node in tree.children(outer):
-                is_title = node < inner and tree.names[node] == "h1"
-                continues = max(sums[node : tree.ends[node]]) >= _CONTINUATION * sums[best] if node != inner else False
-                adjoins = inner == best and outer and tree.names[node] in _PARAGRAPHS
-                if is_title or density[node] >= threshold and (continues or adjoins):
-                    chosen.append(node)
-            if tree.names[outer] == "main":
-                break
-    on_path = set(path)
-    for node in link_lists:
-        aside[node] |= density[node] < threshold or node not in on_path and density[node] <= density[0]
-    return "\n".join(block for node in sorted(chosen) for block in _blocks(tree, node, aside))
-
-
-def _marked_aside(tree: Tree) -> list[bool]:
-    """For each node, whether it or an ancestor is marked as no part of the article."""
-    count = len(tree.names)
-    aside, in_article, holds_article = [False] * count, [False] * count, [False] * count
-    for node in range(count - 1, 0, -1):
-        if holds_article[node] or tree.names[node] in ("main", "h1"):
-            holds_article[node] = holds_article[tree.parents[node]] = True
-    for node in range(1, count):
-        name, parent = tree.names[node], tree.parents[node]
-        in_article[node] = in_article[parent] or name in ("article", "main")
-        if aside[parent] or name in _ASIDE_ELEMENTS or name == "header" and not in_article[node]:
-            aside[node] = True
-        elif name and not holds_article[node]:
-            # Some sites wrap everything in one form, or in a class that sounds like boilerplate.
-            aside[node] = name == "form" or name != "a" and bool(tree.contents[node]) and _says_aside(tree, node)
-    return aside
-
-
-def _says_aside(tree: Tree, node: int) -> bool:
-    attributes = tree.attributes(node)
-    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
-        return True
-    labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    spelled = ({word.lower() for word in _WORD.findall(label)} for label in labels)
-    named = any(words & _ASIDE_WORDS and not words & _WRAPPER_WORDS for words in spelled)
-    return named and tree.names[node] not in HEADINGS or attributes.get("role") in _ASIDE_ROLES
-
-
-def _densities(tree: Tree) -> tuple[list[float], list[int]]:
-    """The composite text density of every node, and the nodes that are little more than several links."""
-    count = len(tree.names)
-    characters, link_characters, tags, links = ([0] * count for _ in range(4))
-    for node in range(count - 1, 0, -1):
-        name, parent = tree.names[node], tree.parents[node]
-        if name is None:
-            characters[node] = len(tree.contents[node].strip())
-        elif name == "a":
-            link_characters[node] = characters[node]
-        characters[parent] += characters[node]
-        link_characters[parent] += link_characters[node]
-        tags[parent] += tags[node] + (name is not None)
-        links[parent] += links[node] + (name == "a")
-
-    page_share = max(link_characters[0], 1) / max(characters[0], 1)
-    density, link_lists = [0.0] * count, []
-    for node, (total, linked) in enumerate(zip(characters, link_characters)):
-        if total:
-            n_tags = tags[node] or 1
-            base = math.log(total / max(total - linked, 1) * linked + page_share * total + math.e)
-            plainness = math.log(total / (linked or 1) * n_tags / (links[node] or 1))
-            # The base tends to 1 on a page without links, where it would blow short nodes up.
-            density[node] = total / n_tags * plainness / math.log(max(base, 2.0))
-            if links[node] > 1 and linked >= _LINK_LIST_SHARE * total and tree.names[node] in _LISTS:
-                link_lists.append(node)
-    return density, link_lists
-
-
-def _blocks(tree: Tree, root: int, aside: list[bool]) -> list[str]:
+        sums[tree.parents[node]] += weights[node] * density[node]
+    return sums
+
+
+def _blocks(tree: Tree, root: int, kept: list[bool]) -> list[str]:
     """The non-empty stretches of text in a subtree between the edges of block elements and line breaks."""
     blocks, edges, node = [[]], set(), root
     while node < tree.ends[root]:
@@ -152,7 +110,7 @@ def _blocks(tree: Tree, root: int, aside: list[bool]) -> list[str]:
             blocks.append([])
         if name in BLOCKS:
             edges.add(tree.ends[node])
-        if name is None and not aside[node]:
+        if name is None and kept[node]:
             blocks[-1].append(tree.contents[node])
-        node = tree.ends[node] if aside[node] else node + 1
+        node = node + 1 if kept[node] else tree.ends[node]
     return [text for block in blocks if (text := " ".join("".join(block).split()))]
