@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import assert_clashes_survive, assert_matches_sql, documents, edited, prose, with_clashes
-from yearbook.llm import prefixes, queries
+from yearbook.llm import jaccard, prefixes, queries
 from yearbook.llm.jaccard import drop_near_duplicates, jaccard_join
 from yearbook.llm.shingles import shingle_sets
 
@@ -46,10 +46,38 @@ def crowded_corpus() -> dict[int, str]:
 @pytest.mark.parametrize(("width", "percent", "block_shingles"), [(5, 75, 8000), (2, 40, 1 << 18), (5, 100, 1 << 18)])
 def test_no_link_is_lost_or_counted_twice(spark, many_tasks, width, percent, block_shingles):
     texts = crowded_corpus()
-    result = jaccard_join(documents(spark, list(texts.items())), width, percent, block_shingles=block_shingles)
+    docs = documents(spark, list(texts.items()))
+    result = jaccard_join(docs, width, percent, count_links=True, block_shingles=block_shingles)
     assert_same_rows(result.collect(), brute_force(texts, width, percent))
 
 
+@pytest.mark.parametrize(("width", "percent", "block_shingles"), [(5, 75, 1000), (3, 88, 8000)])
+def test_no_component_is_lost_between_blocks(spark, many_tasks, width, percent, block_shingles):
+    texts = crowded_corpus()
+    result = jaccard_join(documents(spark, list(texts.items())), width, percent, block_shingles=block_shingles)
+    assert_same_rows(result.collect(), [row[:3] for row in brute_force(texts, width, percent)])
+
+
+def test_twice_the_near_copies_send_about_twice_the_sets_to_tiles(spark, monkeypatch):
+    def near_copy(seed: int) -> str:
+        words, chance = prose(1, 200).split(), random.Random(seed)
+        for place in chance.sample(range(200), 2):
+            words[place] = chance.choice(["x", "y"])
+        return " ".join(words)
+
+    def counted(sets, tiles, percent):
+        sent[-1] += tiles.selectExpr("sum(last_partner - first_partner + 1)").first()[0] or 0
+        return links(sets, tiles, percent)
+
+    sent, links = [], jaccard._links
+    monkeypatch.setattr(jaccard, "_links", counted)
+    for count in (4000, 8000):
+        sent.append(0)
+        result = jaccard_join(documents(spark, [(at, near_copy(at)) for at in range(count)]))
+        assert result.groupBy("component_id").count().collect() == [(0, count)]
+    assert sent[1] < 2.3 * sent[0] < 2.3 * 12 * 4000
+
+
 def test_odd_rows(spark):
     long = prose(9, 300_000)
     texts = {
@@ -62,8 +90,9 @@ def test_odd_rows(spark):
     docs = with_clashes(documents(spark, rows))
     expected = brute_force(texts)
     assert {row[0]: row[2] for row in expected if row[0] != row[2]} == {6: 5, 11: 10, 21: 20}
-    assert_same_rows(jaccard_join(docs).collect(), [*expected, (None, 1, None, 0), (None, 1, None, 0)])
-    kept = drop_near_duplicates(docs)
+    assert_same_rows(jaccard_join(docs, count_links=True).collect(), [*expected, *[(None, 1, None, 0)] * 2])
+    kept = drop_near_duplicates(docs.union(with_clashes(documents(spark, [(12, "unrelated, under a taken id")]))))
+    assert kept.where("doc_id = 12").first().text.startswith("unrelated")
     assert_same_rows(kept.select("doc_id").collect(), [(each,) for each in [*texts.keys() - {6, 11, 21}, None, None]])
     assert_clashes_survive(kept)
 

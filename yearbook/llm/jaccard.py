@@ -6,13 +6,16 @@
    are represented by one set from here on.
 3. Linked sets share a prefix shingle. Each such shingle names one of its holders as its anchor, and a
    set joins the group of each anchor in its prefix: a few groups, where it has hundreds of shingles.
-4. Groups are cut into blocks, and each pair of blocks is one bounded tile of work, in which prefixes
-   are matched and candidates verified. Tiles report link counts and spanning trees, never pairs.
-5. The trees are contracted into components.
+4. Groups are cut into blocks. Within each, prefixes are matched and candidates verified, and the spanning
+   trees that this gives are contracted into components. A few sets visit a second block, which ties the
+   blocks of a crowd of near copies together, so up to here the work follows the number of sets.
+5. In a group of several blocks, the sets outside its largest component are then joined with all the others,
+   in bounded tiles of two blocks. Sets that are known to be connected are never compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -31,6 +34,8 @@ from yearbook.sources.scratch import staged, workspace
 BLOCK_SHINGLES = 1 << 18
 # A set counts as at least this many shingles, which bounds the number of sets in a block as well.
 _LEAST_WEIGHT = 512
+# One set in so many visits a second block, and each block is visited from so many others.
+_SETS_PER_VISITOR, _VISITING_BLOCKS = 32, 8
 # Has Spark delete a step's shuffle files as soon as its result is stored.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -40,20 +45,21 @@ def jaccard_join(
     width: int = 5,
     percent: int = 75,
     *,
+    count_links: bool = False,
     doc_id: str = "doc_id",
     text: str = "text",
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """For every document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For every document: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Two documents link if their sets of ``width``-word shingles overlap in at least ``percent`` of their
     union. The component is the least id that links reach. No link is lost, barring a collision of
-    64-bit hashes within a pair. Counting all links among n sets that all differ takes n * n steps,
-    which are spread over tiles of ``block_shingles`` squared.
+    64-bit hashes within a pair. Components need only enough links to connect them, whereas counting all
+    among n sets that differ takes n * n steps, spread over tiles of ``block_shingles`` squared.
 
     A null, empty or blank text has no shingles and no links. Texts of any length are read whole. Rows
     that repeat an id and text count once; an id with several texts has a row for each. A row without
-    an id has no links and a null component. Other columns are ignored.
+    an id has no links and a null component. An empty table gives no rows. Other columns are ignored.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("the width must be positive, and the percentage from 1 to 100")
@@ -63,8 +69,13 @@ def jaccard_join(
         profiles = stage(with_frequencies(texts, width, partial(prefixes.profiles, percent=percent), prefixes.PROFILE))
         hopeful = profiles.where(F.isnotnull("likeness"))
         sets = stage(_representatives(hopeful))
-        links = stage(_links(sets, percent, block_shingles))
-        roots = contract_edges(links.select(F.col("doc_id").alias("high"), F.col("root").alias("low")))
+        members = stage(_memberships(sets, percent))
+        if count_links:
+            tiles = _tiles(members.withColumn("settled", F.lit(False)), block_shingles)
+            links = stage(_links(sets, tiles, percent, counting=True))
+            roots = contract_edges(_edges(links))
+        else:
+            links, roots = _connect(sets, members, percent, block_shingles, stage)
 
         shared = F.col("n_shared")
         alike_link = 100 * shared >= percent * (2 * F.col("size") - shared)
@@ -77,7 +88,8 @@ def jaccard_join(
         component = F.when(F.col("n_links") > 0, F.col("root")).otherwise(F.col("doc_id"))
         linked = join_summary(hopeful, outcomes, "likeness").select("doc_id", "size", component, "n_links")
         alone = profiles.where(F.isnull("likeness")).select("doc_id", "size", "doc_id", F.lit(0))
-        return staged(linked.union(alone).toDF("doc_id", "n_shingles", "component_id", "n_links"))
+        result = linked.union(alone).toDF("doc_id", "n_shingles", "component_id", "n_links")
+        return staged(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(
@@ -85,7 +97,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each component of ``jaccard_join``, that with the least id, with all its columns.
 
-    Of rows that repeat that id, the one with the greatest text stays. Rows without an id all stay.
+    An id names one document: of rows that share one, only that with the greatest text stays, even if their
+    texts are unrelated. Rows without an id all stay, and an empty table gives no rows.
     """
     components = jaccard_join(docs, width, percent, doc_id=doc_id, text=text)
     leavers = staged(components.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("id")))
@@ -97,37 +110,91 @@ def drop_near_duplicates(
 
 
 def _representatives(hopeful: DataFrame) -> DataFrame:
-    """One numbered set for each likeness, with its least id and its number of ``copies``."""
+    """One numbered set for each likeness, with its least id and its number of ``copies``, as its own component."""
     sets = hopeful.groupBy("likeness").agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
         *(F.first(name, ignorenulls=True).alias(name) for name in ("size", "level", "shared")),
     )
-    return sets.withColumns({"n_shared": F.size("shared"), "number": F.monotonically_increasing_id()})
+    added = {"n_shared": F.size("shared"), "number": F.monotonically_increasing_id(), "component": F.col("doc_id")}
+    return sets.withColumns(added)
+
+
+def _connect(
+    sets: DataFrame, members: DataFrame, percent: int, block_shingles: int, stage: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Enough links to connect every component, among them one of each set that has any, and their contraction."""
+    blocks = members.groupBy("anchor").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
+    members = stage(join_summary(members, blocks, "anchor"))
+    links = stage(_links(sets, _blocks_with_visitors(members), percent))
+    roots = contract_edges(_edges(links))
+
+    sets = sets.join(roots, F.col("doc_id") == F.col("high"), "left")
+    sets = sets.withColumn("component", F.coalesce("low", "doc_id")).drop("high", "low")
+    crowds = stage(members.where("blocks > 1").drop("blocks").join(sets.select("number", "component"), "number"))
+    if crowds.isEmpty():
+        return links, roots
+    shares = crowds.groupBy("anchor", "component").agg(F.sum("weight").alias("weight"))
+    largest = shares.groupBy("anchor").agg(F.max(F.struct("weight", "component"))["component"].alias("largest"))
+    crowds = join_summary(crowds, largest, "anchor").withColumn("settled", F.col("component") == F.col("largest"))
+    further = stage(_links(sets, _tiles(stage(crowds), block_shingles), percent))
+    return links.union(further), contract_edges(roots.unionByName(_edges(further)))
+
+
+def _blocks_with_visitors(members: DataFrame) -> DataFrame:
+    """A tile for each block by itself. The visits lead from block to block down to the first, as in a shallow tree."""
+    home = F.pmod(F.xxhash64("number", "anchor"), F.col("blocks"))
+    is_visitor = (F.pmod(F.xxhash64("anchor", "number"), F.lit(_SETS_PER_VISITOR)) == 0) & (home > 0)
+    stays = F.when(is_visitor, F.array(home, F.floor(home / _VISITING_BLOCKS))).otherwise(F.array(home))
+    placed = members.select("number", "anchor", F.explode(stays).alias("block"), (F.col("blocks") == 1).alias("whole"))
+    return placed.withColumns({"first_partner": F.col("block"), "last_partner": F.col("block")})
+
+
+def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Tiles in which every two members of a group meet, unless both are ``settled``. The others' blocks come first."""
+
+    def blocks_of(wanted: Column) -> Column:
+        return F.ceil(F.sum(F.when(wanted, F.col("weight")).otherwise(0)) / block_shingles)
+
+    settled, lot = F.col("settled"), F.xxhash64("number", "anchor")
+    counts = members.groupBy("anchor").agg(blocks_of(~settled).alias("open"), blocks_of(settled).alias("closed"))
+    return join_summary(members, counts.where("open > 0"), "anchor").select(
+        "number",
+        "anchor",
+        F.when(settled, F.col("open") + F.pmod(lot, "closed")).otherwise(F.pmod(lot, "open")).alias("block"),
+        F.lit(True).alias("whole"),
+        F.lit(0).alias("first_partner"),
+        (F.col("open") + F.when(settled, 0).otherwise(F.col("closed")) - 1).alias("last_partner"),
+    )
 
 
-def _links(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """What ``prefixes.link_tile`` finds in every tile of every anchor's group."""
-    members = _memberships(sets, percent)
-    blocks = F.ceil(F.sum("weight") / block_shingles).alias("blocks")
-    groups = join_summary(members, members.groupBy("anchor").agg(blocks), "anchor")
-    joined = groups.groupBy("number").agg(F.collect_list(F.struct("anchor", "blocks")).alias("groups"))
+def _links(sets: DataFrame, tiles: DataFrame, percent: int, counting: bool = False) -> DataFrame:
+    """What ``prefixes.link_tile`` finds where each set's ``block`` meets its range of partner blocks.
 
-    carried = ["number", "doc_id", "size", "copies", "level", "shared"]
-    block = F.pmod(F.xxhash64("likeness"), F.col("blocks"))
+    An anchor is ``whole`` if these tiles leave nothing of its group open, so that other anchors may rely on it.
+    """
+    listed = tiles.groupBy("number").agg(
+        F.collect_list(F.struct("anchor", "block", "first_partner", "last_partner")).alias("places"),
+        F.collect_set(F.when(F.col("whole"), F.col("anchor"))).alias("anchors"),
+    )
+    carried = ["number", "doc_id", "component", "size", "copies", "level", "shared", "anchors"]
     placed = (
-        sets.join(joined, "number")
-        .select(*carried, "likeness", F.col("groups.anchor").alias("anchors"), F.inline("groups"))
-        .select(*carried, "anchors", "anchor", block.alias("block"), F.explode(F.sequence(F.lit(1), "blocks")))
-        .withColumns({"low": F.least("block", F.col("col") - 1), "high": F.greatest("block", F.col("col") - 1)})
+        sets.join(listed, "number")
+        .select(*carried, F.inline("places"))
+        .select(*carried, "anchor", "block", F.explode(F.sequence("first_partner", "last_partner")).alias("partner"))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
 
     def link(key: tuple, tile: pa.Table) -> pa.Table:
-        return prefixes.link_tile(*(part.as_py() for part in key), tile, percent)
+        return prefixes.link_tile(*(part.as_py() for part in key), tile, percent, counting)
 
     return placed.groupBy("anchor", "low", "high").applyInArrow(link, prefixes.LINKS)
 
 
+def _edges(links: DataFrame) -> DataFrame:
+    return links.select(F.col("doc_id").alias("high"), F.col("root").alias("low"))
+
+
 def _memberships(sets: DataFrame, percent: int) -> DataFrame:
     """The ``number`` and ``weight`` of each set with each ``anchor`` in its shortest prefix.
 

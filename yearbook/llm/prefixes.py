@@ -63,11 +63,12 @@ def profiles(
     return pa.table([ids, sizes, *columns], ["doc_id", "size", "likeness", "level", "shared"])
 
 
-def link_tile(anchor: int, low: int, high: int, tile: pa.Table, percent: int) -> pa.Table:
+def link_tile(anchor: int, low: int, high: int, tile: pa.Table, percent: int, counting: bool) -> pa.Table:
     """Link the sets of blocks ``low`` and ``high`` of an anchor's group, without listing the pairs.
 
     Gives each linked set's number of ``links`` to documents, and the least id it reaches here as its
-    ``root``. A pair that also meets under a lesser anchor is left to that one.
+    ``root``. A pair that also meets under a lesser anchor is left to that one. Unless ``counting``,
+    sets that are of one ``component``, or have been connected here, are not compared.
     """
     tile = tile.sort_by("doc_id")
     ids, sizes, copies, levels, blocks = (
@@ -80,13 +81,17 @@ def link_tile(anchor: int, low: int, high: int, tile: pa.Table, percent: int) ->
     prefixes = _bit_rows(shingles[in_prefix], owners[in_prefix], len(ids))
     earlier = _bit_rows(anchors[anchors < anchor], members[anchors < anchor], len(ids))
 
-    links, roots, partners = np.zeros(len(ids), np.int64), np.arange(len(ids)), np.flatnonzero(blocks == high)
+    _, firsts, components = np.unique(tile["component"].to_numpy(), return_index=True, return_inverse=True)
+    links, roots, partners = np.zeros(len(ids), np.int64), firsts[components], np.flatnonzero(blocks == high)
     for row in np.flatnonzero(blocks == low):
 
         def is_enough(overlap: np.ndarray, others: np.ndarray) -> np.ndarray:
             return 100 * overlap >= percent * (sizes[row] + sizes[others] - overlap)
 
         others = partners[partners > row] if low == high else partners
+        others = others if counting else others[roots[others] != roots[row]]
+        if not len(others):
+            continue
         others = others[is_enough(np.minimum(lengths[row], lengths[others]), others)]
         others = others[_in_common(earlier, row, others) == 0]
         others = others[_in_common(prefixes, row, others) >= np.minimum(levels[row], levels[others])]

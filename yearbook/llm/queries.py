@@ -47,7 +47,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's component and number of links, at 75% similarity of five-word shingles."""
+    """Every document's set size and component, at 75% similarity of five-word shingles."""
     return jaccard_join(read_table(spark, data_dir, "documents"), width=5, percent=75)
 
 
@@ -76,7 +76,7 @@ links AS MATERIALIZED (
 reach(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON a = other
 )
-SELECT doc_id, size AS n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, size AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, size
 """
 
