@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from yearbook.llm.batches import sliced_udf, split_words
 from yearbook.sources.scratch import workspace
 
-MAX_TERMS = 4096
 LEAST_WEIGHT = 1.0
 _STEM_LENGTHS = range(3, 9)
 # A term starts out with this many sightings at the rate of the whole sample.
@@ -64,7 +63,8 @@ def plain_forms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
     """From rows (text, label, fold): for each fold a lexicon that has not seen it, then one that has seen all.
 
-    The counting is a pair of aggregates. Only the ``MAX_TERMS`` weightiest terms are collected.
+    The counting is a pair of aggregates. Every term of ``LEAST_WEIGHT`` or more is collected, unless its next
+    shorter stem weighs as much and so decides for it. Their number is bounded by the words of the sample.
     """
     cells = [(label, fold) for label in (0, 1) for fold in range(folds)]
     names = [f"seen_{label}_{fold}" for label, fold in cells]
@@ -94,12 +94,19 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
             for view, share in zip(views, shares.first() or [0.5] * len(views))
         ]
         weighed = terms.select("term", F.array(*weights).alias("weights")).withColumn("best", F.array_max("weights"))
-        rows = weighed.where(F.col("best") >= LEAST_WEIGHT).orderBy(F.desc("best"), "term").limit(MAX_TERMS).collect()
+        rows = sorted(_without_covered(weighed.where(F.col("best") >= LEAST_WEIGHT).drop("best")).collect())
     found = pa.array([row.term for row in rows], pa.string())
     table = np.array([row.weights for row in rows]).reshape(len(rows), len(views))
     return [Lexicon(found, np.where(column >= LEAST_WEIGHT, column, 0.0)) for column in table.T]
 
 
+def _without_covered(terms: DataFrame) -> DataFrame:
+    """The rows (term, weights) that outweigh their next shorter stem in some lexicon."""
+    stem = F.substring("term", 1, F.least(F.length("term") - 1, F.lit(max(_STEM_LENGTHS))))
+    adds_nothing = F.array_max(F.zip_with("weights", "stem_weights", lambda own, shorter: own - shorter)) <= 0
+    return terms.join(terms.toDF("stem", "stem_weights"), (stem == F.col("stem")) & adds_nothing, "left_anti")
+
+
 def _distinct_forms(texts: pa.Array) -> pa.Array:
     words, offsets = split_words(texts)
     forms = plain_forms(words.dictionary)[0].dictionary_encode()

@@ -58,6 +58,7 @@ def score_quality(
     A null or empty level is a site of its own, and null labels are ignored. With labels of one class
     every text scores as that class, and with none as 0.5. Null and empty texts are scored as texts
     without words, long ones whole. Repeated rows each get a result. Other columns are ignored.
+    An empty table gives no rows.
     """
     keys = [f"level_{depth}" for depth in range(len(levels))]
     places = [F.coalesce(as_column(level).cast("string"), F.lit("")).alias(key) for level, key in zip(levels, keys)]

@@ -45,6 +45,7 @@ class ToxicityModel:
 
         Only the text counts, whole, so repeated rows score alike. Null and empty texts are scored as
         texts without words. Other columns pass through; one named like a result is replaced.
+        An empty table gives no rows.
         """
         if self.trees is None:
             scored = docs.select(whole_row(), F.lit(self.base_rate).alias("score"))
@@ -69,7 +70,7 @@ def fit_toxicity(
     The lexicon is learned too. A text's training features come from a lexicon that has not seen it, so
     the trees meet the same gaps as they will on new texts. They are grown on four fifths of the
     sample and calibrated on the rest. Copies of a text fall into the same fifth. The same rows give the
-    same model, however they are ordered or partitioned.
+    same model, however they are ordered or partitioned. An empty table gives one that scores every text 0.
     """
     spark = docs.sparkSession
     sample = labelled_sample(docs, known_labels(labels, label, doc_id), sample_rows, doc_id, text)
