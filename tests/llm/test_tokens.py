@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import random
+import string
 from pathlib import Path
 
 import numpy as np
@@ -54,6 +56,11 @@ def test_runs_too_long_for_a_backtracking_pattern_are_encoded(vocabulary):
     assert bpe.decode_batch(bpe.encode_batch(texts, vocabulary), vocabulary) == texts.cast(pa.binary())
 
 
+def test_a_megabyte_of_letters_without_a_break_is_counted(described, library_count):
+    texts = ["short", f"it's {''.join(random.Random(0).choices(string.ascii_letters, k=1 << 20))}, long{' ' * 900}x"]
+    assert token_counts(pa.array(texts), described).tolist() == list(map(library_count, texts))
+
+
 def test_every_character_splits_as_in_the_libraries(vocabulary, described, library_encode, library_count):
     text = "".join(f"a{chr(point)}1" for point in range(0, 0x32400, 7) if not 0xD800 <= point < 0xE000)
     assert ids_of(bpe.encode_batch(pa.array([text]), vocabulary)[0].as_py()) == library_encode(text)

@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.llm.batches import flat, offsets_of, sliced_udf, sums, whole_text
+from yearbook.llm.batches import flat, offsets_of, packed, sliced_udf, sums, whole_text
+from yearbook.llm.bpe import LEAF_BYTES, encode_batch
 from yearbook.llm.merging import surviving_symbols
 from yearbook.llm.vocabulary import Vocabulary
 
@@ -23,7 +24,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 1024, tex
     and none are added. Nothing is shuffled.
 
     Null and empty texts have no bytes and no tokens, and texts of any length are counted whole.
-    Repeated rows each get their count. Other columns pass through; one named like a result is replaced.
+    Repeated rows each get their count, and an empty table gives no rows. Other columns pass through; one
+    named like a result is replaced.
     """
     content = whole_text(text)
     n_tokens = sliced_udf(lambda texts: pa.array(token_counts(texts, vocabulary)), "bigint")(content)
@@ -41,4 +43,17 @@ def token_counts(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     data, offsets = flat(texts)
     pieces = vocabulary.piece_starts(data, offsets)
     first_pieces = np.searchsorted(pieces, offsets[offsets_of(segments_per_text)])
-    return sums(surviving_symbols(data, pieces, vocabulary), first_pieces) + segments_per_text - 1
+    return sums(_piece_counts(data, pieces, vocabulary), first_pieces) + segments_per_text - 1
+
+
+def _piece_counts(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The tokens of each piece.
+
+    A piece stays in the arrays for as many rounds as it has distinct merges, thousands if it is very long.
+    Such a piece is merged as several short sequences whose seams are then mended, with the same result.
+    """
+    is_long = np.diff(offsets) > LEAF_BYTES
+    pieces, counts = packed(data, offsets), np.empty(len(is_long), np.int64)
+    counts[~is_long] = surviving_symbols(*flat(pieces.filter(~is_long)), vocabulary)
+    counts[is_long] = pc.binary_length(encode_batch(pieces.filter(is_long), vocabulary)).to_numpy() // 4
+    return counts
