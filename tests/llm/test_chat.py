@@ -5,9 +5,9 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import prose, with_clashes
+from tests.llm.corpora import assert_matches_sql, prose, with_clashes
 from yearbook.llm import chat
-from yearbook.llm.queries import chat_digests
+from yearbook.llm.queries import chat_digests, read_table
 from yearbook.sources.scratch import local_table
 
 
@@ -82,3 +82,13 @@ def test_single_turns_join_into_their_conversation_without_a_shuffle(spark):
     assert "".join(texts) == whole.first().formatted
     assert masked == ([], ["<|im_end|>\n␛"], [], [""])
     assert chat.format_turns(turns.limit(0)).collect() == []
+
+
+def test_the_sample_conversations_read_back(spark, sample_dir):
+    statement = """
+        SELECT conv_id, count(*) AS n_turns,
+               sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn)) AS turns_sha256,
+               sha256(coalesce(string_agg(text, '' ORDER BY turn) FILTER (role = 'assistant'), '')) AS loss_sha256
+        FROM conversations GROUP BY conv_id"""
+    digests = chat_digests(read_table(spark, sample_dir, "conversations"))
+    assert_matches_sql(digests.drop("loss_chars", "formatted_chars"), statement, sample_dir)

@@ -64,6 +64,13 @@ def test_the_mix_is_what_gets_encoded(outputs, library_encode):
     assert len(mixed) > len({doc_id for doc_id, _ in mixed}) > 100
 
 
+def test_positions_give_back_the_order_of_the_mix(spark, outputs):
+    mixed = corpus_pipeline.mix(spark, outputs["jaccard_join"].repartition(3), "")
+    order = [row.doc_id for row in mixed.collect()]
+    for encoded in (outputs["bpe_encoding"], corpus_pipeline.encode(spark, mixed, "")):
+        assert [doc_id for _, doc_id in sorted(encoded.select("position", "doc_id").collect())] == order
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, []))
-    assert result.columns == ["doc_id", "source", "n_tokens", "token_ids"] and result.collect() == []
+    assert result.columns == ["doc_id", "source", "n_tokens", "token_ids", "position"] and result.collect() == []

@@ -49,6 +49,17 @@ def test_clustered_vectors_need_only_narrow_windows(spark, many_tasks, caplog):
     assert next(record.args[0] for record in caplog.records if record.name == vector_search.log.name) < 600
 
 
+def test_recall_holds_for_queries_that_did_not_set_the_window(spark):
+    vectors = np.random.default_rng(2).normal(size=(3000, 12)).astype(np.float32).astype(np.float64)
+    corpus = table(spark, list(enumerate(vectors.tolist())))
+    fitted = set(vector_search._sample(corpus.toDF("id", "vector"), 256)["id"].to_pylist())
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    best = np.argsort(-products, axis=1)[:, :10]
+    unseen = [row for row in nearest_neighbours(corpus, corpus, 10).collect() if row.query_id not in fitted]
+    assert len(unseen) == 10 * (3000 - 256) and np.mean([row.vec_id in best[row.query_id] for row in unseen]) >= 0.9
+
+
 def test_a_third_of_copies_and_uneven_lengths(spark, monkeypatch):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(1500, 8)) * random.lognormal(size=(1500, 1))

@@ -42,7 +42,7 @@ def format_conversations(turns: DataFrame, trained_roles: Sequence[str] = ("assi
 
     A null role or text is empty, and a null ``conv_id`` is a conversation like any other. Turns are
     ordered by ``turn`` with nulls last, ties by role and then text. Repeated rows are repeated turns.
-    Other columns are ignored.
+    An empty table gives no rows. Other columns are ignored.
     """
     size = F.octet_length("text").cast("bigint")
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", _content(F.col("text")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,3 +16,16 @@ def restored(df: DataFrame, *results: str) -> DataFrame:
     """The columns that ``whole_row`` packed, followed by ``results``, which replace any of the same name."""
     names = [name for name in df.schema["row"].dataType.names if name.lower() not in results]
     return df.select(*(F.col("row")[name].alias(name) for name in names), *results)
+
+
+def stored_position(df: DataFrame) -> Column:
+    """A number that ascends, with gaps, in the order in which Spark wrote the rows, or else in their present one.
+
+    A scan takes files by their size, so it does not give that order back by itself.
+    """
+    try:
+        file = df.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    task = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("bigint")
+    return F.shiftleft(F.zeroifnull(task), 33) + file["row_index"]

@@ -24,7 +24,7 @@ def exact_duplicates(
 
     Of equal texts the one with the most code points stays, then the one with the least id, a null id
     last. Null, empty and blank texts are equal, and texts are compared whole. Repeated rows each get
-    a result, and exactly one row of a group is ``kept``. Other columns are ignored.
+    a result, and exactly one row of a group is ``kept``. An empty table gives no rows. Other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
     bare = rows.select("doc_id", _precedence("doc_id", "text").alias("precedence"), _bare("text").alias("bare"))
