@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on
 everything that the stage before it kept. All but the last return the columns that they were given.
-A null text counts as empty, texts are read whole, and an empty table passes through every stage.
+In every stage a null text counts as empty, texts are read whole, and an empty table passes through. Further
+columns may have any name, also one that an operator uses itself; they are carried along unchanged.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.llm import bpe
-from yearbook.llm.columns import restored, whole_row
+from yearbook.llm.columns import restored, stored_position, whole_row
 from yearbook.llm.exact_dedup import drop_exact_duplicates
 from yearbook.llm.jaccard import drop_near_duplicates
 from yearbook.llm.mixing import mix_sources
@@ -27,29 +28,48 @@ from yearbook.sources.scratch import staged
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows predicted toxic, by a model learned from their training labels. Without labels all stay."""
+    """Drop the rows predicted toxic, by a model learned from their training labels. Without labels all stay.
+
+    Rows without an id are scored like any other, and repeated rows stay or go together.
+    """
     model = fit_toxicity(docs, training_labels(spark, sf_dir))
     return restored(model.score(docs.select(whole_row(), "text")).where(F.col("predicted") == 0))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the longest, of texts that differ only in white space. Blank texts are all equal."""
+    """Keep one row of texts that differ only in white space: the longest, then the least id, null ids last.
+
+    Blank texts are all equal, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the least id, of each group linked at 75% of five-word shingles. Blank texts link to none."""
+    """Keep one row, the least id, of each group linked at 75% of five-word shingles.
+
+    Blank texts and rows without an id link to none. Of rows that share an id, related or not, only that with
+    the greatest text stays.
+    """
     return drop_near_duplicates(docs, width=5, percent=75)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One shuffled epoch with shares by the square root of each source's size. Copies repeat their id."""
+    """One shuffled epoch with shares by the square root of each source's size.
+
+    Copies repeat their id, null or not. A null source is a source of its own.
+    """
     return restored(mix_sources(docs.select(whole_row(), "doc_id", "source", "text"), exponent=0.5, epochs=1.0))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed token ids, none for an empty text, with its id and source."""
-    return bpe.encode(docs, Vocabulary.load(RANK_FILE)).select("doc_id", "source", "n_tokens", "token_ids")
+    """Each row's packed token ids, none for an empty text, with its id, its source and its ``position``.
+
+    Sorting by ``position`` gives the order of the mix, which depends only on the documents. Repeated rows are
+    each encoded, null ids and sources stay null, and other columns are left out.
+    """
+    placed = docs.select("doc_id", "source", "text", stored_position(docs).alias("position"))
+    encoded = bpe.encode(placed, Vocabulary.load(RANK_FILE))
+    return encoded.select("doc_id", "source", "n_tokens", "token_ids", "position")
 
 
 STAGES = [
