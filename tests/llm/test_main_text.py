@@ -47,6 +47,11 @@ LAYOUTS = {
         for wrapper in ("ol class=commentlist", "div id=responses", "section")
     },
     "unmarked thread": f"<div><h1>Title</h1><div>{STORY}</div><div><h3>54 replies</h3>{COMMENTS * 9}</div></div>",
+    "named sections": f"""<article><h2>Title</h2><p>{PARAGRAPHS[0]}<section id="social-impact"><p>Short.</section>
+        <p>{PARAGRAPHS[2]}<div class="ad-leaderboard"><p>{prose(8)}</div><p>{PARAGRAPHS[3]}</article>""",
+    "bare comments": f"<article><h2>Title</h2>{STORY}</article><section>{f'<p>{prose(9, 400)}' * 30}</section>",
+    "title above": f"<main><header><h1>Title</h1></header><article>{STORY}</article><div><p>{prose(9)}</div></main>",
+    "no wrapper": f"<nav>{LINKS}</nav><h1>Title</h1>{STORY}<div>Some years</div>",
     "no title": f"""<div><ul>{LINKS}</ul></div><div><p>Title<p>{PARAGRAPHS[0]}<p>Short.<p>{PARAGRAPHS[2]}</div>
         <div><p>{PARAGRAPHS[3]}</div><div><p>By <a href=/>us</a></div>""",
 }
@@ -67,6 +72,7 @@ def test_only_the_article_is_kept(layout):
         ('<p>a<script>x = "</p><p>no"</script>b<!-- <p>no -->c</p>', "abc"),
         ("<article><p>see <a href=/>this</a></p><p hidden>no</p><ul><li>x<li>y</ul>z</article>", "see this\nx\ny\nz"),
         ("<article><p>a</p><div class=ad>no</div>b<span class=promo>no</span>c</article>", "a\nbc"),
+        ("<div><p>a<div><div><h4>b</h4><p>c</div><div><h4>d</h4><p>e</div></div><p>f</div>", "a\nb\nc\nd\ne\nf"),
         ("<p>cut <a href='", "cut"),
         ("<p>kept<!-- never closed <p>no", "kept"),
         ("<p>&#" + "9" * 5000 + ";", "�"),

@@ -93,7 +93,7 @@ def test_long_loops_within_a_long_loop():
 
 def test_odd_rows(spark):
     long = prose(1, 60_000)
-    rows = [(None, None), (1, ""), (2, " \n"), (3, "é\té\né\vé\fé\ré É"), (3, "é\té\né\vé\fé\ré É"), (4, "a\xa0a " * 5)]
+    rows = [(None, None), (1, ""), (2, " \n"), *[(3, "é\té\né\vé\fé\ré É")] * 2, (4, "a\xa0a " * 5)]
     docs = with_clashes(documents(spark, [*rows, (5, f"{long} " * 4)])).withColumnRenamed("home", "runs")
     result = find_runs(docs).withColumn("home", docs["row"])
     assert [(list(map(tuple, row.runs)), row.collapsed) for row in result.collect()] == [

@@ -52,27 +52,32 @@ def main_text(page: str) -> str:
 
     def belongs(node: int) -> bool:
         if weights[node] == page_cues.SUSPECT:
-            is_section = any(tree.names[child] in HEADINGS for child in tree.children(node))
+            has_heading = any(tree.names[child] in HEADINGS for child in tree.children(node))
             is_prose = counts.paragraphs[node] and 2 * counts.link_characters[node] < counts.characters[node]
-            return is_prose and (is_section or density[node] >= threshold)
+            return is_prose and (has_heading or tree.names[node] == "section" or density[node] >= threshold)
         if weights[node] < 1:
             return weights[node] * density[node] > peak
         is_linked = counts.link_characters[node] >= _LINK_LIST_SHARE * counts.characters[node]
         is_link_list = is_linked and counts.links[node] > 1 and tree.names[node] in _LISTS
         return not is_link_list or density[node] > max(threshold, density[0])
 
+    def is_alike(node: int) -> bool:
+        return node in titled or counts.paragraphs[node] > 0 or not counts.paragraphs[path[0]]
+
     def continues(node: int, inner: int) -> bool:
         if tree.names[node] not in _CONTAINERS:
             return root > 0 or tree.names[node] in HEADINGS or density[node] >= threshold
         is_sequel = tree.names[node] == tree.names[inner] == "section"
-        is_alike = counts.paragraphs[node] or not counts.paragraphs[path[0]]
-        return node in titled or is_alike and (root > 0 or is_sequel or density[node] >= threshold)
+        return is_alike(node) and (root > 0 or is_sequel or node in titled or density[node] >= threshold)
 
     kept = list(map(belongs, range(len(density))))
     if tree.names[root] != "article":
         for inner, outer in zip(path, path[1 : path.index(root) + 1]):
             for node in tree.children(outer):
                 kept[node] = kept[node] and continues(node, inner)
+    if path == [0]:
+        for node in tree.children(0):
+            kept[node] = kept[node] and (tree.names[node] not in _CONTAINERS or is_alike(node))
     for node in path:
         kept[node] = weights[node] > 0
     return "\n".join(_blocks(tree, root, kept))

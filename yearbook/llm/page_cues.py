@@ -28,6 +28,7 @@ _FILLER_WORDS = frozenset(
     """area articles bar block bottom box button buttons container form icons inline item left links list main page
     panel posts reader right section signup site slot stories top unit user widget wrap wrapper""".split()
 )
+_ADVERT_CLASS = re.compile(r"(?:^|\s)(?:ads?|advert|promo|sponsored)[-_]")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _PROSE = HEADINGS | {"p", "pre", "blockquote", "br"}
@@ -36,7 +37,9 @@ _BYLINE_CHARACTERS, _THREAD_SHARE = 80, 0.8
 
 def weights(tree: Tree, counts: Counts) -> list[float]:
     """Each node's own weight: 0, ``MARKED``, ``SUSPECT`` or 1."""
-    found, in_article, follows_prose = [1.0] * len(tree.names), [False] * len(tree.names), False
+    found, in_article = [1.0] * len(tree.names), [False] * len(tree.names)
+    last_paragraphs = {tree.parents[node]: node for node, name in enumerate(tree.names) if name == "p"}
+    first_paragraph = tree.names.index("p") if last_paragraphs else len(found)
     for node in range(1, len(found)):
         name, parent = tree.names[node], tree.parents[node]
         in_article[node] = in_article[parent] or name == "article"
@@ -46,10 +49,12 @@ def weights(tree: Tree, counts: Counts) -> list[float]:
             found[node] = _weight_by_attributes(tree, node)
         is_outside = not in_article[node]
         is_banner = name == "header" and is_outside and not _introduces_article(tree, counts, node)
-        is_thread = name in BLOCKS and is_outside and follows_prose and _is_thread(tree, counts, node)
+        is_trailing = max(first_paragraph, last_paragraphs.get(parent, 0)) < node
+        is_thread = name in BLOCKS and is_outside and is_trailing and _is_thread(tree, counts, node)
         if name == "form" or is_banner or is_thread:
             found[node] = min(found[node], MARKED)
-        follows_prose |= name == "p"
+    for node in _after_the_article(tree, counts):
+        found[node] = min(found[node], MARKED)
     return found
 
 
@@ -76,10 +81,12 @@ def title_holders(tree: Tree, weight: list[float]) -> set[int]:
 
 def article_root(tree: Tree, path: list[int], titled: set[int]) -> int:
     """The node on a core's path beyond which its article does not reach; the body if nothing tells."""
-    articles = (node for node in path if tree.names[node] == "article")
+    article = next((node for node in path if tree.names[node] == "article"), 0)
+    if article and (article in titled or not tree.parents[article] or tree.parents[article] not in titled):
+        return article
     is_part = {node for node in path if (tree.names[node], tree.names[tree.parents[node]]) == ("section", "main")}
     bounds = (node for node in path if tree.names[node] == "main" or node in titled and node not in is_part)
-    return next(articles, 0) or next(bounds, 0)
+    return next(bounds, 0)
 
 
 def _weight_by_attributes(tree: Tree, node: int) -> float:
@@ -87,6 +94,8 @@ def _weight_by_attributes(tree: Tree, node: int) -> float:
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     if is_hidden or attributes.get("role") in _ASIDE_ROLES:
         return 0.0
+    if _ADVERT_CLASS.search(attributes.get("class", "")):
+        return MARKED
     labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     spelled = ({word.lower() for word in _WORD.findall(label)} - _FILLER_WORDS for label in labels)
     named = (MARKED if words <= _ASIDE_WORDS else SUSPECT for words in spelled if words & _ASIDE_WORDS)
@@ -116,6 +125,17 @@ def _is_thread(tree: Tree, counts: Counts, node: int) -> bool:
     return not has_own_prose and any(len(run) > 1 and sum(run) >= most for run in runs.values())
 
 
+def _after_the_article(tree: Tree, counts: Counts) -> list[int]:
+    """The subtrees that follow a page's only ``article`` of prose, unless they hold a top heading and it does not."""
+    if tree.names.count("article") != 1:
+        return []
+    article = tree.names.index("article")
+    end = tree.ends[article]
+    if not counts.paragraphs[article] or "h1" in tree.names[end:] and "h1" not in tree.names[article:end]:
+        return []
+    return [node for node in range(end, len(tree.names)) if tree.parents[node] < article]
+
+
 def _title_scope(tree: Tree, title: int) -> int:
     parent = tree.parents[title]
     return tree.parents[parent] if tree.names[parent] in ("header", "hgroup") else parent
