@@ -47,7 +47,7 @@ def test_bad_data_fails_the_command_until_it_is_quarantined(spark, lake, run, se
     assert run("refresh", "--settings", serve(source_record(), source_record(period="1899"))) == 1
     assert "refresh failed at validate_silver: failed checks: silver.year_range (1)" in caplog.text
     assert run("ingest", "--responses", f"{lake.audit}/responses") == 0
-    assert run("validate", "silver") == run("rebuild") == 1
+    assert run("validate", "silver") == run("validate", "gold") == run("register") == run("rebuild") == 1
     assert run("rebuild", "--quarantine") == run("series", "AA", "LIFE", "--output", str(tmp_path / "out")) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [("Land AA", "Name of LIFE", 2020, 1.5)]
 
@@ -78,11 +78,12 @@ def test_publishing_loading_restoring_and_archiving(spark, run, serve, tmp_path,
     assert spark.read.parquet(str(tmp_path / "archive" / "lines")).count() == 1
 
 
-def test_keeping_analysing_and_compacting_current_values(spark, run, serve, tmp_path, capsys):
+def test_keeping_analysing_and_compacting_current_values(spark, run, serve, tmp_path, empty_dir, capsys):
     cells = ["--table", str(tmp_path / "cells")]
     for value in (1.0, 4.25):
         settings = serve(source_record(period="2019", value=1.0), source_record(value=value))
         assert [run("ingest", "--settings", settings), run("cells", *cells)] == [0, 0]
-    assert cli.main(["trend", "year-over-year", *cells]) == 0 and "3.25" in capsys.readouterr().out
+    assert cli.main(["query", "year_over_year", "--data", empty_dir, "--cells", cells[1]]) == 0
+    assert "3.25" in capsys.readouterr().out
     assert cli.main(["compact", *cells]) == 0
     assert tuples(spark.read.parquet(capsys.readouterr().out.strip()).select("value")) == [(1.0,), (4.25,)]

@@ -11,9 +11,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.operators import series
 from yearbook.operators.checks import quality_gate
-from yearbook.operators.rows import filter_not_null, union_by_name
+from yearbook.operators.rows import union_by_name
 from yearbook.plans import gates, gold, merges, refresh, silver
 from yearbook.plans.archive import ArchiveError, archive_snapshots, expirable_files
 from yearbook.plans.ingest import bronze_ingest, newest_run
@@ -21,8 +20,9 @@ from yearbook.plans.lake import Lake
 from yearbook.plans.publication import PublishedStar
 from yearbook.plans.star_load import load_star
 from yearbook.queries import named_queries
-from yearbook.schemas import RESPONSE_FIELDS, SERIES, ddl
-from yearbook.session import build_session
+from yearbook.queries.tables import STORED_CELLS
+from yearbook.schemas import RESPONSE_FIELDS, ddl
+from yearbook.session import build_session, setting
 from yearbook.sources.api import paged_source
 from yearbook.sources.inputs import INPUT_TABLES
 from yearbook.sources.parquet import write_table
@@ -56,13 +56,6 @@ _UPSERTED = {
     "fetch-completion": responses.completion_table,
 }
 
-_TRENDS = {
-    "year-over-year": series.year_over_year,
-    "long-run": series.long_run_trend,
-    "moving-average": series.moving_average,
-    "spikes": series.value_spikes,
-}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -112,8 +105,8 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
         results = gates.validate_bronze(spark, lake.bronze, lake.archive)
     elif args.layer == "silver":
         results = gates.validate_silver(spark, lake.newest(spark).silver)
-    elif published.exists():
-        results = quality_gate(gates.gold_suite(published.read(published.draft())))
+    elif published.exists() and not published.draft():
+        results = quality_gate(gates.gold_suite(published.read()))
     else:
         results = gates.validate_gold(spark, lake.newest(spark).gold)
     log.info("%s has passed its %d checks", args.layer, len(results))
@@ -131,7 +124,8 @@ def _register(spark: SparkSession, args: Arguments) -> None:
 def _series(spark: SparkSession, args: Arguments) -> None:
     """Show one country's values of one indicator."""
     lake = _lake(args)
-    refresh.register_lake(spark, lake)
+    if not spark.catalog.tableExists(lake.table(gold.GOLD_NAMES.fact)):
+        refresh.register_lake(spark, lake)
     _deliver(gold.indicator_series(spark, lake.database, args.country, args.indicator), args)
 
 
@@ -149,7 +143,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _restore(spark: SparkSession, args: Arguments) -> None:
     """Switch readers back to the publication before the current one."""
-    PublishedStar(spark, args.star, args.database).restore_previous()
+    PublishedStar(spark, args.star).restore_previous()
 
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
@@ -166,11 +160,6 @@ def _cells(spark: SparkSession, args: Arguments) -> None:
     merges.merge_cells(silver.cell_deliveries(typed), args.table)
 
 
-def _trend(spark: SparkSession, args: Arguments) -> None:
-    """Analyse every series of a table of current values, without a shuffle."""
-    _deliver(_TRENDS[args.name](filter_not_null(merges.read_cells(spark, args.table), "value"), SERIES), args)
-
-
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite an upserted table as plain Parquet with one row per key, and print the folder."""
     print(_UPSERTED[args.name](args.table).compact(spark))
@@ -185,7 +174,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of input tables."""
-    _deliver(named_queries()[args.name](spark, args.data), args)
+    with setting(spark, STORED_CELLS, args.cells):
+        _deliver(named_queries()[args.name](spark, args.data), args)
 
 
 def _answers(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -262,18 +252,16 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, lake, recent)
     restore = command("restore", _restore)
     restore.add_argument("--star", required=True, help="folder that holds the publications, such as a lake's gold")
-    restore.add_argument("--database", default="yearbook", help="database whose table names follow")
 
     archive = command("archive", _archive, lake)
     archive.add_argument("--today", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
     archive.add_argument("--age-days", type=int, default=30, help="age from which a snapshot is archived")
 
-    one_series = command("series", _series, lake, output)
-    one_series.add_argument("country")
-    one_series.add_argument("indicator")
+    series = command("series", _series, lake, output)
+    series.add_argument("country")
+    series.add_argument("indicator")
 
     command("cells", _cells, lake, recent, table)
-    command("trend", _trend, table, output).add_argument("name", choices=list(_TRENDS))
     command("compact", _compact, table).add_argument(
         "name", nargs="?", choices=list(_UPSERTED), default="latest-upsert", help="the job that keeps the table"
     )
@@ -290,4 +278,5 @@ def _parser() -> argparse.ArgumentParser:
     query.epilog = "\n".join(f"{name}\n    {inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items())
     query.add_argument("name", choices=list(queries), metavar="name", help="one of the queries listed below")
     query.add_argument("--data", required=True, help="folder of input tables")
+    query.add_argument("--cells", default="", help="table of current values to analyse instead of the raw records")
     return parser

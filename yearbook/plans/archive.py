@@ -39,7 +39,7 @@ def archive_snapshots(spark: SparkSession, raw: str, archive: str, today: date,
         files = stage(_live_files(spark, raw, archive).where(is_due))
         if folders := files.select(*SNAPSHOT).distinct().count():
             # Batches sort in the order in which they were made.
-            batch = f"b{_ledger(spark, archive).select('batch').distinct().count():08d}-{uuid.uuid4().hex}"
+            batch = f"n{_ledger(spark, archive).select('batch').distinct().count():08d}-{uuid.uuid4().hex}"
             due, copy = scan_files(files), f"{archive}/lines/batch={batch}"
             expected = stage(_digests(due))
             due.hint("rebalance").sortWithinPartitions(*SNAPSHOT).write.parquet(copy, compression="zstd")

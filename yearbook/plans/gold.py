@@ -38,7 +38,7 @@ _UNFINISHED = "_unfinished"
 
 
 class UnfinishedStarError(Exception):
-    """The star is being replaced, or a refresh has died while doing so. Its keys may disagree."""
+    """The star is not built yet, is being replaced, or a refresh has died while doing so. Its keys may disagree."""
 
 
 class Star(NamedTuple):
@@ -272,5 +272,5 @@ def _table_names(database: str, names: StarNames) -> dict[str, str]:
 
 
 def _require_finished(spark: SparkSession, root: str) -> None:
-    if exists(spark, f"{root}/{_UNFINISHED}"):
+    if exists(spark, f"{root}/{_UNFINISHED}") or not exists(spark, root):
         raise UnfinishedStarError(f"the star in {root} is unfinished; let the refresh end, or run it again")

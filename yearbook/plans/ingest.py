@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.functions.jsontext import (
@@ -25,7 +25,6 @@ from yearbook.functions.scalars import utc_date, utc_stamp
 from yearbook.operators.ranking import top_in_group
 from yearbook.operators.rows import stamp_ingest
 from yearbook.operators.skew import join_summary
-from yearbook.operators.versions import greatest_per_key
 from yearbook.schemas import FETCH, PAGE, SNAPSHOT, SOURCE_FIELDS, STAMP
 from yearbook.session import concurrently
 from yearbook.sources.api import DEFAULT_POLICY, HTTP_OK, RetryPolicy
@@ -152,16 +151,15 @@ def bronze_ingest(
     with workspace(spark) as stage:
         pages = lined.select(*PAGE, *_PAGE_FACTS, unshield_numbers("line").alias("line"))
         pages = stage(pages.withColumns({"bytes": F.octet_length("line"), "lines": F.col("record_count")}))
-        fetches = stage(
-            _page_runs(pages).select(
-                *FETCH,
-                utc_date("run_started_at").alias("run_date"),
-                (F.col("declared_pages").isNull() | cut_short).alias("failed"),
-                F.least(needed, F.greatest(F.col("first_unfilled") - 1, F.lit(1))).alias("last_page"),
-            )
+        fetches = _page_runs(pages).select(
+            *FETCH,
+            utc_date("run_started_at").alias("run_date"),
+            (F.col("declared_pages").isNull() | cut_short).alias("failed"),
+            F.least(needed, F.greatest(F.col("first_unfilled") - 1, F.lit(1))).alias("last_page"),
         )
-        newest = greatest_per_key(fetches.where(~F.col("failed")), SNAPSHOT, ["run_started_at", "last_page"])
-        landed = pages.join(newest, list(FETCH)).where(F.col("page").between(1, F.col("last_page")))
+        newest = F.max(F.when(~F.col("failed"), F.col("run_started_at"))).over(Window.partitionBy(*SNAPSHOT))
+        fetches = stage(fetches.withColumn("lands", F.col("run_started_at") == newest))
+        landed = pages.join(fetches.where("lands"), list(FETCH)).where(F.col("page").between(1, F.col("last_page")))
         # An empty fetch is left with one blank line, which empties its folder.
         concurrently(
             spark,

@@ -43,13 +43,15 @@ class Publication:
     """Where one version of the star lies, relative to the root, and the ``silver`` table that goes with it.
 
     An incremental load lists a folder of facts for each year key in ``years``, and shares those that it
-    has not changed with its predecessors. ``replaces`` is the journal entry that was current before.
+    has not changed with its predecessors. ``replaces`` is the journal entry that was current before, and
+    ``database`` is where it was given its table names.
     """
 
     folder: str = field(default_factory=lambda: f"star-{uuid.uuid4().hex}")
     years: Mapping[str, str] = field(default_factory=dict)
     silver: str | None = None
     replaces: int | None = None
+    database: str | None = None
 
     @property
     def folders(self) -> dict[str, list[str]]:
@@ -60,10 +62,10 @@ class Publication:
 
 @dataclass(frozen=True)
 class PublishedStar:
-    """The publications under one root, and the ``database``, if any, whose table names show the current one.
+    """The publications under one root, and the ``database`` whose table names show the current one.
 
-    In SQL the three keys are always ``bigint``, since builds and loads number them differently. One job at a
-    time may publish.
+    By default that is the database of the last publication, if it had any. In SQL the three keys are always
+    ``bigint``, since builds and loads number them differently. One job at a time may publish.
     """
 
     spark: SparkSession
@@ -141,14 +143,15 @@ class PublishedStar:
         return Publication(**entry)
 
     def _show(self, publication: Publication, is_new: bool) -> None:
-        if self.database:
+        database = self.database or (self.current().database if self.exists() else None)
+        if database:
             tables = self._tables(publication)
-            create_database(self.spark, self.database, f"{self.root}/database")
-            prepare_release(self.spark, self.database, publication.folder, tables)
+            create_database(self.spark, database, f"{self.root}/database")
+            prepare_release(self.spark, database, publication.folder, tables)
         if is_new:
-            self._journal.append(asdict(publication))
-        if self.database:
-            switch_release(self.spark, self.database, publication.folder, tables)
+            self._journal.append(asdict(replace(publication, database=database)))
+        if database:
+            switch_release(self.spark, database, publication.folder, tables)
 
     def _tables(self, publication: Publication) -> dict[str, ReleasedTable]:
         tables = {}

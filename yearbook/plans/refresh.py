@@ -54,7 +54,7 @@ from yearbook.session import concurrently
 from yearbook.sources.catalog import register_table
 from yearbook.sources.journal import Journal
 from yearbook.sources.parquet import write_table
-from yearbook.sources.paths import remove_own
+from yearbook.sources.paths import qualified, remove_own
 from yearbook.sources.scratch import local_table, staged, workspace
 
 log = logging.getLogger(__name__)
@@ -118,7 +118,7 @@ def draft_silver(spark: SparkSession, lake: Lake) -> int:
 
 def draft_star(spark: SparkSession, lake: Lake, on_conflict: OnConflict = "keep_all") -> dict[str, int]:
     """Model the newest silver table as a new star that is not published yet, and return its row counts."""
-    draft = Publication(silver=lake.newest(spark).silver)
+    draft = Publication(silver=qualified(spark, lake.newest(spark).silver))
     counts = gold_model(spark, draft.silver, lake.at(draft).gold, on_conflict)
     lake.published(spark).note_draft(draft)
     return counts

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.jsontext import encode_json
-from yearbook.plans import archive, silver
+from yearbook.operators.rows import filter_not_null
+from yearbook.plans import archive, merges, silver
 from yearbook.plans.gold import Star, StarNames
-from yearbook.schemas import RECORD_FIELDS
+from yearbook.schemas import RECORD_FIELDS, STAMP
 from yearbook.session import apply_defaults
 from yearbook.sources.inputs import read_input
 from yearbook.sources.raw import write_raw_snapshot
@@ -19,6 +20,10 @@ from yearbook.sources.settings import SourceSettings, configured_indicators, rea
 
 PUBLISHED_NAMES = StarNames("published_facts", "published_countries", "published_indicators", "published_years")
 
+# A session setting that names a table kept by ``merges.merge_cells``. Analyses then read its buckets,
+# instead of each sorting and shuffling the raw records again.
+STORED_CELLS = "spark.yearbook.cells"
+
 
 class Tables:
     """One folder of input tables. ``tables[name]`` reads one as it is.
@@ -42,11 +47,13 @@ class Tables:
 
     def cells(self) -> DataFrame:
         """The current value, possibly null, of each country, indicator and year."""
+        if stored := self._spark.conf.get(STORED_CELLS, None):
+            return merges.read_cells(self._spark, stored).drop(STAMP)
         return silver.current_cells(self.typed())
 
     def values(self) -> DataFrame:
         """The cells that have a value."""
-        return silver.reported_cells(self.typed())
+        return filter_not_null(self.cells(), "value")
 
     def published(self) -> Star:
         """The star that analysts query today."""

@@ -50,6 +50,10 @@ _AT_START = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line behind every column expression costs several calls to the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, tasks compile their code anew and ask the driver for every class it might name.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A refresh has more distinct stages than the hundred whose code Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Let Spark remove a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

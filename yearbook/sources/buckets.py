@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from yearbook.schemas import ddl
 from yearbook.sources.paths import qualified
 
+# As many as Spark allows by default.
+MOST_BUCKETS = 100_000
+
 
 @dataclass(frozen=True)
 class Buckets:

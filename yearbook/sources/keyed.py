@@ -14,7 +14,7 @@ from yearbook.operators.rows import all_of, any_of, union_by_name
 from yearbook.operators.versions import greatest_per_key
 from yearbook.schemas import ddl
 from yearbook.session import setting
-from yearbook.sources.buckets import Buckets
+from yearbook.sources.buckets import MOST_BUCKETS, Buckets
 from yearbook.sources.journal import Journal
 from yearbook.sources.parquet import append_partitions, scan_or_empty
 from yearbook.sources.paths import stored_bytes
@@ -185,7 +185,7 @@ class KeyedTable:
 
     @staticmethod
     def _bucket_count(size: int) -> int:
-        return max(math.isqrt(size // _SMALLEST_BUCKET), size // _LARGEST_BUCKET, 1)
+        return min(max(math.isqrt(size // _SMALLEST_BUCKET), size // _LARGEST_BUCKET, 1), MOST_BUCKETS)
 
     @staticmethod
     def _differs(name: str) -> Column:

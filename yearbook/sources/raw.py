@@ -45,7 +45,7 @@ def write_raw_snapshot(lines: DataFrame, root: str, order_by: Sequence[str] = ()
         gathered = gather(lines.select(*SNAPSHOT, "line"), SNAPSHOT)
         return _write_text(gathered, root, maxRecordsPerFile=FILE_BYTES // _USUAL_LINE_BYTES)
     spark = lines.sparkSession
-    lines = lines.withColumn("block", F.floor(F.col(order_by[0]) / block_rows))
+    lines = lines.withColumn("block", F.coalesce(F.floor(F.col(order_by[0]) / block_rows), F.lit(-(2**63))))
     with workspace(spark) as stage:
         blocks = stage(_plan_files(lines))
         manifest = blocks.groupBy(*SNAPSHOT, "part").agg(F.sum("bytes").alias("bytes"), F.sum("lines").alias("lines"))
