@@ -7,13 +7,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.scalars import as_column
 
 # Array code needs some dozens of bytes for each byte of text, so this bounds a worker's memory.
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about two slices at a time, unless the session says otherwise.
+
+    Its own 64 MB are buffered on both sides and outside the executor's heap, and are of no use here.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
 
 
 def whole_text(column: Column | str) -> Column:

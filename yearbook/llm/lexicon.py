@@ -71,7 +71,9 @@ def learn_lexicons(sample: DataFrame, folds: int) -> list[Lexicon]:
     listed = sample.select("label", "fold", sliced_udf(_distinct_forms, "array<string>")(F.col("text")).alias("forms"))
     voice = F.least(F.lit(1.0), _FULL_VOICE / F.greatest(F.size("forms"), F.lit(1)))
     voice = F.ceil(voice / _VOICE_STEP) * _VOICE_STEP
-    sightings = listed.select("label", "fold", voice.alias("voice"), F.explode("forms").alias("form"))
+    # A plain explode has Spark list the forms twice, first to filter out empty lists, in a second Python worker.
+    sightings = listed.select("label", "fold", voice.alias("voice"), F.explode_outer("forms").alias("form"))
+    sightings = sightings.where(F.isnotnull("form"))
     in_cell = [(F.col("label") == label) & (F.col("fold") == fold) for label, fold in cells]
     words = sightings.groupBy("form").agg(
         *(F.sum(F.when(inside, F.col("voice")).otherwise(0)).alias(name) for inside, name in zip(in_cell, names))
