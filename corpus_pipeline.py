@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.llm import bpe
+from yearbook.llm.batches import bound_batches
 from yearbook.llm.columns import restored, stored_position, whole_row
 from yearbook.llm.exact_dedup import drop_exact_duplicates
 from yearbook.llm.jaccard import drop_near_duplicates
@@ -32,6 +33,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Rows without an id are scored like any other, and repeated rows stay or go together.
     """
+    bound_batches(spark)
     model = fit_toxicity(docs, training_labels(spark, sf_dir))
     return restored(model.score(docs.select(whole_row(), "text")).where(F.col("predicted") == 0))
 
@@ -67,6 +69,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Sorting by ``position`` gives the order of the mix, which depends only on the documents. Repeated rows are
     each encoded, null ids and sources stay null, and other columns are left out.
     """
+    bound_batches(spark)
     placed = docs.select("doc_id", "source", "text", stored_position(docs).alias("position"))
     encoded = bpe.encode(placed, Vocabulary.load(RANK_FILE))
     return encoded.select("doc_id", "source", "n_tokens", "token_ids", "position")
