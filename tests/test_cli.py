@@ -74,6 +74,7 @@ def test_publishing_loading_restoring_and_archiving(spark, run, serve, tmp_path,
     assert run("series", "AA", "LIFE", *star) == 0 and "62.75" in capsys.readouterr().out
     assert cli.main(["restore", *star]) == 0
     assert run("series", "AA", "LIFE", *star) == 0 and "61.25" in capsys.readouterr().out
+    assert run("superseded", *star) == 0 and capsys.readouterr().out.count("/star-") == 1
     assert run("archive", "--archive", str(tmp_path / "archive"), "--age-days", "0") == 0
     assert spark.read.parquet(str(tmp_path / "archive" / "lines")).count() == 1
 

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import FEBRUARY, files_of, line, lines_of, record, table, tuples
+from tests.builders import FEBRUARY, files_of, lines_of, record, table, tuples
 from yearbook.plans import archive, gates, gold, refresh
 from yearbook.plans.bronze import land_records
 from yearbook.sources.raw import write_raw_snapshot

@@ -48,6 +48,8 @@ def test_names_show_the_old_star_until_the_new_one_is_whole(spark, lake, monkeyp
     assert tuples(by_name(spark, lake)) == new and tuples(begun) == old
     spark.table(lake.table("silver")).where("year = 2020").explain("formatted")
     assert re.search(r"PartitionFilters: .*_release#\d+ = star-.*year#\d+ = 2020", capsys.readouterr().out)
+    assert [len(lake.superseded_folders(spark, keep)) for keep in (1, 2)] == [4, 2]
+    assert not any(folder in file for folder in lake.superseded_folders(spark) for file in begun.inputFiles())
     lake.published(spark).restore_previous()
     assert tuples(by_name(spark, lake)) == old
     spark.sql(f"DROP DATABASE {lake.database} CASCADE")
@@ -63,6 +65,10 @@ def test_loads_show_by_name_and_only_ever_add_to_the_quarantine(spark, lake):
     assert load_star(published, records(spark, record("AA", "LIFE", "2021"), *unusable[:2]), lake.quarantine)
     assert tuples(gold.indicator_series(spark, lake.database, "AA", "LIFE").select("year")) == [(2021,)]
     assert spark.table(lake.table(gold.GOLD_NAMES.fact)).count() == 2
+    first_load = published.current().folder
+    assert load_star(published, records(spark, record("AA", "LIFE", "2022")), lake.quarantine)
+    (unneeded,) = lake.superseded_folders(spark, keep=1)
+    assert not unneeded.endswith((first_load, published.current().folder))
     assert not load_star(published, records(spark, *unusable[1:]), lake.quarantine)
     set_aside = files_of(lake.quarantine)
     assert not load_star(published, records(spark, FIRST, unusable[0]), lake.quarantine)

@@ -146,6 +146,12 @@ def _restore(spark: SparkSession, args: Arguments) -> None:
     PublishedStar(spark, args.star).restore_previous()
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of old publications and failed refreshes, which may expire."""
+    for folder in _lake(args).superseded_folders(spark, args.keep):
+        print(folder)
+
+
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Fold old raw snapshots into a compact archive, and list the live files that may expire."""
     lake = _lake(args)
@@ -162,7 +168,9 @@ def _cells(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite an upserted table as plain Parquet with one row per key, and print the folder."""
-    print(_UPSERTED[args.name](args.table).compact(spark))
+    table = _UPSERTED[args.name](args.table)
+    print(table.compact(spark))
+    log.info("these folders may expire: %s", table.superseded_folders(spark))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -252,6 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, lake, recent)
     restore = command("restore", _restore)
     restore.add_argument("--star", required=True, help="folder that holds the publications, such as a lake's gold")
+    command("superseded", _superseded, lake).add_argument("--keep", type=int, default=2, help="publications to keep")
 
     archive = command("archive", _archive, lake)
     archive.add_argument("--today", type=date.fromisoformat, default=datetime.now(timezone.utc).date())

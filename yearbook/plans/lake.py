@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from yearbook.plans.publication import Publication, PublishedStar
+from yearbook.plans.publication import STAR_PREFIX, Publication, PublishedStar
 from yearbook.plans.silver import SILVER_RELEASES
 from yearbook.sources.catalog import create_database
 from yearbook.sources.paths import qualified
@@ -63,6 +63,22 @@ class Lake:
         publication = published.draft() or published.exists() and published.current()
         return self.at(publication) if publication else self
 
+    def superseded_folders(self, spark: SparkSession, keep: int = 2) -> list[str]:
+        """The folders of silver and gold that neither the last ``keep`` publications nor the draft need.
+
+        They may expire once their readers have finished. Ask while no refresh is running.
+        """
+        if keep < 1:
+            raise ValueError("the current publication must be kept")
+        published, releases = self.published(spark), f"{self.silver}/{SILVER_RELEASES}"
+        needed = set()
+        for publication in filter(None, [published.draft(), *published.recent(keep)]):
+            needed.add((publication.silver or "").rpartition("/")[2])
+            needed.update(folder.partition("/")[0] for table in publication.folders.values() for folder in table)
+        stars = [(self.gold, name) for name in subfolders(spark, self.gold) if name.startswith(STAR_PREFIX)]
+        cleaned = [(releases, name) for name in subfolders(spark, releases)]
+        return sorted(f"{root}/{name}" for root, name in stars + cleaned if name not in needed)
+
     def table(self, name: str) -> str:
         """A table's full name in the catalog."""
         return f"{self.database}.{name}"

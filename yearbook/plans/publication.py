@@ -36,6 +36,7 @@ from yearbook.sources.releases import ReleasedTable, prepare_release, switch_rel
 from yearbook.sources.scratch import workspace
 
 FACT_COLUMNS = ("fact_id", *NATURAL_KEYS, "value", STAMP)
+STAR_PREFIX = "star-"
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class Publication:
     ``database`` is where it was given its table names.
     """
 
-    folder: str = field(default_factory=lambda: f"star-{uuid.uuid4().hex}")
+    folder: str = field(default_factory=lambda: f"{STAR_PREFIX}{uuid.uuid4().hex}")
     years: Mapping[str, str] = field(default_factory=dict)
     silver: str | None = None
     replaces: int | None = None
@@ -87,6 +88,14 @@ class PublishedStar:
         """Whether anything has been published."""
         return self._journal.length() > 0
 
+    def recent(self, count: int) -> list[Publication]:
+        """The current publication and those that restoring would go back to, up to ``count`` in all."""
+        found, number = [], self._journal.length()
+        while number and len(found) < count:
+            found.append(self._entry(number))
+            number = found[-1].replaces
+        return found
+
     def adopt(self, star: Star) -> None:
         """Make an existing star the current publication as it is, faults included."""
         publication = Publication()

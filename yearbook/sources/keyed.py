@@ -17,7 +17,7 @@ from yearbook.session import setting
 from yearbook.sources.buckets import MOST_BUCKETS, Buckets
 from yearbook.sources.journal import Journal
 from yearbook.sources.parquet import append_partitions, scan_or_empty
-from yearbook.sources.paths import stored_bytes
+from yearbook.sources.paths import stored_bytes, subfolders
 from yearbook.sources.scratch import scratch_folder
 
 # The changes are tidied after this many merges, which bounds the files and superseded rows that a read meets.
@@ -30,6 +30,7 @@ _SMALLEST_BUCKET, _LARGEST_BUCKET = 4_000, 8_000_000
 _VERSION = "_version"
 # Readers of the table's own folder skip this one.
 _FOLDERS = "_versions"
+_JOURNAL = f"{_FOLDERS}/journal"
 _JOIN_ON_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
@@ -53,7 +54,7 @@ class KeyedTable:
 
     A merge reads only the buckets or partitions of its keys and appends only the rows that it changes. One
     that dies halfway has destroyed nothing: repeating it adds what is missing. Compaction writes a new folder
-    and then switches to it, so the table is readable throughout. Folders that are no longer needed are left
+    and then switches to it, so the table is readable throughout. The ``superseded_folders`` are left
     on the storage, and one job at a time may write a table.
 
     With ``bucket_by``, some columns of the ``key``, the rows are bucketed by those and sorted by the key, and
@@ -127,15 +128,21 @@ class KeyedTable:
             state = self._rebase(rows, rows.count())
         return f"{self.path}/{state.base}"
 
+    def superseded_folders(self, spark: SparkSession) -> list[str]:
+        """The folders that may expire once their readers have finished. Ask while no job writes the table."""
+        state, root = self._state(spark), f"{self.path}/{_FOLDERS}"
+        folders = {f"{_FOLDERS}/{name}" for name in subfolders(spark, root)} - {state.base, state.changes, _JOURNAL}
+        return [f"{self.path}/{folder}" for folder in sorted(folders)]
+
     @property
     def _identity(self) -> list[str]:
         return list(dict.fromkeys([*self.key, self.partition]))
 
     def _state(self, spark: SparkSession) -> _State:
-        return _State(**Journal(spark, f"{self.path}/{_FOLDERS}/journal").last() or {})
+        return _State(**Journal(spark, f"{self.path}/{_JOURNAL}").last() or {})
 
     def _switch(self, spark: SparkSession, state: _State) -> _State:
-        Journal(spark, f"{self.path}/{_FOLDERS}/journal").append(asdict(state))
+        Journal(spark, f"{self.path}/{_JOURNAL}").append(asdict(state))
         return state
 
     def _rebase(self, rows: DataFrame, size: int) -> _State:

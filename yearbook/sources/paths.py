@@ -32,7 +32,8 @@ def touch(spark: SparkSession, path: str) -> None:
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders in a folder, but for those that Spark's readers skip."""
     file_system, location = _resolve(spark, path)
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
     return [name for name in names if not name.startswith(("_", "."))]
 
 
