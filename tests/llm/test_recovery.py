@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, edited, prose
 from yearbook.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from yearbook.llm.jaccard import jaccard_join
+from yearbook.llm.line_dedup import dedup_lines
 from yearbook.llm.mixing import mix_sources
+from yearbook.llm.vector_codes import fit_codebooks
 
 
 def unreliable(docs):
@@ -23,7 +25,14 @@ def unreliable(docs):
     return dealt.mapInArrow(fail_once, docs.schema)
 
 
-@pytest.mark.parametrize("operator", [exact_duplicates, drop_exact_duplicates, jaccard_join, mix_sources])
+def vector_codes(docs):
+    vectors = docs.selectExpr("doc_id vec_id", "array(sin(doc_id), cos(doc_id)) embedding")
+    return fit_codebooks(vectors, parts=2, entries=4).encode(vectors)
+
+
+@pytest.mark.parametrize(
+    "operator", [exact_duplicates, drop_exact_duplicates, jaccard_join, mix_sources, dedup_lines, vector_codes]
+)
 def test_a_failed_task_changes_nothing(spark, operator):
     texts = [*map(prose, range(40)), *[prose(0)] * 30, *(edited(prose(1), 1, seed) for seed in range(20)), None]
     docs = documents(spark, [(at, text, f"s{at % 7 // 5}") for at, text in enumerate(texts)], "source")
