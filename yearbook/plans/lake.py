@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from yearbook.plans.publication import STAR_PREFIX, Publication, PublishedStar
 from yearbook.plans.silver import SILVER_RELEASES
 from yearbook.sources.catalog import create_database
-from yearbook.sources.paths import qualified
+from yearbook.sources.paths import qualified, subfolders
 from yearbook.sources.scratch import scratch_path
 
 
