@@ -1,5 +1,4 @@
 import os
-import sys
 from pathlib import Path
 
 import pytest
@@ -12,12 +11,6 @@ from yearbook.sources import raw
 
 pytest.register_assert_rewrite("tests.compare")
 
-# The suite compiles a great deal of generated code, and writes many small files. Without Hadoop's
-# native library each of those starts a process to set its permissions.
-_JVM_OPTIONS = ["-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
-if sys.platform == "linux":
-    _JVM_OPTIONS.append("-Djdk.lang.Process.launchMechanism=vfork")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
     }
     # A task may fail once, as it would on a cluster that loses an executor.
     session = build_session("yearbook-tests", "local[*,2]", settings)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -58,15 +59,32 @@ _AT_START = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# For a JVM that the library starts on one machine, where it plans the jobs and also runs their tasks.
+_LOCAL_JVM_OPTIONS = [
+    # Batch jobs need throughput, not short pauses.
+    "-XX:+UseParallelGC",
+    # Room for Spark's own and generated classes, which would otherwise be won by full collections.
+    "-XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m",
+    # Code that gathers a profile is slow on many cores, so none does while the optimising compiler is behind.
+    "-XX:Tier3DelayOn=1 -XX:Tier3DelayOff=0",
+    # Without Hadoop's native library, every new file and folder starts a process to set its permissions.
+    *(["-Djdk.lang.Process.launchMechanism=vfork"] if sys.platform == "linux" else []),
+]
+
 
 def build_session(
     name: str = "yearbook", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a UTC session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})})
+    """Get or create a UTC session. Without ``master``, ``spark-submit`` decides where it runs.
+
+    A local ``master`` also gets the library's ``spark.driver.extraJavaOptions``, unless ``settings`` has others.
+    """
+    builder = SparkSession.builder.appName(name).config(map=_AT_START)
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.getOrCreate())
+        if _is_local_master(master):
+            builder = builder.config("spark.driver.extraJavaOptions", " ".join(_LOCAL_JVM_OPTIONS))
+    return apply_defaults(builder.config(map=dict(settings or {})).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -84,8 +102,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+    return _is_local_master(spark.sparkContext.master)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -109,3 +126,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_local_master(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
