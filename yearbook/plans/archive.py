@@ -69,7 +69,7 @@ def history_lines(spark: SparkSession, raw: str, archive: str | None, since: dat
         newest = _ledger(spark, archive).where(is_wanted).groupBy(*SNAPSHOT).agg(F.max("batch").alias("batch"))
         retired = staged(newest.join(live, list(SNAPSHOT), "left_anti"))
         batches = retired.agg(F.collect_set("batch")).first()[0]
-        copies = scan_or_empty(spark, f"{archive}/lines", ddl(_LINES)).where(F.col("batch").isin(batches))
+        copies = scan_or_empty(spark, f"{archive}/lines", ddl(_LINES)).where(is_wanted & F.col("batch").isin(batches))
         tiers = {"archive": copies.join(retired, [*SNAPSHOT, "batch"], "left_semi"), "live": scan_files(live)}
     elif since:
         tiers = {"live": scan_files(list_raw_files(spark, raw).where(is_wanted))}
