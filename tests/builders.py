@@ -133,3 +133,27 @@ def rows_scanned(collected: DataFrame, name: str) -> int:
     leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
     scans = (leaves.apply(index) for index in range(leaves.size()))
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if name in scan.nodeName())
+
+
+def cells(spark, countries: range, value: float | None = 1.0, stamp: str = JANUARY):
+    """Ten years of each country, with values that do not compress."""
+    number = "NULL" if value is None else f"{value} + sqrt(id)"
+    return spark.range(10 * countries.start, 10 * countries.stop, 1, 2).selectExpr(
+        "string(id div 10) country_code",
+        "'LIFE' indicator_code",
+        "int(2000 + id % 10) year",
+        f"double({number}) value",
+        f"'{stamp}' _ingested_at",
+    )
+
+
+def overtake(monkeypatch, owner, step: str, rival) -> None:
+    """Run a whole ``rival`` job just before the next call of some step, as if the two jobs overlapped."""
+    proceed = getattr(owner, step)
+
+    def delayed(*args):
+        monkeypatch.setattr(owner, step, proceed)
+        rival()
+        return proceed(*args)
+
+    monkeypatch.setattr(owner, step, delayed)

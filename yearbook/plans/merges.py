@@ -43,13 +43,18 @@ def merge_cells(deliveries: DataFrame, table: str, incoming_wins_ties: bool = Fa
 def upsert_cells(deliveries: DataFrame, table: str, incoming_wins_ties: bool = False) -> DataFrame:
     """``merge_cells``, and a report on each cell that an incoming row has won.
 
-    It has the ``old_value`` and an ``action`` of 'inserted', 'updated' or 'confirmed'.
+    It has the ``old_value`` and an ``action`` of 'inserted', 'updated' or 'confirmed'. The merge and the report
+    share one lookup, so they agree even if another job writes the table meanwhile.
     """
-    cells, old = staged(newest_cells(deliveries)), F.col("stored")
-    won = cell_table(table).with_stored(cells).where(_wins(incoming_wins_ties))
-    cell_table(table).merge(cells, lambda rows: rows.where(_wins(incoming_wins_ties)))
+    attempts, old = [], F.col("stored")
+
+    def winners(rows: DataFrame) -> DataFrame:
+        attempts.append(staged(rows.where(_wins(incoming_wins_ties))))
+        return attempts[-1]
+
+    cell_table(table).merge(newest_cells(deliveries), winners)
     action = F.when(old.isNull(), "inserted").when(F.col("value").eqNullSafe(old["value"]), "confirmed")
-    return won.select(*CELL, old["value"].alias("old_value"), action.otherwise("updated").alias("action"))
+    return attempts[-1].select(*CELL, old["value"].alias("old_value"), action.otherwise("updated").alias("action"))
 
 
 def store_star_as_cells(star: Star, table: str, unresolved_path: str) -> None:

@@ -30,7 +30,7 @@ from yearbook.plans.silver import SILVER_TABLE, usable_observations
 from yearbook.schemas import SILVER_FIELDS, STAMP
 from yearbook.session import concurrently
 from yearbook.sources.catalog import NULL_PARTITION, create_database
-from yearbook.sources.journal import Journal
+from yearbook.sources.journal import ConflictError, Journal, retry_on_conflict
 from yearbook.sources.paths import subfolders
 from yearbook.sources.releases import ReleasedTable, prepare_release, switch_release
 from yearbook.sources.scratch import workspace
@@ -66,7 +66,7 @@ class PublishedStar:
     """The publications under one root, and the ``database`` whose table names show the current one.
 
     By default that is the database of the last publication, if it had any. In SQL the three keys are always
-    ``bigint``, since builds and loads number them differently. One job at a time may publish.
+    ``bigint``, since builds and loads number them differently. Of jobs that overlap, the last to finish counts.
     """
 
     spark: SparkSession
@@ -114,19 +114,27 @@ class PublishedStar:
         quality_gate(gold_suite(self.read(publication), allow_null=False))
         self.switch_to(publication)
 
-    def switch_to(self, publication: Publication) -> None:
-        """Make a publication that is completely stored the current one. Without a silver table it keeps the last."""
-        before = self._journal.length() or None
-        silver = publication.silver or before and self._entry(before).silver
-        self._show(replace(publication, silver=silver, replaces=before), is_new=True)
+    @retry_on_conflict
+    def switch_to(self, publication: Publication, builds_on: Publication | None = None) -> None:
+        """Make a publication that is completely stored the current one. Without a silver table it keeps the last.
+
+        Raises ``ConflictError`` if it ``builds_on`` one that is no longer current, as that would undo another job.
+        """
+        before = self._journal.length()
+        last = self._entry(before) if before else None
+        if builds_on not in (None, last):
+            raise ConflictError(f"another job has published under {self.root} since {builds_on.folder}")
+        silver = publication.silver or last and last.silver
+        self._show(replace(publication, silver=silver, replaces=before or None), after=before)
 
     def restore_previous(self) -> None:
         """Undo the last publication without rebuilding anything. Raises ``LookupError`` at the first."""
-        self._show(self._entry(self.current().replaces), is_new=True)
+        before = self._journal.length()
+        self._show(self._entry(self._entry(before).replaces), after=before)
 
     def register(self) -> None:
         """Bring a new catalog, or one that a crash has left a step behind, up to the current publication."""
-        self._show(self.current(), is_new=False)
+        self._show(self.current())
 
     def draft(self) -> Publication | None:
         """What has last been noted as under way since the current publication, if anything."""
@@ -151,16 +159,20 @@ class PublishedStar:
             raise LookupError(f"there is no such publication under {self.root}")
         return Publication(**entry)
 
-    def _show(self, publication: Publication, is_new: bool) -> None:
+    def _show(self, publication: Publication, after: int | None = None) -> None:
+        """Switch the names to a publication. A new one is first entered in the journal, right ``after`` that entry."""
         database = self.database or (self.current().database if self.exists() else None)
         if database:
             tables = self._tables(publication)
             create_database(self.spark, database, f"{self.root}/database")
             prepare_release(self.spark, database, publication.folder, tables)
-        if is_new:
-            self._journal.append(asdict(replace(publication, database=database)))
+        if after is not None:
+            self._journal.append(asdict(replace(publication, database=database)), after)
         if database:
             switch_release(self.spark, database, publication.folder, tables)
+            # A job that is later in the journal may have been sooner at the catalog.
+            if self.current().folder != publication.folder:
+                self.register()
 
     def _tables(self, publication: Publication) -> dict[str, ReleasedTable]:
         tables = {}

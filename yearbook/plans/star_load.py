@@ -22,6 +22,7 @@ from yearbook.plans.publication import FACT_COLUMNS, Publication, PublishedStar
 from yearbook.plans.silver import unusable_records, usable_observations, with_codes
 from yearbook.schemas import STAMP
 from yearbook.session import concurrently
+from yearbook.sources.journal import retry_on_conflict
 from yearbook.sources.parquet import append_unseen, write_partitioned, write_table
 from yearbook.sources.scratch import workspace
 
@@ -35,6 +36,7 @@ class _Extended(NamedTuple):
     aliases: DataFrame
 
 
+@retry_on_conflict
 def load_star(published: PublishedStar, records: DataFrame, quarantine: str, write: Writer = write_table) -> bool:
     """Merge raw records into the current publication, and return whether that made a new one.
 
@@ -45,7 +47,8 @@ def load_star(published: PublishedStar, records: DataFrame, quarantine: str, wri
 
     After the first load the facts lie in a folder per year. Only the years that the records mention
     are then read, and only those that change are written, so loading the same records again stores
-    nothing. Readers see a load once it has passed its checks, and one that dies changes nothing.
+    nothing. Readers see a load once it has passed its checks, and one that dies changes nothing. If another
+    job publishes meanwhile, the load starts over on that job's star.
     """
     spark, current = records.sparkSession, published.current()
     star = published.read(current)
@@ -76,7 +79,7 @@ def load_star(published: PublishedStar, records: DataFrame, quarantine: str, wri
 
     fresh = {str(key): f"{publication.folder}/{GOLD_NAMES.fact}/year_key={key}" for key in rewritten}
     _check(published.read(replace(publication, years=fresh)))
-    published.switch_to(replace(publication, years={**current.years, **fresh}))
+    published.switch_to(replace(publication, years={**current.years, **fresh}), builds_on=current)
     return True
 
 

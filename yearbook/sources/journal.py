@@ -4,19 +4,49 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import wraps
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 from yearbook.sources.paths import exists, read_note, write_note
 
+T = TypeVar("T")
+
+# A job gives up once others have overtaken it this many times in a row.
+ATTEMPTS = 5
+
+
+class ConflictError(Exception):
+    """Another job has changed a table since this one read it. Nothing of this job's change counts."""
+
+
+def retry_on_conflict(job: Callable[..., T]) -> Callable[..., T]:
+    """Have a job start over, from the table as it is by then, whenever another one has overtaken it."""
+
+    @wraps(job)
+    def attempt(*args: object, **options: object) -> T:
+        for _ in range(ATTEMPTS - 1):
+            with suppress(ConflictError):
+                return job(*args, **options)
+        return job(*args, **options)
+
+    return attempt
+
 
 @dataclass(frozen=True)
 class Journal:
     """Small JSON files, numbered from 1, of which the last counts.
 
     A job writes its data to a new folder and then appends an entry that names it, so the change is
-    the arrival of one file. One job at a time may append, and entries must not be removed.
+    the arrival of one file. Entries must not be removed.
+
+    Jobs take no locks. Two that build on the same entry both claim the next number, and the later is refused.
+    That is certain where a rename never replaces a file, as on HDFS. Elsewhere, two claims that are made
+    within the time of one rename can both succeed.
     """
 
     spark: SparkSession
@@ -37,9 +67,27 @@ class Journal:
         """The entry that counts, if there is any."""
         return self.entry(self.length())
 
-    def append(self, entry: dict) -> None:
-        """Make an entry the one that counts."""
-        write_note(self.spark, self._file(self.length() + 1), json.dumps(entry))
+    def append(self, entry: dict, after: int | None = None) -> None:
+        """Make an entry the one that counts. Raises ``ConflictError`` if number ``after`` is no longer the last."""
+        number = (self.length() if after is None else after) + 1
+        try:
+            write_note(self.spark, self._file(number), json.dumps(entry))
+        except FileExistsError as error:
+            raise ConflictError(f"another job has written entry {number} of {self.folder}") from error
+
+    @retry_on_conflict
+    def update(self, change: Callable[[dict], dict]) -> dict:
+        """Append and return what ``change`` makes of the last entry, which is empty at first.
+
+        An equal entry is not appended. If another job gets there first, ``change`` is called again with that
+        job's entry, so it must write only to new folders.
+        """
+        number = self.length()
+        last = self.entry(number) or {}
+        entry = change(last)
+        if entry != last:
+            self.append(entry, number)
+        return entry
 
     def _has(self, number: int) -> bool:
         return exists(self.spark, self._file(number))

@@ -6,6 +6,7 @@ import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from yearbook.sources.parquet import append_partitions, scan_or_empty
 from yearbook.sources.paths import stored_bytes, subfolders
 from yearbook.sources.scratch import scratch_folder
 
+Revision = Callable[[DataFrame], DataFrame]
+
 # The changes are tidied after this many merges, which bounds the files and superseded rows that a read meets.
 MAX_PENDING = 8
 # From this share of the base on, tidying the changes means compacting the whole table.
@@ -40,22 +43,21 @@ def _new_folder() -> str:
 
 @dataclass(frozen=True)
 class _State:
-    """A table's ``base`` of one row per key, and its ``changes`` from ``pending`` merges. Both are folders."""
+    """The folders of a table's ``base`` of one row per key, and of the ``changes`` since, oldest first."""
 
     base: str = "."
     buckets: int | None = None
-    changes: str = field(default_factory=_new_folder)
-    pending: int = 0
+    changes: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Plain Parquet with one row per key, and beside it the rows that merges have changed since.
 
-    A merge reads only the buckets or partitions of its keys and appends only the rows that it changes. One
-    that dies halfway has destroyed nothing: repeating it adds what is missing. Compaction writes a new folder
-    and then switches to it, so the table is readable throughout. The ``superseded_folders`` are left
-    on the storage, and one job at a time may write a table.
+    A merge reads only the buckets or partitions of its keys and writes only the rows that it changes. Merges
+    and compactions each write a new folder and then name it in a ``Journal``, so readers see all of a change or
+    none of it, and one that dies has changed nothing. They may overlap: one that another has overtaken starts
+    over from that one's result. The ``superseded_folders`` are left on the storage.
 
     With ``bucket_by``, some columns of the ``key``, the rows are bucketed by those and sorted by the key, and
     reading them shuffles nothing. Otherwise they are split by ``partition``, which must follow from the key.
@@ -71,23 +73,16 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows. A table that has not been written yet is empty."""
-        state = self._state(spark)
-        return self._current(self._versions(spark, state), state)
+        return self._read(spark, self._state(spark))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of ``keys``, which has the partition or bucket columns and any others.
 
         Other partitions and buckets are not opened, and other rows are dropped before versions are resolved.
         """
-        state = self._state(keys.sparkSession)
-        place = self._buckets(state).number() if state.buckets else F.col(self.partition)
-        ends = (F.array(F.min(name), F.max(name)) for name in keys.columns)
-        places, *ranges = (column[0].as_py() for column in keys.agg(F.collect_set(place), *ends).toArrow())
-        versions = self._versions(keys.sparkSession, state, places)
-        near = versions.where(all_of(F.col(name).between(*span) for name, span in zip(keys.columns, ranges)))
-        return self._current(near.join(keys, keys.columns, "left_semi"), state)
+        return self._lookup(keys, self._state(keys.sparkSession))
 
-    def merge(self, incoming: DataFrame, revise: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def merge(self, incoming: DataFrame, revise: Revision = lambda rows: rows) -> None:
         """Store what ``revise`` makes of ``incoming``, which has one row per key and is read once.
 
         ``revise`` gets those rows with the key's ``stored`` row as a struct, null if there is none. It
@@ -97,24 +92,8 @@ class KeyedTable:
         with scratch_folder(spark, "batch") as batch, setting(spark, _JOIN_ON_ALL_KEYS, "false"):
             incoming.write.parquet(batch)
             incoming = spark.read.schema(incoming.schema).parquet(batch)
-            state, size = self._state(spark), incoming.count()
-            if not state.buckets and not state.pending and self._versions(spark, state).isEmpty():
-                unknown = incoming.withColumn("stored", F.lit(None).cast(f"struct<{ddl(self.fields)}>"))
-                self._rebase(revise(unknown), size)
-                return
-            if state.buckets and self._bucket_count(size) > 2 * state.buckets:
-                state = self._rebase(self.read(spark), size)
-            changed = revise(self.with_stored(incoming)).where(any_of(map(self._differs, self.fields)))
-            # The version is taken first, so that a merge that dies does not share it with the next.
-            state = self._switch(spark, replace(state, pending=state.pending + 1))
-            self._append(changed.withColumn(_VERSION, F.lit(state.pending)), state, state.changes)
-        if state.pending >= MAX_PENDING:
-            self._tidy(spark, state)
-
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """Add the row that is ``stored`` for each key at this moment, as a struct; null if there is none."""
-        found = self.lookup(rows.select(*self._identity))
-        return rows.join(found.select(*self._identity, F.struct(*self.fields).alias("stored")), self._identity, "left")
+            self._update(spark, partial(self._merged, incoming, revise))
+        self._update(spark, partial(self._tidied, spark))
 
     def compact(self, spark: SparkSession) -> str:
         """Rewrite the current rows as the table's new base, and return its folder.
@@ -122,16 +101,12 @@ class KeyedTable:
         Any Parquet reader finds each key in it once, in a number of files that follows their size. Later
         merges leave it as it is. A table that has not changed since its last compaction is not rewritten.
         """
-        state = self._state(spark)
-        if state.pending or state.base == ".":
-            rows = self.read(spark)
-            state = self._rebase(rows, rows.count())
-        return f"{self.path}/{state.base}"
+        return f"{self.path}/{self._update(spark, partial(self._compacted, spark)).base}"
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
         """The folders that may expire once their readers have finished. Ask while no job writes the table."""
         state, root = self._state(spark), f"{self.path}/{_FOLDERS}"
-        folders = {f"{_FOLDERS}/{name}" for name in subfolders(spark, root)} - {state.base, state.changes, _JOURNAL}
+        folders = {f"{_FOLDERS}/{name}" for name in subfolders(spark, root)} - {state.base, *state.changes, _JOURNAL}
         return [f"{self.path}/{folder}" for folder in sorted(folders)]
 
     @property
@@ -141,28 +116,63 @@ class KeyedTable:
     def _state(self, spark: SparkSession) -> _State:
         return _State(**Journal(spark, f"{self.path}/{_JOURNAL}").last() or {})
 
-    def _switch(self, spark: SparkSession, state: _State) -> _State:
-        Journal(spark, f"{self.path}/{_JOURNAL}").append(asdict(state))
-        return state
+    def _update(self, spark: SparkSession, change: Callable[[_State], _State]) -> _State:
+        journal = Journal(spark, f"{self.path}/{_JOURNAL}")
+        return _State(**journal.update(lambda entry: asdict(change(_State(**entry)))))
+
+    def _read(self, spark: SparkSession, state: _State) -> DataFrame:
+        return self._current(self._versions(spark, state), state)
 
-    def _rebase(self, rows: DataFrame, size: int) -> _State:
+    def _lookup(self, keys: DataFrame, state: _State) -> DataFrame:
+        place = self._buckets(state).number() if state.buckets else F.col(self.partition)
+        ends = (F.array(F.min(name), F.max(name)) for name in keys.columns)
+        places, *ranges = (column[0].as_py() for column in keys.agg(F.collect_set(place), *ends).toArrow())
+        versions = self._versions(keys.sparkSession, state, places)
+        near = versions.where(all_of(F.col(name).between(*span) for name, span in zip(keys.columns, ranges)))
+        return self._current(near.join(keys, keys.columns, "left_semi"), state)
+
+    def _with_stored(self, rows: DataFrame, state: _State) -> DataFrame:
+        found = self._lookup(rows.select(*self._identity), state)
+        return rows.join(found.select(*self._identity, F.struct(*self.fields).alias("stored")), self._identity, "left")
+
+    def _merged(self, incoming: DataFrame, revise: Revision, state: _State) -> _State:
+        spark, size = incoming.sparkSession, incoming.count()
+        if not state.buckets and not state.changes and self._versions(spark, state).isEmpty():
+            unknown = incoming.withColumn("stored", F.lit(None).cast(f"struct<{ddl(self.fields)}>"))
+            return self._rebased(revise(unknown), size)
+        if state.buckets and self._bucket_count(size) > 2 * state.buckets:
+            state = self._rebased(self._read(spark, state), size)
+        revised = revise(self._with_stored(incoming, state))
+        return self._extended(state, revised.where(any_of(map(self._differs, self.fields))))
+
+    def _compacted(self, spark: SparkSession, state: _State) -> _State:
+        if not state.changes and state.base != ".":
+            return state
+        rows = self._read(spark, state)
+        return self._rebased(rows, rows.count())
+
+    def _tidied(self, spark: SparkSession, state: _State) -> _State:
+        if len(state.changes) < MAX_PENDING:
+            return state
+        base, *changes = (stored_bytes(spark, f"{self.path}/{folder}") for folder in (state.base, *state.changes))
+        if sum(changes) >= _COMPACTION_SHARE * base:
+            return self._compacted(spark, state)
+        return self._extended(replace(state, changes=[]), self._current(self._scan(spark, state, state.changes), state))
+
+    def _rebased(self, rows: DataFrame, size: int) -> _State:
         spark, state = rows.sparkSession, _State(_new_folder(), self._bucket_count(size) if self.bucket_by else None)
         self._append(rows, state, state.base)
         if not self._versions(spark, state).inputFiles():
             # Without a file, a plain reader would not know the columns.
             rows.select(*self.fields).limit(0).write.parquet(f"{self.path}/{state.base}", mode="append")
             state = replace(state, buckets=None)
-        return self._switch(spark, state)
-
-    def _tidy(self, spark: SparkSession, state: _State) -> None:
-        base, changes = (stored_bytes(spark, f"{self.path}/{folder}") for folder in (state.base, state.changes))
-        if changes >= _COMPACTION_SHARE * base:
-            self.compact(spark)
-            return
-        folded = replace(state, changes=_new_folder(), pending=1)
-        newest = self._current(self._scan(spark, state, [state.changes]), state)
-        self._append(newest.withColumn(_VERSION, F.lit(1)), folded, folded.changes)
-        self._switch(spark, folded)
+        return state
+
+    def _extended(self, state: _State, changed: DataFrame) -> _State:
+        folder = _new_folder()
+        self._append(changed.withColumn(_VERSION, F.lit(len(state.changes) + 1)), state, folder)
+        is_empty = not stored_bytes(changed.sparkSession, f"{self.path}/{folder}")
+        return state if is_empty else replace(state, changes=[*state.changes, folder])
 
     def _append(self, rows: DataFrame, state: _State, folder: str) -> None:
         fields = self.fields if folder == state.base else {**self.fields, _VERSION: "int"}
@@ -172,7 +182,7 @@ class KeyedTable:
             append_partitions(rows.select(*fields), f"{self.path}/{folder}", self.partition, copies="none")
 
     def _versions(self, spark: SparkSession, state: _State, places: list | None = None) -> DataFrame:
-        return self._scan(spark, state, [state.base, state.changes] if state.pending else [state.base], places)
+        return self._scan(spark, state, [state.base, *state.changes], places)
 
     def _scan(self, spark: SparkSession, state: _State, folders: list[str], places: list | None = None) -> DataFrame:
         fields = {**self.fields, _VERSION: "int"}
@@ -182,7 +192,7 @@ class KeyedTable:
         return rows if places is None else rows.where(F.col(self.partition).isin(places))
 
     def _current(self, versions: DataFrame, state: _State) -> DataFrame:
-        if state.pending:
+        if state.changes:
             others = [name for name in self.fields if name not in self._identity]
             versions = greatest_per_key(versions, self._identity, [_VERSION, *others])
         return versions.select(*self.fields)
