@@ -4,11 +4,14 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from tests.builders import overtake
 from tests.compare import assert_same_rows
 from tests.llm.corpora import assert_clashes_survive, assert_matches_sql, documents, with_clashes
 from yearbook.llm import line_dedup, queries
 from yearbook.llm.line_dedup import LineIndex, dedup_lines
+from yearbook.sources.journal import Journal
 from yearbook.sources.scratch import staged
 
 RESULT = ("doc_id", "kept_text", "n_lines", "n_dropped")
@@ -72,6 +75,8 @@ def test_runs_are_compacted_level_by_level_and_an_index_carries_on_when_reopened
 
     unsettled = {line.strip().lower() for row in brute_force(rows[80:], 4, rows[:80]) for line in row[1].split("\n")}
     assert spark.read.parquet(str(tmp_path / index.runs[-1].folder)).count() == len(unsettled - {""})
+    superseded = index.superseded_folders()
+    assert len(superseded) == 6 and not any(run.folder in folder for run in index.runs for folder in superseded)
     with pytest.raises(ValueError, match="counts up to 4"):
         LineIndex(spark, str(tmp_path), 5)
 
@@ -105,6 +110,39 @@ def test_a_stream_keeps_each_line_in_its_first_batch_only(spark, tmp_path):
     assert kept == ["a\nb", "c"]
 
 
+def test_a_stream_that_follows_a_backfill_and_replays_a_batch_loses_no_lines(spark, tmp_path):
+    index, kept = LineIndex(spark, str(tmp_path / "index"), min_documents=1, fanout=2, buckets=2), []
+
+    def handle(batch, number):
+        kept.extend(row.kept_text for row in index.clean(batch, number).collect())
+        index.add(batch, number)
+        if len(kept) == 1:
+            raise OSError("made-up crash")
+
+    def stream():
+        writer = spark.readStream.schema("doc_id bigint, text string").parquet(str(tmp_path / "landing")).writeStream
+        writer = writer.foreachBatch(handle).trigger(availableNow=True)
+        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+
+    index.add(documents(spark, [(1, "old")]), 7)
+    documents(spark, [(2, "old\nnew")]).write.parquet(str(tmp_path / "landing"))
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        stream()
+    stream()
+    assert kept == ["new", "new"] and len(index.superseded_folders()) == 1
+    later = documents(spark, [(3, "old\nnew\nnewer")])
+    assert index.clean(later, 8).first().kept_text == "newer"
+    with pytest.raises(ValueError, match="before batch 7"):
+        index.clean(later, 6)
+
+
+def test_jobs_that_overlap_all_count(spark, tmp_path, monkeypatch):
+    one, other = (LineIndex(spark, str(tmp_path), 2, buckets=count) for count in (2, 3))
+    overtake(monkeypatch, Journal, "append", lambda: other.add(documents(spark, [(1, "shared\ntheirs")])))
+    one.add(documents(spark, [(2, "shared\nmine")]))
+    assert other.clean(documents(spark, [(3, "mine\nshared\ntheirs")])).first().kept_text == "mine\ntheirs"
+
+
 def test_runs_are_merged_where_they_lie(spark, tmp_path, capsys):
     index, docs = LineIndex(spark, str(tmp_path), 2), staged(documents(spark, corpus(30)))
     index.add(docs)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import string
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,15 @@ from yearbook.llm.columns import restored, whole_row
 from yearbook.session import SORTED_BUCKETS, setting, shuffle_partitions
 from yearbook.sources.buckets import Buckets
 from yearbook.sources.journal import Journal
+from yearbook.sources.paths import subfolders
 from yearbook.sources.scratch import local_table, scratch_folder, staged, workspace
 
 _HASH = ["high", "low"]
 _RUN_FIELDS = {"high": "bigint", "low": "bigint", "documents": "bigint"}
 _DOCUMENT = ["id", "text_hash"]
+_JOURNAL = "journal"
+# Spark sets this while a stream's batch is handled. It stays the same when the stream restarts from its checkpoint.
+_STREAM_ID = "sql.streaming.queryId"
 
 
 class Run(NamedTuple):
@@ -45,7 +50,8 @@ class LineIndex:
     A line is common once ``min_documents`` documents have held it. It is not counted further, so that
     number is fixed for the life of the index, as is that of the ``buckets``: choose them for the size
     that the index will reach. A batch counts from the moment that the index's journal names its run, so
-    one that dies has changed nothing. One job at a time may add. Compacted runs are left on the storage.
+    one that dies has changed nothing. Several jobs may add; one that another has overtaken starts over. The
+    ``superseded_folders`` are left on the storage.
     """
 
     def __init__(
@@ -54,39 +60,70 @@ class LineIndex:
         if min_documents < 1 or fanout < 2:
             raise ValueError("min_documents must be at least 1, and the fanout at least 2")
         self._spark, self._root, self._fanout = spark, root, fanout
-        self._journal = Journal(spark, f"{root}/journal")
-        state = self._journal.last() or {}
-        if state.get("min_documents", min_documents) != min_documents:
-            raise ValueError(f"the index under {root} counts up to {state['min_documents']} documents")
-        self._buckets = Buckets(_HASH, _HASH, state.get("buckets") or buckets or shuffle_partitions(spark))
+        self._journal = Journal(spark, f"{root}/{_JOURNAL}")
+        self._buckets = Buckets(_HASH, _HASH, buckets or shuffle_partitions(spark))
         self.min_documents = min_documents
-        self.next_batch: int = state.get("next_batch", 0)
-        self.runs = [Run(*run) for run in state.get("runs", ())]
+        self._adopt(self._journal.last())
 
     def add(self, docs: DataFrame, batch: int | None = None, *, doc_id: str = "doc_id", text: str = "text") -> None:
         """Count the lines of a batch of documents that no earlier batch held.
 
         A ``batch`` number that has been passed already is ignored, so ``foreachBatch(index.add)`` counts
-        a stream exactly once.
+        a stream exactly once. Each stream has numbers of its own, and so have the callers outside streams
+        together. A batch without a number always counts.
         """
-        self._add(_sightings(docs, doc_id, text), self.next_batch if batch is None else batch)
+        self._add(_sightings(docs, doc_id, text), batch)
 
-    def clean(self, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    def clean(
+        self, docs: DataFrame, batch: int | None = None, *, doc_id: str = "doc_id", text: str = "text"
+    ) -> DataFrame:
         """Take the lines that are common so far out of any documents; the result is that of ``dedup_lines``.
 
-        With ``min_documents`` of 1, cleaning each batch before adding it drops what earlier batches held.
+        With ``min_documents`` of 1, cleaning each batch before adding it drops what earlier batches held. Pass
+        its ``batch`` number then: a stream that replays its last batch gets the index as it was before that
+        one was added, so the batch does not lose its lines to itself. Older numbers raise ``ValueError``.
         """
-        return self._clean(docs, _sightings(docs, doc_id, text), doc_id, text)
-
-    def _add(self, sightings: DataFrame, batch: int) -> None:
-        if batch < self.next_batch:
-            return
+        self._adopt(self._journal.last())
+        runs, last = self.runs, self._feeds.get(self._feed())
+        if last and batch is not None and batch <= last["batch"]:
+            if batch < last["batch"]:
+                raise ValueError(f"the index under {self._root} cannot go back before batch {last['batch']}")
+            runs = [Run(*run) for run in last["runs_before"]]
+        return self._clean(docs, _sightings(docs, doc_id, text), runs, doc_id, text)
+
+    def superseded_folders(self) -> list[str]:
+        """The runs that may expire once their readers have finished. Ask while no job adds."""
+        self._adopt(self._journal.last())
+        needed = [*self.runs, *(run for last in self._feeds.values() for run in last["runs_before"])]
+        folders = set(subfolders(self._spark, self._root)) - {_JOURNAL, *(folder for _, folder in needed)}
+        return [f"{self._root}/{folder}" for folder in sorted(folders)]
+
+    def _adopt(self, state: dict | None) -> None:
+        """Take on a journal entry. Its ``feeds`` hold each stream's last batch, and the runs before that."""
+        if state:
+            if state["min_documents"] != self.min_documents:
+                raise ValueError(f"the index under {self._root} counts up to {state['min_documents']} documents")
+            self._buckets = Buckets(_HASH, _HASH, state["buckets"])
+        self.runs = [Run(*run) for run in state["runs"]] if state else []
+        self._feeds: dict[str, dict] = state["feeds"] if state else {}
+
+    def _feed(self) -> str:
+        return self._spark.sparkContext.getLocalProperty(_STREAM_ID) or ""
+
+    def _add(self, sightings: DataFrame, batch: int | None = None) -> None:
+        self._adopt(self._journal.update(partial(self._with_batch, sightings, batch)))
+
+    def _with_batch(self, sightings: DataFrame, batch: int | None, state: dict) -> dict:
+        self._adopt(state)
+        feed, feeds = self._feed(), self._feeds
+        if batch is not None:
+            if feed in feeds and batch <= feeds[feed]["batch"]:
+                return state
+            feeds = {**feeds, feed: {"batch": batch, "runs_before": self.runs}}
         runs = [*self.runs, self._write(0, self._unsettled(sightings))]
         while len(runs) >= self._fanout and runs[-self._fanout].level == runs[-1].level:
             runs[-self._fanout :] = [self._write(runs[-1].level + 1, self._merged(runs[-self._fanout :]))]
-        fixed = {"min_documents": self.min_documents, "buckets": self._buckets.count}
-        self._journal.append({**fixed, "next_batch": batch + 1, "runs": runs})
-        self.runs, self.next_batch = runs, batch + 1
+        return {"min_documents": self.min_documents, "buckets": self._buckets.count, "runs": runs, "feeds": feeds}
 
     def _unsettled(self, sightings: DataFrame) -> DataFrame:
         """A batch's tallies of the lines that no run knows to be common."""
@@ -98,9 +135,9 @@ class LineIndex:
             tallies = tallies.join(common.hint("merge"), is_settled, "left_anti")
         return tallies
 
-    def _clean(self, docs: DataFrame, sightings: DataFrame, doc_id: str, text: str) -> DataFrame:
+    def _clean(self, docs: DataFrame, sightings: DataFrame, runs: Sequence[Run], doc_id: str, text: str) -> DataFrame:
         with workspace(self._spark) as stage:
-            doomed = sightings.join(stage(self._common(self._merged(self.runs))), _HASH, "left_semi")
+            doomed = sightings.join(stage(self._common(self._merged(runs))), _HASH, "left_semi")
             drops = staged(doomed.groupBy(*_DOCUMENT).agg(F.collect_set("position").alias("dropped")))
         rows = docs.select(whole_row(), *_document(doc_id, text))
         rows = rows.join(drops, [rows[name].eqNullSafe(drops[name]) for name in _DOCUMENT], "left").select(
@@ -153,8 +190,8 @@ def dedup_lines(
         sightings.write.parquet(f"{root}/sightings", partitionBy="batch")
         sightings = spark.read.schema(sightings.schema).parquet(f"{root}/sightings")
         for batch in range(batches):
-            index._add(sightings.where(F.col("batch") == batch), batch)
-        return index._clean(docs, sightings, doc_id, text)
+            index._add(sightings.where(F.col("batch") == batch))
+        return index._clean(docs, sightings, index.runs, doc_id, text)
 
 
 def _sightings(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
