@@ -91,6 +91,13 @@ def test_long_loops_within_a_long_loop():
     assert text == "a b"
 
 
+def test_an_endless_loop_keeps_one_match_open():
+    catchers = SquareCatchers(60_000, 30_000)
+    for _ in range(20):
+        assert catchers.append(np.arange(3000) % 3).size == 0 and catchers._open.shape[1] == 1
+    assert catchers.squares().tolist() == [[0, 60_000, 3]]
+
+
 def test_odd_rows(spark):
     long = prose(1, 60_000)
     rows = [(None, None), (1, ""), (2, " \n"), *[(3, "é\té\né\vé\fé\ré É")] * 2, (4, "a\xa0a " * 5)]

@@ -41,7 +41,7 @@ class SquareCatchers:
         matches = np.concatenate([self._open, *caught], axis=1)
         self._follow(matches)
         is_open = matches[2] == self._length
-        self._open = matches[:, is_open]
+        self._open = _without_multiples(matches[:, is_open])
         return _runs(matches[:, ~is_open])
 
     def squares(self) -> np.ndarray:
@@ -84,6 +84,17 @@ class SquareCatchers:
                 ends[going] += stride
 
 
+def _without_multiples(matches: np.ndarray) -> np.ndarray:
+    """Open matches, but for those whose period is a multiple of the least one with the same start.
+
+    The same word will end both. A loop of n words would otherwise have about n matches to follow at every append.
+    """
+    matches = matches[:, np.lexsort(matches[:2])]
+    periods, starts, _ = matches
+    least = periods[np.searchsorted(starts, starts)]
+    return matches[:, (periods == least) | (periods % least != 0)]
+
+
 def _runs(matches: np.ndarray) -> np.ndarray:
     """The matches that hold a square. A multiple of a run's period matches the very same stretch, and is left out."""
     periods, starts, ends = matches
