@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.corpora import assert_clashes_survive, stored_rows, with_clashes
 from yearbook.llm import queries, vector_codes
-from yearbook.llm.vector_codes import fit_codebooks
+from yearbook.llm.vector_codes import fit_codebooks, load_codebooks, save_codebooks
 
 
 def brute_force(vectors: list[list[float]], parts: int, entries: int, rounds: int, scale: int = 256):
@@ -72,6 +72,18 @@ def test_odd_rows(spark):
     assert fitted.encode(table(spark, [(1, [0.0] * 5)])).first().code is None
 
 
+@pytest.mark.parametrize("rows", [[], [(1, [0.5, -1.0]), (2, [0.25, 3.0]), (3, None)]])
+def test_stored_codes_are_decoded_by_stored_codebooks(spark, tmp_path, rows):
+    fitted, path = fit_codebooks(table(spark, rows), parts=2, rounds=0, scale=4), f"{tmp_path}/codebooks.json"
+    fitted.encode(table(spark, rows)).select("vec_id", "code").write.parquet(f"{tmp_path}/codes")
+    save_codebooks(spark, fitted, path)
+    loaded = load_codebooks(spark, path)
+    assert sorted(map(tuple, loaded.decode(spark.read.parquet(f"{tmp_path}/codes")).drop("code").collect())) == rows
+    assert loaded.sha256() == fitted.sha256()
+    with pytest.raises(FileExistsError):
+        save_codebooks(spark, loaded, path)
+
+
 def test_huge_components_do_not_overflow(spark):
     rows = table(spark, [(1, [1e300] * 4), (2, [-1e308] * 4)])
     errors = [row.error for row in fit_codebooks(rows, parts=2, entries=1, rounds=0).encode(rows).collect()]

@@ -9,6 +9,7 @@ are then one gather of table rows and one addition per dimension.
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -17,11 +18,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.scalars import is_finite
 from yearbook.llm.batches import packed
+from yearbook.sources.paths import read_note, write_note
 
 # Vectors are handled in slices of about this many components or distances, which bounds a worker's memory.
 SLICE_NUMBERS = 1 << 18
@@ -152,6 +154,19 @@ def fit_codebooks(
     return codebooks
 
 
+def save_codebooks(spark: SparkSession, codebooks: Codebooks, path: str) -> None:
+    """Store codebooks as one JSON file. Raises ``FileExistsError`` rather than orphan the codes of earlier ones."""
+    entries = codebooks.entries
+    stored = {"scale": codebooks.scale, "shape": entries.shape, "entries": entries.ravel().tolist()}
+    write_note(spark, path, json.dumps(stored))
+
+
+def load_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """What ``save_codebooks`` stored, so that a later job can decode the codes or add to them."""
+    stored = json.loads(read_note(spark, path))
+    return Codebooks(np.array(stored["entries"], np.int64).reshape(stored["shape"]), stored["scale"])
+
+
 def _integers(vectors: pa.Array, parts: int, width: int, scale: int) -> np.ndarray:
     """The scaled components by vector, part and position. What a vector lacks is 0."""
     limit = math.isqrt(np.iinfo(np.int64).max // max(parts * width, 1)) // 2
