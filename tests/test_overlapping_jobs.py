@@ -3,6 +3,7 @@
 import pytest
 
 from tests.builders import FEBRUARY, cells, overtake, record, table, tuples
+from yearbook import cli
 from yearbook.plans import gold, merges, publication
 from yearbook.plans.star_load import load_star
 from yearbook.sources.journal import ATTEMPTS, ConflictError, Journal
@@ -28,6 +29,16 @@ def test_an_update_that_is_always_overtaken_gives_up(spark, tmp_path):
     assert (journal.length(), journal.last()) == (ATTEMPTS, {"by": "rival"})
 
 
+def test_a_command_that_keeps_losing_fails_with_the_reason(spark, tmp_path, monkeypatch, caplog):
+    def refuse(*_):
+        raise ConflictError("made-up conflict")
+
+    path = str(tmp_path / "cells")
+    merges.store_cells(cells(spark, range(1)), path)
+    monkeypatch.setattr(Journal, "append", refuse)
+    assert cli.main(["compact", "--table", path]) == 1 and "made-up conflict" in caplog.text
+
+
 @pytest.mark.parametrize("start", [merges.store_cells, merges.merge_cells])
 def test_an_overtaken_upsert_keeps_and_reports_the_other_ones_rows(spark, tmp_path, monkeypatch, start):
     path, newer = str(tmp_path / "cells"), cells(spark, range(1, 3), 5.0, FEBRUARY)

@@ -25,6 +25,7 @@ from yearbook.schemas import RESPONSE_FIELDS, ddl
 from yearbook.session import build_session, setting
 from yearbook.sources.api import paged_source
 from yearbook.sources.inputs import INPUT_TABLES
+from yearbook.sources.journal import ConflictError
 from yearbook.sources.parquet import write_table
 from yearbook.sources.settings import SETTINGS_FIELDS, read_settings
 from yearbook.streaming import records, responses
@@ -64,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("yearbook").setLevel(logging.INFO)
     try:
         args.job(build_session(master=args.master), args)
-    except (*refresh.DATA_ERRORS, refresh.StageError, gold.UnfinishedStarError, ArchiveError) as error:
+    except (*refresh.DATA_ERRORS, refresh.StageError, gold.UnfinishedStarError, ArchiveError, ConflictError) as error:
         log.error("%s", error)
         return 1
     return 0
