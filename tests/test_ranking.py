@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import statistics
 
 import pytest
@@ -79,6 +80,12 @@ def test_a_huge_value_does_not_swallow_the_others(spark):
     assert_same_rows(summed.collect(), [(team, score, math.fsum([*teams[team], -score])) for team, score in scores])
 
 
+def test_the_others_are_summed_without_sorting_or_moving_a_row(spark):
+    summed = sum_of_others(spark.range(1000).selectExpr("'hot' team", "double(id) score"), ["team"], "score")
+    assert tuples(summed) == [("hot", score, 499_500 - score) for score in range(1000)]
+    assert not re.search("Sort|Window|Exchange hash", summed._jdf.queryExecution().executedPlan().toString())
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     best = top_in_group(spark.range(100).withColumn("odd", F.col("id") % 2), ["odd"], [F.desc("id")], 2)
     assert tuples(best) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.operators.skew import join_summary
-from yearbook.session import shuffle_partitions
+from yearbook.session import concurrently, shuffle_partitions
 from yearbook.sources.scratch import checkpoint, staged
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
@@ -54,57 +54,53 @@ def rank_in_group(
 
     Ranks ascend from 1 along ``order_by``. If that order can tie, name the columns that tell tied
     rows apart in ``row_key``; tied rows share the lowest rank. None of these columns may be null.
-    ``others_sum`` is over the group's other rows, and ``summed`` must be the same for tied rows.
+    ``others_sum`` is that of ``sum_of_others``.
 
     Each group is cut into slices at its own quantiles. A rank is the rank within the slice plus the rows of
-    the slices before, so a group of any size is shared between tasks. Rows that equal a quantile are a slice
-    of their own, which needs no order and is dealt out freely. Only the quantiles are stored, and only the
-    groups that have any are counted by slice. ``df`` is read up to three times, so stage it if it is costly.
+    the slices before, so a group of any size is shared between tasks, and rows are sorted once. Rows that equal a
+    quantile are a slice of their own, which needs no order and is dealt out freely. Only the groups that have
+    quantiles are counted by slice. ``df`` is read several times, so stage it if it is costly.
     """
-    most_slices = 2 * shuffle_partitions(df.sparkSession)
-    rows = df.withColumns({"_place": F.struct(*order_by), "_lot": F.xxhash64(*by, *order_by, *row_key)})
-    rows = rows.join(staged(_splitters(rows, by, most_slices)), list(by), "left").withColumn("_below", F.lit(0))
-    place, below = F.col("_place"), F.col("_below")
-    # A binary search, spelled out so that it stays in generated code and copies no list.
-    for stride in (1 << bit for bit in reversed(range(most_slices.bit_length()))):
-        is_beyond = F.get("_splitters", below + stride - 1) < place
-        rows = rows.withColumn("_below", F.when(is_beyond, below + stride).otherwise(below))
-    on_splitter = F.get("_splitters", below).eqNullSafe(place)
-    slicing = {"_slice": 2 * below + on_splitter.cast("int"), "_salt": F.when(on_splitter, F.col("_lot"))}
-    rows = rows.withColumns({**slicing, "_is_cut": F.isnotnull("_splitters")}).drop("_splitters")
-
-    group, count = Window.partitionBy(*by), F.col("_count")
-    own = F.col(summed) if summed else F.lit(0.0)
-    slices = rows.where("_is_cut").groupBy(*by, "_slice").agg(F.count("*").alias("_count"), F.sum(own).alias("_sum"))
-    totals = {"_before": F.sum(count).over(group.orderBy("_slice")) - count, "_total": F.sum(count).over(group)}
+    spark = df.sparkSession
+    most_slices = 2 * shuffle_partitions(spark)
+    placed = df.withColumns({"_place": F.struct(*order_by), "_lot": F.xxhash64(*by, *order_by, *row_key)})
+    splitters, rows = concurrently(
+        spark,
+        lambda: staged(_splitters(placed, by, most_slices)),
+        lambda: sum_of_others(placed, by, summed) if summed else placed,
+    )
+    counted, rows = (_sliced(each.join(splitters, list(by), "left"), most_slices) for each in (placed, rows))
+    group, count = Window.partitionBy(*by).orderBy("_slice"), F.col("_count")
+    slices = counted.where(F.isnotnull("_splitters")).groupBy(*by, "_slice").agg(F.count("*").alias("_count"))
+    totals = {"_before": F.sum(count).over(group) - count, "_total": F.sum(count).over(group.rowsBetween(*_ALL))}
     in_slice = [*by, "_slice", "_salt"]
-    in_order = Window.partitionBy(*in_slice).orderBy(*order_by)
+    # With a hash in front, the sort tells slices apart by one number instead of by their keys.
+    in_order = Window.partitionBy("_hash", *in_slice).orderBy(*order_by)
+    rows = rows.withColumn("_hash", F.xxhash64(*in_slice))
     rows = rows.withColumns({"_rank": F.rank().over(in_order), "_rows": F.count("*").over(in_order.rowsBetween(*_ALL))})
-    results = {"rank": F.zeroifnull("_before") + F.col("_rank"), "group_size": F.coalesce("_total", "_rows")}
-    if summed:
-        rows = sum_of_others(rows, in_slice, summed)
-        slices = sum_of_others(slices, by, "_sum").withColumnRenamed("others_sum", "_elsewhere")
-        tied = F.when(F.isnotnull("_salt"), (count - 1) * own)
-        results["others_sum"] = F.col("others_sum") + F.zeroifnull(tied) + F.zeroifnull("_elsewhere")
-    ranked = join_summary(rows, slices.withColumns(totals), [*by, "_slice"], "left")
-    return ranked.select(*df.columns, *(result.alias(name) for name, result in results.items()))
+    return join_summary(rows, slices.withColumns(totals), [*by, "_slice"], "left").select(
+        *df.columns,
+        (F.zeroifnull("_before") + F.col("_rank")).alias("rank"),
+        F.coalesce("_total", "_rows").alias("group_size"),
+        *(["others_sum"] if summed else []),
+    )
 
 
 def sum_of_others(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add ``others_sum``, the sum of ``value`` over the other rows of a group that one task can hold.
+    """Add ``others_sum``, the sum of ``value`` over the other rows of the group. No key may be null.
 
     Subtracting a row from its group's total would lose the others entirely if it dwarfs them, so
     values are summed in bands of like magnitude, and a row is only subtracted from its own band.
+    The bands are added up where the rows are read, and stored, so a group may have any size and no row is sorted.
     """
-    own = F.col(value)
-    rows = df.withColumn("_band", F.coalesce(F.floor(F.log2(F.abs(own)) / _BAND_BITS), F.lit(0)))
-    upwards, downwards = (Window.partitionBy(*by).orderBy(order("_band")) for order in (F.asc, F.desc))
-    below, above = (F.sum(own).over(way.rangeBetween(Window.unboundedPreceding, -1)) for way in (upwards, downwards))
-    within = F.sum(own).over(Window.partitionBy(*by, "_band"))
-    for name, total in {"_lesser": below, "_like": within, "_greater": above}.items():
-        rows = rows.withColumn(name, total)
-    others = F.col("_like") - own + (F.zeroifnull("_lesser") + F.zeroifnull("_greater"))
-    return rows.select(*df.columns, others.alias("others_sum"))
+    own, like = F.col(value), F.col("_like")
+    rows = df.withColumn("_band", F.zeroifnull(F.floor(F.log2(F.abs(own)) / _BAND_BITS)))
+    upwards = Window.partitionBy(*by).orderBy("_band")
+    lesser, greater = (F.sum(like).over(upwards.rowsBetween(*span)) for span in ((_ALL[0], -1), (1, _ALL[1])))
+    bands = rows.groupBy(*by, "_band").agg(F.sum(own).alias("_like"))
+    bands = staged(bands.withColumn("_unlike", F.zeroifnull(lesser) + F.zeroifnull(greater)))
+    others = like - own + F.col("_unlike")
+    return rows.join(bands, [*by, "_band"], "left").select(*df.columns, others.alias("others_sum"))
 
 
 def top_in_group(
@@ -124,6 +120,17 @@ def middle_value(value: str) -> Column:
     return F.avg(F.when(F.abs(from_middle) <= 1, F.col(value)))
 
 
+def _sliced(rows: DataFrame, most: int) -> DataFrame:
+    """Add the ``_slice`` of each ``_place`` among up to ``most`` splitters, and a ``_salt`` if it equals one."""
+    # A binary search, spelled out so that it stays in generated code and copies no list.
+    below, steps = "0", []
+    for stride in (1 << bit for bit in reversed(range(most.bit_length()))):
+        steps.append(f"{below} + if(get(_splitters, {below} + {stride - 1}) < _place, {stride}, 0) _below{stride}")
+        below = f"_below{stride}"
+    is_equal = f"get(_splitters, {below}) <=> _place"
+    return rows.selectExpr("*", *steps, f"2 * {below} + int({is_equal}) _slice", f"if({is_equal}, _lot, null) _salt")
+
+
 def _splitters(rows: DataFrame, by: Sequence[str], most: int) -> DataFrame:
     """Up to ``most`` ascending quantiles of ``_place`` for each group that is large enough to have any.
 
