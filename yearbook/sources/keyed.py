@@ -124,16 +124,26 @@ class KeyedTable:
         return self._current(self._versions(spark, state), state)
 
     def _lookup(self, keys: DataFrame, state: _State) -> DataFrame:
+        return self._current(self._near(keys, state).join(keys, keys.columns, "left_semi"), state)
+
+    def _near(self, keys: DataFrame, state: _State) -> DataFrame:
+        """The versions that lie in the buckets or partitions of some keys, and within their range."""
         place = self._buckets(state).number() if state.buckets else F.col(self.partition)
         ends = (F.array(F.min(name), F.max(name)) for name in keys.columns)
         places, *ranges = (column[0].as_py() for column in keys.agg(F.collect_set(place), *ends).toArrow())
         versions = self._versions(keys.sparkSession, state, places)
-        near = versions.where(all_of(F.col(name).between(*span) for name, span in zip(keys.columns, ranges)))
-        return self._current(near.join(keys, keys.columns, "left_semi"), state)
+        return versions.where(all_of(F.col(name).between(*span) for name, span in zip(keys.columns, ranges)))
 
     def _with_stored(self, rows: DataFrame, state: _State) -> DataFrame:
-        found = self._lookup(rows.select(*self._identity), state)
-        return rows.join(found.select(*self._identity, F.struct(*self.fields).alias("stored")), self._identity, "left")
+        """Rows are dealt to the buckets and merged with them there, which is also where their changes are written."""
+
+        def merged(side: DataFrame) -> DataFrame:
+            return side.hint("merge") if state.buckets else side
+
+        keys = rows.select(*self._identity)
+        found = self._lookup(merged(keys), state) if state.changes else self._near(keys, state)
+        stored = found.select(*self._identity, F.struct(*self.fields).alias("stored"))
+        return rows.join(merged(stored), self._identity, "left")
 
     def _merged(self, incoming: DataFrame, revise: Revision, state: _State) -> _State:
         spark, size = incoming.sparkSession, incoming.count()
