@@ -5,6 +5,7 @@ import json
 import random
 import urllib.error
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
@@ -14,6 +15,7 @@ from pyspark import TaskContext
 from tests.builders import RUN, frame, page, response, source_record, table, tuples
 from yearbook.plans.ingest import FetchError, bronze_ingest, page_outcomes, unwrap_envelope
 from yearbook.sources import api
+from yearbook.sources.envelope import open_as_text
 from yearbook.sources.raw import scan_raw_lines
 from yearbook.sources.settings import SourceSettings
 
@@ -201,6 +203,25 @@ def test_text_that_only_spells_json_is_not_taken_for_it(spark, lake):
     ]
 
 
+def test_cutting_the_list_out_of_a_body_agrees_with_parsing_it_whole(spark):
+    # Most of these bodies are corrupted for the test.
+    metas = ['{"pages":1}', ' {"é":"中"}\n', '{"a":[1]}', '{"a":"},"}', '{"a":"}', '{"a"}', f'{{"a":"{"x" * 2000}"}}']
+    lists = ['[{"é":"😀"},{}]', " [ ] ", "null", '["}, "]', '[{}],[{"b":1}]', "[{}] [{}]", "[{},]", "[{}", "", "{}"]
+    ends = ("]", "] \r\n", "", "]]", "],", "}")
+    bodies = list(map("".join, product(("[", " ["), metas, ",", lists, ends)))
+
+    def records_of(body: str) -> list | None:
+        try:
+            listed = json.loads(body)[1]
+        except ValueError:
+            return None
+        return [] if listed is None else listed if isinstance(listed, list) else None
+
+    for row in open_as_text(frame(spark, "body string", [(body,) for body in bodies])).collect():
+        found = [json.loads(text) if is_object else text for text, is_object in row.records or ()]
+        assert (found if row.is_envelope else None) == records_of(row.body), row.body
+
+
 def test_numbers_too_long_for_a_double_land_as_written(spark, lake):
     record = (
         '{"huge":1e400,"tiny":-2.5E-999,"long":[0.12345678901234567890123,1.5],"whole":123456789012345678901234,'

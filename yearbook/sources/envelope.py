@@ -11,6 +11,8 @@ from yearbook.functions.scalars import as_column, lenient_int
 
 # A JSON string that begins like an object or a list, or something that looks like one.
 _QUOTED_JSON = r'"(\[|\{|\\u00[57][bB])'
+# How a body usually begins: with page facts that hold no brackets, up to the comma before the records.
+_HEAD, _HEAD_CHARACTERS = r"\A\[[ \t\r\n]*+\{[^{}\[\]]*+\}[ \t\r\n]*+,", 1024
 
 
 def open_envelope(pages: DataFrame, body: Column | str = "body") -> DataFrame:
@@ -49,12 +51,19 @@ def list_records(opened: DataFrame) -> DataFrame:
 def open_as_text(pages: DataFrame, body: Column | str = "body") -> DataFrame:
     """``open_envelope`` for landing, where a variant would not do because it reorders a record's fields.
 
-    ``records`` holds each record's ``text`` instead, and whether it ``is_object``.
+    ``records`` holds each record's ``text`` instead, and whether it ``is_object``. The list of a usual body is
+    cut out and parsed once, and the envelope is checked with an empty list in its place. Only a body of another
+    shape is parsed whole first, to find its list.
     """
     body = as_column(body)
+    head, bare = F.regexp_substr(F.left(body, F.lit(_HEAD_CHARACTERS)), F.lit(_HEAD)), F.rtrim(body, F.lit(" \t\r\n"))
+    skipped = F.octet_length(head) + 1
+    inner = F.substring(bare.cast("binary"), skipped, F.octet_length(bare) - skipped).cast("string")
+    opened = pages.withColumn("_listed", parse_array(F.when(bare.endswith("]"), inner)))
+    outer = F.when(F.isnotnull("_listed"), F.concat(head, F.lit("[]]"))).otherwise(body)
     # Read as text, a string cannot be told from the JSON that it spells. The few bodies where that
     # could matter are read once more, with types.
-    opened = pages.withColumn("_parts", parse_array(body)).withColumn(
+    opened = opened.withColumn("_parts", parse_array(outer)).withColumn(
         "_typed", parse_value(F.when(body.rlike(_QUOTED_JSON), body))
     )
     meta_text, records = F.get("_parts", 0), F.get("_parts", 1)
@@ -67,15 +76,16 @@ def open_as_text(pages: DataFrame, body: Column | str = "body") -> DataFrame:
         return F.struct(text.alias("text"), is_object.alias("is_object"))
 
     types = F.coalesce(F.try_variant_get("_typed", "$[1]", "array<variant>"), F.array())
+    texts = F.coalesce("_listed", F.from_json(records, "array<string>"))
     opened = opened.withColumns(
         {
             "is_envelope": F.col("_parts").isNotNull() & (records.isNull() | is_list),
             "declared_pages": lenient_int(meta["pages"]),
             "declared_total": lenient_int(meta["total"], "bigint"),
-            "records": F.when(is_list, F.zip_with(F.from_json(records, "array<string>"), types, described)),
+            "records": F.when(is_list, F.zip_with(texts, types, described)),
         }
     )
-    return opened.withColumn("record_count", F.zeroifnull(F.array_size("records"))).drop("_parts", "_typed")
+    return opened.withColumn("record_count", F.zeroifnull(F.array_size("records"))).drop("_listed", "_parts", "_typed")
 
 
 def _is_string(value: Column) -> Column:

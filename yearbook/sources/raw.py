@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearbook.schemas import RECORD_FIELDS, SNAPSHOT, ddl
@@ -44,12 +44,12 @@ def write_raw_snapshot(lines: DataFrame, root: str, order_by: Sequence[str] = ()
     if not order_by:
         gathered = gather(lines.select(*SNAPSHOT, "line"), SNAPSHOT)
         return _write_text(gathered, root, maxRecordsPerFile=FILE_BYTES // _USUAL_LINE_BYTES)
-    spark = lines.sparkSession
+    spark, planned = lines.sparkSession, Observation()
     lines = lines.withColumn("block", F.coalesce(F.floor(F.col(order_by[0]) / block_rows), F.lit(-(2**63))))
     with workspace(spark) as stage:
-        blocks = stage(_plan_files(lines))
+        blocks = stage(_plan_files(lines).observe(planned, F.max("part").alias("last")))
         manifest = blocks.groupBy(*SNAPSHOT, "part").agg(F.sum("bytes").alias("bytes"), F.sum("lines").alias("lines"))
-        tasks = (blocks.agg(F.max("part")).first()[0] or 0) + 1
+        tasks = (planned.get["last"] or 0) + 1
         placed = lines.join(blocks.select(*SNAPSHOT, "block", "part"), [*SNAPSHOT, "block"])
         concurrently(
             spark,
@@ -111,12 +111,15 @@ def scan_raw_lines(spark: SparkSession, root: str) -> DataFrame:
     part = F.regexp_extract("file", r"^part-(\d+)-", 1).try_cast("int")
     in_order = Window.partitionBy(*SNAPSHOT).orderBy(F.length("file"), "file")
     files = list_raw_files(spark, root).withColumn("part", part).join(known, identity, "left")
-    files = staged(files.withColumn("is_followed", F.lead("file").over(in_order).isNotNull()))
-
-    place = [*SNAPSHOT, "file"]
-    counted = scan_files(files.where("is_followed AND lines IS NULL")).groupBy(*place).count()
-    before = F.sum(F.coalesce("lines", "count")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    shifts = files.join(counted, place, "left").select(*place, before.alias("before")).where("before > 0")
+    files = files.withColumn("uncounted", F.lead("file").over(in_order).isNotNull() & F.isnull("lines"))
+    place, listing = [*SNAPSHOT, "file"], Observation()
+    files = staged(files.observe(listing, F.count_if("uncounted").alias("uncounted")))
+    if listing.get["uncounted"]:
+        counted = scan_files(files.where("uncounted")).groupBy(*place).count()
+        files = files.join(counted, place, "left").withColumn("lines", F.coalesce("lines", "count"))
+
+    before = F.sum("lines").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    shifts = files.select(*place, before.alias("before")).where("before > 0")
     texts = _scan_text(spark, [root], whole=True).join(shifts, place, "left").withColumn("lines", F.split("line", "\n"))
     lines = F.slice("lines", 1, F.size("lines") - F.col("line").endswith("\n").cast("int"))
     listed = texts.select(*SNAPSHOT, "before", F.posexplode(lines).alias("index", "line"))
