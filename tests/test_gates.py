@@ -111,3 +111,12 @@ def test_rules_are_configuration(spark):
         (2, "known", 1, 1),
         (2, "plausible_size", 1, 1),
     ]
+
+
+def test_a_gate_refuses_a_report_too_long_to_collect(spark, monkeypatch):
+    monkeypatch.setattr(checks, "MAX_GATE_LINES", 5)
+    report = checks.run_suite(spark.range(6), "ids", [checks.check_between("id", 0, 4)], by=["id"])
+    with pytest.raises(ValueError, match="more than 5 report lines"):
+        checks.quality_gate(report)
+    with pytest.raises(checks.QualityError):
+        checks.quality_gate(report.where("NOT success"))

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from yearbook.operators.dimensions import mark_known
 from yearbook.operators.rows import all_of, union_by_name
 from yearbook.schemas import ddl
+from yearbook.sources.scratch import collect_at_most
 
 REPORT_FIELDS = {
     "table_name": "string",
@@ -26,6 +27,9 @@ REPORT_FIELDS = {
     "success": "boolean",
 }
 
+# A gate reads its reports on Spark's driver. Only a report by group can be this long.
+MAX_GATE_LINES = 100_000
+
 # How many rows of the checked table one evaluated row stands for.
 _WEIGHT = "_weight"
 
@@ -159,8 +163,11 @@ def report_line(
 
 
 def quality_gate(*reports: DataFrame) -> list[Row]:
-    """Evaluate every report, then return its rows or raise one ``QualityError`` for all failures."""
-    return enforce(union_by_name(reports).collect())
+    """Evaluate every report, then return its rows or raise one ``QualityError`` for all failures.
+
+    More than ``MAX_GATE_LINES`` raise ``ValueError``. Store such a report, and pass its failed lines.
+    """
+    return enforce(collect_at_most(union_by_name(reports), MAX_GATE_LINES, "report lines"))
 
 
 def enforce(results: list[Row]) -> list[Row]:
