@@ -64,6 +64,15 @@ def test_odd_rows(spark):
     assert dedup_lines(docs.limit(0)).collect() == []
 
 
+def test_a_filter_on_the_result_does_not_split_a_text_again_for_every_line(spark, capsys):
+    long = "\n".join(f"entry {at}" for at in range(100_000))
+    docs = staged(documents(spark, [(1, f"menu\n{long}"), (2, "menu")]))
+    left = dedup_lines(docs, 2, batches=1).where("kept_text != ''").select("doc_id", "kept_text")
+    left.explain()
+    assert capsys.readouterr().out.count("split(") == 1
+    assert left.collect() == [(1, long)]
+
+
 def test_runs_are_compacted_level_by_level_and_an_index_carries_on_when_reopened(spark, tmp_path):
     rows, levels = corpus(100), []
     for start in range(0, 100, 20):

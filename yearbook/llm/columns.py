@@ -18,6 +18,19 @@ def restored(df: DataFrame, *results: str) -> DataFrame:
     return df.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
+def once(value: Column) -> Column:
+    """``value`` as a generator of one row, for the top of a ``select`` or ``withColumn``.
+
+    Spark copies an ordinary expression into every later filter on it, which then computes it again.
+    """
+    return F.explode(F.array(value))
+
+
+def with_fields(df: DataFrame, struct: Column, *names: str) -> DataFrame:
+    """Add these fields of a costly struct as columns, which replace any of the same name. It is computed ``once``."""
+    return df.withColumn(names[0], once(struct)).withColumns({name: F.col(names[0])[name] for name in names})
+
+
 def stored_position(df: DataFrame) -> Column:
     """A number that ascends, with gaps, in the order in which Spark wrote the rows, or else in their present one.
 

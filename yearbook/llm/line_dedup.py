@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.llm.batches import whole_text
-from yearbook.llm.columns import restored, whole_row
+from yearbook.llm.columns import once, restored, whole_row
 from yearbook.session import SORTED_BUCKETS, setting, shuffle_partitions
 from yearbook.sources.buckets import Buckets
 from yearbook.sources.journal import Journal
@@ -141,7 +141,7 @@ class LineIndex:
             drops = staged(doomed.groupBy(*_DOCUMENT).agg(F.collect_set("position").alias("dropped")))
         rows = docs.select(whole_row(), *_document(doc_id, text))
         rows = rows.join(drops, [rows[name].eqNullSafe(drops[name]) for name in _DOCUMENT], "left").select(
-            "row", _lines(F.col("row")[text]).alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")
+            "row", once(_lines(F.col("row")[text])).alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")
         )
         kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
         results = {
@@ -174,7 +174,8 @@ def dedup_lines(
     """Add ``kept_text``, ``n_lines`` and ``n_dropped``: a key found in ``min_documents`` documents goes everywhere.
 
     The texts are hashed in one pass and go through a ``LineIndex`` in ``batches``, whose number cannot
-    change the result. A second pass cuts the lines out. Lines themselves are never shuffled.
+    change the result. A second pass cuts the lines out. Lines are never shuffled, and whole texts only if the
+    positions to cut are too many to broadcast.
 
     Texts are split at line feeds and read whole. A null or empty text is one empty line, and a blank line
     always stays. A key counts once per document. Rows that are equal in id and text are one document,
