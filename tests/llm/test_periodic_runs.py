@@ -129,3 +129,10 @@ def test_the_sample_documents_match_brute_force(spark, sample_dir):
     docs = stored_rows(sample_dir, "documents")
     expected = [(doc["doc_id"], *digests(doc["text"].encode().split())) for doc in docs]
     assert_same_rows(queries.run_digests(queries.read_table(spark, sample_dir, "documents")).collect(), expected)
+
+
+def test_a_filter_on_the_result_does_not_search_a_text_again(spark, capsys):
+    looping = find_runs(documents(spark, [(1, "so " * 9), (2, "so it goes")])).where("size(runs) > 0")
+    looping.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert looping.select("doc_id", "collapsed").collect() == [(1, "so")]

@@ -84,6 +84,14 @@ def test_stored_codes_are_decoded_by_stored_codebooks(spark, tmp_path, rows):
         save_codebooks(spark, loaded, path)
 
 
+def test_a_filter_on_the_result_does_not_encode_a_vector_again(spark, capsys):
+    rows = table(spark, [(1, [1.0, 1.0]), (2, [1.0, 2.0]), (3, None)])
+    lossy = fit_codebooks(rows, parts=2, entries=1, rounds=0, scale=1).encode(rows).where("error > 0")
+    lossy.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert lossy.select("vec_id", "error").collect() == [(2, 1)]
+
+
 def test_huge_components_do_not_overflow(spark):
     rows = table(spark, [(1, [1e300] * 4), (2, [-1e308] * 4)])
     errors = [row.error for row in fit_codebooks(rows, parts=2, entries=1, rounds=0).encode(rows).collect()]

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.llm.batches import offsets_of, sliced_udf, split_words, sums, whole_text
+from yearbook.llm.columns import with_fields
 from yearbook.llm.squares import SquareCatchers
 
 RUN_FIELDS = ("start", "length", "period")
@@ -35,7 +36,7 @@ def find_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6, text: s
     if min_repeats < 2:
         raise ValueError("a run repeats its period at least twice")
     found = sliced_udf(partial(runs_of_texts, min_repeats=min_repeats, min_words=min_words), _RESULT)(whole_text(text))
-    return docs.withColumns({name: found[name] for name in ("runs", "collapsed")})
+    return with_fields(docs, found, "runs", "collapsed")
 
 
 def most_repeated(runs: Column) -> Column:

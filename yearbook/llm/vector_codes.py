@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.scalars import is_finite
 from yearbook.llm.batches import packed
+from yearbook.llm.columns import with_fields
 from yearbook.sources.paths import read_note, write_note
 
 # Vectors are handled in slices of about this many components or distances, which bounds a worker's memory.
@@ -64,7 +65,7 @@ class Codebooks:
         layout = "struct<code: binary, error: bigint>"
         fits = is_codable(vector) & (F.size(vector) <= parts * width)
         coded = F.arrow_udf(code, layout)(F.when(fits, F.col(vector))) if count else F.lit(None).cast(layout)
-        return vectors.withColumns({name: F.when(fits, coded[name]) for name in ("code", "error")})
+        return with_fields(vectors, F.when(fits, coded), "code", "error")
 
     def decode(self, coded: DataFrame, code: str = "code") -> DataFrame:
         """Add ``decoded``, the vector that each code stands for; null for a null code."""
