@@ -18,6 +18,7 @@ PARAGRAPHS = [prose(1, 60), "Short.", prose(2, 90), prose(3, 40)]
 STORY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 LINKS = "".join(f'<li><a href="/{at}">{prose(at, 2)}</a></li>' for at in range(8))
 COMMENTS = "".join(f"<div><b>reader</b><p>{prose(50 + at, 120)}</p></div>" for at in range(6))
+SIGNED = "".join(f"<article><footer>By a reader</footer><p>{prose(60 + at, 120)}</p></article>" for at in range(6))
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><div class="cookie-bar">{prose(4)}</div>
@@ -46,6 +47,11 @@ LAYOUTS = {
         f"thread in {wrapper}": f"<main><article><h1>Title</h1>{STORY}</article><{wrapper}>{COMMENTS * 9}</main>"
         for wrapper in ("ol class=commentlist", "div id=responses", "section")
     },
+    **{
+        f"{heading} inside": f"<article><h1>Title</h1>{STORY}<section><h2>{heading}</h2>{COMMENTS * 9}</article>"
+        for heading in ("Comments (54)", "<b>54</b> replies", "54 responses to Title")
+    },
+    "nested articles": f"<article><h1>Title</h1>{STORY}<section>{SIGNED}</section></article>",
     "unmarked thread": f"<div><h1>Title</h1><div>{STORY}</div><div><h3>54 replies</h3>{COMMENTS * 9}</div></div>",
     "named sections": f"""<article><h2>Title</h2><p>{PARAGRAPHS[0]}<section id="social-impact"><p>Short.</section>
         <p>{PARAGRAPHS[2]}<div class="ad-leaderboard"><p>{prose(8)}</div><p>{PARAGRAPHS[3]}</article>""",
@@ -83,6 +89,13 @@ def test_markup(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("heading", ["Questions", "Responses to the treatment"])
+def test_an_article_may_end_in_parts_that_are_shaped_like_comments(heading):
+    page = f"<article><h1>Title</h1>{STORY}<section><h2>{heading}</h2>{COMMENTS}</section></article>"
+    parts = [text for at in range(6) for text in ("reader", prose(50 + at, 120))]
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS, heading, *parts]
+
+
 @pytest.mark.parametrize("repeated", ["<div>", "<b>", "</b>", "<a ", "<!--", "<", '<i a="', "<div><i></i>"])
 def test_deep_and_broken_pages_take_linear_time(repeated):
     assert main_text("<p>start</p>" + repeated * 100_000 + "end").startswith("start")

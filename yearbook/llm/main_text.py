@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from yearbook.llm import page_cues
 from yearbook.llm.batches import sliced_udf, whole_text
+from yearbook.llm.columns import once
 from yearbook.llm.dom import BLOCKS, HEADINGS, Counts, Tree
 
 _CONTAINERS = frozenset("article body center div form main section td".split())
@@ -29,7 +30,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     rows. Other columns pass through; one named like a result is replaced.
     """
     extract = sliced_udf(lambda batch: pa.array(map(main_text, batch.to_pylist()), pa.string()), "string")
-    return pages.withColumn("text", extract(whole_text(html))).withColumn("n_chars", F.length("text").cast("bigint"))
+    texts = pages.withColumn("text", once(extract(whole_text(html))))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def main_text(page: str) -> str:

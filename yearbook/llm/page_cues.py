@@ -28,6 +28,9 @@ _FILLER_WORDS = frozenset(
     """area articles bar block bottom box button buttons container form icons inline item left links list main page
     panel posts reader right section signup site slot stories top unit user widget wrap wrapper""".split()
 )
+# Headings that announce readers' comments and say nothing else, such as "12 replies" or "Comments (3)".
+_POSTS = "(?:comments|replies|responses)"
+_THREAD_HEADING = re.compile(rf"(?:\d+ )?(?:reader |user )?{_POSTS}[\W\d]*|\d+ {_POSTS} (?:on|to) .*")
 _ADVERT_CLASS = re.compile(r"(?:^|\s)(?:ads?|advert|promo|sponsored)[-_]")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -50,8 +53,8 @@ def weights(tree: Tree, counts: Counts) -> list[float]:
         is_outside = not in_article[node]
         is_banner = name == "header" and is_outside and not _introduces_article(tree, counts, node)
         is_trailing = max(first_paragraph, last_paragraphs.get(parent, 0)) < node
-        is_thread = name in BLOCKS and is_outside and is_trailing and _is_thread(tree, counts, node)
-        if name == "form" or is_banner or is_thread:
+        is_thread = name in BLOCKS and is_trailing and _is_thread(tree, counts, node)
+        if name == "form" or is_banner or is_thread and (is_outside or _is_by_readers(tree, node)):
             found[node] = min(found[node], MARKED)
     for node in _after_the_article(tree, counts):
         found[node] = min(found[node], MARKED)
@@ -125,6 +128,21 @@ def _is_thread(tree: Tree, counts: Counts, node: int) -> bool:
     return not has_own_prose and any(len(run) > 1 and sum(run) >= most for run in runs.values())
 
 
+def _is_by_readers(tree: Tree, thread: int) -> bool:
+    """Whether a thread inside an article says that it holds comments. Questions and answers have the same shape.
+
+    It does so by its heading, or as HTML suggests: by nested articles that are each signed in a footer.
+    """
+    children = tree.children(thread)
+    posts = [child for child in children if tree.names[child] == "article"]
+    if len(posts) > 1 and all(any(tree.names[part] == "footer" for part in tree.children(post)) for post in posts):
+        return True
+    heading = next((child for child in children if tree.names[child] in HEADINGS), None)
+    inside = range(heading, tree.ends[heading]) if heading else ()
+    words = "".join(tree.contents[node] for node in inside if tree.names[node] is None).lower().split()
+    return _THREAD_HEADING.fullmatch(" ".join(words)) is not None
+
+
 def _after_the_article(tree: Tree, counts: Counts) -> list[int]:
     """The subtrees that follow a page's only ``article`` of prose, unless they hold a top heading and it does not."""
     if tree.names.count("article") != 1:
