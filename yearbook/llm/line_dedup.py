@@ -199,7 +199,9 @@ def _sightings(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """The document, ``position`` and hash of every line that is not blank."""
     lines = docs.select(*_document(doc_id, text), _lines(F.col(text)).alias("lines"))
     bare = F.btrim("line", F.lit(string.whitespace))
-    key = F.translate(bare, string.ascii_uppercase, string.ascii_lowercase)
+    # ``lower`` is much faster than ``translate``, but would also change the letters beyond ASCII.
+    is_ascii = F.octet_length("line") == F.length("line")
+    key = F.when(is_ascii, F.lower(bare)).otherwise(F.translate(bare, string.ascii_uppercase, string.ascii_lowercase))
     return (
         lines.select(*_DOCUMENT, F.posexplode("lines").alias("position", "line"))
         .where(bare != "")
