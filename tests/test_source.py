@@ -203,7 +203,7 @@ def test_text_that_only_spells_json_is_not_taken_for_it(spark, lake):
     ]
 
 
-def test_cutting_the_list_out_of_a_body_agrees_with_parsing_it_whole(spark):
+def test_bodies_of_every_shape_are_opened_as_a_strict_json_parser_would(spark):
     # Most of these bodies are corrupted for the test.
     metas = ['{"pages":1}', ' {"é":"中"}\n', '{"a":[1]}', '{"a":"},"}', '{"a":"}', '{"a"}', f'{{"a":"{"x" * 2000}"}}']
     lists = ['[{"é":"😀"},{}]', " [ ] ", "null", '["}, "]', '[{}],[{"b":1}]', "[{}] [{}]", "[{},]", "[{}", "", "{}"]
