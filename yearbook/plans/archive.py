@@ -27,6 +27,9 @@ _FILE = {**FOLDER_FIELDS, "file": "string", "bytes": "bigint", "modified": "time
 _LEDGER = {**_FILE, "lines": "bigint", "checksum": "decimal(38,0)", "batch": "string"}
 _LINES = {**FOLDER_FIELDS, "file": "string", "line": "string", "batch": "string"}
 
+# A file of the archive holds about this much text, of which gzip usually leaves a thirtieth.
+_TEXT_BYTES_PER_FILE, _USUAL_GZIP_RATIO = 64 << 20, 30
+
 
 class ArchiveError(Exception):
     """An archived copy differs from its live folder. No folder of that run has been retired."""
@@ -42,7 +45,8 @@ def archive_snapshots(spark: SparkSession, raw: str, archive: str, today: date,
             batch = f"n{_ledger(spark, archive).select('batch').distinct().count():08d}-{uuid.uuid4().hex}"
             due, copy = scan_files(files), f"{archive}/lines/batch={batch}"
             expected = stage(_digests(due))
-            due.hint("rebalance").sortWithinPartitions(*SNAPSHOT).write.parquet(copy, compression="zstd")
+            # The scan gives each file's lines together and in order, which is how they compress best.
+            due.coalesce(_archive_files(files)).write.parquet(copy, compression="zstd")
             if not expected.exceptAll(_digests(spark.read.schema(due.schema).parquet(copy))).isEmpty():
                 raise ArchiveError(f"{copy} differs from the folders under {raw}")
             entries = files.join(expected, [*SNAPSHOT, "file"], "left").withColumn("batch", F.lit(batch))
@@ -97,6 +101,12 @@ def _live_files(spark: SparkSession, raw: str, archive: str) -> DataFrame:
     return files.join(unknown, list(SNAPSHOT), "left").withColumn("retired", is_retired).drop("count")
 
 
+def _archive_files(files: DataFrame) -> int:
+    """Into how many files the archive folds some live ones."""
+    text_bytes = F.col("bytes") * F.when(F.col("file").endswith(".gz"), _USUAL_GZIP_RATIO).otherwise(1)
+    return files.agg(F.sum(text_bytes)).first()[0] // _TEXT_BYTES_PER_FILE + 1
+
+
 def _digests(lines: DataFrame) -> DataFrame:
     checksum = F.sum(F.xxhash64("line").cast(_LEDGER["checksum"]))
     return lines.groupBy(*SNAPSHOT, "file").agg(F.count("*").alias("lines"), checksum.alias("checksum"))

@@ -1,7 +1,7 @@
 """Raw snapshots: JSON-lines files in one folder per run date and indicator.
 
 Folders are written as ``run_date=<day>/indicator_code=<code>``. Those that other tools have named
-``<day>/<code>`` are read as well.
+``<day>/<code>`` are read as well, and files may be plain or gzipped.
 """
 
 from __future__ import annotations
@@ -34,16 +34,17 @@ def write_raw_snapshot(lines: DataFrame, root: str, order_by: Sequence[str] = ()
 
     Folders that get lines are replaced and all others stay, so a rerun on the same day replaces
     only itself. A value may hold several lines, and a null one is written as a blank line, which is
-    how a snapshot is emptied. A large snapshot is spread over several files and tasks.
+    how a snapshot is emptied. A large snapshot is spread over several files and tasks. The files are gzipped,
+    since every line repeats the keys and most of the values of the one before.
 
-    With ``order_by``, which starts with an integer column, the files hold consecutive stretches. They are
+    With ``order_by``, which starts with an integer column, the files are plain and hold consecutive stretches. They are
     planned from the sizes of blocks of ``block_rows`` consecutive numbers, so nothing is sampled, and their
     sizes and line counts go into the manifest by which ``scan_raw_lines`` numbers the lines. Rows that
     bring their own ``bytes`` and ``lines`` spare that plan a read of the text.
     """
     if not order_by:
         gathered = gather(lines.select(*SNAPSHOT, "line"), SNAPSHOT)
-        return _write_text(gathered, root, maxRecordsPerFile=FILE_BYTES // _USUAL_LINE_BYTES)
+        return _write_text(gathered, root, compression="gzip", maxRecordsPerFile=FILE_BYTES // _USUAL_LINE_BYTES)
     spark, planned = lines.sparkSession, Observation()
     lines = lines.withColumn("block", F.coalesce(F.floor(F.col(order_by[0]) / block_rows), F.lit(-(2**63))))
     with workspace(spark) as stage:
