@@ -51,6 +51,7 @@ def raw_files_of(df) -> list[Path]:
     "name",
     [
         "archive_raw_snapshots",
+        "union_snapshots",
     ],
 )
 def test_a_landed_record_takes_a_few_bytes(spark, series_dir, records, name):
