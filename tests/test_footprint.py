@@ -52,6 +52,7 @@ def raw_files_of(df) -> list[Path]:
     [
         "archive_raw_snapshots",
         "union_snapshots",
+        "write_raw_snapshots",
     ],
 )
 def test_a_landed_record_takes_a_few_bytes(spark, series_dir, records, name):
@@ -79,3 +80,13 @@ def test_folders_are_archived_in_one_file_without_a_shuffle(spark, lake, records
     assert archive.archive_snapshots(spark, lake.bronze, lake.archive, date(2026, 1, 1)) == 4
     (plan,) = (plan for path, plan in written.items() if "/lines/" in path)
     assert "Exchange" not in plan and len(files_of(f"{lake.archive}/lines")) == 1
+
+
+def first_reduction(plan: str) -> str:
+    """The first step that aggregates or sorts the scanned records."""
+    return re.findall(r"HashAggregate|Sort", plan.split("FileScan")[0])[-1]
+
+
+def test_the_newest_run_of_a_folder_is_found_without_sorting_its_records(lake, records, written):
+    bronze.land_records(records, lake.bronze)
+    assert [first_reduction(plan) for plan in written.values()] == ["HashAggregate"]

@@ -85,6 +85,14 @@ def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
+def merge_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``distinct_members`` ahead of a ``max`` or ``min`` of text, for which Spark sorts every row it is given.
+
+    Spark drops a plain ``distinct`` there, since it cannot change the result. It keeps a count that is looked at.
+    """
+    return df.groupBy(*columns).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 0).drop("_copies")
+
+
 def distinct_keys(df: DataFrame, column: str) -> DataFrame:
     """The distinct non-null values of one column."""
     return distinct_members(filter_not_null(df, column), [column])

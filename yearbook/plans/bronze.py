@@ -23,7 +23,7 @@ from yearbook.functions.jsontext import (
     parse_value,
 )
 from yearbook.functions.scalars import is_blank
-from yearbook.operators.rows import any_of, distinct_members, filter_not_null
+from yearbook.operators.rows import any_of, filter_not_null, merge_copies
 from yearbook.operators.versions import greatest_per_key
 from yearbook.schemas import LINE, NESTED_PATHS, RECORD_FIELDS, RECORD_PATHS, SNAPSHOT, STAMP, ddl
 from yearbook.sources.parquet import store, write_table
@@ -44,7 +44,7 @@ def land_records(records: DataFrame, root: str) -> None:
     one after the other would.
     """
     folder = ["run_date", "folder_code"]
-    newest = greatest_per_key(distinct_members(records, [*folder, STAMP]), folder, [STAMP])
+    newest = greatest_per_key(merge_copies(records, [*folder, STAMP]), folder, [STAMP])
     lines = records.join(staged(newest), [*folder, STAMP]).select(
         "run_date", F.col("folder_code").alias("indicator_code"), encode_json(*RECORD_FIELDS).alias("line")
     )
