@@ -90,3 +90,9 @@ def first_reduction(plan: str) -> str:
 def test_the_newest_run_of_a_folder_is_found_without_sorting_its_records(lake, records, written):
     bronze.land_records(records, lake.bronze)
     assert [first_reduction(plan) for plan in written.values()] == ["HashAggregate"]
+
+
+def test_a_refresh_writes_every_delivery_to_silver_without_a_shuffle(spark, lake, records, written):
+    refresh.quarantine_refresh(records, lake, keep_repeats=True)
+    (plan,) = (plan for path, plan in written.items() if silver.SILVER_RELEASES in path)
+    assert "Exchange" not in plan and spark.table(lake.table("silver")).count() == records.count()

@@ -197,7 +197,7 @@ def quarantine_refresh(
         kept = silver_rows(type_records(records).where(defect().isNull())) if keep_repeats else observations
         concurrently(
             spark,
-            lambda: write_silver(kept, new.silver, "sketch" if keep_repeats else "none"),
+            lambda: write_silver(kept, new.silver, "stay"),
             lambda: write_star(build_star(observations, "latest"), new.gold, write=write),
         )
         audit.gate("gold", gates.gold_suite(read_star(spark, new.gold), allow_null=False))

@@ -13,7 +13,7 @@ from yearbook.operators.skew import heavy_hitters, row_fingerprint
 from yearbook.sources.paths import exists
 
 # How a write deals with many copies of one row; see ``gather``.
-Copies = Literal["sketch", "spread", "none"]
+Copies = Literal["sketch", "spread", "none", "stay"]
 
 _WRITERS_PER_PARTITION = 3
 # A task hands this many copies of a hot row to one writer before it turns to the next.
@@ -89,7 +89,10 @@ def gather(df: DataFrame, by: Sequence[str], copies: Copies = "sketch") -> DataF
     - 'spread' reads ``df`` once, and gives every partition a few writers by the task that a row comes from.
       That is enough for text and for streams, where no task can read very many rows.
     - 'none' is for rows that are known to differ.
+    - 'stay' moves no row, so every task writes a file for each partition. That suits a few dozen partitions.
     """
+    if copies == "stay":
+        return df
     salt = F.spark_partition_id() % _WRITERS_PER_PARTITION if copies == "spread" else F.lit(0)
     if copies == "sketch" and (hot := heavy_hitters(df)):
         # Lining the copies up by this one number makes a retried task deal them out as before.
