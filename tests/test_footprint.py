@@ -96,3 +96,25 @@ def test_a_refresh_writes_every_delivery_to_silver_without_a_shuffle(spark, lake
     refresh.quarantine_refresh(records, lake, keep_repeats=True)
     (plan,) = (plan for path, plan in written.items() if silver.SILVER_RELEASES in path)
     assert "Exchange" not in plan and spark.table(lake.table("silver")).count() == records.count()
+
+
+def test_a_star_is_gated_before_it_is_clustered_and_is_stored_compactly(lake, records, monkeypatch):
+    gated, suite = [], gates.gold_suite
+    monkeypatch.setattr(gates, "gold_suite", lambda star, **options: gated.append(star) or suite(star, **options))
+    refresh.refresh_star(records, lake)
+    assert "Exchange hashpartitioning" not in plan_of(gated[0].fact)
+    files = [pq.ParquetFile(file).metadata for file in files_of(f"{lake.gold}/{gold.GOLD_NAMES.fact}")]
+    assert sum(file.num_rows for file in files) == records.count() / 2
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_hot_group_is_reduced_before_it_is_dealt_out(spark):
+    def greatest(rows):
+        given.append(rows)
+        return rows.groupBy("group", "key").agg(F.max("id").alias("id"))
+
+    given = []
+    rows = spark.range(0, 60_000, 1, 6).selectExpr("if(id % 3 = 0, NULL, id % 500) `group`", "id % 7 key", "id")
+    reduced = skew.reduce_by_group(rows, ["group"], greatest)
+    assert given[-1].where("`group` IS NULL").count() == 7
+    assert tuples(reduced) == tuples(greatest(rows))

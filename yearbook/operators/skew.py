@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from pyspark.sql import functions as F
 HOT_COPIES, _SKETCHED_SHARE = 2000, 0.01
 # Only so many rows can each make up a thousandth of a table.
 _MOST_HOT_ROWS = 1000
+# The sketch's counts can be too high by a thousandth of the table, so a group is hot only from twice that on.
+_HOT_GROUP_SHARE = 2 / _MOST_HOT_ROWS
+
+# As many rows as a task sorts without spilling.
+TASK_ROWS = 750_000
 
 
 def join_summary(df: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -33,6 +40,27 @@ def heavy_hitters(df: DataFrame) -> list[int]:
     Nothing is sorted, and each task hands on only its sketch. The answer is approximate, so it may steer
     where rows go but never what a job returns.
     """
+    return [fingerprint for fingerprint, copies in _sketch(df)[1].items() if copies >= HOT_COPIES]
+
+
+def reduce_by_group(df: DataFrame, group: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``reduce(df)``, for an aggregate whose keys include ``group`` and that can be applied to its own result.
+
+    Spark would deal the rows out by all keys, which scatters neighbours. Dealt out by ``group`` they stay
+    together, and what they share compresses away. Hot groups are reduced beforehand, so that no task gets one
+    whole, and the number of tasks follows the number of rows. To learn both, ``group`` is read once more.
+    """
+    groups = df.select(*group)
+    rows, sizes = _sketch(groups)
+    if hot := [fingerprint for fingerprint, size in sizes.items() if size >= max(HOT_COPIES, rows * _HOT_GROUP_SHARE)]:
+        is_hot = row_fingerprint(groups).isin(hot)
+        df = df.where(~is_hot).unionByName(reduce(df.where(is_hot)))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, int(rows // TASK_ROWS) + 1)
+    return reduce(df.repartition(tasks, *group))
+
+
+def _sketch(df: DataFrame) -> tuple[float, dict[int, float]]:
+    """About how many rows there are, and how many copies the most frequent have, by their ``row_fingerprint``."""
     top = F.call_function("approx_top_k", row_fingerprint(df), F.lit(_MOST_HOT_ROWS), F.lit(2 * _MOST_HOT_ROWS))
-    counted = df.sample(_SKETCHED_SHARE, seed=0).agg(top).first()[0]
-    return [fingerprint for fingerprint, sightings in counted if sightings >= HOT_COPIES * _SKETCHED_SHARE]
+    seen, counted = df.sample(_SKETCHED_SHARE, seed=0).agg(F.count("*"), top).first()
+    return seen / _SKETCHED_SHARE, {fingerprint: sightings / _SKETCHED_SHARE for fingerprint, sightings in counted}

@@ -140,11 +140,16 @@ def build_fact(observations: DataFrame, countries: DataFrame, indicators: DataFr
     A null code or year gives a null key. A code with two members gives a fact for each. The facts are
     clustered before they get their ids, so no task that is run again can hand an id to a second row.
     """
+    clustered = cluster_facts(with_keys(observations, countries, indicators, years))
+    return clustered.select(row_uuid().alias("fact_id"), "*")
+
+
+def with_keys(observations: DataFrame, countries: DataFrame, indicators: DataFrame, years: DataFrame) -> DataFrame:
+    """The rows of ``build_fact`` before they are clustered and have ids, which is all that a gate needs."""
     fact = with_codes(observations)
     for (key, natural), dimension in zip(NATURAL_KEYS.items(), (countries, indicators, years)):
         fact = lookup_key(fact, dimension, natural, key)
-    clustered = cluster_facts(fact.select(*NATURAL_KEYS, "value", STAMP))
-    return clustered.select(row_uuid().alias("fact_id"), "*")
+    return fact.select(*NATURAL_KEYS, "value", STAMP)
 
 
 def cluster_facts(fact: DataFrame) -> DataFrame:
@@ -157,9 +162,14 @@ def cluster_facts(fact: DataFrame) -> DataFrame:
     return gather(fact, ["country_id"], "spread").sortWithinPartitions(*FACT_ORDER)
 
 
-def write_for_lookups(table: DataFrame, path: str) -> int:
+def write_for_lookups(table: DataFrame, path: str, compression: str = "snappy") -> int:
     """``write_table`` for the tables of a star. The fact gets Bloom filters on the keys of a series."""
-    return write_table(table, path, lookup=SERIES_KEYS if set(SERIES_KEYS) <= set(table.columns) else ())
+    return write_table(table, path, SERIES_KEYS if set(SERIES_KEYS) <= set(table.columns) else (), compression)
+
+
+def write_compactly(table: DataFrame, path: str) -> int:
+    """``write_for_lookups`` with Zstandard. Fact ids are most of a star, and unlike Snappy it halves them."""
+    return write_for_lookups(table, path, "zstd")
 
 
 def build_star(observations: DataFrame, on_conflict: OnConflict = "keep_all") -> Star:

@@ -30,6 +30,8 @@ from yearbook.plans.gold import (
     build_star,
     gold_model,
     read_star,
+    with_keys,
+    write_compactly,
     write_for_lookups,
     write_star,
 )
@@ -55,7 +57,7 @@ from yearbook.sources.catalog import register_table
 from yearbook.sources.journal import Journal
 from yearbook.sources.parquet import write_table
 from yearbook.sources.paths import qualified, remove_own
-from yearbook.sources.scratch import local_table, staged, workspace
+from yearbook.sources.scratch import local_table, workspace
 
 log = logging.getLogger(__name__)
 
@@ -229,7 +231,7 @@ def raw_records(spark: SparkSession, lake: Lake, since: date | None = None) -> D
     return landed_records(raw_lines(spark, lake, since))
 
 
-def refresh_star(records: DataFrame, lake: Lake, write: Writer = write_for_lookups) -> None:
+def refresh_star(records: DataFrame, lake: Lake, write: Writer = write_compactly) -> None:
     """Replace a star that lies in four fixed folders with the newest row of every usable observation.
 
     This is for readers that can follow neither a journal nor the catalog. Parquet cannot replace four
@@ -237,9 +239,12 @@ def refresh_star(records: DataFrame, lake: Lake, write: Writer = write_for_looku
     Its status then stays 'unfinished', and ``read_star`` refuses the star. Nothing of it is read here, so
     running this again repairs it without loading anything twice.
     """
-    with _audited(records.sparkSession, lake, ["gold"]) as audit:
-        star = build_star(staged(usable_observations(records)), "latest")
-        audit.gate("gold", gates.gold_suite(star, allow_null=False))
+    spark = records.sparkSession
+    with _audited(spark, lake, ["gold"]) as audit, workspace(spark) as stage:
+        observations = stage(usable_observations(records))
+        star = build_star(observations, "latest")
+        unclustered = star._replace(fact=with_keys(observations, *star.dimensions.values()))
+        audit.gate("gold", gates.gold_suite(unclustered, allow_null=False))
         write_star(star, lake.gold, write=write)
 
 

@@ -18,6 +18,7 @@ from yearbook.operators.rows import (
     in_series_range,
     project_rename,
 )
+from yearbook.operators.skew import reduce_by_group
 from yearbook.operators.versions import greatest_per_key, latest_observation
 from yearbook.plans.archive import history_lines
 from yearbook.schemas import (
@@ -54,6 +55,7 @@ CODE_COLUMNS = {"country_id": "country_code", "indicator_id": "indicator_code"}
 
 # Of several rows about one observation, the greatest by these columns is the one that counts.
 PRECEDENCE = (STAMP, "value", "country_name", "indicator_name")
+_ALIKE_IN_A_SERIES = (*NESTED_COLUMNS.values(), STAMP)
 
 # The value is read as text because the source may quote it.
 _LINE_FIELDS = {**RECORD_FIELDS, "value": "string"}
@@ -146,9 +148,13 @@ def defect(require_year: bool = True) -> Column:
 
 
 def usable_observations(records: DataFrame) -> DataFrame:
-    """The newest row of every observation among the raw records without a ``defect``, in the silver layout."""
-    usable = type_records(records).where(defect().isNull())
-    return greatest_per_key(usable, OBSERVATION, PRECEDENCE).select(*SILVER_FIELDS)
+    """The newest row of every observation among the raw records without a ``defect``, in the silver layout.
+
+    The rows are shuffled by series, whose codes, names and stamps are most of their size.
+    """
+    usable = type_records(records).where(defect().isNull()).select(*_ALIKE_IN_A_SERIES, "value", "year")
+    newest = reduce_by_group(usable, list(CODE_COLUMNS), lambda rows: greatest_per_key(rows, OBSERVATION, PRECEDENCE))
+    return newest.select(*SILVER_FIELDS)
 
 
 def unusable_records(records: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Snappy Parquet tables: replacing them, or some of their partitions, and adding to them."""
+"""Parquet tables, by default with Snappy: replacing them, or some of their partitions, and adding to them."""
 
 from __future__ import annotations
 
@@ -24,12 +24,12 @@ _FILE_OPTIONS = {"compression": "snappy", "maxRecordsPerFile": 10_000_000}
 _LOOKUP_OPTIONS = {"parquet.page.row.count.limit": 4096, "parquet.bloom.filter.adaptive.enabled": True}
 
 
-def write_table(df: DataFrame, path: str, lookup: Sequence[str] = ()) -> int:
+def write_table(df: DataFrame, path: str, lookup: Sequence[str] = (), compression: str = "snappy") -> int:
     """Replace an unpartitioned table and return its row count, taken during the write.
 
     The ``lookup`` columns get Bloom filters, by which a search for one value skips the row groups without it.
     """
-    return _write(df, path, **_lookup_options(lookup))
+    return _write(df, path, compression=compression, **_lookup_options(lookup))
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
@@ -132,5 +132,5 @@ def _lookup_options(columns: Sequence[str]) -> dict[str, object]:
 def _write(df: DataFrame, path: str, by: str | None = None, **options: object) -> int:
     written = Observation()
     writer = df.observe(written, F.count("*").alias("rows")).write
-    writer.options(**_FILE_OPTIONS, **options).parquet(path, mode="overwrite", partitionBy=by)
+    writer.options(**_FILE_OPTIONS | options).parquet(path, mode="overwrite", partitionBy=by)
     return written.get["rows"]
