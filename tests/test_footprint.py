@@ -118,3 +118,14 @@ def test_a_hot_group_is_reduced_before_it_is_dealt_out(spark):
     reduced = skew.reduce_by_group(rows, ["group"], greatest)
     assert given[-1].where("`group` IS NULL").count() == 7
     assert tuples(reduced) == tuples(greatest(rows))
+
+
+def test_a_load_shuffles_fact_ids_only_to_confirm_a_repeat(spark, lake, records, monkeypatch):
+    published, checked, unique = lake.published(spark), [], star_load.check_unique
+    published.publish(records)
+    monkeypatch.setattr(star_load, "check_unique", lambda *key, **name: checked.append(key) or unique(*key, **name))
+    star = published.read()
+    star_load._check(star)
+    assert ("fact_id",) not in checked
+    with pytest.raises(QualityError, match="fact_observation.key_unique"):
+        star_load._check(star._replace(fact=star.fact.withColumn("fact_id", F.lit("repeated"))))

@@ -15,6 +15,7 @@ from yearbook.operators.checks import check_unique, quality_gate, run_suite
 from yearbook.operators.dimensions import lookup_key, newest_members, without_parent
 from yearbook.operators.ranking import surrogate_key
 from yearbook.operators.rows import filter_not_null
+from yearbook.operators.skew import reduce_by_group
 from yearbook.operators.versions import greatest_per_key
 from yearbook.plans.gates import gold_suite
 from yearbook.plans.gold import FACT_ORDER, GOLD_NAMES, NATURAL_KEYS, SERIES_KEYS, Star, Writer, write_star
@@ -105,9 +106,8 @@ def _merged_facts(stored: DataFrame, incoming: DataFrame, extended: dict[str, _E
     both = stored.select(*NATURAL_KEYS, "fact_id", version.alias("version"), version.alias("stored")).unionByName(
         incoming.select(*NATURAL_KEYS, version.alias("version")), allowMissingColumns=True
     )
-    reduced = both.groupBy(*NATURAL_KEYS).agg(
-        F.min("fact_id").alias("fact_id"), F.max("version").alias("version"), F.max("stored").alias("stored")
-    )
+    winners = F.min("fact_id").alias("fact_id"), F.max("version").alias("version"), F.max("stored").alias("stored")
+    reduced = reduce_by_group(both, SERIES_KEYS, lambda rows: rows.groupBy(*NATURAL_KEYS).agg(*winners))
     changed = ~F.col("version").eqNullSafe(F.col("stored"))
     return reduced.select(*NATURAL_KEYS, "version.value", f"version.{STAMP}", "fact_id", changed.alias("changed"))
 
@@ -123,12 +123,15 @@ def _by_year(facts: DataFrame, path: str) -> int:
         return ordered.withColumn("fact_id", F.coalesce("fact_id", row_uuid()))
 
     keyed = facts.withColumn("year_key", F.col("year_id"))
-    return write_partitioned(keyed, path, "year_key", "none", finish, lookup=SERIES_KEYS)
+    return write_partitioned(keyed, path, "year_key", "none", finish, lookup=SERIES_KEYS, compression="zstd")
 
 
 def _check(star: Star) -> None:
     """The gold gate, but for emptiness, and one row for every code, observation and fact id."""
-    unique = [check_unique("fact_id"), check_unique(*NATURAL_KEYS, name="observation_unique")]
+    unique = [check_unique(*NATURAL_KEYS, name="observation_unique")]
+    # Ids differ if their hashes do, so the long ids themselves are shuffled only where two hashes are equal.
+    if not star.fact.groupBy(F.xxhash64("fact_id")).count().where("count > 1").isEmpty():
+        unique.insert(0, check_unique("fact_id"))
     codes = (
         run_suite(dimension, name, [check_unique(natural, name="code_unique")])
         for name, dimension, natural in zip(GOLD_NAMES[1:], star[1:], NATURAL_KEYS.values())

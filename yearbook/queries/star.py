@@ -271,7 +271,10 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     published.adopt(tables.published())
     before = published.read().fact.select(F.col("fact_id").alias("old_fact_id")).distinct()
     load_star(published, tables["bronze_records"], f"{root}/quarantine")
-    facts = gold.flatten_star(published.read()).join(before, F.col("fact_id") == F.col("old_fact_id"), "left")
+    loaded = published.read()
+    # This join shuffles every fact, so it comes before the facts get their codes.
+    traced = loaded.fact.join(before, F.col("fact_id") == F.col("old_fact_id"), "left")
+    facts = gold.flatten_star(loaded._replace(fact=traced))
     return facts.select("fact_id", "old_fact_id", *gold.NATURAL_KEYS, *CELL, "value", STAMP)
 
 

@@ -45,13 +45,14 @@ def write_partitioned(
     copies: Copies = "sketch",
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     lookup: Sequence[str] = (),
+    compression: str = "snappy",
 ) -> int:
     """Replace a whole partitioned table, vanished partitions included, and return its row count.
 
     ``finish`` is applied to the gathered rows, in the tasks that write them.
     """
     df = finish(gather(df, [by], copies))
-    rows = _write(df, path, by, partitionOverwriteMode="static", **_lookup_options(lookup))
+    rows = _write(df, path, by, partitionOverwriteMode="static", compression=compression, **_lookup_options(lookup))
     if rows == 0:
         # A partitioned write of no rows leaves no file, and with it no record of the columns.
         write_table(df.limit(0), path)
