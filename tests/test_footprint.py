@@ -129,3 +129,26 @@ def test_a_load_shuffles_fact_ids_only_to_confirm_a_repeat(spark, lake, records,
     assert ("fact_id",) not in checked
     with pytest.raises(QualityError, match="fact_observation.key_unique"):
         star_load._check(star._replace(fact=star.fact.withColumn("fact_id", F.lit("repeated"))))
+
+
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """A new session with the settings that it would get on a cluster."""
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    return session.apply_defaults(spark.newSession())
+
+
+def test_a_cluster_lists_and_scans_many_folders_in_few_tasks(cluster, tmp_path):
+    context = cluster.sparkContext
+    folders = 12 * max(context.defaultParallelism, 8)
+    for number in range(folders):
+        (tmp_path / "2025-01-06" / f"I{number}").mkdir(parents=True)
+        (tmp_path / "2025-01-06" / f"I{number}" / "data.json").write_text("{}")
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        assert raw.scan_raw_text(cluster, str(tmp_path)).count() == folders
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(tmp_path.name) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) <= folders / 2

@@ -38,7 +38,14 @@ LOCAL_DEFAULTS = {
 # One machine gains nothing from more shuffle, state or listing tasks than it has cores.
 _ONE_PER_LOCAL_CORE = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
+# A cluster scans and lists in a few waves of tasks. Spark would scan in one, and list each folder in a task of its own.
+# Its executors may not have joined yet, so it is taken to have some cores at least.
+_WAVES, _LEAST_CORES = 4, 8
+_IN_WAVES = ("spark.sql.files.minPartitionNum", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 CLUSTER_DEFAULTS = {
+    # Most raw files are small. If each counted as Spark's 4 MB, it would get a task to itself.
+    "spark.sql.files.openCostInBytes": "64k",
     # Streaming state grows with the number of cells, so it is kept on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -89,11 +96,11 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the library's preferred settings, leaving alone any that the session has set."""
+    cores = spark.sparkContext.defaultParallelism
     if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        defaults = DEFAULTS | LOCAL_DEFAULTS | dict.fromkeys(_ONE_PER_LOCAL_CORE, cores)
+        defaults = DEFAULTS | LOCAL_DEFAULTS | dict.fromkeys(_ONE_PER_LOCAL_CORE, str(cores))
     else:
-        defaults = DEFAULTS | CLUSTER_DEFAULTS
+        defaults = DEFAULTS | CLUSTER_DEFAULTS | dict.fromkeys(_IN_WAVES, str(_WAVES * max(cores, _LEAST_CORES)))
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

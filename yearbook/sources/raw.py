@@ -25,6 +25,10 @@ FOLDER_FIELDS = {"run_date": "date", "indicator_code": "string"}
 FILE_BYTES = 32 << 20
 _USUAL_LINE_BYTES = 256
 
+# On a mounted folder, Hadoop would make a second, hidden file of checksums beside each of the many small ones.
+# Other file systems take no notice of these options.
+_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 _MANIFEST = "_manifest/files"
 _MANIFEST_FIELDS = {**FOLDER_FIELDS, "part": "int", "bytes": "bigint", "lines": "bigint"}
 
@@ -145,7 +149,7 @@ def _write_text(lines: DataFrame, root: str, order_by: Sequence[str] = (), **opt
     # Escaped codes survive any file system, whatever characters they hold.
     escaped = lines.withColumn("indicator_code", F.url_encode("indicator_code"))
     writer = escaped.sortWithinPartitions(*SNAPSHOT, *order_by).select(*SNAPSHOT, "line").write.partitionBy(*SNAPSHOT)
-    writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **options).text(root)
+    writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **_NO_SIDE_FILES, **options).text(root)
 
 
 def _scan_text(spark: SparkSession, paths: list[str], whole: bool = False) -> DataFrame:
