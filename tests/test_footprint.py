@@ -131,6 +131,13 @@ def test_a_load_shuffles_fact_ids_only_to_confirm_a_repeat(spark, lake, records,
         star_load._check(star._replace(fact=star.fact.withColumn("fact_id", F.lit("repeated"))))
 
 
+def test_a_publication_shuffles_its_records_once_and_by_series(spark, lake, records, written):
+    lake.published(spark).publish(records)
+    (plan,) = (plan for path, plan in written.items() if "/work-" in path)
+    assert plan.count("Exchange") == 1
+    assert re.search(r"hashpartitioning\(country_id#\d+, indicator_id#\d+, \d+\)", plan)
+
+
 @pytest.fixture
 def cluster(spark, monkeypatch):
     """A new session with the settings that it would get on a cluster."""
