@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,7 +45,7 @@ def plan_of(df) -> str:
 
 
 def raw_files_of(df) -> list[Path]:
-    return [Path(file.removeprefix("file://")) for file in df.inputFiles() if "run_date=" in file]
+    return [Path(unquote(file.removeprefix("file://"))) for file in df.inputFiles() if "run_date=" in file]
 
 
 @pytest.mark.parametrize(
@@ -159,3 +160,8 @@ def test_a_cluster_lists_and_scans_many_folders_in_few_tasks(cluster, tmp_path):
     tracker = context.statusTracker()
     stages = [stage for job in tracker.getJobIdsForGroup(tmp_path.name) for stage in tracker.getJobInfo(job).stageIds]
     assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) <= folders / 2
+
+
+def test_an_ingest_leaves_one_file_for_each_small_snapshot(spark, awkward_dir):
+    files = raw_files_of(QUERIES["bronze_ingest"](spark, awkward_dir))
+    assert files and all(list(file.parent.iterdir()) == [file] for file in files)
