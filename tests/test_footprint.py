@@ -165,3 +165,17 @@ def test_a_cluster_lists_and_scans_many_folders_in_few_tasks(cluster, tmp_path):
 def test_an_ingest_leaves_one_file_for_each_small_snapshot(spark, awkward_dir):
     files = raw_files_of(QUERIES["bronze_ingest"](spark, awkward_dir))
     assert files and all(list(file.parent.iterdir()) == [file] for file in files)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bronze_suite",
+    ],
+)
+def test_a_schema_is_inferred_with_the_settings_for_small_files(spark, awkward_dir, monkeypatch, name):
+    sessions = []
+    monkeypatch.setattr(rules, "scan_raw_json", lambda *given: sessions.append(given[0]) or raw.scan_raw_json(*given))
+    QUERIES[name](spark, awkward_dir)
+    (exact,) = sessions
+    assert {key: exact.conf.get(key) for key in session.LOCAL_DEFAULTS} == session.LOCAL_DEFAULTS

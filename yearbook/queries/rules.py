@@ -12,6 +12,7 @@ from yearbook.plans.silver import newest_observations
 from yearbook.queries import sql
 from yearbook.queries.tables import PUBLISHED_NAMES, Tables
 from yearbook.schemas import FIRST_YEAR, LAST_YEAR, RECORD_FIELDS, RECORD_PATHS, SILVER_FIELDS
+from yearbook.session import apply_defaults
 from yearbook.sources.raw import scan_raw_json
 from yearbook.sources.scratch import local_table, staged
 
@@ -45,7 +46,7 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _on_inferred_records(spark: SparkSession, data_dir: str, suite: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """A suite's few report lines, worked out in a session of its own in which ``Date`` and ``date`` differ."""
-    exact = spark.newSession()
+    exact = apply_defaults(spark.newSession())
     exact.conf.set("spark.sql.caseSensitive", "true")
     report = suite(scan_raw_json(exact, Tables(spark, data_dir).raw_folders()))
     return local_table(spark, report.collect(), checks.REPORT_FIELDS)
