@@ -179,3 +179,19 @@ def test_a_schema_is_inferred_with_the_settings_for_small_files(spark, awkward_d
     QUERIES[name](spark, awkward_dir)
     (exact,) = sessions
     assert {key: exact.conf.get(key) for key in session.LOCAL_DEFAULTS} == session.LOCAL_DEFAULTS
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "revision_history",
+    ],
+)
+def test_tasks_that_hold_deliveries_follow_their_number(spark, series_dir, monkeypatch, name):
+    expected = tuples(QUERIES[name](spark, series_dir))
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    result = QUERIES[name](spark, series_dir)
+    scanning = re.split(r"FileScan[^\n]*bronze_rec", plan_of(result))[0].rsplit("Exchange", 1)[1]
+    tasks = re.match(r" hashpartitioning\(\w+#\d+, \w+#\d+, (\d+)\), REPARTITION_BY_NUM", scanning)
+    assert tasks and int(tasks[1]) > 40 and not re.search("Aggregate|Sort", scanning)
+    assert tuples(result) == expected

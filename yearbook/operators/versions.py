@@ -3,17 +3,21 @@
 Each operator first reduces its input with an aggregate, so copies are merged where they are read
 and a key that is delivered very often never lands in one task whole. What is left per key is at
 most one row per run.
+
+Where there are few copies, that has a task hold all the rows it reads. Given a ``group`` of key columns,
+an operator works in tasks of a bounded number of rows instead; see ``reduce_by_group``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.operators.rows import all_of, repeat_rows
+from yearbook.operators.skew import reduce_by_group
 from yearbook.schemas import STAMP
 from yearbook.sources.scratch import staged
 
@@ -41,7 +45,9 @@ def latest_observation(df: DataFrame, grain: Sequence[str], order_by: Sequence[s
     return rows.select(*grain, "_greatest.*").select(df.columns)
 
 
-def value_history(df: DataFrame, key: Sequence[str], value: str, stamp: str = STAMP) -> DataFrame:
+def value_history(
+    df: DataFrame, key: Sequence[str], value: str, stamp: str = STAMP, group: Sequence[str] = ()
+) -> DataFrame:
     """A type-2 history: one row for each unbroken period in which a key had one value.
 
     Adds ``version`` from 1, ``valid_from``, ``valid_to`` (null while current) and ``times_seen``.
@@ -49,16 +55,12 @@ def value_history(df: DataFrame, key: Sequence[str], value: str, stamp: str = ST
     """
     in_time = Window.partitionBy(*key).orderBy(stamp)
     ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sightings = (
-        df.groupBy(*key, stamp)
-        .agg(F.max(value).alias(value))
-        .withColumns(
-            {
-                "_seen": F.row_number().over(in_time),
-                "_total": F.count("*").over(ever),
-                "_before": F.lag(value).over(in_time),
-            }
-        )
+    sightings = _greatest_value(df, [*key, stamp], value, group).withColumns(
+        {
+            "_seen": F.row_number().over(in_time),
+            "_total": F.count("*").over(ever),
+            "_before": F.lag(value).over(in_time),
+        }
     )
     starts = sightings.where((F.col("_seen") == 1) | ~F.col(value).eqNullSafe(F.col("_before")))
     next_start = F.coalesce(F.lead("_seen").over(in_time), F.col("_total") + 1)
@@ -151,5 +153,13 @@ def snapshot_changes(
     ).where(F.col("change").isNotNull())
 
 
+def _greatest_value(df: DataFrame, key: Sequence[str], value: str, group: Sequence[str]) -> DataFrame:
+    return _reduced(df.select(*key, value), group, lambda rows: rows.groupBy(*key).agg(F.max(value).alias(value)))
+
+
+def _reduced(df: DataFrame, group: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return reduce_by_group(df, group, reduce) if group else reduce(df)
+
+
 def _side(later: Column, earlier: Column, is_new: bool) -> Column:
     return F.struct(later.alias("later"), earlier.alias("earlier"), F.lit(is_new).alias("is_new"))

@@ -13,7 +13,7 @@ from yearbook.operators import sketches, versions
 from yearbook.operators.components import linked_groups
 from yearbook.operators.rows import distinct_members, filter_not_null
 from yearbook.plans.silver import cell_deliveries, type_records, with_codes
-from yearbook.schemas import CELL, STAMP, ddl
+from yearbook.schemas import CELL, SERIES, STAMP, ddl
 from yearbook.sources.parquet import replace_partitions, scan_or_empty
 from yearbook.sources.scratch import collect_at_most
 
@@ -43,7 +43,7 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
 
 def revision_history(records: DataFrame) -> DataFrame:
     """Every value that each cell has had, with the period in which it was current."""
-    return versions.value_history(cell_deliveries(type_records(records)), CELL, "value")
+    return versions.value_history(cell_deliveries(type_records(records)), CELL, "value", group=SERIES)
 
 
 def country_name_history(records: DataFrame) -> DataFrame:
