@@ -185,6 +185,7 @@ def test_a_schema_is_inferred_with_the_settings_for_small_files(spark, awkward_d
     "name",
     [
         "revision_history",
+        "snapshot_changes",
     ],
 )
 def test_tasks_that_hold_deliveries_follow_their_number(spark, series_dir, monkeypatch, name):

@@ -102,7 +102,13 @@ def known_as_of(
 
 
 def snapshot_changes(
-    df: DataFrame, snapshots: DataFrame, source: str, key: Sequence[str], value: str, stamp: str = STAMP
+    df: DataFrame,
+    snapshots: DataFrame,
+    source: str,
+    key: Sequence[str],
+    value: str,
+    stamp: str = STAMP,
+    group: Sequence[str] = (),
 ) -> DataFrame:
     """How each snapshot of a ``source`` differs from the one before it.
 
@@ -123,7 +129,8 @@ def snapshot_changes(
     )
     is_new = F.col("is_new")
     compared = (
-        df.join(neighbours, [source, stamp])
+        _greatest_value(df, [source, stamp, *key], value, group)
+        .join(neighbours, [source, stamp])
         .select(source, *key, value, F.inline(sides))
         .where(F.col("later").isNotNull() & F.col("earlier").isNotNull())
         .groupBy(source, "later", *key, "earlier")

@@ -37,7 +37,8 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
     """
     flat, key = with_codes(type_records(records)), ["country_code", "date"]
     observations = filter_not_null(flat, *key).withColumn("value", finite("value"))
-    changes = versions.snapshot_changes(observations, flat, "folder_code", key, "value")
+    series = ["folder_code", "country_code"]
+    changes = versions.snapshot_changes(observations, flat, "folder_code", key, "value", group=series)
     return changes.withColumnRenamed("previous_stamp", "previous_ingested_at")
 
 
