@@ -196,3 +196,8 @@ def test_tasks_that_hold_deliveries_follow_their_number(spark, series_dir, monke
     tasks = re.match(r" hashpartitioning\(\w+#\d+, \w+#\d+, (\d+)\), REPARTITION_BY_NUM", scanning)
     assert tasks and int(tasks[1]) > 40 and not re.search("Aggregate|Sort", scanning)
     assert tuples(result) == expected
+
+
+def test_restored_raw_files_are_gzipped_and_alone_in_their_folders(spark, awkward_dir):
+    files = raw_files_of(QUERIES["scan_raw_json"](spark, awkward_dir))
+    assert files and {other.suffix for file in files for other in file.parent.iterdir()} == {".gz"}
