@@ -201,3 +201,9 @@ def test_tasks_that_hold_deliveries_follow_their_number(spark, series_dir, monke
 def test_restored_raw_files_are_gzipped_and_alone_in_their_folders(spark, awkward_dir):
     files = raw_files_of(QUERIES["scan_raw_json"](spark, awkward_dir))
     assert files and {other.suffix for file in files for other in file.parent.iterdir()} == {".gz"}
+
+
+def test_a_refresh_finds_the_newest_names_without_sorting_its_observations(lake, records, written):
+    refresh.quarantine_refresh(records, lake)
+    plans = [plan for plan in written.values() if re.search(r"max\(struct\(_ingested_at, \S+ \w+_name,", plan)]
+    assert plans and {first_reduction(plan) for plan in plans} == {"HashAggregate"}

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.operators.ranking import surrogate_key
-from yearbook.operators.rows import any_of, distinct_keys, distinct_members, filter_not_null
+from yearbook.operators.rows import any_of, distinct_keys, distinct_members, filter_not_null, merge_copies
 from yearbook.operators.skew import join_summary
 from yearbook.operators.versions import greatest_per_key
 from yearbook.schemas import STAMP
@@ -25,7 +25,7 @@ OnConflict = Literal["keep_all", "latest"]
 def newest_members(df: DataFrame, natural: str, attributes: Sequence[str]) -> DataFrame:
     """One row per non-null natural key, with its newest attributes; ties go to the greatest."""
     # Hashing away the repeats first leaves very few rows for the sort that picks the newest.
-    sightings = distinct_members(filter_not_null(df, natural), [natural, STAMP, *attributes])
+    sightings = merge_copies(filter_not_null(df, natural), [natural, STAMP, *attributes])
     return greatest_per_key(sightings, [natural], [STAMP, *attributes]).drop(STAMP)
 
 
