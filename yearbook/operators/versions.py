@@ -80,6 +80,7 @@ def known_as_of(
     order_by: Sequence[str],
     delivered: str,
     days: Sequence[date],
+    group: Sequence[str] = (),
 ) -> DataFrame:
     """For each of ``days``, the greatest row per key among those ``delivered`` by then.
 
@@ -88,10 +89,11 @@ def known_as_of(
     """
     calendar = F.lit(sorted(days)).cast("array<date>")
     first_day = F.array_size(F.filter(calendar, lambda day: day < F.col(delivered))) + 1
-    per_day = greatest_per_key(df, [*key, delivered], order_by).withColumn("_from", first_day)
+    deliveries = df.select(*key, delivered, *order_by)
+    per_day = _reduced(deliveries, group, lambda rows: greatest_per_key(rows, [*key, delivered], order_by))
     in_time = Window.partitionBy(*key).orderBy(delivered)
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = per_day.select(
+    spans = per_day.withColumn("_from", first_day).select(
         *key,
         "_from",
         F.lead("_from", 1, len(days) + 1).over(in_time).alias("_until"),

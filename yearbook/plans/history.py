@@ -59,7 +59,8 @@ def observations_as_of(records: DataFrame) -> DataFrame:
     dated = type_records(records).withColumn("month_end", F.last_day("run_date"))
     months = collect_at_most(distinct_members(dated, ["month_end"]), _MAX_MONTHS, "months")
     deliveries = cell_deliveries(dated, keep=["month_end"])
-    known = versions.known_as_of(deliveries, CELL, [STAMP, "value"], "month_end", [row[0] for row in months])
+    days = [row[0] for row in months]
+    known = versions.known_as_of(deliveries, CELL, [STAMP, "value"], "month_end", days, group=SERIES)
     return known.select("as_of", *CELL, "value", STAMP)
 
 
