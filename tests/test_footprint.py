@@ -171,6 +171,7 @@ def test_an_ingest_leaves_one_file_for_each_small_snapshot(spark, awkward_dir):
     "name",
     [
         "bronze_suite",
+        "check_columns",
     ],
 )
 def test_a_schema_is_inferred_with_the_settings_for_small_files(spark, awkward_dir, monkeypatch, name):
