@@ -209,3 +209,23 @@ def test_a_refresh_finds_the_newest_names_without_sorting_its_observations(lake,
     refresh.quarantine_refresh(records, lake)
     plans = [plan for plan in written.values() if re.search(r"max\(struct\(_ingested_at, \S+ \w+_name,", plan)]
     assert plans and {first_reduction(plan) for plan in plans} == {"HashAggregate"}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "country_name_history",
+    ],
+)
+def test_repeated_names_are_merged_before_any_sort(spark, series_dir, monkeypatch, written, name):
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *eager: plans.append(plan_of(df)) or checkpoint(df, *eager))
+    plans.append(plan_of(QUERIES[name](spark, series_dir)))
+    # The steps that lead up to each scan of the raw records.
+    before_scans = [
+        steps.rsplit("FileScan", 1)[-1]
+        for plan in (*plans, *written.values())
+        for steps in re.split(r"FileScan parquet \[[^\]]*country#", plan)[:-1]
+    ]
+    assert before_scans and {first_reduction(steps) for steps in before_scans} == {"HashAggregate"}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from yearbook.functions.scalars import finite
 from yearbook.operators import sketches, versions
 from yearbook.operators.components import linked_groups
-from yearbook.operators.rows import distinct_members, filter_not_null
+from yearbook.operators.rows import distinct_members, filter_not_null, merge_copies
 from yearbook.plans.silver import cell_deliveries, type_records, with_codes
 from yearbook.schemas import CELL, SERIES, STAMP, ddl
 from yearbook.sources.parquet import replace_partitions, scan_or_empty
@@ -50,7 +50,7 @@ def revision_history(records: DataFrame) -> DataFrame:
 def country_name_history(records: DataFrame) -> DataFrame:
     """Every name that each country has had, with the period in which it was in use."""
     named = filter_not_null(with_codes(type_records(records)), "country_code")
-    names = distinct_members(named, ["country_code", "country_name", STAMP])
+    names = merge_copies(named, ["country_code", "country_name", STAMP])
     return versions.value_history(names, ["country_code"], "country_name").drop("times_seen")
 
 
