@@ -215,6 +215,7 @@ def test_a_refresh_finds_the_newest_names_without_sorting_its_observations(lake,
     "name",
     [
         "country_name_history",
+        "dimension_drift",
     ],
 )
 def test_repeated_names_are_merged_before_any_sort(spark, series_dir, monkeypatch, written, name):
