@@ -217,6 +217,7 @@ def test_a_refresh_finds_the_newest_names_without_sorting_its_observations(lake,
         "country_name_history",
         "dimension_drift",
         "enrich_country_dimension",
+        "merge_country_dimension",
     ],
 )
 def test_repeated_names_are_merged_before_any_sort(spark, series_dir, monkeypatch, written, name):
