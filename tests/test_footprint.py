@@ -188,6 +188,7 @@ def test_a_schema_is_inferred_with_the_settings_for_small_files(spark, awkward_d
         "revision_history",
         "snapshot_changes",
         "observations_as_of",
+        "approx_value_quantiles",
     ],
 )
 def test_tasks_that_hold_deliveries_follow_their_number(spark, series_dir, monkeypatch, name):

@@ -43,15 +43,20 @@ def heavy_hitters(df: DataFrame) -> list[int]:
     return [fingerprint for fingerprint, copies in _sketch(df)[1].items() if copies >= HOT_COPIES]
 
 
-def reduce_by_group(df: DataFrame, group: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def reduce_by_group(
+    df: DataFrame, group: Sequence[str], reduce: Callable[[DataFrame], DataFrame], unless_small: bool = False
+) -> DataFrame:
     """``reduce(df)``, for an aggregate whose keys include ``group`` and that can be applied to its own result.
 
     Spark would deal the rows out by all keys, which scatters neighbours. Dealt out by ``group`` they stay
     together, and what they share compresses away. Hot groups are reduced beforehand, so that no task gets one
     whole, and the number of tasks follows the number of rows. To learn both, ``group`` is read once more.
+    With ``unless_small``, rows that even one task could sort are reduced where they are read.
     """
     groups = df.select(*group)
     rows, sizes = _sketch(groups)
+    if unless_small and rows <= TASK_ROWS:
+        return reduce(df)
     if hot := [fingerprint for fingerprint, size in sizes.items() if size >= max(HOT_COPIES, rows * _HOT_GROUP_SHARE)]:
         is_hot = row_fingerprint(groups).isin(hot)
         df = df.where(~is_hot).unionByName(reduce(df.where(is_hot)))

@@ -202,8 +202,11 @@ def newest_cells(deliveries: DataFrame) -> DataFrame:
 
 
 def current_cells(observations: DataFrame) -> DataFrame:
-    """One row per cell, including those whose value is missing or has been withdrawn."""
-    return newest_cells(cell_deliveries(observations)).drop(STAMP)
+    """One row per cell, including those whose value is missing or has been withdrawn.
+
+    Finding the newest delivery takes a sort, so many rows are first dealt out by series to tasks of a bounded size.
+    """
+    return reduce_by_group(cell_deliveries(observations), SERIES, newest_cells, unless_small=True).drop(STAMP)
 
 
 def reported_cells(observations: DataFrame) -> DataFrame:
