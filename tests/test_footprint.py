@@ -189,6 +189,7 @@ def test_a_schema_is_inferred_with_the_settings_for_small_files(spark, awkward_d
         "snapshot_changes",
         "observations_as_of",
         "approx_value_quantiles",
+        "fill_series_gaps",
     ],
 )
 def test_tasks_that_hold_deliveries_follow_their_number(spark, series_dir, monkeypatch, name):
