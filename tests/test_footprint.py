@@ -234,3 +234,13 @@ def test_repeated_names_are_merged_before_any_sort(spark, series_dir, monkeypatc
         for steps in re.split(r"FileScan parquet \[[^\]]*country#", plan)[:-1]
     ]
     assert before_scans and {first_reduction(steps) for steps in before_scans} == {"HashAggregate"}
+
+
+def test_correlations_start_from_cells_found_in_bounded_tasks(spark, series_dir, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *eager: plans.append(plan_of(df)) or checkpoint(df, *eager))
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    (pair,) = QUERIES["indicator_correlations"](spark, series_dir).collect()
+    assert (pair.pairs, pair.correlation) == (60 * len(YEARS), pytest.approx(1))
+    assert not re.search("Aggregate|Sort", plans[0].rsplit("Exchange", 1)[1])
