@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import FEBRUARY, JANUARY, files_of, record, tuples, write_inputs
 from yearbook import session
-from yearbook.operators import skew
+from yearbook.operators import dimensions, skew
 from yearbook.operators.checks import QualityError
 from yearbook.plans import archive, bronze, gates, gold, refresh, silver, star_load
 from yearbook.queries import named_queries, rules
@@ -207,9 +207,16 @@ def test_restored_raw_files_are_gzipped_and_alone_in_their_folders(spark, awkwar
     assert files and {other.suffix for file in files for other in file.parent.iterdir()} == {".gz"}
 
 
-def test_a_refresh_finds_the_newest_names_without_sorting_its_observations(lake, records, written):
+def test_a_refresh_finds_the_newest_names_without_sorting_its_observations(lake, records, monkeypatch):
+    plans, newest = [], dimensions.newest_members
+
+    def noting(*given):
+        members = newest(*given)
+        plans.append(plan_of(members))
+        return members
+
+    monkeypatch.setattr(dimensions, "newest_members", noting)
     refresh.quarantine_refresh(records, lake)
-    plans = [plan for plan in written.values() if re.search(r"max\(struct\(_ingested_at, \S+ \w+_name,", plan)]
     assert plans and {first_reduction(plan) for plan in plans} == {"HashAggregate"}
 
 
