@@ -132,6 +132,21 @@ def test_a_load_shuffles_fact_ids_only_to_confirm_a_repeat(spark, lake, records,
         star_load._check(star._replace(fact=star.fact.withColumn("fact_id", F.lit("repeated"))))
 
 
+def test_a_load_merges_only_the_observations_that_can_have_a_stored_fact(spark, lake, records, monkeypatch):
+    published, merged, reduce = lake.published(spark), [], star_load.reduce_by_group
+    published.publish(records.where((F.col("indicator.id") == "LIFE") & (F.col("_ingested_at") == JANUARY)))
+    old_ids = {fact.fact_id for fact in published.read().fact.collect()}
+    monkeypatch.setattr(star_load, "reduce_by_group", lambda df, *how: merged.append(df.count()) or reduce(df, *how))
+    assert star_load.load_star(published, records, lake.quarantine)
+    facts = gold.flatten_star(published.read()).collect()
+    assert merged == [2 * len(old_ids)]
+    assert {fact.fact_id for fact in facts if fact.indicator_code == "LIFE"} == old_ids
+    assert len({fact.fact_id for fact in facts}) == len(facts) == 2 * len(old_ids)
+    assert {(fact["_ingested_at"], fact.value - fact.year - int(fact.country_code[1:])) for fact in facts} == {
+        (FEBRUARY, 0)
+    }
+
+
 def test_a_publication_shuffles_its_records_once_and_by_series(spark, lake, records, written):
     lake.published(spark).publish(records)
     (plan,) = (plan for path, plan in written.items() if "/work-" in path)

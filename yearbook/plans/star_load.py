@@ -7,14 +7,14 @@ from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.scalars import decade, row_uuid
 from yearbook.operators.checks import check_unique, quality_gate, run_suite
 from yearbook.operators.dimensions import lookup_key, newest_members, without_parent
 from yearbook.operators.ranking import surrogate_key
-from yearbook.operators.rows import filter_not_null
+from yearbook.operators.rows import any_of, filter_not_null
 from yearbook.operators.skew import reduce_by_group
 from yearbook.operators.versions import greatest_per_key
 from yearbook.plans.gates import gold_suite
@@ -65,7 +65,7 @@ def load_star(published: PublishedStar, records: DataFrame, quarantine: str, wri
             incoming = lookup_key(incoming, extended[key].members, natural, key)
 
         stored = star.fact.where(F.col("year_id").isin(_year_keys(incoming))) if current.years else star.fact
-        merged = stage(_merged_facts(stored, incoming, extended))
+        merged = stage(_merged_facts(stored, incoming, extended, has_new_member(star)))
         rewritten = _year_keys(merged.where("changed") if current.years else merged)
         if current.years and not rewritten:
             return False
@@ -84,6 +84,17 @@ def load_star(published: PublishedStar, records: DataFrame, quarantine: str, wri
     return True
 
 
+def has_new_member(star: Star) -> Column:
+    """Whether a loaded fact has a key beyond those of the ``star`` before the load, and so no forerunner there."""
+    lookups = (partial(_greatest_key, table, key) for key, table in star.dimensions.items())
+    greatest = concurrently(star.fact.sparkSession, *lookups)
+    return any_of(F.col(key) > last for key, last in zip(NATURAL_KEYS, greatest))
+
+
+def _greatest_key(dimension: DataFrame, key: str) -> int:
+    return dimension.agg(F.coalesce(F.max(F.col(key).cast("bigint")), F.lit(0))).first()[0]
+
+
 def _extend(dimension: DataFrame, key: str, incoming: DataFrame, stage: Stage) -> _Extended:
     natural = NATURAL_KEYS[key]
     attributes = [name for name in dimension.columns if name not in (key, natural)]
@@ -92,24 +103,28 @@ def _extend(dimension: DataFrame, key: str, incoming: DataFrame, stage: Stage) -
     aliases = stage(standing.join(standing.groupBy(natural).agg(F.min(key).alias("kept")), natural))
     keepers = dimension.join(aliases.where(F.col(key) == F.col("kept")), [key, natural], "left_semi")
     unknown = newest_members(incoming, natural, attributes).join(aliases, natural, "left_anti")
-    greatest = dimension.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    added = surrogate_key(unknown, [natural], key, start=greatest + 1, data_type="bigint")
+    added = surrogate_key(unknown, [natural], key, start=_greatest_key(dimension, key) + 1, data_type="bigint")
     members = greatest_per_key(keepers, [key, natural], attributes).unionByName(added)
     return _Extended(stage(members), aliases.select(key, "kept"))
 
 
-def _merged_facts(stored: DataFrame, incoming: DataFrame, extended: dict[str, _Extended]) -> DataFrame:
-    """One row per observation, with its stored ``fact_id`` if any, and whether the load has ``changed`` it."""
+def _merged_facts(stored: DataFrame, incoming: DataFrame, extended: dict[str, _Extended], is_new: Column) -> DataFrame:
+    """One row per observation, with its stored ``fact_id`` if any, and whether the load has ``changed`` it.
+
+    ``incoming`` has one row per observation already, so those for which ``is_new`` holds are not shuffled again.
+    """
     for key, dimension in extended.items():
         stored = stored.join(dimension.aliases, key).withColumn(key, F.col("kept")).drop("kept")
     version = F.struct(STAMP, "value")
+    incoming = incoming.select(*NATURAL_KEYS, version.alias("version"))
     both = stored.select(*NATURAL_KEYS, "fact_id", version.alias("version"), version.alias("stored")).unionByName(
-        incoming.select(*NATURAL_KEYS, version.alias("version")), allowMissingColumns=True
+        incoming.where(~is_new), allowMissingColumns=True
     )
     winners = F.min("fact_id").alias("fact_id"), F.max("version").alias("version"), F.max("stored").alias("stored")
     reduced = reduce_by_group(both, SERIES_KEYS, lambda rows: rows.groupBy(*NATURAL_KEYS).agg(*winners))
+    merged = reduced.unionByName(incoming.where(is_new), allowMissingColumns=True)
     changed = ~F.col("version").eqNullSafe(F.col("stored"))
-    return reduced.select(*NATURAL_KEYS, "version.value", f"version.{STAMP}", "fact_id", changed.alias("changed"))
+    return merged.select(*NATURAL_KEYS, "version.value", f"version.{STAMP}", "fact_id", changed.alias("changed"))
 
 
 def _year_keys(facts: DataFrame) -> list[int]:

@@ -14,7 +14,7 @@ from yearbook.plans.lake import Lake
 from yearbook.plans.publication import PublishedStar
 from yearbook.plans.refresh import register_lake
 from yearbook.plans.silver import SILVER_TABLE, cell_deliveries, write_silver
-from yearbook.plans.star_load import load_star
+from yearbook.plans.star_load import has_new_member, load_star
 from yearbook.queries import sql
 from yearbook.queries.tables import PUBLISHED_NAMES, Tables
 from yearbook.schemas import CELL, LIFE_EXPECTANCY, STAMP
@@ -269,11 +269,13 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, root = Tables(spark, data_dir), scratch_path(spark, "publications")
     published = PublishedStar(spark, root)
     published.adopt(tables.published())
-    before = published.read().fact.select(F.col("fact_id").alias("old_fact_id")).distinct()
+    old = published.read()
+    before, is_new = old.fact.select(F.col("fact_id").alias("old_fact_id")).distinct(), has_new_member(old)
     load_star(published, tables["bronze_records"], f"{root}/quarantine")
     loaded = published.read()
-    # This join shuffles every fact, so it comes before the facts get their codes.
-    traced = loaded.fact.join(before, F.col("fact_id") == F.col("old_fact_id"), "left")
+    # This join shuffles whole facts, so it gets only those that can have an old id, and before they get their codes.
+    traced = loaded.fact.where(~is_new).join(before, F.col("fact_id") == F.col("old_fact_id"), "left")
+    traced = traced.unionByName(loaded.fact.where(is_new), allowMissingColumns=True)
     facts = gold.flatten_star(loaded._replace(fact=traced))
     return facts.select("fact_id", "old_fact_id", *gold.NATURAL_KEYS, *CELL, "value", STAMP)
 
