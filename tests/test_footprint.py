@@ -16,7 +16,7 @@ from yearbook.operators.checks import QualityError
 from yearbook.plans import archive, bronze, gates, gold, refresh, silver, star_load
 from yearbook.queries import named_queries, rules
 from yearbook.queries.tables import Tables
-from yearbook.sources import raw
+from yearbook.sources import parquet, raw
 
 QUERIES = named_queries()
 YEARS = range(1990, 2025)
@@ -266,3 +266,37 @@ def test_correlations_start_from_cells_found_in_bounded_tasks(spark, series_dir,
     (pair,) = QUERIES["indicator_correlations"](spark, series_dir).collect()
     assert (pair.pairs, pair.correlation) == (60 * len(YEARS), pytest.approx(1))
     assert not re.search("Aggregate|Sort", plans[0].rsplit("Exchange", 1)[1])
+
+
+@pytest.fixture
+def ran(spark):
+    """Gives the plans of the writes since the test began, as they ran, that have some text in them."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def executions() -> list:
+        bus.waitUntilEmpty()
+        listed = store.executionsList()
+        return [listed.apply(index) for index in range(listed.size())]
+
+    def plans(text: str) -> list[str]:
+        found = (each.physicalPlanDescription() for each in executions() if each.executionId() > before)
+        return [plan.split("== Initial Plan ==")[0] for plan in found if "WriteFiles" in plan and text in plan]
+
+    before = max((each.executionId() for each in executions()), default=-1)
+    return plans
+
+
+def test_a_history_is_landed_without_sorting_its_lines(spark, series_dir, records, ran):
+    assert QUERIES["union_snapshots"](spark, series_dir).count() == records.count()
+    (plan,) = ran("compression=gzip")
+    assert "Exchange" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_task_lands_more_folders_than_it_keeps_open(spark, lake, configure, monkeypatch):
+    monkeypatch.setattr(parquet, "_OPEN_FILES", 2)
+    configure("spark.sql.shuffle.partitions", 1)
+    lines = spark.range(70).selectExpr("DATE'2025-01-06' run_date", "string(id % 7) indicator_code", "string(id) line")
+    raw.write_raw_snapshot(lines, lake.bronze)
+    landed = raw.scan_snapshots(spark, lake.bronze)
+    assert tuples(landed.drop("file")) == tuples(lines) and len(landed.inputFiles()) == 7

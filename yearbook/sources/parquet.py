@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +20,8 @@ Copies = Literal["sketch", "spread", "none", "stay"]
 _WRITERS_PER_PARTITION = 3
 # A task hands this many copies of a hot row to one writer before it turns to the next.
 STINT_ROWS = 500_000
+# A task that does not sort keeps this many files open. If it meets more partitions, it sorts the rest after all.
+_OPEN_FILES = 128
 # Scans are split by bytes and files. Without a bound, a file of copies could hide any number of rows.
 _FILE_OPTIONS = {"compression": "snappy", "maxRecordsPerFile": 10_000_000}
 # A lookup reads whole pages, so tables that are made for lookups get short ones.
@@ -104,6 +108,25 @@ def gather(df: DataFrame, by: Sequence[str], copies: Copies = "sketch") -> DataF
     return df.withColumn("_salt", salt).hint("rebalance", *by, "_salt").drop("_salt")
 
 
+@contextmanager
+def without_sort(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` for a partitioned write that keeps a file open for each partition, and so spills no rows to sort them.
+
+    Spark has that only as a session setting, and another thread's write fails if it changes between planning
+    and running. The rows are therefore handed to a copy of the session.
+    """
+    spark, view = df.sparkSession, f"unsorted_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+    df.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def scan_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a partitioned table with declared types, in the declared column order."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from yearbook.schemas import RECORD_FIELDS, SNAPSHOT, ddl
 from yearbook.session import concurrently, shuffle_partitions
 from yearbook.sources.catalog import NULL_PARTITION
-from yearbook.sources.parquet import gather, scan_or_empty
+from yearbook.sources.parquet import gather, scan_or_empty, without_sort
 from yearbook.sources.paths import exists
 from yearbook.sources.scratch import staged, workspace
 
@@ -47,8 +47,9 @@ def write_raw_snapshot(lines: DataFrame, root: str, order_by: Sequence[str] = ()
     bring their own ``bytes`` and ``lines`` spare that plan a read of the text.
     """
     if not order_by:
-        gathered = gather(lines.select(*SNAPSHOT, "line"), SNAPSHOT)
-        return _write_text(gathered, root, compression="gzip", maxRecordsPerFile=FILE_BYTES // _USUAL_LINE_BYTES)
+        # Tasks are sized by shuffled bytes, and lines are about twenty times as large when they are held for a sort.
+        with without_sort(gather(lines.select(*SNAPSHOT, "line"), SNAPSHOT)) as gathered:
+            return _write_text(gathered, root, compression="gzip", maxRecordsPerFile=FILE_BYTES // _USUAL_LINE_BYTES)
     spark, planned = lines.sparkSession, Observation()
     lines = lines.withColumn("block", F.coalesce(F.floor(F.col(order_by[0]) / block_rows), F.lit(-(2**63))))
     with workspace(spark) as stage:
@@ -148,7 +149,8 @@ def _plan_files(lines: DataFrame) -> DataFrame:
 def _write_text(lines: DataFrame, root: str, order_by: Sequence[str] = (), **options: object) -> None:
     # Escaped codes survive any file system, whatever characters they hold.
     escaped = lines.withColumn("indicator_code", F.url_encode("indicator_code"))
-    writer = escaped.sortWithinPartitions(*SNAPSHOT, *order_by).select(*SNAPSHOT, "line").write.partitionBy(*SNAPSHOT)
+    ordered = escaped.sortWithinPartitions(*SNAPSHOT, *order_by) if order_by else escaped
+    writer = ordered.select(*SNAPSHOT, "line").write.partitionBy(*SNAPSHOT)
     writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **_NO_SIDE_FILES, **options).text(root)
 
 
