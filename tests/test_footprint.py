@@ -300,3 +300,22 @@ def test_a_task_lands_more_folders_than_it_keeps_open(spark, lake, configure, mo
     raw.write_raw_snapshot(lines, lake.bronze)
     landed = raw.scan_snapshots(spark, lake.bronze)
     assert tuples(landed.drop("file")) == tuples(lines) and len(landed.inputFiles()) == 7
+
+
+def test_facts_are_shuffled_once_however_many_countries_there_are(spark, records):
+    observations = silver.clean_observations(records)
+    star = gold.build_star(observations)
+    # The hint stands for a dimension that is too large to broadcast.
+    fact = gold.build_fact(observations, star.countries.hint("merge"), star.indicators, star.years)
+    assert plan_of(fact).split("FileScan")[0].count("Exchange hashpartitioning") == 1
+    assert tuples(fact.drop("fact_id")) == tuples(gold.with_keys(observations, *star.dimensions.values()))
+
+
+def test_adopted_and_built_publications_are_stored_compactly(spark, lake, records):
+    published = lake.published(spark)
+    published.publish(records)
+    published.adopt(published.read())
+    files = [file for file in files_of(lake.gold) if file.parent.name == gold.GOLD_NAMES.fact]
+    stored = [file for file in (pq.ParquetFile(file).metadata for file in files) if file.num_rows]
+    assert sum(file.num_rows for file in stored) == records.count()
+    assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}

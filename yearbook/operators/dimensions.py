@@ -55,6 +55,16 @@ def lookup_key(df: DataFrame, dimension: DataFrame, natural: str, key: str) -> D
     return df.join(dimension.select(natural, key), natural, "left").drop(natural)
 
 
+def lookup_key_clustered(df: DataFrame, dimension: DataFrame, natural: str, key: str, lanes: int) -> DataFrame:
+    """``lookup_key`` that also brings each member's rows together, in one shuffle for any size of the dimension.
+
+    A member's rows go to ``lanes`` tasks by the task that they come from, so copies of one row are shared out too.
+    """
+    members = dimension.select(natural, key, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("_lane"))
+    dealt = df.withColumn("_lane", F.spark_partition_id() % lanes)
+    return dealt.join(members.hint("shuffle_hash"), [natural, "_lane"], "left").drop(natural, "_lane")
+
+
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """Join the fact to each dimension on the key it is listed under.
 

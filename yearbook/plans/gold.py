@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.scalars import decade, row_uuid
 from yearbook.operators.audits import reconcile_counts
-from yearbook.operators.dimensions import OnConflict, build_dimension, lookup_key, star_join
+from yearbook.operators.dimensions import OnConflict, build_dimension, lookup_key, lookup_key_clustered, star_join
 from yearbook.operators.rows import filter_not_null
 from yearbook.plans.silver import SILVER_TABLE, read_silver, with_codes
 from yearbook.schemas import STAMP
 from yearbook.session import concurrently
 from yearbook.sources.catalog import describe_table
-from yearbook.sources.parquet import gather, store, write_table
+from yearbook.sources.parquet import WRITERS_PER_PARTITION, gather, store, write_table
 from yearbook.sources.paths import exists, remove_own, touch
 from yearbook.sources.scratch import staged
 
@@ -139,8 +139,12 @@ def build_fact(observations: DataFrame, countries: DataFrame, indicators: DataFr
 
     A null code or year gives a null key. A code with two members gives a fact for each. The facts are
     clustered before they get their ids, so no task that is run again can hand an id to a second row.
+    They get the layout of ``cluster_facts`` from the join to the countries, which spares a second shuffle.
     """
-    clustered = cluster_facts(with_keys(observations, countries, indicators, years))
+    fact = with_codes(observations).select(*NATURAL_KEYS.values(), "value", STAMP)
+    fact = lookup_key(lookup_key(fact, indicators, "indicator_code", "indicator_id"), years, "year", "year_id")
+    fact = lookup_key_clustered(fact, countries, "country_code", "country_id", WRITERS_PER_PARTITION)
+    clustered = fact.select(*NATURAL_KEYS, "value", STAMP).sortWithinPartitions(*FACT_ORDER)
     return clustered.select(row_uuid().alias("fact_id"), "*")
 
 

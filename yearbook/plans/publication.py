@@ -23,7 +23,7 @@ from yearbook.plans.gold import (
     Writer,
     build_star,
     cluster_facts,
-    write_for_lookups,
+    write_compactly,
     write_star,
 )
 from yearbook.plans.silver import SILVER_TABLE, usable_observations
@@ -99,10 +99,11 @@ class PublishedStar:
     def adopt(self, star: Star) -> None:
         """Make an existing star the current publication as it is, faults included."""
         publication = Publication()
-        write_star(star._replace(fact=cluster_facts(star.fact)), f"{self.root}/{publication.folder}")
+        clustered = star._replace(fact=cluster_facts(star.fact))
+        write_star(clustered, f"{self.root}/{publication.folder}", write=write_compactly)
         self.switch_to(publication)
 
-    def publish(self, records: DataFrame, write: Writer = write_for_lookups) -> None:
+    def publish(self, records: DataFrame, write: Writer = write_compactly) -> None:
         """Build the star of the newest usable raw records, gate it as stored, and only then switch to it.
 
         If this raises or dies, readers keep the star they had, and running it again starts afresh.

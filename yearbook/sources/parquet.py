@@ -17,7 +17,7 @@ from yearbook.sources.paths import exists
 # How a write deals with many copies of one row; see ``gather``.
 Copies = Literal["sketch", "spread", "none", "stay"]
 
-_WRITERS_PER_PARTITION = 3
+WRITERS_PER_PARTITION = 3
 # A task hands this many copies of a hot row to one writer before it turns to the next.
 STINT_ROWS = 500_000
 # A task that does not sort keeps this many files open. If it meets more partitions, it sorts the rest after all.
@@ -98,7 +98,7 @@ def gather(df: DataFrame, by: Sequence[str], copies: Copies = "sketch") -> DataF
     """
     if copies == "stay":
         return df
-    salt = F.spark_partition_id() % _WRITERS_PER_PARTITION if copies == "spread" else F.lit(0)
+    salt = F.spark_partition_id() % WRITERS_PER_PARTITION if copies == "spread" else F.lit(0)
     if copies == "sketch" and (hot := heavy_hitters(df)):
         # Lining the copies up by this one number makes a retried task deal them out as before.
         df = df.withColumn("_salt", F.array_position(F.lit(hot), row_fingerprint(df))).sortWithinPartitions("_salt")
