@@ -14,8 +14,9 @@ from yearbook import session
 from yearbook.operators import dimensions, skew
 from yearbook.operators.checks import QualityError
 from yearbook.plans import archive, bronze, gates, gold, refresh, silver, star_load
-from yearbook.queries import named_queries, rules
+from yearbook.queries import named_queries, rules, tables
 from yearbook.queries.tables import Tables
+from yearbook.schemas import RECORD_FIELDS, ddl
 from yearbook.sources import parquet, raw
 
 QUERIES = named_queries()
@@ -319,3 +320,21 @@ def test_adopted_and_built_publications_are_stored_compactly(spark, lake, record
     stored = [file for file in (pq.ParquetFile(file).metadata for file in files) if file.num_rows]
     assert sum(file.num_rows for file in stored) == records.count()
     assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
+
+
+@pytest.fixture(scope="module")
+def snapshots_dir(tmp_path_factory) -> str:
+    """One day with many snapshots of one line, of which the last has a field of its own."""
+    texts = [*(f'{{"date":"{1900 + number}"}}' for number in range(99)), '{"date":"2020","note":1}']
+    lines = [
+        {"run_date": date(2025, 1, 6), "indicator_code": f"I{number}", "line_number": 1, "line": text}
+        for number, text in enumerate(texts)
+    ]
+    return write_inputs(tmp_path_factory.mktemp("snapshots"), {"bronze_lines": lines})
+
+
+def test_many_small_snapshots_are_scanned_from_a_few_files(spark, snapshots_dir):
+    scanned = QUERIES["scan_raw_json"](spark, snapshots_dir)
+    apart = raw.scan_raw_json(spark, Tables(spark, snapshots_dir).raw_folders(), ddl(RECORD_FIELDS))
+    assert len(scanned.inputFiles()) <= tables.BUNDLES_PER_DAY < len(apart.inputFiles())
+    assert scanned.count() == 100 and tuples(scanned) == tuples(apart)

@@ -33,7 +33,7 @@ FROM bronze_lines
 
 def scan_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw files as Spark's own JSON reader sees them: what does not fit the layout is null."""
-    return raw.scan_raw_json(spark, Tables(spark, data_dir).raw_folders(), ddl(RECORD_FIELDS))
+    return raw.scan_raw_json(spark, Tables(spark, data_dir).raw_bundles(), ddl(RECORD_FIELDS))
 
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:

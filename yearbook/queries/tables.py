@@ -24,6 +24,8 @@ PUBLISHED_NAMES = StarNames("published_facts", "published_countries", "published
 # instead of each sorting and shuffling the raw records again.
 STORED_CELLS = "spark.yearbook.cells"
 
+BUNDLES_PER_DAY = 32
+
 
 class Tables:
     """One folder of input tables. ``tables[name]`` reads one as it is.
@@ -73,6 +75,15 @@ class Tables:
         write_raw_snapshot(self["bronze_lines"], root)
         return root
 
+    def raw_bundles(self) -> str:
+        """The lines of ``raw_folders`` in a few folders a day, for readers that do not ask where a line lies.
+
+        Making, listing and opening a small snapshot's own folder takes far longer than reading its lines.
+        """
+        root, bundle = scratch_path(self._spark, "bronze"), F.pmod(F.hash("indicator_code"), F.lit(BUNDLES_PER_DAY))
+        write_raw_snapshot(self["bronze_lines"].withColumn("indicator_code", bundle.cast("string")), root)
+        return root
+
     def tiered_history(self) -> DataFrame:
         """Store the records as raw folders, archive those 30 days older than the newest, and read both tiers."""
         records, root = self["bronze_records"], scratch_path(self._spark, "history")
