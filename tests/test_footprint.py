@@ -338,3 +338,13 @@ def test_many_small_snapshots_are_scanned_from_a_few_files(spark, snapshots_dir)
     apart = raw.scan_raw_json(spark, Tables(spark, snapshots_dir).raw_folders(), ddl(RECORD_FIELDS))
     assert len(scanned.inputFiles()) <= tables.BUNDLES_PER_DAY < len(apart.inputFiles())
     assert scanned.count() == 100 and tuples(scanned) == tuples(apart)
+
+
+@pytest.mark.parametrize("name", ["bronze_suite", "check_columns"])
+def test_a_schema_is_inferred_from_every_snapshot_in_a_few_files(spark, snapshots_dir, monkeypatch, name):
+    scans = []
+    monkeypatch.setattr(rules, "scan_raw_json", lambda *given: scans.append(raw.scan_raw_json(*given)) or scans[-1])
+    QUERIES[name](spark, snapshots_dir)
+    (inferred,) = scans
+    assert len(inferred.inputFiles()) <= tables.BUNDLES_PER_DAY
+    assert inferred.columns == ["date", "note"] and inferred.count() == 100

@@ -48,7 +48,7 @@ def _on_inferred_records(spark: SparkSession, data_dir: str, suite: Callable[[Da
     """A suite's few report lines, worked out in a session of its own in which ``Date`` and ``date`` differ."""
     exact = apply_defaults(spark.newSession())
     exact.conf.set("spark.sql.caseSensitive", "true")
-    report = suite(scan_raw_json(exact, Tables(spark, data_dir).raw_folders()))
+    report = suite(scan_raw_json(exact, Tables(spark, data_dir).raw_bundles()))
     return local_table(spark, report.collect(), checks.REPORT_FIELDS)
 
 
