@@ -348,3 +348,12 @@ def test_a_schema_is_inferred_from_every_snapshot_in_a_few_files(spark, snapshot
     (inferred,) = scans
     assert len(inferred.inputFiles()) <= tables.BUNDLES_PER_DAY
     assert inferred.columns == ["date", "note"] and inferred.count() == 100
+
+
+def test_tasks_that_pair_cells_follow_their_number(spark, series_dir, monkeypatch, written):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    (pair,) = QUERIES["indicator_correlations"](spark, series_dir).collect()
+    assert (pair.pairs, pair.correlation) == (60 * len(YEARS), pytest.approx(1))
+    (plan,) = (plan for plan in written.values() if "FlatMapGroupsInPandas" in plan)
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)
+    assert len(tasks) == 2 and min(map(int, tasks)) > 40

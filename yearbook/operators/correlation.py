@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.statistics import clip
 from yearbook.operators.ranking import surrogate_key
-from yearbook.operators.skew import join_summary
+from yearbook.operators.skew import in_bounded_tasks, join_summary
 from yearbook.schemas import ddl
 from yearbook.sources.scratch import checkpoint, staged
 
@@ -35,22 +35,21 @@ def pairwise_correlations(
 
     Values are never joined to each other. Units are hashed into shards and variables cut into
     blocks; a task turns one shard of two blocks into a matrix and returns its centred moments,
-    which Spark then merges.
+    which Spark then merges. Both sorts on the way get more tasks as the values grow.
     """
     values = checkpoint(df.select(*unit, variable, F.col(value).alias("value")))
     frequent = values.groupBy(variable).count().where(F.col("count") >= min_pairs)
     variables = staged(surrogate_key(frequent, [variable], "index", start=0))
     block = F.floor(F.col("index") / BLOCK_VARIABLES)
-    blocks, largest_block = (
-        variables.groupBy(block).agg(F.sum("count").alias("size")).agg(F.count("*"), F.max("size")).first()
-    )
+    sizes = variables.groupBy(block).agg(F.sum("count").alias("size"))
+    blocks, largest_block, total = sizes.agg(F.count("*"), F.max("size"), F.zeroifnull(F.sum("size"))).first()
     small_enough = (largest_block or 0) * min(blocks, 2) / SHARD_VALUES
     all_cores_busy = 2 * df.sparkSession.sparkContext.defaultParallelism / max(blocks, 1) ** 2
     shards = math.ceil(max(small_enough, all_cores_busy))
     # A value only has to meet the blocks that its own unit has values in.
     partners = F.collect_set(block).over(Window.partitionBy(*unit))
-    moments = (
-        values.join(variables.select(variable, "index"), variable)
+    placed = (
+        in_bounded_tasks(values.join(variables.select(variable, "index"), variable), unit, total)
         .withColumn("partners", partners)
         .withColumn("partner", F.explode("partners"))
         .select(
@@ -61,9 +60,10 @@ def pairwise_correlations(
             "index",
             "value",
         )
-        .groupBy("block_a", "block_b", "shard")
-        .applyInPandas(_shard_moments, ddl(_MOMENTS))
     )
+    tile = ["block_a", "block_b", "shard"]
+    tiles = in_bounded_tasks(placed, tile, total * min(blocks, 2)).groupBy(*tile)
+    moments = tiles.applyInPandas(_shard_moments, ddl(_MOMENTS))
     merged = _merge(staged(moments)).where(F.col("pairs") >= min_pairs)
     for side in "ab":
         names = variables.select(F.col("index").alias(side), F.col(variable).alias(f"variable_{side}"))

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.session import shuffle_partitions
+
 # A row is hot from about this many copies on. The sketch is shown one row in a hundred.
 HOT_COPIES, _SKETCHED_SHARE = 2000, 0.01
 # Only so many rows can each make up a thousandth of a table.
@@ -64,6 +66,12 @@ def reduce_by_group(
     return reduce(df.repartition(tasks, *group))
 
 
+def in_bounded_tasks(df: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
+    """Deal ``rows`` rows out by ``key`` for a sort, if the session's shuffle partitions are too few to hold them."""
+    tasks = rows // TASK_ROWS + 1
+    return df.repartition(tasks, *key) if tasks > shuffle_partitions(df.sparkSession) else df
+
+
 def _sketch(df: DataFrame) -> tuple[float, dict[int, float]]:
     """About how many rows there are, and how many copies the most frequent have, by their ``row_fingerprint``."""
     top = F.call_function("approx_top_k", row_fingerprint(df), F.lit(_MOST_HOT_ROWS), F.lit(2 * _MOST_HOT_ROWS))
