@@ -17,6 +17,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """A location as the operating system knows it, or None if it is not on a mounted file system."""
+    file_system, location = _resolve(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a location."""
     file_system, location = _resolve(spark, path)

@@ -6,9 +6,14 @@ Folders are written as ``run_date=<day>/indicator_code=<code>``. Those that othe
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +21,7 @@ from yearbook.schemas import RECORD_FIELDS, SNAPSHOT, ddl
 from yearbook.session import concurrently, shuffle_partitions
 from yearbook.sources.catalog import NULL_PARTITION
 from yearbook.sources.parquet import gather, scan_or_empty, without_sort
-from yearbook.sources.paths import exists
+from yearbook.sources.paths import exists, mounted_path, remove_own, subfolders
 from yearbook.sources.scratch import staged, workspace
 
 FOLDER_FIELDS = {"run_date": "date", "indicator_code": "string"}
@@ -24,6 +29,10 @@ FOLDER_FIELDS = {"run_date": "date", "indicator_code": "string"}
 # Snapshots are cut into files of about this size, so that a task can read one whole.
 FILE_BYTES = 32 << 20
 _USUAL_LINE_BYTES = 256
+# A file of any other name may be compressed.
+_PLAIN_FILE = r"\.(txt|jsonl?)$"
+# From so many files on, it matters how long each takes to list and to open.
+_MANY_FILES = 1000
 
 # On a mounted folder, Hadoop would make a second, hidden file of checksums beside each of the many small ones.
 # Other file systems take no notice of these options.
@@ -44,7 +53,8 @@ def write_raw_snapshot(lines: DataFrame, root: str, order_by: Sequence[str] = ()
     With ``order_by``, which starts with an integer column, the files are plain and hold consecutive stretches. They are
     planned from the sizes of blocks of ``block_rows`` consecutive numbers, so nothing is sampled, and their
     sizes and line counts go into the manifest by which ``scan_raw_lines`` numbers the lines. Rows that
-    bring their own ``bytes`` and ``lines`` spare that plan a read of the text.
+    bring their own ``bytes`` and ``lines`` spare that plan a read of the text. On a mounted file system, the
+    files of a day that ``root`` does not have yet appear all at once.
     """
     if not order_by:
         # Tasks are sized by shuffled bytes, and lines are about twenty times as large when they are held for a sort.
@@ -53,14 +63,16 @@ def write_raw_snapshot(lines: DataFrame, root: str, order_by: Sequence[str] = ()
     spark, planned = lines.sparkSession, Observation()
     lines = lines.withColumn("block", F.coalesce(F.floor(F.col(order_by[0]) / block_rows), F.lit(-(2**63))))
     with workspace(spark) as stage:
-        blocks = stage(_plan_files(lines).observe(planned, F.max("part").alias("last")))
+        day = F.when(F.isnotnull("run_date") & F.isnotnull("indicator_code"), _day_folder())
+        extent = F.max("part").alias("last"), F.collect_set(day).alias("days")
+        blocks = stage(_plan_files(lines).observe(planned, *extent))
         manifest = blocks.groupBy(*SNAPSHOT, "part").agg(F.sum("bytes").alias("bytes"), F.sum("lines").alias("lines"))
         tasks = (planned.get["last"] or 0) + 1
         placed = lines.join(blocks.select(*SNAPSHOT, "block", "part"), [*SNAPSHOT, "block"])
         concurrently(
             spark,
             lambda: manifest.write.parquet(f"{root}/{_MANIFEST}", mode="append"),
-            lambda: _write_text(placed.repartitionById(tasks, "part"), root, order_by),
+            lambda: _write_parts(placed.repartitionById(tasks, "part"), root, order_by, set(planned.get["days"])),
         )
 
 
@@ -94,7 +106,7 @@ def list_raw_files(spark: SparkSession, root: str) -> DataFrame:
 
     A file that lies outside the folders of snapshots has a null ``run_date``.
     """
-    files = spark.read.load([root] if exists(spark, root) else [], "binaryFile", recursiveFileLookup=True)
+    files = _scan_bytes(spark, [root] if exists(spark, root) else [])
     return files.select(*_place(), "path", F.col("length").alias("bytes"), F.col("modificationTime").alias("modified"))
 
 
@@ -109,24 +121,34 @@ def scan_raw_lines(spark: SparkSession, root: str) -> DataFrame:
 
     Each file is read once, whole, and the manifest tells how many lines come before it, so no task holds
     a whole snapshot and no line is sorted. Only a file that others follow and that the manifest does
-    not know in its present size is counted first.
+    not know in its present size is counted first. Many plain files are listed once and read as bytes,
+    since Spark's text reader would list them again, and is slow to open each.
     """
     identity = [*SNAPSHOT, "part", "bytes"]
     manifest = scan_or_empty(spark, f"{root}/{_MANIFEST}", ddl(_MANIFEST_FIELDS))
     known = manifest.groupBy(*identity).agg(F.when(F.min("lines") == F.max("lines"), F.min("lines")).alias("lines"))
     part = F.regexp_extract("file", r"^part-(\d+)-", 1).try_cast("int")
     in_order = Window.partitionBy(*SNAPSHOT).orderBy(F.length("file"), "file")
-    files = list_raw_files(spark, root).withColumn("part", part).join(known, identity, "left")
-    files = files.withColumn("uncounted", F.lead("file").over(in_order).isNotNull() & F.isnull("lines"))
-    place, listing = [*SNAPSHOT, "file"], Observation()
-    files = staged(files.observe(listing, F.count_if("uncounted").alias("uncounted")))
+    stored, place, listing = _scan_bytes(spark, [root]), [*SNAPSHOT, "file"], Observation()
+    files = stored.select(*_place(), "path", F.col("length").alias("bytes"))
+    files = files.withColumn("part", part).join(known, identity, "left")
+    followed, follows = (neighbour("file").over(in_order).isNotNull() for neighbour in (F.lead, F.lag))
+    files = files.withColumns({"uncounted": followed & F.isnull("lines"), "one_of_several": followed | follows})
+    as_bytes = (F.count("*") >= _MANY_FILES) & F.every(F.col("file").rlike(_PLAIN_FILE))
+    files = files.observe(listing, F.count_if("uncounted").alias("uncounted"), as_bytes.alias("as_bytes"))
+    # Few snapshots have several files, so what is staged can be broadcast and the texts stay where they are read.
+    files = staged(files.where("one_of_several"))
     if listing.get["uncounted"]:
         counted = scan_files(files.where("uncounted")).groupBy(*place).count()
         files = files.join(counted, place, "left").withColumn("lines", F.coalesce("lines", "count"))
 
     before = F.sum("lines").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     shifts = files.select(*place, before.alias("before")).where("before > 0")
-    texts = _scan_text(spark, [root], whole=True).join(shifts, place, "left").withColumn("lines", F.split("line", "\n"))
+    if listing.get["as_bytes"]:
+        texts = stored.select(*_place(), F.col("content").cast("string").alias("line"))
+    else:
+        texts = _scan_text(spark, [root], whole=True)
+    texts = texts.join(shifts, place, "left").withColumn("lines", F.split("line", "\n"))
     lines = F.slice("lines", 1, F.size("lines") - F.col("line").endswith("\n").cast("int"))
     listed = texts.select(*SNAPSHOT, "before", F.posexplode(lines).alias("index", "line"))
     number = F.zeroifnull("before") + F.col("index") + 1
@@ -146,6 +168,65 @@ def _plan_files(lines: DataFrame) -> DataFrame:
     return blocks.withColumn("part", (first_part + F.floor(before / FILE_BYTES)).cast("int"))
 
 
+def _write_parts(lines: DataFrame, root: str, order_by: Sequence[str], days: set[str]) -> None:
+    """Write the planned files of some ``days``. Wherever something may have to be replaced, Spark's writer does it."""
+    spark = lines.sparkSession
+    if (mounted := mounted_path(spark, root)) and (new := days - set(subfolders(spark, root))):
+        days = days - _add_days(lines.where(_day_folder().isin(*new)), mounted, order_by, new)
+    if days:
+        _write_text(lines.where(_day_folder().isin(*days)), root, order_by)
+
+
+def _add_days(lines: DataFrame, root: str, order_by: Sequence[str], days: set[str]) -> set[str]:
+    """Add new ``days`` to a mounted folder, and return those that no other job has added meanwhile.
+
+    Without its native library Hadoop starts a process for every file and folder that it makes there, and Spark's
+    driver then moves each folder twice. So the tasks make the files themselves, in a folder that readers skip,
+    and a day appears whole by one move. A file gets its name when it is complete, so a task may run twice.
+    """
+    landing = uuid.uuid4()
+    draft = f"{root}/_landing-{landing}"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = f"{draft}/{uuid.uuid4()}"
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (folder, part), texts in groupby(rows, itemgetter(0, 1)):
+            os.makedirs(f"{draft}/{folder}", exist_ok=True)
+            with open(pending, "wb") as file:
+                file.writelines((text or b"") + b"\n" for _, _, text in texts)
+            os.replace(pending, f"{draft}/{folder}/part-{part:05d}-{landing}.c000.txt")
+        yield from ()
+
+    folder = F.concat_ws("/", _day_folder(), _folder("indicator_code", F.url_encode("indicator_code")))
+    ordered = lines.withColumn("_folder", folder).sortWithinPartitions("_folder", *order_by)
+    texts = ordered.select("_folder", "part", F.col("line").cast("binary"))
+    try:
+        texts.mapInArrow(write, "folder string").write.save(format="noop", mode="append")
+        return {day for day in days if _move_if_free(f"{draft}/{day}", f"{root}/{day}")}
+    finally:
+        remove_own(lines.sparkSession, f"file:{draft}")
+
+
+def _move_if_free(folder: str, target: str) -> bool:
+    try:
+        os.rename(folder, target)
+    except OSError:
+        if not os.path.isdir(target):
+            raise
+        return False
+    return True
+
+
+def _day_folder() -> Column:
+    return _folder("run_date", F.col("run_date").cast("string"))
+
+
+def _folder(field: str, value: Column) -> Column:
+    """The name that Spark's writer gives the folder of a URL-encoded value."""
+    escaped = F.replace(F.replace(value, F.lit("%"), F.lit("%25")), F.lit("*"), F.lit("%2A"))
+    return F.concat(F.lit(f"{field}="), F.when(value != "", escaped).otherwise(NULL_PARTITION))
+
+
 def _write_text(lines: DataFrame, root: str, order_by: Sequence[str] = (), **options: object) -> None:
     # Escaped codes survive any file system, whatever characters they hold.
     escaped = lines.withColumn("indicator_code", F.url_encode("indicator_code"))
@@ -154,6 +235,10 @@ def _write_text(lines: DataFrame, root: str, order_by: Sequence[str] = (), **opt
     writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **_NO_SIDE_FILES, **options).text(root)
 
 
+def _scan_bytes(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+
+
 def _scan_text(spark: SparkSession, paths: list[str], whole: bool = False) -> DataFrame:
     text = spark.read.text(paths, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
     return text.select(*_place(), F.col("value").alias("line"))
